@@ -22,6 +22,11 @@ def read_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_order_items(read_feed(spark, data_dir, "order_item_changes")).withColumn("change_type", F.lit("upsert"))
 
 
+def new_purchases(order_changes: DataFrame) -> DataFrame:
+    """The changes by which an order is placed. A later cancellation or delete does not undo them."""
+    return order_changes.where((F.col("change_type") == "upsert") & (F.col("order_status") == "created"))
+
+
 class Feeds(NamedTuple):
     """All cleaned changes to orders and to order lines since the export."""
 

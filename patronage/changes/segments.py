@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.changes.feeds import Feeds
-from patronage.operators.groups import union_all
+from patronage.operators.groups import join_nulls_equal, union_all
 from patronage.schemas import ACCOUNT, PERSON, SEGMENT
 from patronage.segments import rfm
 from patronage.shop import Shop
@@ -18,12 +18,6 @@ _SEGMENTS = (
 )
 
 
-def _join_people(rows: DataFrame, people: DataFrame, how: str) -> DataFrame:
-    """Join on the person id, with the guests' null id matching itself."""
-    other = people.withColumnRenamed(PERSON, "other_person")
-    return rows.join(other, F.col(PERSON).eqNullSafe(F.col("other_person")), how)
-
-
 class SegmentStore:
     """Per-person order totals and segments in a folder."""
 
@@ -44,12 +38,12 @@ class SegmentStore:
         """
         touched = materialize(_touched_people(shop, feeds, received_since))
         recomputed = rfm.buyer_totals(_part_of(feeds.applied_to(shop), touched))
-        self.totals.replace(_join_people(self.totals.read(), touched, "left_anti").unionByName(recomputed))
+        untouched = join_nulls_equal(self.totals.read(), touched, [PERSON], "left_anti")
+        self.totals.replace(untouched.unionByName(recomputed))
 
         before = self.segments.read().select(PERSON, F.col(SEGMENT).alias("previous_segment"))
         self._rescore(feeds.applied_to(shop))
-        both = _join_people(self.segments.read(), before, "full")
-        return rfm.with_monetary(both.withColumn(PERSON, F.coalesce(PERSON, "other_person")).drop("other_person"))
+        return rfm.with_monetary(join_nulls_equal(self.segments.read(), before, [PERSON], "full"))
 
     def _rescore(self, shop: Shop) -> None:
         measures = rfm.with_recency(self.totals.read(), rfm.analysis_date(shop.orders).scalar())
@@ -68,7 +62,7 @@ def _touched_people(shop: Shop, feeds: Feeds, received_since: str | None) -> Dat
 
 def _part_of(shop: Shop, people: DataFrame) -> Shop:
     """The accounts of some people, with the orders and lines that belong to them."""
-    customers = _join_people(shop.customers, people, "left_semi")
+    customers = join_nulls_equal(shop.customers, people, [PERSON], "left_semi")
     orders = materialize(shop.orders.join(customers, ACCOUNT, "left_semi"))
     order_items = shop.order_items.join(orders, "order_id", "left_semi")
     return shop.replacing(customers=customers, orders=orders, order_items=order_items)

@@ -10,3 +10,4 @@ JOIN account_history latest USING (customer_id)
 WHERE order_status = 'delivered' AND latest.is_current
   AND order_purchase_timestamp >= coalesce(held.valid_from, '-infinity')
   AND order_purchase_timestamp < coalesce(held.valid_to, 'infinity')
+GROUP BY ALL

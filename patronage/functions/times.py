@@ -1,5 +1,7 @@
 """Times without a zone. Nothing here depends on the session's time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def to_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
+def interval(length: timedelta) -> Column:
+    """A length of time to add to a time. Its days always have 24 hours."""
+    return F.make_interval(secs=F.lit(int(length.total_seconds())))
+
+
+def slot_of(time: Column, length: timedelta) -> Column:
+    """The number of the slot that holds a time, when the clock is cut into slots of equal length."""
+    return F.floor(F.unix_seconds(to_instant(time)) / length.total_seconds())
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a time."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")

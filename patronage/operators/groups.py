@@ -39,14 +39,32 @@ def whole_summary() -> WindowSpec:
     return Window.partitionBy()
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times. Large counts are cut into chunks, which different tasks expand."""
-    counted = rows.withColumn("_times", times).where(F.col("_times") > 0)
-    remaining = F.explode(F.sequence("_times", F.lit(1), F.lit(-_REPEATS_PER_CHUNK)))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = counted.withColumn("_remaining", remaining).repartition(partitions)
-    chunk_size = F.least("_remaining", F.lit(_REPEATS_PER_CHUNK))
-    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size))).select(*rows.columns)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session uses for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of a step that multiplies them, which Spark cannot foresee from their size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
+def repeat_rows(rows: DataFrame, times: Column, number: str = "copy") -> DataFrame:
+    """Each row ``times`` times, numbered from 1. Large counts are cut into chunks for different tasks."""
+    counted = rows.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)
+    chunks = spread(counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_times", F.lit(_REPEATS_PER_CHUNK)))))
+    numbers = F.sequence("_from", F.least("_times", F.col("_from") + _REPEATS_PER_CHUNK - 1))
+    return chunks.select(*rows.columns, F.explode(numbers).alias(number))
+
+
+def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on key columns as ``DataFrame.join`` does, except that a null key matches a null key."""
+    twins = {name: f"_right_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from patronage.operators.groups import shuffle_partitions
+
 # Sampled ranges vary in size; several per shuffle partition even that out.
 RANGES_PER_PARTITION = 8
 MIN_RANGES = 128
@@ -68,6 +70,5 @@ def freeze(keys: DataFrame) -> SortedKeys:
 
 def sample_boundaries(keys: DataFrame) -> SortedKeys:
     """Boundaries that cut a single column of sort keys into a few ranges per shuffle partition."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(partitions * RANGES_PER_PARTITION, MIN_RANGES), MAX_RANGES)
+    wanted = min(max(shuffle_partitions(keys.sparkSession) * RANGES_PER_PARTITION, MIN_RANGES), MAX_RANGES)
     return freeze(keys.sample(fraction=wanted / max(keys.count(), wanted), seed=0))

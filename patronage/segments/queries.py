@@ -1,7 +1,6 @@
 """Segment queries over a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage import sales
 from patronage.segments import history, patterns, rfm, value
@@ -26,8 +25,7 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's quartile scores and marketing segment."""
-    segments = rfm.segment_buyers(Shop.from_raw(spark, data_dir), rfm.ALL_SCORES)
-    return rfm.with_monetary(segments).orderBy(F.desc("r_score"), F.desc("f_score"), "customer_unique_id")
+    return rfm.segment_listing(rfm.segment_buyers(Shop.from_raw(spark, data_dir), rfm.ALL_SCORES))
 
 
 def rfm_segments_recent_high(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,8 @@ def with_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:
 def with_monetary(buyers: DataFrame) -> DataFrame:
     """A table of buyers with ``cents`` turned into the amount ``monetary``."""
     return buyers.withColumn("cents", to_amount("cents")).withColumnRenamed("cents", "monetary")
+
+
+def segment_listing(segments: DataFrame) -> DataFrame:
+    """Segmented buyers as they are published: spend as an amount, and the highest scores first."""
+    return with_monetary(segments).orderBy(F.desc("r_score"), F.desc("f_score"), PERSON)
