@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.plans import load, report
 from patronage.plans.refresh import FullRefresh
 from patronage.shop import Shop
-from patronage.sources.database import database_from_environment
+from patronage.sources.database import database_or_stand_in
 from patronage.sources.parquet import output_folder, read_raw
 
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the four clean tables in the environment's database, and sum up what it then holds."""
-    database = database_from_environment(spark)
+    database = database_or_stand_in(spark)
     shop = load.open_shop(partial(read_raw, spark, data_dir))
     return load.status_overview(load.load_database(shop, database))
 
