@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.cohorts.orders import order_sequence
 from patronage.operators.groups import shuffle_partitions
-from patronage.sales import line_totals, orders_with_status, sales
+from patronage.sales import line_totals, orders_with_status, product_listings, sales
 from patronage.schemas import CATEGORY, PERSON, SEGMENT, UNKNOWN_CATEGORY
 from patronage.segments.rfm import with_segment
 from patronage.shop import Shop
@@ -73,10 +73,10 @@ def next_category_transitions(shop: Shop) -> DataFrame:
 
 def frequent_sets(shop: Shop, *, min_support: float = 0.001, min_baskets: int = 5) -> DataFrame:
     """The sets of categories, of any size, that enough delivered orders contain."""
-    delivered = line_totals(shop, CATEGORY).join(orders_with_status(shop.orders), "order_id", "left_semi")
-    baskets, sizes = materialize_and_measure(
-        _known_category_sets(delivered, "order_id").select("categories"), baskets=F.count("*")
-    )
+    delivered = orders_with_status(shop.orders).select("order_id").distinct()
+    lines = shop.order_items.join(product_listings(shop), "product_id")
+    baskets = _known_category_sets(lines, "order_id").join(delivered, "order_id")
+    baskets, sizes = materialize_and_measure(baskets.select("categories"), baskets=F.count("*"))
     total = sizes["baskets"]
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
     # Half a basket of slack keeps floating-point error from moving the threshold.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.groups import top_per_group, union_all
+from patronage.operators.joins import matching
 from patronage.sales import orders_with_status
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
@@ -26,7 +27,7 @@ class CoPurchases:
 
     def __init__(self, shop: Shop, *, largest_paired_basket: int = LARGEST_PAIRED_BASKET):
         lines = shop.order_items.select("order_id", "product_id").dropna()
-        self.items = materialize(lines.join(orders_with_status(shop.orders), "order_id", "left_semi").distinct())
+        self.items = materialize(matching(lines.distinct(), orders_with_status(shop.orders), "order_id"))
         sizes = self.items.groupBy("order_id").agg(F.count("*").alias("size"))
         self._bulk_baskets = materialize(sizes.where(F.col("size") > largest_paired_basket))
         self.has_bulk = not self._bulk_baskets.isEmpty()

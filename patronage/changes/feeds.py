@@ -19,7 +19,8 @@ def read_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order-line feed of a data folder. Lines are never deleted, whatever a change calls itself."""
-    return clean_order_items(read_feed(spark, data_dir, "order_item_changes")).withColumn("change_type", F.lit("upsert"))
+    changes = clean_order_items(read_feed(spark, data_dir, "order_item_changes"))
+    return changes.withColumn("change_type", F.lit("upsert"))
 
 
 def new_purchases(order_changes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patronage.changes.merge import apply_changes
 from patronage.functions.money import to_amount
 from patronage.functions.times import month_of
+from patronage.operators.joins import matching
 from patronage.sales import line_totals, orders_with_status
 from patronage.schemas import TABLE_KEYS
 from patronage.shop import Shop
@@ -35,7 +36,7 @@ def store_monthly_revenue(shop: Shop, path: str) -> DataFrame:
 def backfill_monthly_revenue(shop: Shop, line_changes: DataFrame, path: str) -> DataFrame:
     """Rewrite just the months in which a delivered order has a changed line, and return the whole table."""
     order_rows = _delivered_by_month(shop)
-    touched = order_rows.join(line_changes, "order_id", "left_semi").select(MONTH).distinct()
+    touched = matching(order_rows, line_changes, "order_id").select(MONTH).distinct()
     corrected = shop.replacing(order_items=apply_changes(shop.order_items, line_changes, TABLE_KEYS["order_items"]))
     # The calendar bounds the list of months.
     in_touched_months = order_rows.join(F.broadcast(touched), MONTH, "left_semi")

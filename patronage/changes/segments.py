@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.changes.feeds import Feeds
-from patronage.operators.groups import join_nulls_equal, union_all
+from patronage.operators.groups import union_all
+from patronage.operators.joins import join_nulls_equal, matching, not_matching
 from patronage.schemas import ACCOUNT, PERSON, SEGMENT
 from patronage.segments import rfm
 from patronage.shop import Shop
@@ -38,7 +39,7 @@ class SegmentStore:
         """
         touched = materialize(_touched_people(shop, feeds, received_since))
         recomputed = rfm.buyer_totals(_part_of(feeds.applied_to(shop), touched))
-        untouched = join_nulls_equal(self.totals.read(), touched, [PERSON], "left_anti")
+        untouched = not_matching(self.totals.read(), touched, PERSON)
         self.totals.replace(untouched.unionByName(recomputed))
 
         before = self.segments.read().select(PERSON, F.col(SEGMENT).alias("previous_segment"))
@@ -56,13 +57,14 @@ def _touched_people(shop: Shop, feeds: Feeds, received_since: str | None) -> Dat
     if received_since:
         changes = changes.where(F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz"))
     placed = union_all(orders.select("order_id", ACCOUNT) for orders in (shop.orders, feeds.orders))
-    accounts = placed.join(changes, "order_id", "left_semi")
-    return shop.customers.join(accounts, ACCOUNT, "left_semi").select(PERSON).distinct()
+    accounts = matching(placed, changes, "order_id")
+    return matching(shop.customers, accounts, ACCOUNT).select(PERSON).distinct()
 
 
 def _part_of(shop: Shop, people: DataFrame) -> Shop:
     """The accounts of some people, with the orders and lines that belong to them."""
-    customers = join_nulls_equal(shop.customers, people, [PERSON], "left_semi")
-    orders = materialize(shop.orders.join(customers, ACCOUNT, "left_semi"))
-    order_items = shop.order_items.join(orders, "order_id", "left_semi")
+    customers = matching(shop.customers, people, PERSON)
+    orders = shop.orders.select("order_id", ACCOUNT, "order_status", "order_purchase_timestamp")
+    orders = materialize(matching(orders, customers, ACCOUNT))
+    order_items = matching(shop.order_items, orders, "order_id")
     return shop.replacing(customers=customers, orders=orders, order_items=order_items)

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.missing import named, null_if_nan
 from patronage.functions.times import parse_time
-from patronage.schemas import (
-    CATEGORY,
-    ENGLISH_CATEGORY,
-    PRODUCT_MEASURES,
-    RESPELLED_COLUMNS,
-    TIME,
-    UNKNOWN_CATEGORY,
-)
+from patronage.schemas import CATEGORY, ENGLISH_CATEGORY, PRODUCT_MEASURES, RESPELLED_COLUMNS, TIME, UNKNOWN_CATEGORY
 
 # An orders column holds a time if its name contains one of these.
 TIME_NAME_MARKERS = ("timestamp", "date", "_at")

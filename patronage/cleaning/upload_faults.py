@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from patronage.cleaning.uploads import fits_header
 from patronage.functions.csv_text import parse_as
+from patronage.functions.literals import literal_rows
 from patronage.functions.missing import NULL_TOKENS
-from patronage.operators.groups import literal_rows
 from patronage.schemas import DECLARED, INTEGER, NUMBER, TEXT, TIME, TYPED
 
 

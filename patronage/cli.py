@@ -20,9 +20,12 @@ from patronage.streaming.catalog import STREAMS, watch
 
 SHOWN_ROWS = 50
 
+# Unattended jobs open no web page, and skip the call-site tracking that slows down building large plans.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("patronage").getOrCreate()
+    return SparkSession.builder.appName("patronage").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _show(rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.groups import literal_rows
+from patronage.functions.literals import literal_rows
 from patronage.schemas import PERSON, SEGMENT
 from patronage.segments.rfm import with_monetary
 from patronage.sources.parquet import replace_table

@@ -9,7 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.groups import literal_rows, union_all
+from patronage.functions.literals import literal_rows
+from patronage.operators.groups import union_all
 from patronage.sources.scratch import materialize_and_measure
 
 # Text features are hashed into this many slots, so unseen and dirty values need no dictionary.

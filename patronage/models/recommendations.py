@@ -27,12 +27,10 @@ def purchase_history(shop: Shop, *, held_out_days: int = 0) -> DataFrame:
     """Distinct pairs of person and listed product, with its category, leaving out the data's last days."""
     category = F.coalesce(F.min(CATEGORY), F.lit(""))
     catalogue = materialize(shop.products.groupBy("product_id").agg(category.alias(CATEGORY)))
-    lines = dated_sales(shop, "product_id").join(catalogue, "product_id")
-    bought = materialize(
-        lines.groupBy(PERSON, "product_id", CATEGORY).agg(
-            F.min("purchased_at").alias("first_purchase"), F.max("purchased_at").alias("last_purchase")
-        )
+    spans = dated_sales(shop, "product_id").groupBy(PERSON, "product_id").agg(
+        F.min("purchased_at").alias("first_purchase"), F.max("purchased_at").alias("last_purchase")
     )
+    bought = materialize(spans.join(catalogue, "product_id"))
     age = days_apart("first_purchase", bought.agg(F.max("last_purchase")).scalar())
     return materialize(bought.where(age >= held_out_days).select(PERSON, "product_id", CATEGORY))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patronage.changes.feeds import new_purchases
 from patronage.cohorts.orders import known_owners
 from patronage.models.linear import fit_and_store
+from patronage.operators.joins import matching
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
@@ -13,7 +14,7 @@ from patronage.sources.scratch import materialize
 
 def with_conversions(assignment: DataFrame, shop: Shop, order_changes: DataFrame) -> DataFrame:
     """Add ``converted``: whether the person placed an order in the feed, through any of their accounts."""
-    buyers = known_owners(shop).join(new_purchases(order_changes), ACCOUNT, "left_semi").select(PERSON).distinct()
+    buyers = matching(known_owners(shop), new_purchases(order_changes), ACCOUNT).select(PERSON).distinct()
     return assignment.join(buyers.withColumn("converted", F.lit(True)), PERSON, "left").fillna({"converted": False})
 
 

@@ -1,11 +1,10 @@
-"""Small building blocks for grouped rows: leaders, shares, repeats and literal rows."""
+"""Small building blocks for grouped rows: leaders, shares, repeats and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.window import WindowSpec
 
 from patronage.functions.money import percent
@@ -44,9 +43,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly ahead of a step that multiplies them, which Spark cannot foresee from their size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession))
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over all partitions ahead of a step that multiplies them, which Spark cannot foresee."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str = "copy") -> DataFrame:
@@ -57,22 +56,6 @@ def repeat_rows(rows: DataFrame, times: Column, number: str = "copy") -> DataFra
     return chunks.select(*rows.columns, F.explode(numbers).alias(number))
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on key columns as ``DataFrame.join`` does, except that a null key matches a null key."""
-    twins = {name: f"_right_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
-    return joined.drop(*twins.values())
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of rows as part of the plan, which unlike ``createDataFrame`` starts no Python workers."""
-    records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.sql("SELECT 1").select(F.inline(records.cast(f"array<{StructType.fromDDL(schema).simpleString()}>")))

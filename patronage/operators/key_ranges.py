@@ -1,38 +1,34 @@
 """Cutting sorted rows into ranges of similar size, without sorting them.
 
-A window function sends each of its groups through one task. Operators that must order a huge group
-partition their window by group *and* range instead, and correct the result with one small row per range.
-The ranges come from a sample of whole sort keys, so they also divide a run of equal values. They affect
-only balance, never a result, and are frozen as a literal so that every stage and retry sees the same ones.
+A window function sends each of its groups through one task. Operators that must order a huge group work range
+by range instead, and tie the ranges together with one count each. The ranges come from a bounded sample of whole
+sort keys, so they also divide a run of equal values. They affect only balance, never a result, and are frozen
+into the plan so that every stage and every retried task sees the same ones.
+
+Sort keys may hold text, integers, doubles, booleans, dates and times without a zone.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from patronage.functions.literals import collect_nested, nested_literal
 from patronage.operators.groups import shuffle_partitions
 
-# Sampled ranges vary in size; several per shuffle partition even that out.
-RANGES_PER_PARTITION = 8
-MIN_RANGES = 128
-MAX_RANGES = 50_000
-
-# Up to this many keys, comparing with each one is faster than a binary search.
-_LINEAR_SEARCH_LIMIT = 8
+RANGES_PER_PARTITION = 4
+MAX_RANGES = 16_000
 
 
-def ascending(value: Column | str) -> list[Column]:
-    """Sort-key parts that put small values first and nulls last."""
-    value = F.col(value) if isinstance(value, str) else value
-    return [value.isNull(), value]
+def ascending(value: str) -> list[Column]:
+    """Sort-key parts that put a column's small values first and its nulls last."""
+    return [F.isnull(value), F.col(value)]
 
 
-def descending(number: Column | str, *, nulls_first: bool = False) -> list[Column]:
-    """Sort-key parts that put large numbers first."""
-    number = F.col(number) if isinstance(number, str) else number
-    return [number.isNotNull() if nulls_first else number.isNull(), -number]
+def descending(number: str, *, nulls_first: bool = False) -> list[Column]:
+    """Sort-key parts that put a column's large numbers first."""
+    return [F.isnotnull(number) if nulls_first else F.isnull(number), F.negative(number)]
 
 
 def sort_key(*parts: Column) -> Column:
@@ -40,35 +36,33 @@ def sort_key(*parts: Column) -> Column:
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
-@dataclass(frozen=True)
-class SortedKeys:
-    """An ascending array of at most ``size`` sort keys."""
-
-    keys: Column
-    size: int
+def with_comparable(rows: DataFrame, name: str, key: Column) -> DataFrame:
+    """Add a sort key whose parts are all nullable like a literal's, or else each comparison would copy it."""
+    return rows.withColumn(name, key.cast(rows.select(key).schema[0].dataType.toNullable()))
 
-    def count_below(self, key: Column) -> Column:
-        """How many of the keys are strictly smaller, which is the number of the range that holds ``key``."""
 
-        def advance(position: Column, step: Column) -> Column:
-            return position + F.when(F.get(self.keys, position + step - 1) < key, step).otherwise(0)
+def range_count(rows: DataFrame) -> int:
+    """How many ranges keep all of the session's shuffle partitions busy."""
+    return min(shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
 
-        if self.size <= _LINEAR_SEARCH_LIMIT:
-            below = (F.when(F.get(self.keys, index) < key, 1).otherwise(0) for index in range(self.size))
-            return sum(below, F.lit(0))
-        steps = [2**power for power in reversed(range(self.size.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
+def sorted_sample(rows: DataFrame, size: int, wanted: int) -> list[dict]:
+    """About ``wanted`` of a table's ``size`` rows, and never over twice as many, ascending by all columns."""
+    sample = rows.sample(fraction=wanted / max(size, wanted), seed=0)
+    return collect_nested(sample.orderBy(*rows.columns).limit(2 * wanted))
 
-def freeze(keys: DataFrame) -> SortedKeys:
-    """Turn a single column with a bounded number of sort keys into a literal."""
-    (field,) = keys.schema
-    encoded = [row[0] for row in keys.select(F.to_json(field.name)).collect()]
-    literal = F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(field.dataType))
-    return SortedKeys(F.sort_array(literal), len(encoded))
 
+def with_range_number(
+    rows: DataFrame, name: str, key: Column, boundaries: Sequence[Sequence[dict]], which: Column | int = 0
+) -> DataFrame:
+    """Add the column ``name``: how many of the ascending keys in ``boundaries[which]`` lie below the row's key.
 
-def sample_boundaries(keys: DataFrame) -> SortedKeys:
-    """Boundaries that cut a single column of sort keys into a few ranges per shuffle partition."""
-    wanted = min(max(shuffle_partitions(keys.sparkSession) * RANGES_PER_PARTITION, MIN_RANGES), MAX_RANGES)
-    return freeze(keys.sample(fraction=wanted / max(keys.count(), wanted), seed=0))
+    This is a binary search with one projection per step, so that it stays inside generated code.
+    """
+    search = with_comparable(rows, "_sought", key).withColumns({"_which": F.lit(which), "_node": F.lit(0)})
+    level_type = ArrayType(ArrayType(search.schema["_sought"].dataType))
+    descend = F.expr("_node * 2 + if(get(get(_level, _which), _node) < _sought, 1, 0)")
+    for power in reversed(range(max(map(len, boundaries), default=0).bit_length())):
+        level = [keys[2**power - 1 :: 2 ** (power + 1)] for keys in boundaries]
+        search = search.withColumn("_level", nested_literal(level, level_type)).withColumn("_node", descend)
+    return search.withColumn(name, F.col("_node")).drop("_sought", "_which", "_level", "_node")

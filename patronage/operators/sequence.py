@@ -1,11 +1,16 @@
-"""Row numbers and neighbours within groups that are too large for one task."""
+"""Row numbers and neighbours within groups that may be too large for one task."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.key_ranges import sample_boundaries, sort_key
+from patronage.operators.key_ranges import range_count, sort_key, sorted_sample, with_range_number
+
+# Sampling this many keys for each boundary that is kept evens out the sizes of the ranges.
+_SAMPLES_PER_RANGE = 16
+_ABOUT_OTHER_PIECES = ("_before", "_total", "_first", "_previous", "_following")
 
 
 def with_sequence(
@@ -15,43 +20,56 @@ def with_sequence(
 
     Its fields are ``position`` (from 1), ``size`` (of the group), and three readings of ``value``: ``first``
     from the group's first row, ``previous`` from the nearest earlier row that has one, and ``following`` from
-    the next row. A group that holds a large share of the rows is spread over as large a share of the tasks.
+    the next row. Ordinary groups take a plain window. A group that holds a large share of the rows is cut into
+    pieces for as large a share of the tasks.
 
-    ``rows`` is read several times, so pass a stored table. ``order`` lists ascending sort-key parts.
+    ``rows`` is read several times, so pass a stored table. ``order`` lists ascending sort-key parts, and must
+    leave no ties within a group.
     """
+    # Groups only have to stay together, and their hashes compare faster than long ids.
     group = F.col(within) if within else F.lit(0)
-    keyed = rows.withColumns(
-        {"_group": group, "_key": sort_key(group, *order), "_value": F.lit(0) if value is None else value}
-    )
-    boundaries = sample_boundaries(keyed.select("_key"))
-    ranged = keyed.withColumn("_range", boundaries.count_below(F.col("_key")))
+    keyed = rows.withColumns({"_group": group, "_value": F.lit(0) if value is None else value})
+    keyed = keyed.withColumn("_hash", F.xxhash64("_group"))
+    key = sort_key(F.col("_hash"), *order)
 
-    # Only a group that holds one of its range's two boundaries can continue in another range.
-    below, above = (F.get(boundaries.keys, F.col("_range") + offset)["part_0"] for offset in (-1, 0))
-    outside = _outside_of_pieces(ranged.where(below.eqNullSafe(group) | above.eqNullSafe(group)))
-    same_piece = F.col("_group").eqNullSafe(F.col("_piece_group")) & (F.col("_range") == F.col("_piece_range"))
+    hot = _boundaries_of_hot_groups(keyed.select(key))
+    pieces = with_range_number(keyed, "_range", key, [[boundary for keys in hot.values() for boundary in keys]])
+    if hot:
+        outside = _outside_of_pieces(pieces.where(F.col("_hash").isin(*hot)), key)
+        same_piece = F.expr("_group <=> _piece_group AND _range = _piece_range")
+        pieces = pieces.join(F.broadcast(outside), same_piece, "left")
+    else:
+        pieces = pieces.withColumns(dict.fromkeys(_ABOUT_OTHER_PIECES, F.lit(None)))
 
-    piece = Window.partitionBy("_group", "_range").orderBy("_key")
+    piece = Window.partitionBy("_group", "_range").orderBy(*order)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
-    position, size = F.row_number().over(piece), F.count("*").over(whole_piece)
+    position, size = F.row_number().over(piece).cast("long"), F.count("*").over(whole_piece)
     following = F.when(position < size, F.lead("_value").over(piece)).otherwise(F.col("_following"))
     sequence = F.struct(
-        (position + F.zeroifnull("_before")).alias("position"),
+        (position + F.coalesce("_before", F.lit(0))).alias("position"),
         F.coalesce("_total", size).alias("size"),
         F.when(F.col("_before") > 0, F.col("_first")).otherwise(F.first("_value").over(whole_piece)).alias("first"),
         F.coalesce(F.last("_value", ignorenulls=True).over(earlier), "_previous").alias("previous"),
         following.alias("following"),
     )
-    return ranged.join(F.broadcast(outside), same_piece, "left").select(*rows.columns, sequence.alias("sequence"))
+    return pieces.select(*rows.columns, sequence.alias("sequence"))
+
+
+def _boundaries_of_hot_groups(keys: DataFrame) -> dict[int, list[str]]:
+    """By the hash of each group that fills at least one whole range, the boundaries that cut it, ascending."""
+    sample = sorted_sample(keys.toDF("key"), keys.count(), range_count(keys) * _SAMPLES_PER_RANGE)
+    by_group = groupby((row["key"] for row in sample[::_SAMPLES_PER_RANGE]), lambda key: key["part_0"])
+    boundaries = {group_hash: list(group_keys) for group_hash, group_keys in by_group}
+    return {group_hash: group_keys for group_hash, group_keys in boundaries.items() if len(group_keys) > 1}
 
 
-def _outside_of_pieces(split_rows: DataFrame) -> DataFrame:
-    """What each piece of a split group needs to know about the others: at most two rows per range."""
-    pieces = split_rows.groupBy("_group", "_range").agg(
+def _outside_of_pieces(hot_rows: DataFrame, key: Column) -> DataFrame:
+    """What each piece of a hot group needs to know about the others: at most two rows per boundary."""
+    pieces = hot_rows.groupBy("_group", "_range").agg(
         F.count("*").alias("size"),
-        F.min_by("_value", "_key").alias("head"),
-        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_key"))).alias("tail"),
+        F.min_by("_value", key).alias("head"),
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), key)).alias("tail"),
     )
     group = Window.partitionBy("_group")
     in_order = group.orderBy("_range")

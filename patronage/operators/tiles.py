@@ -1,80 +1,70 @@
-"""Exact ``NTILE`` without a global sort."""
+"""Exact ``NTILE`` without a global sort.
+
+A row's tile follows from comparing it with the last row of each tile, so only those few rows are looked for. The
+table itself is never shuffled, and once the cuts are known, tiling it is a plain projection.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from patronage.functions.literals import collect_nested, nested_literal
+from patronage.operators.key_ranges import sort_key, with_range_number
+from patronage.operators.selection import keys_at
+
 
-from patronage.functions.money import divide_truncated
-from patronage.operators.key_ranges import SortedKeys, freeze, sample_boundaries, sort_key
+class Tiling:
+    """Where ``NTILE(tiles) OVER (PARTITION BY within ORDER BY ...)`` cuts a table, for several named orderings.
+
+    ``rows`` is read a few times, in passes that all orderings share, so pass a stored table. Each ordering lists
+    ascending sort-key parts of the same types, and must leave no ties. ``within`` names a non-null column whose
+    number of values does not grow with the data, such as a month.
+    """
+
+    def __init__(
+        self, rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int, *, within: str | None = None
+    ):
+        if tiles < 1:
+            raise ValueError("tiles must be at least 1")
+        self._keys = {name: sort_key(*parts) for name, parts in orderings.items()}
+        self._group, sizes = _numbered_groups(rows, within)
+
+        # Every pair of ordering and group is a series of keys of its own.
+        stacked = rows.select(
+            self._group.alias("group"), F.posexplode(F.array(*self._keys.values())).alias("ordering", "key")
+        )
+        series = stacked.select((F.col("group") * len(orderings) + F.col("ordering")).alias("series"), "key")
+        ends = [_tile_ends(size, tiles) for size in sizes for _ in orderings]
+        cuts = keys_at(series, sum(sizes) * len(orderings), ends)
+        self._cuts = {name: cuts[index :: len(orderings)] for index, name in enumerate(orderings)}
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add one column per ordering with the row's tile, from 1."""
+        for name, key in self._keys.items():
+            rows = with_range_number(rows, "_cuts_below", key, self._cuts[name], self._group)
+            rows = rows.withColumn(name, F.expr("bigint(_cuts_below + 1)"))
+        return rows.drop("_cuts_below")
 
 
 def with_tiles(
     rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int, *, within: str | None = None
 ) -> DataFrame:
-    """Add one column per ordering that equals ``NTILE(tiles) OVER (PARTITION BY within ORDER BY ...)``.
+    """Add one column per ordering with each row's tile. See :class:`Tiling` for the arguments."""
+    return Tiling(rows, orderings, tiles, within=within).apply(rows)
 
-    A row's tile follows from comparing it with the last row of each tile, so only those rows are looked
-    for: one pass counts rows per key range, and a second sorts just the ranges in which a tile ends. All
-    orderings share these passes, and the table itself is never shuffled.
 
-    ``rows`` is read several times, so pass a stored table. Each ordering lists ascending sort-key parts of
-    the same types, and must leave no ties. ``within`` names a non-null column with few values, like a month.
-    """
-    if tiles < 1:
-        raise ValueError("tiles must be at least 1")
-    keys = {name: sort_key(*parts) for name, parts in orderings.items()}
-    ends = _tile_ends(_stack(rows, keys, within), tiles).groupBy("group")
-    ends = ends.agg(F.struct(*(_sorted_ends(index).alias(name) for index, name in enumerate(keys))).alias("_ends"))
-    if within:
-        rows = rows.join(F.broadcast(ends.withColumnRenamed("group", within)), within)
-    else:
-        rows = rows.withColumn("_ends", F.get(freeze(ends.select("_ends")).keys, 0))
-    tile_numbers = {
-        name: (SortedKeys(F.col("_ends")[name], tiles - 1).count_below(key) + 1).cast("long")
-        for name, key in keys.items()
-    }
-    return rows.withColumns(tile_numbers).drop("_ends")
-
-
-def _stack(rows: DataFrame, keys: Mapping[str, Column], within: str | None) -> DataFrame:
-    """One entry per row and ordering, sorting by ordering, then group, then key."""
-    group = F.col(within) if within else F.lit(0)
-    entries = [
-        F.struct(F.lit(index).alias("ordering"), group.alias("group"), key.alias("key"))
-        for index, key in enumerate(keys.values())
-    ]
-    return rows.select(F.explode(F.array(*entries)).alias("entry"))
-
-
-def _tile_ends(entries: DataFrame, tiles: int) -> DataFrame:
-    """The key of the last row of every tile but the final one, per ordering and group."""
-    key_range = sample_boundaries(entries).count_below(F.col("entry"))
-    ranged = entries.select("entry.*", key_range.alias("range"))
-    piece = ["ordering", "group", "range"]
-
-    series = Window.partitionBy("ordering", "group")
-    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("size"))
-    pieces = pieces.withColumns(
-        {
-            "total": F.sum("size").over(series),
-            "before": F.sum("size").over(series.orderBy("range")) - F.col("size"),
-        }
-    )
-
-    def end_within_piece(tile: Column) -> Column:
-        # Earlier tiles take one leftover row each.
-        total = F.col("total")
-        return tile * divide_truncated(total, F.lit(tiles)) + F.least(tile, total % tiles) - F.col("before")
-
-    ends = F.transform(F.slice(F.sequence(F.lit(1), F.lit(tiles)), 1, tiles - 1), end_within_piece)
-    wanted = pieces.select(*piece, F.filter(ends, lambda end: end.between(1, F.col("size"))).alias("wanted"))
-    return (
-        ranged.join(F.broadcast(wanted.where(F.size("wanted") > 0)), piece)
-        .withColumn("position", F.row_number().over(Window.partitionBy(*piece).orderBy("key")))
-        .where(F.array_contains("wanted", F.col("position")))
-    )
-
-
-def _sorted_ends(ordering: int) -> Column:
-    return F.sort_array(F.collect_list(F.when(F.col("ordering") == ordering, F.col("key"))))
+def _tile_ends(size: int, tiles: int) -> list[int]:
+    """The position of the last row of every tile but the final one. Earlier tiles take one leftover row each."""
+    share, leftover = divmod(size, tiles)
+    return [tile * share + min(tile, leftover) for tile in range(1, min(tiles, size))]
+
+
+def _numbered_groups(rows: DataFrame, within: str | None) -> tuple[Column, list[int]]:
+    """The number of a row's group, from 0, and the size of each group."""
+    if within is None:
+        return F.lit(0), [rows.count()]
+    groups = collect_nested(rows.groupBy(within).count())
+    values = nested_literal([group[within] for group in groups], ArrayType(rows.schema[within].dataType))
+    return (F.array_position(values, F.col(within)) - 1).cast("int"), [group["count"] for group in groups]

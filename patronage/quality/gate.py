@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.missing import is_finite
-from patronage.operators.groups import repeat_rows
+from patronage.operators.groups import repeat_rows, union_all
 from patronage.schemas import TABLE_KEYS
 from patronage.shop import Shop
 from patronage.sources.parquet import replace_table
@@ -47,7 +47,7 @@ def load_order_items(shop: Shop, output_dir: str) -> DataFrame:
     judged = materialize(_judge_versions(shop))
     is_accepted = F.col("outcome") == ACCEPTED
     duplicates = repeat_rows(judged, F.col("copies") - 1).withColumn("outcome", F.lit("duplicate"))
-    held_back = judged.where(~is_accepted).unionByName(duplicates)
+    held_back = union_all([judged.where(~is_accepted), duplicates])
 
     accepted = replace_table(judged.where(is_accepted).select(*columns), f"{output_dir}/order_items")
     quarantine = replace_table(held_back.select(*columns, "outcome"), f"{output_dir}/order_items_quarantine")

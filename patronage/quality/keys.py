@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import line_cents, to_amount
 from patronage.operators.groups import union_all
+from patronage.operators.joins import matching
 from patronage.sales import account_owners
 from patronage.schemas import ACCOUNT, DELIVERED, TABLE_KEYS
 from patronage.shop import Shop
+from patronage.sources.scratch import materialize
 
 # The joins that the analyses make: two tables and the column that links them.
 LINKS = (
@@ -31,13 +33,15 @@ def _repeated_keys_of(table_name: str, table: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    versions = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    # Few keys repeat, and only their rows are compared column by column.
+    repeated = materialize(table.groupBy(*key).count().where("count > 1").select(*key))
+    versions = matching(table, repeated, *key).groupBy(*table.columns).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*key).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
         F.concat_ws(",", *(name_if_differing(name) for name in table.columns if name not in key)).alias("differing"),
     )
-    return keys.where("row_count > 1").select(
+    return keys.select(
         F.lit(table_name).alias("table_name"),
         F.col(key[0]).alias("key_value"),
         (F.col("order_item_id") if "order_item_id" in key else F.lit(None)).cast("long").alias("order_item_id"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.cleaning.tables import translate_categories
+from patronage.functions.literals import literal_rows
 from patronage.functions.missing import named, nullify_missing
-from patronage.operators.groups import literal_rows, union_all
+from patronage.operators.groups import union_all
 from patronage.schemas import DECLARED, EXPORTED_TABLES
 from patronage.sources.loading import UnreadableTableError, open_tables
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
+from patronage.functions.literals import literal_rows
 from patronage.functions.missing import named, nullify_missing
 from patronage.functions.money import to_amount, to_cents
 from patronage.functions.times import day_of
-from patronage.operators.groups import literal_rows, union_all
+from patronage.operators.groups import union_all
 from patronage.schemas import CATEGORY, DELIVERED, ENGLISH_CATEGORY
 from patronage.sources.scratch import materialize
 

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.money import line_cents, to_amount
-from patronage.schemas import ACCOUNT, CATEGORY, DELIVERED, PERSON
+from patronage.schemas import ACCOUNT, CATEGORY, CLEAN, DELIVERED, PERSON
 from patronage.shop import Shop
 
-_ORDER_DETAILS = ("purchased_at", "customer_state")
-
 
 def orders_with_status(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Id, account and ``purchased_at`` of the order rows that have exactly this status."""
@@ -42,23 +40,16 @@ def account_owners(shop: Shop, *details: str) -> DataFrame:
     return shop.customers.groupBy(ACCOUNT, PERSON, *details).agg(F.count("*").alias("account_copies"))
 
 
-def buyer_orders(shop: Shop, *details: str, status: str = DELIVERED) -> DataFrame:
-    """One row per delivered order, person and detail, with ``last_purchase`` and the number of ``copies``."""
-    owners = account_owners(shop, *(name for name in details if name in shop.customers.columns))
-    return (
-        orders_with_status(shop.orders, status)
-        .join(owners, ACCOUNT)
-        .groupBy("order_id", PERSON, *details)
-        .agg(F.sum("account_copies").alias("copies"), F.max("purchased_at").alias("last_purchase"))
-    )
+def product_listings(shop: Shop) -> DataFrame:
+    """Distinct pairs of product and category, with how many rows list them in ``product_copies``."""
+    return shop.products.groupBy("product_id", CATEGORY).agg(F.count("*").alias("product_copies"))
 
 
 def line_totals(shop: Shop, *details: str) -> DataFrame:
     """``line_rows`` and ``cents`` per order and detail. Asking for the category drops unlisted products."""
     lines, copies = shop.order_items, F.lit(1)
     if CATEGORY in details:
-        listings = shop.products.groupBy("product_id", CATEGORY).agg(F.count("*").alias("product_copies"))
-        lines, copies = lines.join(listings, "product_id"), F.col("product_copies")
+        lines, copies = lines.join(product_listings(shop), "product_id"), F.col("product_copies")
     return lines.groupBy("order_id", *details).agg(
         F.sum(copies).alias("line_rows"), F.sum(line_cents() * copies).alias("cents")
     )
@@ -67,15 +58,29 @@ def line_totals(shop: Shop, *details: str) -> DataFrame:
 def sales(shop: Shop, *details: str, status: str = DELIVERED) -> DataFrame:
     """:func:`order_lines` rolled up to one row per order, person and combination of details.
 
-    The details on offer are ``purchased_at``, ``customer_state``, ``product_id`` and the category. A row has
+    A detail is ``purchased_at``, the category, or a column of the accounts or the lines. A row has
     ``last_purchase``, ``line_rows`` and ``cents``, which is null if none of its lines has a value.
     """
-    orders = buyer_orders(shop, *(name for name in details if name in _ORDER_DETAILS), status=status)
-    lines = line_totals(shop, *(name for name in details if name not in _ORDER_DETAILS))
-    return orders.join(lines, "order_id").select(
+    of_account = [name for name in details if name in CLEAN["customers"].names]
+    others = [name for name in details if name not in of_account]
+    return sales_to(account_owners(shop, *of_account), shop, *others, status=status)
+
+
+def sales_to(accounts: DataFrame, shop: Shop, *details: str, status: str = DELIVERED) -> DataFrame:
+    """Like :func:`sales`, but by whatever columns ``accounts`` holds beside the id and ``account_copies``."""
+    of_order = [name for name in accounts.columns if name not in (ACCOUNT, "account_copies")]
+    of_order += [name for name in details if name == "purchased_at"]
+    of_line = [name for name in details if name != "purchased_at"]
+    orders = (
+        orders_with_status(shop.orders, status)
+        .join(accounts, ACCOUNT)
+        .groupBy("order_id", *of_order)
+        .agg(F.sum("account_copies").alias("copies"), F.max("purchased_at").alias("last_purchase"))
+    )
+    return orders.join(line_totals(shop, *of_line), "order_id").select(
         "order_id",
-        PERSON,
-        *details,
+        *of_order,
+        *of_line,
         "last_purchase",
         (F.col("line_rows") * F.col("copies")).alias("line_rows"),
         (F.col("cents") * F.col("copies")).alias("cents"),

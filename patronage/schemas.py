@@ -1,14 +1,6 @@
 """Names and types of the shop's tables, as exported and as stored."""
 
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 # Orders belong to an account; analyses count people, who may own several accounts.
 ACCOUNT = "customer_id"

@@ -1,13 +1,16 @@
 """Segments over time: as they stood at each month's end, how people moved, and where that leads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.times import month_of
-from patronage.operators.groups import whole_summary
+from patronage.operators.groups import spread, whole_summary
+from patronage.operators.tiles import Tiling
 from patronage.sales import dated_sales
 from patronage.schemas import PERSON, SEGMENT
-from patronage.segments.rfm import ALL_SCORES, segment_name, with_recency, with_scores
+from patronage.segments.rfm import ALL_SCORES, QUARTILES, score_orderings, segment_name, with_recency
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
 
@@ -27,7 +30,7 @@ def _running_totals(shop: Shop) -> DataFrame:
         F.sum("cents").alias("cents"),
     )
     so_far = Window.partitionBy(PERSON).orderBy("month")
-    return person_months.select(
+    return spread(person_months, PERSON).select(
         PERSON,
         "month",
         F.lead("month").over(so_far).alias("next_month"),
@@ -37,25 +40,26 @@ def _running_totals(shop: Shop) -> DataFrame:
     )
 
 
-def monthly_snapshots(shop: Shop, scores=ALL_SCORES) -> DataFrame:
+def monthly_snapshots(shop: Shop, scores: Sequence[str] = ALL_SCORES) -> DataFrame:
     """Every buyer's measures, scores and segment at the end of each month that has a purchase.
 
-    Orders are aggregated once, and only the months in which a person's totals changed are stored. Each such
-    row is repeated for the snapshots that it is valid in, which needs no further shuffle.
+    Orders are aggregated once, and only the months in which a person's totals changed are stored or shuffled.
+    Each such row is repeated for the snapshots that it is valid in, and a person's snapshots stay in one partition.
     """
-    purchase_month = month_of("order_purchase_timestamp")
-    all_months = shop.orders.agg(F.sort_array(F.collect_set(purchase_month))).scalar()
+    all_months = shop.orders.agg(F.collect_set(month_of("order_purchase_timestamp"))).scalar()
 
     def is_valid_in(month: Column) -> Column:
         return (month >= F.col("month")) & (F.col("next_month").isNull() | (month < F.col("next_month")))
 
     totals = _running_totals(shop).withColumn("months", all_months)
     totals = materialize(totals.withColumn("months", F.filter("months", is_valid_in)))
-    repeated = totals.select(
-        F.explode("months").alias("snapshot_month"), PERSON, "last_purchase", "frequency", "cents"
-    )
-    measures = with_recency(repeated, as_of=F.add_months("snapshot_month", 1))
-    return with_scores(measures, scores, within="snapshot_month").withColumn(SEGMENT, segment_name())
+    tiling = Tiling(_per_snapshot(totals), score_orderings(scores), QUARTILES, within="snapshot_month")
+    return tiling.apply(_per_snapshot(spread(totals, PERSON))).withColumn(SEGMENT, segment_name())
+
+
+def _per_snapshot(totals: DataFrame) -> DataFrame:
+    repeated = totals.select(F.explode("months").alias("snapshot_month"), PERSON, "last_purchase", "frequency", "cents")
+    return with_recency(repeated, as_of=F.add_months("snapshot_month", 1))
 
 
 def migration(snapshots: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.literals import nested_literal
 from patronage.functions.money import to_amount
 from patronage.functions.times import day_of, days_apart
 from patronage.operators.key_ranges import ascending, descending
@@ -69,15 +70,8 @@ def buyer_measures(shop: Shop, *, status: str = DELIVERED) -> DataFrame:
     return with_recency(buyer_totals(shop, status=status), analysis_date(shop.orders).scalar())
 
 
-def with_scores(
-    measures: DataFrame,
-    scores: Sequence[str] = ALL_SCORES,
-    *,
-    recent_is_high: bool = False,
-    tiles: int = QUARTILES,
-    within: str | None = None,
-) -> DataFrame:
-    """Cut a stored table of buyers into equally large tiles by each measure, breaking ties by id.
+def score_orderings(scores: Sequence[str] = ALL_SCORES, *, recent_is_high: bool = False) -> dict[str, list[Column]]:
+    """How buyers are lined up for each score: by its measure, then by id.
 
     Every measure is ranked ascending, so by default the *most recent* buyers get ``r_score`` 1 and Champions
     come from the less recent half. Established reports are built on that; ``recent_is_high`` turns it over.
@@ -87,17 +81,26 @@ def with_scores(
         "f_score": ascending("frequency"),
         "m_score": ascending("cents"),
     }
-    orderings = {score: by_measure[score] + ascending(PERSON) for score in scores}
-    return with_tiles(measures, orderings, tiles, within=within)
+    return {score: by_measure[score] + ascending(PERSON) for score in scores}
+
+
+def with_scores(
+    measures: DataFrame, scores: Sequence[str] = ALL_SCORES, *, recent_is_high: bool = False, tiles: int = QUARTILES
+) -> DataFrame:
+    """Cut a stored table of buyers into equally large tiles along each of the :func:`score_orderings`."""
+    return with_tiles(measures, score_orderings(scores, recent_is_high=recent_is_high), tiles)
 
 
 def segment_name(rules: Sequence[SegmentRule] = SEGMENT_RULES) -> Column:
-    """The segment that a row's ``r_score`` and ``f_score`` lead to."""
-    fits = [
-        F.when(F.col("r_score").isin(*rule.r_scores) & F.col("f_score").isin(*rule.f_scores), rule.name)
-        for rule in rules
-    ]
-    return F.coalesce(*fits, F.lit(NO_RULE_FITS))
+    """The segment that a row's ``r_score`` and ``f_score`` lead to, looked up in a grid of all score pairs."""
+
+    def first_fit(r_score: int, f_score: int) -> str | None:
+        return next((rule.name for rule in rules if r_score in rule.r_scores and f_score in rule.f_scores), None)
+
+    scores = range(1 + max(score for rule in rules for score in (*rule.r_scores, *rule.f_scores)))
+    grid = nested_literal([[first_fit(r, f) for f in scores] for r in scores], "array<array<string>>")
+    r_score, f_score = (F.col(score).cast("int") for score in SEGMENT_SCORES)
+    return F.coalesce(F.get(F.get(grid, r_score), f_score), F.lit(NO_RULE_FITS))
 
 
 def segment_buyers(

@@ -21,7 +21,8 @@ def best_sellers(order_items: DataFrame, *, min_share: float = 0.001) -> DataFra
         F.call_function("approx_top_k_accumulate", F.col("product_id"), counters).alias("sketch"),
         F.count("*").alias("total_rows"),
     )
-    merged = groups.agg(
+    # With a grouping key, a table without lines gives no row instead of a merge of no sketches, which fails.
+    merged = groups.groupBy(F.lit("all lines")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )

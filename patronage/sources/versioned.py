@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.operators.groups import join_nulls_equal
+from patronage.operators.joins import matching, not_matching
 from patronage.sources import files
 
 _FOLDER_NAME = re.compile(r"(full|delta)-([0-9]+)")
@@ -92,12 +92,12 @@ class KeyedTable(VersionedTable):
         is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
         rows = changed.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
         if full:
-            rows = rows.unionByName(join_nulls_equal(self._scan(full), changed, self.key, "left_anti"))
+            rows = rows.unionByName(not_matching(self._scan(full), changed, *self.key))
         return rows.drop(_VERSION)
 
     def lookup(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
         """The stored rows of the keys that occur in another table."""
-        return join_nulls_equal(self.read(before=before), keys.select(*self.key), self.key, "left_semi")
+        return matching(self.read(before=before), keys, *self.key)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows of every key among the given rows."""

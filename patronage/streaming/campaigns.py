@@ -9,6 +9,7 @@ from patronage.changes.feeds import new_purchases
 from patronage.cohorts.orders import known_owners
 from patronage.functions.times import day_of, interval
 from patronage.operators.groups import top_per_group, union_all, whole_summary
+from patronage.operators.joins import matching, not_matching
 from patronage.operators.sessions import with_session
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.shop import Shop
@@ -27,8 +28,8 @@ class WelcomeTrigger(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop):
         super().__init__(spark, output_dir)
         owners = known_owners(shop)
-        past_buyers = owners.join(shop.orders, ACCOUNT, "left_semi").select(PERSON)
-        self.newcomers = materialize(owners.join(past_buyers, PERSON, "left_anti"))
+        past_buyers = matching(owners, shop.orders, ACCOUNT)
+        self.newcomers = materialize(not_matching(owners, past_buyers, PERSON))
         self.triggers = self._table("triggers", f"{PERSON} string, order_id string, changed_at timestamp_ntz")
         self.earliest = self._keyed_table(
             "earliest_orders",
@@ -46,7 +47,7 @@ class WelcomeTrigger(StreamJob):
         placed = orders.agg(F.min(F.struct("changed_at", "change_id")).alias("placed")).select("*", "placed.*")
         earliest = top_per_group(placed, [PERSON], ["changed_at", "change_id"], 2, "order_number")
         self.earliest.upsert(earliest, batch)
-        self.triggers.append(earliest.where("order_number = 1").join(known, PERSON, "left_anti"), batch)
+        self.triggers.append(not_matching(earliest.where("order_number = 1"), known, PERSON), batch)
 
     def result(self) -> DataFrame:
         return self.earliest.read().groupBy(PERSON).agg(
@@ -62,7 +63,7 @@ class WinBackConversions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop, audience: DataFrame):
         super().__init__(spark, output_dir)
         self.audience_size = audience.count()
-        self.accounts = materialize(known_owners(shop).join(audience, PERSON, "left_semi"))
+        self.accounts = materialize(matching(known_owners(shop), audience, PERSON))
         self.conversions = self._keyed_table("conversions", f"{PERSON} string, conversion_date date", [PERSON])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -111,9 +112,10 @@ class LapseAlerts(StreamJob):
             PERSON, F.col("changed_at").alias("first_order_at"), F.col("changed_at").alias("last_order_at")
         )
         newly_due = self.streaks.read(before=batch).where(F.col("alert_at").isNull() & is_due)
-        spans = union_all([self.streaks.lookup(union_all([arrived, newly_due]), before=batch), arrived])
+        known = self.streaks.lookup(union_all([arrived, newly_due]), before=batch)
+        spans = self._stage(union_all([known, arrived]), "spans")
         streaks = (
-            with_session(self._stage(spans, "spans"), PERSON, start="first_order_at", end="last_order_at", gap=self.silence)
+            with_session(spans, PERSON, start="first_order_at", end="last_order_at", gap=self.silence)
             .groupBy(PERSON, "session")
             .agg(F.min("first_order_at").alias("first_order_at"), F.max("last_order_at").alias("last_order_at"))
         )

@@ -10,6 +10,7 @@ from patronage.cleaning.tables import clean_orders
 from patronage.cohorts.orders import owned_order_rows
 from patronage.cohorts.retention import CELL, active_months, with_cohort, with_rates
 from patronage.operators.groups import union_all
+from patronage.operators.joins import matching
 from patronage.sales import sales
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.segments.rfm import with_monetary
@@ -38,7 +39,7 @@ class CustomerTotals(StreamJob):
         unseen = rows.select("order_id").distinct().join(self.seen_orders.read(before=batch), "order_id", "left_anti")
         self.seen_orders.append(unseen, batch)
 
-        orders = self.shop.orders.join(rows, "order_id", "left_semi")
+        orders = matching(self.shop.orders, rows, "order_id")
         sold = sales(self.shop.replacing(orders=orders, order_items=rows))
         sold = self._stage(sold.join(unseen.withColumn("frequency", F.lit(1)), "order_id", "left"), "sales")
         totals = union_all([self.totals.lookup(sold, before=batch), sold]).groupBy(PERSON).agg(

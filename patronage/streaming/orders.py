@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from patronage.changes.feeds import new_purchases
 from patronage.changes.merge import DELETE
 from patronage.cleaning.uploads import LOADED, data_records, typed_rows, upload_ledger
+from patronage.operators.joins import matching
 from patronage.operators.sessions import with_session
 from patronage.schemas import ACCOUNT, CLEAN
 from patronage.streaming.job import StreamJob
@@ -91,7 +92,7 @@ class PurchaseSessions(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.purchases.append(rows.distinct(), batch)
-        touched = self.purchases.read().join(rows, ACCOUNT, "left_semi")
+        touched = matching(self.purchases.read(), rows, ACCOUNT)
         trips = with_session(touched, ACCOUNT, start="changed_at", end="changed_at", gap=self.gap)
         sessions = trips.groupBy(ACCOUNT, "session").agg(
             F.min("changed_at").alias("first_order_at"),

@@ -48,6 +48,7 @@ ODD_TIMES = [
     "",
     None,
 ]
+ODD_FIELDS = ["NA", "12,50", "7", "1e3", "9" * 30]
 LOOKUP = [("um", "one"), ("dois", "two"), ("duo", "two"), ("três", "three"), ("quatro", "Four"), ("cinco", "five")]
 LOOKUP += [("seis", "six"), ("nada", None), ("velho", "retired")]
 CATEGORIES = [name for name, _ in LOOKUP[:-1]] * 3 + ["UM", " dois ", "TRÊS", "sete", "", None]
@@ -172,10 +173,11 @@ class AwkwardShop:
         records = [[restyle(name) for name in columns]]
         for _ in range(self.random.randrange(8)):
             values = dict(zip(names, draw(self.pick(self.orders))))
-            fields = [self._sometimes(["NA", "12,50", "7", "1e3", "9" * 30], values.get(name), 0.06) for name in columns]
+            fields = [self._sometimes(ODD_FIELDS, values.get(name), 0.06) for name in columns]
             records.append(self._sometimes([fields[1:], [*fields, "surplus"], [], [""]], fields))
 
         line_end, text = self.pick(["\n", "\r\n"]), io.StringIO()
-        csv.writer(text, lineterminator=line_end, quoting=self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(records)
+        quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
         start = self.pick(["", "", "\N{BYTE ORDER MARK}", line_end])
         return start + text.getvalue().removesuffix(self.pick(["", line_end]))

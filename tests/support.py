@@ -40,7 +40,8 @@ def sample_dir(scale: str) -> str:
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of every Parquet file in the folder."""
-    connection = duckdb.connect()
+    # Parquet statistics leave NaN out, from which DuckDB's optimizer would conclude that a column has none.
+    connection = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
