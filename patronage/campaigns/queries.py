@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.campaigns import audiences, welcome, winback
+from patronage.campaigns import audiences, measurement, welcome, winback
 from patronage.cohorts.queries import cohort_retention
 from patronage.schemas import PERSON, SEGMENT
 from patronage.segments.queries import clv_by_segment
 from patronage.segments.rfm import ALL_SCORES, segment_buyers
 from patronage.shop import Shop
 from patronage.sources.csv_files import read_written_csv, write_csv
-from patronage.sources.parquet import output_folder, replace_table
+from patronage.sources.parquet import output_folder, read_feed, replace_table
 
 
 def winback_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,14 @@ def campaign_holdout(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return replace_table(assignment, f"{output_folder(spark, output_dir)}/campaign_holdout")
 
 
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each segment's contact group orders in the feed than its control group."""
+    shop = Shop.from_raw(spark, data_dir)
+    assignment = audiences.holdout(segment_buyers(shop))
+    outcomes = measurement.with_conversions(assignment, shop, read_feed(spark, data_dir, "order_changes"))
+    return measurement.lift_by_segment(outcomes)
+
+
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One marketing record per person, non-buyers included."""
     shop = Shop.from_raw(spark, data_dir)

@@ -11,7 +11,7 @@ from patronage.functions.csv_text import first_record, parse_as, split_fields, s
 from patronage.functions.missing import null_if_token
 from patronage.operators.groups import first_per_group
 from patronage.schemas import SHOP_TABLES, TYPED
-from patronage.sources.parquet import replace_table
+from patronage.sources.parquet import replace_tables
 from patronage.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -111,11 +111,9 @@ def load_uploads(uploads: DataFrame, output_dir: str, *, strict: bool = False) -
         raise FileNotFoundError(f"Upload {missing.upload_id} of {missing.file_name} has no content")
 
     records = materialize(data_records(uploads, ledger))
-    for table in SHOP_TABLES:
-        replace_table(typed_rows(records, table), f"{output_dir}/{table}")
-
     counts = records.groupBy("upload_id").agg(
         F.count_if(fits_header()).alias("good_records"), F.count_if(~fits_header()).alias("bad_records")
     )
     log = ledger.select("upload_id", "file_name", "target_table", "status").join(counts, "upload_id", "left")
-    return replace_table(log.fillna(0), f"{output_dir}/load_log")
+    tables = {table: typed_rows(records, table) for table in SHOP_TABLES}
+    return replace_tables(tables | {"load_log": log.fillna(0)}, output_dir)["load_log"]

@@ -10,7 +10,9 @@ from patronage.cohorts.retention import active_months
 from patronage.functions.money import percent
 from patronage.functions.times import day_of, days_apart, month_of, months_apart
 from patronage.operators.groups import whole_summary
-from patronage.schemas import PERSON
+from patronage.operators.medians import value_counts_with_median
+from patronage.sales import dated_sales
+from patronage.schemas import CATEGORY, PERSON
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
 
@@ -120,3 +122,52 @@ def repeat_rate_by_first_delivery(shop: Shop) -> DataFrame:
         .agg(F.count("*").alias("total_customers"), F.count("second_purchase").alias("repeat_customers"))
         .withColumn("repeat_rate", percent(F.col("repeat_customers"), F.col("total_customers")))
     )
+
+
+def repeat_rate_by_first_seller(shop: Shop) -> DataFrame:
+    """Per seller, the people whose first order it served, and how many of them ordered again from anyone.
+
+    ``shipped_late`` counts the first orders that reached the carrier after the seller's earliest deadline. An order
+    with several sellers counts for each.
+    """
+    deadlines = shop.order_items.dropna(subset="seller_id").groupBy("order_id", "seller_id").agg(
+        F.min("shipping_limit_date").alias("due_at")
+    )
+    handovers = shop.orders.groupBy("order_id").agg(F.min("order_delivered_carrier_date").alias("shipped_at"))
+    return (
+        first_orders(purchases(shop))
+        .withColumnRenamed("first_order_id", "order_id")
+        .join(handovers, "order_id")
+        .join(deadlines, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("new_customers"),
+            F.count_if(F.col("shipped_at") > F.col("due_at")).alias("shipped_late"),
+            F.count("second_purchase").alias("repeat_customers"),
+        )
+        .withColumn("repeat_rate", percent(F.col("repeat_customers"), F.col("new_customers")))
+    )
+
+
+def repurchase_intervals(shop: Shop) -> DataFrame:
+    """Per category, its buyers, those who bought it again on a later day, and the median days between purchases.
+
+    A win-back offer is wasted before a category's usual gap has passed. Only delivered orders count.
+    """
+    history = Window.partitionBy(PERSON, CATEGORY).orderBy("day")
+    days = dated_sales(shop, CATEGORY).select(PERSON, CATEGORY, day_of("purchased_at").alias("day")).distinct()
+    visits = days.select(
+        CATEGORY,
+        F.row_number().over(history).alias("visit"),
+        days_apart(F.lag("day").over(history), "day").alias("pause"),
+    )
+    visits = materialize(visits)
+    medians = value_counts_with_median(visits, CATEGORY, "pause").groupBy(CATEGORY).agg(
+        F.max("median").alias("median_gap_days")
+    )
+    counts = visits.groupBy(CATEGORY).agg(
+        F.count_if(F.col("visit") == 1).alias("buyers"),
+        F.count_if(F.col("visit") == 2).alias("repeat_buyers"),
+        F.count("pause").alias("repurchases"),
+    )
+    return counts.join(medians, CATEGORY, "left")

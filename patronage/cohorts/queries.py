@@ -44,6 +44,11 @@ def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.revenue_curve(Shop.from_raw(spark, data_dir))
 
 
+def retention_by_cohort_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each year's new customers stay longer than those of the years before."""
+    return retention.retention_by_cohort_year(cohort_retention(spark, data_dir))
+
+
 def retention_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention by the categories of people's first orders."""
     return retention.retention_by_first_category(Shop.from_raw(spark, data_dir))
@@ -72,3 +77,13 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether people whose first order arrived late come back less often."""
     return lifecycle.repeat_rate_by_first_delivery(Shop.from_raw(spark, data_dir))
+
+
+def seller_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sellers keep new customers waiting, and whose new customers come back."""
+    return lifecycle.repeat_rate_by_first_seller(Shop.from_raw(spark, data_dir))
+
+
+def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's buyers buy it again, and how soon."""
+    return lifecycle.repurchase_intervals(Shop.from_raw(spark, data_dir))

@@ -6,7 +6,7 @@ leaves each person, however busy, with no more rows than the calendar has months
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.cohorts.orders import first_orders, owned_order_rows, purchases
@@ -72,7 +72,7 @@ def cohort_retention(shop: Shop) -> DataFrame:
 def retention_matrix(retention: DataFrame, *, months: int = 12) -> DataFrame:
     """One row per cohort with its size and a rate for each of the following months, 0 where nobody ordered."""
 
-    def rate_at(offset: int):
+    def rate_at(offset: int) -> Column:
         rate = F.max(F.when(F.col("cohort_index") == offset, F.col("retention_rate")))
         return F.zeroifnull(rate).alias(f"month_{offset}")
 
@@ -98,6 +98,40 @@ def pivot_cells(pivot: DataFrame) -> DataFrame:
     return pivot.select("cohort", F.inline(cells.cast("array<struct<cohort_index:bigint,retention_rate:double>>")))
 
 
+def with_idle_cells(retention: DataFrame, *, months_ahead: int = 0) -> DataFrame:
+    """Every cohort's cells from offset 1 until ``months_ahead`` past the last active month, with 0 for idle ones.
+
+    ``months_ahead`` also tells how far each cell lies past that month, and so is negative for earlier cells.
+    """
+    last_month = F.max(F.add_months("cohort_month", F.col("cohort_index").cast("int"))).over(whole_summary())
+    cohorts = (
+        retention.dropna(subset="cohort_index")
+        .withColumn("age", months_apart("cohort_month", last_month))
+        .groupBy("cohort_month", "total_customers", "age")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cohort_index", "active_customers"))).alias("activity"))
+    )
+    offsets = F.sequence(F.lit(0), F.col("age") + months_ahead)
+    return cohorts.withColumn("cohort_index", F.explode(offsets)).where("cohort_index > 0").select(
+        *CELL,
+        "total_customers",
+        F.zeroifnull(F.try_element_at("activity", "cohort_index")).alias("active_customers"),
+        (F.col("cohort_index") - F.col("age")).alias("months_ahead"),
+    )
+
+
+def retention_by_cohort_year(retention: DataFrame) -> DataFrame:
+    """Retention at each offset, pooled over a year's cohorts, to see whether newer customers stay longer.
+
+    A cohort counts at every offset that it is old enough to have reached, even if nobody ordered, and at no other.
+    Averaging the matrix would count unreached months as 0, and averaging the pivot would skip idle ones.
+    """
+    years = with_idle_cells(retention).groupBy(F.year("cohort_month").cast("long").alias("cohort_year"), "cohort_index")
+    pooled = years.agg(
+        F.count("*").alias("cohorts"), *(F.sum(name).alias(name) for name in ("total_customers", "active_customers"))
+    )
+    return pooled.withColumn("retention_rate", percent(F.col("active_customers"), F.col("total_customers")))
+
+
 def retention_by_first_category(shop: Shop) -> DataFrame:
     """Cohort retention by what people bought first. A first order with two categories counts in both."""
     bought = materialize(purchases(shop))

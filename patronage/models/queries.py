@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.campaigns.audiences import holdout
+from patronage.campaigns.measurement import with_conversions
 from patronage.campaigns.winback import WinBack
 from patronage.cohorts.retention import cohort_retention
 from patronage.models import behavior, categories, clusters, propensity, recommendations, retention, uplift
@@ -58,5 +59,5 @@ def winback_uplift(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """The effect of contact on each At Risk customer, taking the holdout draw as the record of who was contacted."""
     shop = Shop.from_raw(spark, data_dir)
     assignment = holdout(members_of(segment_buyers(shop), WinBack.segment))
-    outcomes = uplift.with_conversions(assignment, shop, read_feed(spark, data_dir, "order_changes"))
+    outcomes = with_conversions(assignment, shop, read_feed(spark, data_dir, "order_changes"))
     return uplift.estimate_uplift(outcomes, f"{output_folder(spark, output_dir)}/uplift_model")

@@ -3,39 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.cohorts.retention import CELL
-from patronage.functions.times import months_apart
+from patronage.cohorts.retention import CELL, with_idle_cells
 from patronage.operators.groups import whole_summary
 
 # At each age, the fitted curve counts as much as this many observed customers.
 _CURVE_WEIGHT = 2000
 
 
-def _cells(retention: DataFrame, held_out: int, months: int) -> DataFrame:
-    """Every cell from age 1 to the end of the forecast, idle ones included, with how far ``ahead`` it lies."""
-    dated = retention.dropna(subset="cohort_index")
-    last_month = F.max(F.add_months("cohort_month", F.col("cohort_index").cast("int"))).over(whole_summary())
-    cohorts = (
-        dated.withColumn("known_until", months_apart("cohort_month", last_month) - held_out)
-        .where("known_until >= 0")
-        .groupBy("cohort_month", "total_customers", "known_until")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cohort_index", "active_customers"))).alias("activity"))
-    )
-    return cohorts.withColumn("cohort_index", F.explode(F.sequence(F.lit(1), F.col("known_until") + months))).select(
-        *CELL,
-        "total_customers",
-        F.zeroifnull(F.try_element_at("activity", "cohort_index")).alias("active"),
-        (F.col("cohort_index") - F.col("known_until")).alias("ahead"),
-    )
-
-
 def _rates_by_age(cells: DataFrame) -> DataFrame:
     """The pooled retention ``rate`` at each age, leaning on a fitted decay curve where evidence is thin."""
 
     def known(name: str) -> Column:
         return F.sum(F.when(F.col("ahead") <= 0, F.col(name)).otherwise(0))
 
-    ages = cells.groupBy("cohort_index").agg(known("active").alias("active"), known("total_customers").alias("exposed"))
+    ages = cells.groupBy("cohort_index").agg(
+        known("active_customers").alias("active"), known("total_customers").alias("exposed")
+    )
 
     # Weighted least squares of the log rate on the root of the age. Half a customer keeps idle ages in the fit.
     weight = F.when(F.col("exposed") > 0, F.col("active") + 0.5)
@@ -57,10 +40,12 @@ def forecast_retention(retention: DataFrame, *, held_out: int = 3, months: int =
     The forecast starts ``held_out`` months before the data ends. Those months do not inform it, and their
     ``actual_customers`` show how good it is.
     """
-    cells = _cells(retention, held_out, months)
+    cells = with_idle_cells(retention, months_ahead=months - held_out)
+    # Cohorts that began in the held-out months were not known when the forecast starts.
+    cells = cells.withColumn("ahead", F.col("months_ahead") + held_out).where("cohort_index >= ahead")
     return cells.where("ahead > 0").join(_rates_by_age(cells), "cohort_index").select(
         *CELL,
         "total_customers",
-        F.when(F.col("ahead") <= held_out, F.col("active")).alias("actual_customers"),
+        F.when(F.col("ahead") <= held_out, F.col("active_customers")).alias("actual_customers"),
         (F.col("rate") * F.col("total_customers")).alias("predicted_customers"),
     )

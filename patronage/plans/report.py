@@ -16,7 +16,8 @@ from patronage.segments.rfm import segment_buyers
 from patronage.shop import Shop
 from patronage.sources.csv_files import read_written_csv, write_csv
 from patronage.sources.loading import open_tables
-from patronage.sources.parquet import replace_table
+from patronage.sources.parallel import for_each_at_once
+from patronage.sources.parquet import replace_tables
 
 EXPORT_SCHEMAS = {
     "clv_by_segment": (
@@ -47,8 +48,8 @@ def export_analyses(shop: Shop, export_dir: str) -> None:
         "top_states_by_segment": patterns.top_states(patterns.state_totals(shop, segments)),
         "cohort_retention": cohort_retention(shop),
     }
-    for name, rows in analyses.items():
-        write_csv(rows, f"{export_dir}/{name}.csv")
+    spark = segments.sparkSession
+    for_each_at_once(spark, analyses, lambda name: write_csv(analyses[name], f"{export_dir}/{name}.csv"))
 
 
 def read_analysis(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
@@ -88,6 +89,5 @@ def build_report(spark: SparkSession, export_dir: str, report_dir: str) -> dict[
         "winback_roi": winback.campaign_returns(segment_values),
         "welcome_series_value": welcome.series_value(retention, segment_values),
     }
-    for name, rows in tables.items():
-        replace_table(rows, f"{report_dir}/{name}")
+    replace_tables(tables, report_dir)
     return tables

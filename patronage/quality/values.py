@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
@@ -11,6 +11,7 @@ from patronage.functions.missing import named, nullify_missing
 from patronage.functions.money import to_amount, to_cents
 from patronage.functions.times import day_of
 from patronage.operators.groups import union_all
+from patronage.operators.medians import value_counts_with_median
 from patronage.schemas import CATEGORY, DELIVERED, ENGLISH_CATEGORY
 from patronage.sources.scratch import materialize
 
@@ -78,35 +79,21 @@ def timeline_faults(orders: DataFrame) -> DataFrame:
 
 
 def price_outliers(order_items: DataFrame, *, factor: int = 10) -> DataFrame:
-    """Lines priced more than ``factor`` times above or below the exact median of their product.
-
-    Medians are read off a count per product and price, so a best seller costs no more than its price list.
-    """
+    """Lines priced more than ``factor`` times above or below the exact median of their product."""
     lines = order_items.select("order_id", "order_item_id", "product_id", to_cents(F.col("price")).alias("cents"))
     lines = lines.where(F.col("product_id").isNotNull() & (F.col("cents") > 0))
 
-    product = Window.partitionBy("product_id")
-    prices = lines.groupBy("product_id", "cents").agg(F.count("*").alias("lines"))
-    prices = prices.withColumns(
-        {"product_lines": F.sum("lines").over(product), "reached": F.sum("lines").over(product.orderBy("cents"))}
-    )
-    past_middle = F.col("reached") * 2 - F.col("product_lines")
-    lower_middle = F.min(F.when(past_middle >= 0, F.col("cents"))).over(product)
-    upper_middle = F.min(F.when(past_middle > 0, F.col("cents"))).over(product)
-    cents, median = F.col("cents").cast("double"), F.col("median_cents")
+    cents, median = F.col("cents").cast("double"), F.col("median")
     direction = F.when(cents > median * factor, "high").when(cents * factor < median, "low")
-    outlying = (
-        prices.withColumn("median_cents", (lower_middle + upper_middle) / 2)
-        .withColumn("direction", direction)
-        .dropna(subset="direction")
-    )
+    prices = value_counts_with_median(lines, "product_id", "cents")
+    outlying = prices.withColumn("direction", direction).dropna(subset="direction")
     return lines.join(materialize(outlying), ["product_id", "cents"]).select(
         "order_id",
         "order_item_id",
         "product_id",
         to_amount("cents").alias("price"),
-        to_amount("median_cents").alias("median_price"),
-        "product_lines",
+        to_amount("median").alias("median_price"),
+        F.col("group_size").alias("product_lines"),
         "direction",
     )
 

@@ -34,6 +34,11 @@ def rfm_segments_recent_high(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.with_monetary(rfm.rescore_recent_high(segments))
 
 
+def rfm_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind each score, and how many people owe theirs to the tie-break."""
+    return rfm.score_bands(rfm.segment_buyers(Shop.from_raw(spark, data_dir), rfm.ALL_SCORES))
+
+
 def clv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size, average past spend and share of revenue."""
     return value.value_by_segment(rfm.segment_buyers(Shop.from_raw(spark, data_dir)))

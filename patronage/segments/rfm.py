@@ -7,7 +7,7 @@ Guests, who have no person id, count together as one buyer.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import nested_literal
@@ -21,7 +21,8 @@ from patronage.shop import Shop
 from patronage.sources.scratch import materialize
 
 QUARTILES = 4
-ALL_SCORES = ("r_score", "f_score", "m_score")
+SCORED_MEASURES = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
+ALL_SCORES = tuple(SCORED_MEASURES)
 # Spend plays no part in naming a segment, so jobs that need only the name skip its score.
 SEGMENT_SCORES = ("r_score", "f_score")
 
@@ -146,3 +147,23 @@ def with_monetary(buyers: DataFrame) -> DataFrame:
 def segment_listing(segments: DataFrame) -> DataFrame:
     """Segmented buyers as they are published: spend as an amount, and the highest scores first."""
     return with_monetary(segments).orderBy(F.desc("r_score"), F.desc("f_score"), PERSON)
+
+
+def score_bands(segments: DataFrame) -> DataFrame:
+    """The range of values behind each score of each measure.
+
+    Tiles are cut by row count, so equal values can get different scores. ``tied_people`` counts those whose value
+    also occurs under another score. Where most people ordered just once, it shows how little ``f_score`` says.
+    """
+    entries = [
+        F.struct(F.lit(measure).alias("measure"), F.col(score).alias("score"), F.col(measure).alias("value"))
+        for score, measure in SCORED_MEASURES.items()
+    ]
+    values = with_monetary(segments).select(F.inline(F.array(*entries))).groupBy("measure", "value", "score").count()
+    is_tied = F.count("*").over(Window.partitionBy("measure", "value")) > 1
+    return values.withColumn("is_tied", is_tied).groupBy("measure", "score").agg(
+        F.sum("count").alias("people"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.sum(F.when(F.col("is_tied"), F.col("count")).otherwise(0)).alias("tied_people"),
+    )

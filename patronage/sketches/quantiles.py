@@ -7,13 +7,12 @@ from patronage.functions.money import to_amount
 from patronage.functions.times import month_of
 from patronage.sales import dated_sales
 from patronage.schemas import PERSON, SEGMENT
-from patronage.segments.rfm import with_segment
+from patronage.segments.rfm import SCORED_MEASURES, with_segment
 from patronage.shop import Shop
 
 # A quantile is a true value whose rank is off by at most one in this many rows.
 ACCURACY = 2000
 
-SCORED_MEASURES = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
 ORDER_VALUE_QUANTILES = {"p25": 0.25, "p50": 0.50, "p75": 0.75, "p95": 0.95}
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.cleaning.tables import standardize_column_names
-from patronage.functions.missing import NULL_TOKENS, nullify_missing
+from patronage.functions.missing import NULL_TOKENS, named, nullify_missing
 from patronage.schemas import RAW
 
 # RFC 4180 doubles a quote where Spark would escape it. Files of one folder must agree on their header.
@@ -34,7 +35,7 @@ def read_csv(
     not fit its type becomes null. Other columns stay text. Without a schema, Spark infers the types.
     Quoted line breaks make a file unsplittable, so deliver a large table as a folder of parts.
     """
-    fields = spark.read.csv(path, inferSchema=schema is None, **_READ_OPTIONS)
+    fields = spark.read.csv(path, inferSchema=True, **_READ_OPTIONS) if schema is None else _read_text(spark, path)
     table = nullify_missing(standardize_column_names(fields), null_tokens)
     if schema is None:
         return table
@@ -44,6 +45,18 @@ def read_csv(
     return table.withColumns({field.name: table[field.name].try_cast(field.dataType) for field in schema})
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text. Left to detect CRLF line ends by itself, Spark would also rewrite those inside quotes."""
+    fields = spark.read.csv(path, lineSep="\n", **_READ_OPTIONS)
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None or not header.value.endswith("\r"):
+        return fields
+    first, last = fields.columns[0], fields.columns[-1]
+    is_empty_line = named(first).eqNullSafe("\r") & (F.concat_ws("", *map(named, fields.columns)) == "\r")
+    without_line_end = F.regexp_replace(named(last), r"\r\z", "")
+    return fields.where(~is_empty_line).withColumn(last, without_line_end).withColumnRenamed(last, last.rstrip("\r"))
+
+
 def read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read the shop's export ``<table>.csv`` as a raw table."""
     return read_csv(spark, f"{input_dir}/{table}.csv", RAW[table])

@@ -1,8 +1,11 @@
 """Parquet tables: the raw exports, the feeds and stored results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.schemas import FEEDS, RAW
+from patronage.sources.parallel import for_each_at_once
 from patronage.sources.scratch import scratch_path
 
 
@@ -29,6 +32,12 @@ def replace_table(rows: DataFrame, path: str, *, partition_by: str | None = None
     return _read_like(rows, path)
 
 
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace several tables in a folder, each under its name, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    return for_each_at_once(spark, tables, lambda name: replace_table(tables[name], f"{folder}/{name}"))
+
+
 def replace_partitions(rows: DataFrame, path: str, *, partition_by: str) -> DataFrame:
     """Replace only the partitions that the rows fall in, and return the whole table as read back."""
     writer = _by_partition(rows, partition_by)

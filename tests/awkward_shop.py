@@ -5,16 +5,11 @@ Values are drawn from small pools, so that ties, repeated keys and rows exactly
 
 import csv
 import io
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from pathlib import Path
 from random import Random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from patronage.schemas import FEEDS, RAW, SHOP_TABLES
+from patronage.schemas import RAW, SHOP_TABLES
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -60,16 +55,6 @@ OFFSETS = [timedelta(0), timedelta(minutes=30), timedelta(hours=1), timedelta(ho
 OFFSETS += [timedelta(minutes=30, microseconds=1), timedelta(hours=1, microseconds=1)]
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
-    """Write a data folder in which all tables but the given ones are empty. Short rows are filled with nulls."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in (RAW | FEEDS).items():
-        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        file_name = f"raw_{name}.parquet" if name in RAW else f"{name}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / file_name)
-    return str(folder)
-
-
 class AwkwardShop:
     """Draws the rows of all tables from a seed."""
 

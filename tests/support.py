@@ -1,12 +1,21 @@
-"""Helpers that the tests share: a session, DuckDB views and row comparison."""
+"""Helpers that the tests share: a session, small tables, DuckDB views and row comparison."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from patronage.definitions import sql_definitions
+from patronage.schemas import FEEDS, RAW
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -20,19 +29,83 @@ DUCKDB_TYPES = {
 
 def local_session() -> SparkSession:
     """A small session in a zone with daylight saving, so that any dependence on the zone shows."""
-    spark = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, so start-up counts for more than peak speed.
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of a few rows. Short rows are filled with nulls."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows as an Arrow table. Short rows are filled with nulls."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
+    """Write a data folder in which all tables but the given ones are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in (RAW | FEEDS).items():
+        file_name = f"raw_{name}.parquet" if name in RAW else f"{name}.parquet"
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / file_name)
+    return str(folder)
+
+
+def write_csv_exports(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
+    """Write each table as one ``<table>.csv``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        arrow_table(RAW[name], rows).to_pandas().to_csv(folder / f"{name}.csv", index=False)
+    return str(folder)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses their names, so a rewritten table has other ones."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, except that computing them ends in a planted failure."""
+    return rows.where("assert_true(rand() < 0 - length(uuid()), 'planted failure') IS NULL")
+
+
+def in_order(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of some or all columns, in the order in which they come."""
+    return [tuple(row[name] for name in columns or rows.columns) for row in rows.collect()]
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """The rows as a pandas table."""
+    return pd.DataFrame(rows.collect(), columns=rows.columns)
+
+
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of a scale, such as ``sf0.01``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -47,6 +120,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
+    """What the SQL definition of that name gives on a folder."""
+    return connect(data_dir).sql(sql_definitions()[name]).df()
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
