@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.cohorts.orders import order_sequence
 from patronage.operators.groups import shuffle_partitions
+from patronage.operators.joins import salted_join
 from patronage.sales import line_totals, orders_with_status, product_listings, sales
 from patronage.schemas import CATEGORY, PERSON, SEGMENT, UNKNOWN_CATEGORY
 from patronage.segments.rfm import with_segment
@@ -74,7 +75,7 @@ def next_category_transitions(shop: Shop) -> DataFrame:
 def frequent_sets(shop: Shop, *, min_support: float = 0.001, min_baskets: int = 5) -> DataFrame:
     """The sets of categories, of any size, that enough delivered orders contain."""
     delivered = orders_with_status(shop.orders).select("order_id").distinct()
-    lines = shop.order_items.join(product_listings(shop), "product_id")
+    lines = salted_join(shop.order_items, product_listings(shop), "product_id")
     baskets = _known_category_sets(lines, "order_id").join(delivered, "order_id")
     baskets, sizes = materialize_and_measure(baskets.select("categories"), baskets=F.count("*"))
     total = sizes["baskets"]

@@ -5,10 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.changes.merge import apply_changes
 from patronage.cleaning.tables import clean_order_items, clean_orders
-from patronage.schemas import TABLE_KEYS
-from patronage.shop import Shop
 from patronage.sources.parquet import read_feed
 
 
@@ -33,10 +30,3 @@ class Feeds(NamedTuple):
 
     orders: DataFrame
     order_items: DataFrame
-
-    def applied_to(self, shop: Shop) -> Shop:
-        """The shop as it stands after these changes."""
-        return shop.replacing(
-            orders=apply_changes(shop.orders, self.orders, TABLE_KEYS["orders"]),
-            order_items=apply_changes(shop.order_items, self.order_items, TABLE_KEYS["order_items"]),
-        )

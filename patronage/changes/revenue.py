@@ -36,7 +36,7 @@ def store_monthly_revenue(shop: Shop, path: str) -> DataFrame:
 def backfill_monthly_revenue(shop: Shop, line_changes: DataFrame, path: str) -> DataFrame:
     """Rewrite just the months in which a delivered order has a changed line, and return the whole table."""
     order_rows = _delivered_by_month(shop)
-    touched = matching(order_rows, line_changes, "order_id").select(MONTH).distinct()
+    touched = matching(order_rows, line_changes, "order_id", salted=True).select(MONTH).distinct()
     corrected = shop.replacing(order_items=apply_changes(shop.order_items, line_changes, TABLE_KEYS["order_items"]))
     # The calendar bounds the list of months.
     in_touched_months = order_rows.join(F.broadcast(touched), MONTH, "left_semi")

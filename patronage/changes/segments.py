@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.changes.feeds import Feeds
+from patronage.changes.merge import apply_changes
 from patronage.operators.groups import union_all
 from patronage.operators.joins import join_nulls_equal, matching, not_matching
-from patronage.schemas import ACCOUNT, PERSON, SEGMENT
+from patronage.sales import account_owners
+from patronage.schemas import ACCOUNT, PERSON, SEGMENT, TABLE_KEYS
 from patronage.segments import rfm
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
@@ -29,7 +31,7 @@ class SegmentStore:
     def build(self, shop: Shop) -> None:
         """Compute everything from scratch."""
         self.totals.replace(rfm.buyer_totals(shop))
-        self._rescore(shop)
+        self._rescore(shop.orders)
 
     def refresh(self, shop: Shop, feeds: Feeds, *, received_since: str | None = None) -> DataFrame:
         """Catch up with the feeds of an exported shop, and return the segments with each ``previous_segment``.
@@ -38,16 +40,16 @@ class SegmentStore:
         Everyone is scored again, because the analysis date and the quartiles move.
         """
         touched = materialize(_touched_people(shop, feeds, received_since))
-        recomputed = rfm.buyer_totals(_part_of(feeds.applied_to(shop), touched))
+        recomputed = rfm.buyer_totals(_current_part(shop, feeds, touched))
         untouched = not_matching(self.totals.read(), touched, PERSON)
         self.totals.replace(untouched.unionByName(recomputed))
 
         before = self.segments.read().select(PERSON, F.col(SEGMENT).alias("previous_segment"))
-        self._rescore(feeds.applied_to(shop))
+        self._rescore(apply_changes(shop.orders, feeds.orders, TABLE_KEYS["orders"]))
         return rfm.with_monetary(join_nulls_equal(self.segments.read(), before, [PERSON], "full"))
 
-    def _rescore(self, shop: Shop) -> None:
-        measures = rfm.with_recency(self.totals.read(), rfm.analysis_date(shop.orders).scalar())
+    def _rescore(self, orders: DataFrame) -> None:
+        measures = rfm.with_recency(self.totals.read(), rfm.analysis_date(orders).scalar())
         self.segments.replace(rfm.with_scores(materialize(measures)).withColumn(SEGMENT, rfm.segment_name()))
 
 
@@ -56,15 +58,27 @@ def _touched_people(shop: Shop, feeds: Feeds, received_since: str | None) -> Dat
     changes = union_all(feed.select("order_id", "received_at") for feed in feeds)
     if received_since:
         changes = changes.where(F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz"))
-    placed = union_all(orders.select("order_id", ACCOUNT) for orders in (shop.orders, feeds.orders))
-    accounts = matching(placed, changes, "order_id")
-    return matching(shop.customers, accounts, ACCOUNT).select(PERSON).distinct()
-
-
-def _part_of(shop: Shop, people: DataFrame) -> Shop:
-    """The accounts of some people, with the orders and lines that belong to them."""
-    customers = matching(shop.customers, people, PERSON)
-    orders = shop.orders.select("order_id", ACCOUNT, "order_status", "order_purchase_timestamp")
-    orders = materialize(matching(orders, customers, ACCOUNT))
-    order_items = matching(shop.order_items, orders, "order_id")
-    return shop.replacing(customers=customers, orders=orders, order_items=order_items)
+    accounts = matching(_placements(shop, feeds), changes, "order_id", salted=True)
+    return matching(account_owners(shop), accounts, ACCOUNT).select(PERSON).distinct()
+
+
+def _placements(shop: Shop, feeds: Feeds) -> DataFrame:
+    """Each order with every account that it has had, in the export or in the feed."""
+    return union_all(orders.select("order_id", ACCOUNT) for orders in (shop.orders, feeds.orders))
+
+
+def _current_part(shop: Shop, feeds: Feeds, people: DataFrame) -> Shop:
+    """The accounts of some people, with the orders and lines that belong to them once the changes are applied."""
+    customers = materialize(matching(shop.customers.select(ACCOUNT, PERSON), people, PERSON, salted=True))
+    placed = matching(_placements(shop, feeds), customers, ACCOUNT, salted=True)
+    order_ids = materialize(placed.select("order_id").distinct())
+
+    def current(table: str, *columns: str) -> DataFrame:
+        exported = matching(shop.table(table).select(*TABLE_KEYS[table], *columns), order_ids, "order_id", salted=True)
+        return apply_changes(materialize(exported), getattr(feeds, table), TABLE_KEYS[table])
+
+    return Shop.of(
+        customers=customers,
+        orders=current("orders", ACCOUNT, "order_status", "order_purchase_timestamp"),
+        order_items=current("order_items", "price", "freight_value"),
+    )

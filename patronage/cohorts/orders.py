@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.times import day_of, days_apart, month_of, months_apart
 from patronage.operators.groups import top_per_group
+from patronage.operators.joins import salted_join
 from patronage.operators.sequence import with_sequence
 from patronage.sales import account_owners
 from patronage.schemas import ACCOUNT, PERSON
@@ -19,7 +20,7 @@ def known_owners(shop: Shop) -> DataFrame:
 
 def owned_order_rows(shop: Shop) -> DataFrame:
     """Every order row with each person who owns its account. ``purchased_at`` may be null."""
-    return shop.orders.join(known_owners(shop), ACCOUNT).select(
+    return salted_join(shop.orders, known_owners(shop), ACCOUNT).select(
         PERSON, "order_id", F.col("order_purchase_timestamp").alias("purchased_at")
     )
 

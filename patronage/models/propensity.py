@@ -7,6 +7,7 @@ from patronage.cohorts.orders import first_orders, purchases
 from patronage.functions.money import to_cents
 from patronage.functions.times import days_apart
 from patronage.models.linear import fit_and_store
+from patronage.operators.joins import salted_join
 from patronage.sales import account_owners
 from patronage.schemas import ACCOUNT, CATEGORY, PERSON
 from patronage.shop import Shop
@@ -21,7 +22,7 @@ def _described(firsts: DataFrame, shop: Shop) -> DataFrame:
     price, freight = (F.greatest(to_cents(F.col(name)), F.lit(0)) for name in ("price", "freight_value"))
     categories = materialize(shop.products.groupBy("product_id").agg(F.min(CATEGORY).alias(CATEGORY)))
     contents = (
-        shop.order_items.join(categories, "product_id", "left")
+        salted_join(shop.order_items, categories, "product_id", "left")
         .groupBy(F.col("order_id").alias("first_order_id"))
         .agg(
             F.lit(1).alias("has_lines"),
@@ -32,7 +33,7 @@ def _described(firsts: DataFrame, shop: Shop) -> DataFrame:
         )
     )
     states = (
-        shop.orders.join(account_owners(shop, "customer_state"), ACCOUNT)
+        salted_join(shop.orders, account_owners(shop, "customer_state"), ACCOUNT)
         .groupBy(PERSON, F.col("order_id").alias("first_order_id"))
         .agg(F.min("customer_state").alias("state"))
     )

@@ -50,10 +50,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: Column, number: str = "copy") -> DataFrame:
     """Each row ``times`` times, numbered from 1. Large counts are cut into chunks for different tasks."""
-    counted = rows.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)
-    chunks = spread(counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_times", F.lit(_REPEATS_PER_CHUNK)))))
-    numbers = F.sequence("_from", F.least("_times", F.col("_from") + _REPEATS_PER_CHUNK - 1))
-    return chunks.select(*rows.columns, F.explode(numbers).alias(number))
+    few = rows.where(times.between(1, _REPEATS_PER_CHUNK)).withColumn("_from", F.lit(1))
+    starts = F.sequence(F.lit(1), times, F.lit(_REPEATS_PER_CHUNK))
+    many = spread(rows.where(times > _REPEATS_PER_CHUNK).withColumn("_from", F.explode(starts)), "_from")
+    numbers = F.sequence("_from", F.least(times, F.col("_from") + _REPEATS_PER_CHUNK - 1))
+    return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias(number))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,10 +1,55 @@
-"""Joins in which a null key matches a null key, and membership tests that a hot key cannot stall."""
+"""Joins that a hot key cannot stall, and joins in which a null key matches a null key.
+
+Adaptive execution splits a skewed join by the compressed size of its partitions. Copies of one row compress to
+almost nothing, so it overlooks them. Joins of exported rows therefore find their hot keys in a sample and salt
+them: a hot key's rows stay spread as they were read, and its partners are sent to each part.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.groups import shuffle_partitions
+
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 20
+# Keys beyond this many are joined in the ordinary way, with the same result.
+_MAX_HOT_KEYS = 500
+
+
+def hot_keys(table: DataFrame, *columns: str) -> dict[str, list[int]]:
+    """For columns of a stored table, the hashes of the values that would alone fill over a shuffle partition."""
+    hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "hash")
+    sample = table.sample(fraction=_SAMPLED_SHARE, seed=0).select(hashes)
+    counts = sample.groupingSets([sample.columns, []], *sample.columns).count()
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    # The largest count is the total of the whole sample.
+    sampled = max((count for _, _, count in frequent), default=0) / len(columns)
+    fair_share = sampled / shuffle_partitions(table.sparkSession)
+    return {
+        name: [value for column, value, count in frequent if column == index and count > fair_share]
+        for index, name in enumerate(columns)
+    }
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, key: str, how: str = "inner", *, hot: Sequence[int] | None = None
+) -> DataFrame:
+    """An inner or left join of rows that may have hot keys. Pass the :func:`hot_keys` unless the rows are stored."""
+    rows, partners, salt = _salted(rows, partners, key, hot_keys(rows, key)[key] if hot is None else hot)
+    return rows.join(partners, [key, *salt], how).drop(*salt)
+
+
+def matching(rows: DataFrame, others: DataFrame, *key: str, salted: bool = False) -> DataFrame:
+    """The rows whose key, null included, occurs among the others. Salt a stored table that may hold copies."""
+    return _test_membership(rows, others, key, "left_semi", salted)
+
+
+def not_matching(rows: DataFrame, others: DataFrame, *key: str, salted: bool = False) -> DataFrame:
+    """The rows that :func:`matching` leaves out."""
+    return _test_membership(rows, others, key, "left_anti", salted)
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on key columns as ``DataFrame.join`` does, except that a null key matches a null key."""
@@ -16,17 +61,19 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key occurs among the others."""
-    return _test_membership(rows, others, key, "left_semi")
-
-
-def not_matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key does not occur among the others."""
-    return _test_membership(rows, others, key, "left_anti")
+def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: Sequence[int]) -> tuple[DataFrame, DataFrame, list]:
+    """Both sides of a join, and the salt column that they must also agree on if any key is hot."""
+    if not hot:
+        return rows, partners, []
+    parts = F.when(F.xxhash64(key).isin(*hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Unlike a random salt, the partition's number is the same when a lost task runs again.
+    own_part, every_part = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
+    return rows.withColumn("_salt", own_part), partners.withColumn("_salt", every_part), ["_salt"]
 
 
-def _test_membership(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _test_membership(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, salted: bool) -> DataFrame:
     # Adaptive execution can split only the left side of these joins, so the right one is made distinct. It splits
     # only joins that read straight from two shuffles, which a null-safe join does even after an aggregate.
-    return join_nulls_equal(rows, others.select(*key).distinct(), key, how)
+    hot = hot_keys(rows, key[0])[key[0]] if salted else []
+    rows, keys, salt = _salted(rows, others.select(*key).distinct(), key[0], hot)
+    return join_nulls_equal(rows, keys, [*key, *salt], how).drop(*salt)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.components import connected_components
 from patronage.operators.groups import union_all
+from patronage.operators.joins import salted_join
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
@@ -28,7 +29,7 @@ def identity_groups(shop: Shop, account_changes: DataFrame) -> DataFrame:
 
     people = with_group(ownerships.select(PERSON).distinct()).select(PERSON, "group_id")
     group_accounts = with_group(accounts).select(ACCOUNT, "group_id")
-    group_orders = shop.orders.join(group_accounts, ACCOUNT).select("order_id", "group_id").distinct()
+    group_orders = salted_join(shop.orders, group_accounts, ACCOUNT).select("order_id", "group_id").distinct()
     sizes = union_all([people, group_accounts, group_orders]).groupBy("group_id").agg(
         F.count(PERSON).alias("group_people"),
         F.count(ACCOUNT).alias("group_accounts"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import line_cents, to_amount
 from patronage.operators.groups import union_all
-from patronage.operators.joins import matching
+from patronage.operators.joins import matching, salted_join
 from patronage.sales import account_owners
 from patronage.schemas import ACCOUNT, DELIVERED, TABLE_KEYS
 from patronage.shop import Shop
@@ -35,7 +35,7 @@ def _repeated_keys_of(table_name: str, table: DataFrame) -> DataFrame:
 
     # Few keys repeat, and only their rows are compared column by column.
     repeated = materialize(table.groupBy(*key).count().where("count > 1").select(*key))
-    versions = matching(table, repeated, *key).groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    versions = matching(table, repeated, *key, salted=True).groupBy(*table.columns).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*key).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
@@ -89,7 +89,7 @@ def revenue_reconciliation(shop: Shop) -> DataFrame:
     ``multiplied``, holds the extra copies of counted lines that repeated orders and accounts create.
     """
     is_delivered = F.col("order_status") == DELIVERED
-    order_rows = shop.orders.join(account_owners(shop), ACCOUNT, "left").select(
+    order_rows = salted_join(shop.orders, account_owners(shop), ACCOUNT, "left").select(
         "order_id",
         is_delivered.eqNullSafe(True).alias("delivered"),
         F.when(is_delivered, F.col("account_copies")).alias("matches"),

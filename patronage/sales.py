@@ -1,14 +1,16 @@
 """Delivered order lines with their buyers: the join behind every revenue figure.
 
 Exports overlap, and a repeated order, account or product multiplies the lines that it joins.
-:func:`order_lines` spells those combinations out. The analyses use :func:`sales`, which gives the same
-totals by folding repeats into counts before each join, so that no group of copies can blow a join up.
+:func:`order_lines` spells those combinations out. The analyses use :func:`sales`, which gives the same totals
+without them: one side of each join has its repeats folded into a count, and the other has its hot keys salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.money import line_cents, to_amount
+from patronage.operators.groups import repeat_rows
+from patronage.operators.joins import hot_keys, salted_join
 from patronage.schemas import ACCOUNT, CATEGORY, CLEAN, DELIVERED, PERSON
 from patronage.shop import Shop
 
@@ -22,8 +24,11 @@ def orders_with_status(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
 
 def order_lines(shop: Shop, *, status: str = DELIVERED) -> DataFrame:
     """One row per combination of a delivered order, a line of it and a row of its account."""
-    buyers = orders_with_status(shop.orders, status).join(shop.customers, ACCOUNT)
-    return buyers.join(shop.order_items, "order_id").select(
+    orders = salted_join(orders_with_status(shop.orders, status), account_owners(shop, "customer_state"), ACCOUNT)
+    buyers = orders.groupBy("order_id", ACCOUNT, PERSON, "customer_state", "purchased_at").agg(
+        F.sum("account_copies").alias("copies")
+    )
+    return repeat_rows(salted_join(shop.order_items, buyers, "order_id"), F.col("copies")).select(
         "order_id",
         "order_item_id",
         ACCOUNT,
@@ -49,7 +54,7 @@ def line_totals(shop: Shop, *details: str) -> DataFrame:
     """``line_rows`` and ``cents`` per order and detail. Asking for the category drops unlisted products."""
     lines, copies = shop.order_items, F.lit(1)
     if CATEGORY in details:
-        lines, copies = lines.join(product_listings(shop), "product_id"), F.col("product_copies")
+        lines, copies = salted_join(lines, product_listings(shop), "product_id"), F.col("product_copies")
     return lines.groupBy("order_id", *details).agg(
         F.sum(copies).alias("line_rows"), F.sum(line_cents() * copies).alias("cents")
     )
@@ -71,13 +76,14 @@ def sales_to(accounts: DataFrame, shop: Shop, *details: str, status: str = DELIV
     of_order = [name for name in accounts.columns if name not in (ACCOUNT, "account_copies")]
     of_order += [name for name in details if name == "purchased_at"]
     of_line = [name for name in details if name != "purchased_at"]
+    order_rows = orders_with_status(shop.orders, status)
+    hot = hot_keys(order_rows, ACCOUNT, "order_id")
     orders = (
-        orders_with_status(shop.orders, status)
-        .join(accounts, ACCOUNT)
+        salted_join(order_rows, accounts, ACCOUNT, hot=hot[ACCOUNT])
         .groupBy("order_id", *of_order)
         .agg(F.sum("account_copies").alias("copies"), F.max("purchased_at").alias("last_purchase"))
     )
-    return orders.join(line_totals(shop, *of_line), "order_id").select(
+    return salted_join(orders, line_totals(shop, *of_line), "order_id", hot=hot["order_id"]).select(
         "order_id",
         *of_order,
         *of_line,

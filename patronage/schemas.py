@@ -101,16 +101,12 @@ _FEED_TIMES = {"changed_at": TIME, "received_at": TIME}
 
 # What continues the export: three change feeds and the log of uploaded files.
 FEEDS = {
-    "order_changes": _table(
-        change_id=INTEGER, change_type=TEXT, **_times_as_text(TYPED["orders"]), **_FEED_TIMES
-    ),
+    "order_changes": _table(change_id=INTEGER, change_type=TEXT, **_times_as_text(TYPED["orders"]), **_FEED_TIMES),
     "order_item_changes": _table(
         change_id=INTEGER, change_type=TEXT, **_times_as_text(TYPED["order_items"]), **_FEED_TIMES
     ),
     "account_changes": _table(change_id=INTEGER, **_times_as_text(TYPED["customers"]), **_FEED_TIMES),
-    "csv_uploads": _table(
-        upload_id=INTEGER, file_name=TEXT, target_table=TEXT, received_at=TIME, content=TEXT
-    ),
+    "csv_uploads": _table(upload_id=INTEGER, file_name=TEXT, target_table=TEXT, received_at=TIME, content=TEXT),
 }
 
 PRODUCT_MEASURES = tuple(field.name for field in CLEAN["products"] if field.dataType == NUMBER)

@@ -7,6 +7,7 @@ from patronage.cohorts.orders import known_owners
 from patronage.cohorts.retention import CELL, cohort_sizes
 from patronage.functions.money import percent
 from patronage.functions.times import month_label, month_of, months_apart
+from patronage.operators.joins import salted_join
 from patronage.sales import dated_sales, sales
 from patronage.schemas import ACCOUNT, CATEGORY, PERSON
 from patronage.shop import Shop
@@ -27,7 +28,7 @@ def estimate_retention(shop: Shop, cohorts: DataFrame) -> DataFrame:
     """Cohort retention from a stored table of people's cohorts, without shuffling orders by person."""
     accounts = known_owners(shop).join(cohorts, PERSON)
     cells = (
-        shop.orders.join(accounts, ACCOUNT)
+        salted_join(shop.orders, accounts, ACCOUNT)
         .withColumn("cohort_index", months_apart("cohort_month", "order_purchase_timestamp"))
         .dropna(subset="cohort_index")
         .groupBy(*CELL)

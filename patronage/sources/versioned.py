@@ -92,7 +92,7 @@ class KeyedTable(VersionedTable):
         is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
         rows = changed.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
         if full:
-            rows = rows.unionByName(not_matching(self._scan(full), changed, *self.key))
+            rows = rows.unionByName(not_matching(self._scan(full), changed, *self.key, salted=True))
         return rows.drop(_VERSION)
 
     def lookup(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ class WelcomeTrigger(StreamJob):
         return new_purchases(stream).select(ACCOUNT, "order_id", "changed_at", "change_id")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = rows.join(self.newcomers, ACCOUNT)
+        arrived = rows.distinct().join(self.newcomers, ACCOUNT)
         known = self.earliest.lookup(arrived, before=batch)
         orders = union_all([known, arrived]).groupBy(PERSON, "order_id")
         placed = orders.agg(F.min(F.struct("changed_at", "change_id")).alias("placed")).select("*", "placed.*")
@@ -70,7 +70,7 @@ class WinBackConversions(StreamJob):
         return new_purchases(stream).select(ACCOUNT, day_of("changed_at").alias("conversion_date"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = rows.join(self.accounts, ACCOUNT)
+        arrived = rows.distinct().join(self.accounts, ACCOUNT)
         people = union_all([self.conversions.lookup(arrived, before=batch), arrived]).groupBy(PERSON)
         self.conversions.upsert(people.agg(F.min("conversion_date").alias("conversion_date")), batch)
 
@@ -108,7 +108,7 @@ class LapseAlerts(StreamJob):
         due_at = F.col("last_order_at") + interval(self.silence)
         is_due = due_at < self.clock.read().scalar()
 
-        arrived = new_purchases(rows).join(self.owners, ACCOUNT).select(
+        arrived = new_purchases(rows).distinct().join(self.owners, ACCOUNT).select(
             PERSON, F.col("changed_at").alias("first_order_at"), F.col("changed_at").alias("last_order_at")
         )
         newly_due = self.streaks.read(before=batch).where(F.col("alert_at").isNull() & is_due)

@@ -39,7 +39,8 @@ class CustomerTotals(StreamJob):
         unseen = rows.select("order_id").distinct().join(self.seen_orders.read(before=batch), "order_id", "left_anti")
         self.seen_orders.append(unseen, batch)
 
-        orders = matching(self.shop.orders, rows, "order_id")
+        orders = self.shop.orders.select("order_id", ACCOUNT, "order_status", "order_purchase_timestamp")
+        orders = self._stage(matching(orders, rows, "order_id", salted=True), "orders")
         sold = sales(self.shop.replacing(orders=orders, order_items=rows))
         sold = self._stage(sold.join(unseen.withColumn("frequency", F.lit(1)), "order_id", "left"), "sales")
         totals = union_all([self.totals.lookup(sold, before=batch), sold]).groupBy(PERSON).agg(

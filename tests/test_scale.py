@@ -4,15 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage import Shop
 from patronage.baskets.network import CoPurchases
 from patronage.cohorts import queries as cohorts
-from patronage.operators.joins import matching
+from patronage.operators.joins import matching, salted_join
 from patronage.sales import sales
 from patronage.segments import rfm
 from patronage.sources.scratch import materialize
-from tests.support import sample_dir, session_settings
+from tests.support import assert_same_rows, sample_dir, session_settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -57,9 +58,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().rpartition("== Initial Plan ==")[0]
 
 
-def test_the_joins_on_a_hot_account_and_a_hot_product_are_split(lopsided_shop):
-    plan = executed_plan(sales(lopsided_shop, "product_category_name"))
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)", plan)) == {"customer_id", "product_id"}
+def test_the_joins_on_a_hot_account_and_a_hot_product_are_salted_and_no_others(lopsided_shop):
+    sold = sales(lopsided_shop, "product_category_name")
+    assert set(re.findall(r"Join\S* \[(\w+)#\d+, _salt", executed_plan(sold))) == {"customer_id", "product_id"}
+    assert tuple(sold.selectExpr("count(*)", "sum(cents)").first()) == (20_000, 2_000_000)
+
+
+@pytest.mark.parametrize("copied_key", ["0", "NULL"])
+def test_copies_of_one_row_are_spread_over_tasks_without_changing_a_join(spark, copied_key):
+    rows = materialize(spark.range(30_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {copied_key}, id) AS key"))
+    partners = spark.range(20_000).selectExpr("id DIV 2 AS key", "id AS partner")
+    joined = salted_join(rows, partners, "key", "left")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 0.15 * sum(loads)
+    assert_same_rows(joined, rows.join(partners, "key", "left"))
+    assert matching(rows, partners, "key", salted=True).count() == rows.join(partners, "key", "left_semi").count()
 
 
 def test_a_membership_test_on_a_hot_key_is_split(lopsided_shop):
