@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 
 from patronage.baskets.network import PAIR, CoPurchases
 from patronage.operators.groups import union_all
+from patronage.operators.joins import salted_join
+from patronage.shop import Shop
 from patronage.sources.scratch import materialize, materialize_and_measure
 
 
-def product_centrality(network: CoPurchases, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def product_centrality(shop: Shop, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """The :func:`page_rank` of a shop's products. Every pass reads all links, so ids travel as short numbers."""
+    products = shop.order_items.select("product_id").dropna().distinct()
+    numbers = materialize(products.withColumn("number", F.monotonically_increasing_id()))
+    lines = salted_join(shop.order_items, numbers, "product_id").select("order_id", F.col("number").alias("product_id"))
+    ranks = page_rank(CoPurchases(shop.replacing(order_items=lines)), damping=damping, tolerance=tolerance)
+    return numbers.join(ranks.withColumnRenamed("product_id", "number"), "number").drop("number")
+
+
+def page_rank(network: CoPurchases, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Every linked product's PageRank, each value within a relative ``tolerance`` of the exact one.
 
     Links are undirected, so the iteration has real eigenvalues and Chebyshev acceleration applies. That takes

@@ -16,11 +16,11 @@ def product_communities(network: CoPurchases) -> DataFrame:
 
     A product that was never bought with another is a community of one.
     """
-    # Products and bulk baskets are both nodes, told apart by a prefix.
-    product, other = (F.concat(F.lit("p"), name) for name in PAIR)
+    # Products and bulk baskets are both nodes, named by a hash. A collision would only put two in one community.
+    product, other = map(F.xxhash64, PAIR)
     edges = network.ordinary_pairs().select(product, other, F.round(F.col("affinity") * _BASKET_WEIGHT).cast("long"))
     if network.has_bulk:
-        basket, weight = F.concat(F.lit("b"), "order_id"), F.lit(_BASKET_WEIGHT)
+        basket, weight = F.xxhash64(F.lit("basket"), "order_id"), F.lit(_BASKET_WEIGHT)
         edges = edges.union(network.bulk_items.select(F.stack(F.lit(2), product, basket, basket, product), weight))
     found = find_communities(edges.toDF("source", "target", "weight"))
 

@@ -31,7 +31,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the co-purchase network."""
-    return centrality.product_centrality(CoPurchases(Shop.from_raw(spark, data_dir)))
+    return centrality.product_centrality(Shop.from_raw(spark, data_dir))
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:

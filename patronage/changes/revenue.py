@@ -21,11 +21,13 @@ def _delivered_by_month(shop: Shop) -> DataFrame:
 
 def _revenue(order_rows: DataFrame, shop: Shop, *, rewritten: bool) -> DataFrame:
     orders = order_rows.groupBy("order_id", MONTH).agg(F.count("*").alias("copies"))
-    return orders.join(line_totals(shop, "product_id"), "order_id").groupBy(MONTH, "product_id").agg(
+    revenue = orders.join(line_totals(shop, "product_id"), "order_id").groupBy(MONTH, "product_id").agg(
         F.sum(F.col("line_rows") * F.col("copies")).alias("line_rows"),
         to_amount(F.zeroifnull(F.sum(F.col("cents") * F.col("copies")))).alias("revenue"),
         F.lit(rewritten).alias("rewritten"),
     )
+    # Rebalancing gives a small month one file and still spreads a huge one over many tasks.
+    return revenue.hint("rebalance", MONTH)
 
 
 def store_monthly_revenue(shop: Shop, path: str) -> DataFrame:

@@ -77,7 +77,8 @@ def data_records(uploads: DataFrame, ledger: DataFrame | None = None) -> DataFra
         F.col("target_table").alias("table_name"),
         F.col("index").cast("long").alias("record_number"),
         "columns",
-        split_fields(F.col("text")).alias("fields"),
+        # Coming out of a generator, the fields are split once, and not again inside every filter on them.
+        F.explode(F.array(split_fields(F.col("text")))).alias("fields"),
     )
 
 

@@ -8,7 +8,8 @@ large networks", 2008). Unlike label propagation, this does not let a hub pull e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.groups import first_per_group
+from patronage.operators.groups import first_per_group, union_all
+from patronage.operators.joins import join_nulls_equal
 from patronage.sources.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep trading places.
@@ -25,7 +26,9 @@ def find_communities(edges: DataFrame, *, levels: int = 4, sweeps: int = 4) -> D
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     assignments = []
     for level in range(levels):
-        state = materialize(nodes.withColumn("community", F.col("node")))
+        nodes = materialize(nodes)
+        edges = materialize(edges.join(nodes.withColumnRenamed("node", "source"), "source"))
+        state = nodes.withColumn("community", F.col("node"))
         unsettled_sweeps = 0
         for sweep in range(sweeps):
             moved = _sweep(edges, state, sums["total"] or 1, seed=level * sweeps + sweep)
@@ -36,7 +39,7 @@ def find_communities(edges: DataFrame, *, levels: int = 4, sweeps: int = 4) -> D
         assignments.append(state.select("node", "community"))
         if not unsettled_sweeps or level == levels - 1:
             break
-        edges = materialize(_contract(edges, assignments[-1]))
+        edges = _contract(edges, assignments[-1])
         nodes = state.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
 
     members = assignments.pop()
@@ -48,18 +51,20 @@ def find_communities(edges: DataFrame, *, levels: int = 4, sweeps: int = 4) -> D
 
 def _sweep(edges: DataFrame, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
     """Find every node's best community, and move most of the nodes that are not in it yet."""
-    sizes = state.groupBy(F.col("community").alias("candidate")).agg(F.sum("degree").alias("volume"))
-    neighbours = edges.join(state, F.col("target") == F.col("node")).select("source", "community", "weight")
-    staying = state.select("node", "community", F.lit(0))
-    ties = neighbours.union(staying).toDF("node", "candidate", "weight").groupBy("node", "candidate")
-    options = ties.agg(F.sum("weight").alias("weight")).join(materialize(sizes), "candidate").join(state, "node")
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    placed = join_nulls_equal(state, volumes, ["community"], "inner").withColumnRenamed("community", "candidate")
+    offers = edges.join(placed.select(F.col("node").alias("target"), "candidate", "volume"), "target")
+    staying = placed.withColumns({"source": F.col("node"), "weight": F.lit(0), "is_own": F.lit(True)})
+    options = union_all([offers, staying]).groupBy(F.col("source").alias("node"), "candidate").agg(
+        F.sum("weight").alias("weight"), *(F.max(name).alias(name) for name in ("degree", "volume", "is_own"))
+    )
 
-    is_own = F.col("candidate") == F.col("community")
+    is_own = F.col("is_own").isNotNull()
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
     best = first_per_group(options, ["node"], [gain.desc(), is_own.desc(), F.xxhash64("node", "candidate")])
     may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _PERCENT_MOVING
-    return best.select(
+    return best.join(state.select("node", "community"), "node").select(
         "node",
         "degree",
         F.when(may_move, F.col("candidate")).otherwise(F.col("community")).alias("community"),

@@ -36,11 +36,6 @@ def sort_key(*parts: Column) -> Column:
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
-def with_comparable(rows: DataFrame, name: str, key: Column) -> DataFrame:
-    """Add a sort key whose parts are all nullable like a literal's, or else each comparison would copy it."""
-    return rows.withColumn(name, key.cast(rows.select(key).schema[0].dataType.toNullable()))
-
-
 def range_count(rows: DataFrame) -> int:
     """How many ranges keep all of the session's shuffle partitions busy."""
     return min(shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
@@ -59,8 +54,10 @@ def with_range_number(
 
     This is a binary search with one projection per step, so that it stays inside generated code.
     """
-    search = with_comparable(rows, "_sought", key).withColumns({"_which": F.lit(which), "_node": F.lit(0)})
-    level_type = ArrayType(ArrayType(search.schema["_sought"].dataType))
+    # Unless both sides agree even on nullability, every comparison copies the key in a cast.
+    key_type = rows.select(key).schema[0].dataType.toNullable()
+    level_type = ArrayType(ArrayType(key_type))
+    search = rows.withColumns({"_sought": key.cast(key_type), "_which": F.lit(which), "_node": F.lit(0)})
     descend = F.expr("_node * 2 + if(get(get(_level, _which), _node) < _sought, 1, 0)")
     for power in reversed(range(max(map(len, boundaries), default=0).bit_length())):
         level = [keys[2**power - 1 :: 2 ** (power + 1)] for keys in boundaries]

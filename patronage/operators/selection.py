@@ -1,6 +1,7 @@
 """Finding the keys that would stand at given positions of a sorted table, without sorting the table."""
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,57 +9,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import collect_nested, nested_literal
-from patronage.operators.key_ranges import MAX_RANGES, range_count, sorted_sample, with_comparable, with_range_number
+from patronage.operators.key_ranges import MAX_RANGES, range_count, sorted_sample, with_range_number
 
 # Only the ranges that hold a wanted position are sorted. This many ranges per position keep their share small.
 _RANGES_PER_POSITION = 16
 
 
-def keys_at(keys: DataFrame, size: int, positions: Sequence[Sequence[int]]) -> list[list[dict]]:
-    """For each series, its sort keys at some ascending ``positions``, which count from 1.
+def keys_at(keys: DataFrame, orderings: int, rows: int, positions: Sequence[Sequence[int]]) -> list[list[list[dict]]]:
+    """For each ordering and group, the sort keys at that group's ascending ``positions``, which count from 1.
 
-    ``keys`` has ``size`` rows of ``series``, a number from 0, and ``key``. One pass counts the keys in each sampled
-    range. A second sorts just the ranges that hold a position, each in a task of its own.
+    For each of a table's ``rows`` and each ``ordering``, ``keys`` has the ``key`` and an array of the ``groups``
+    that the row is in. Orderings and groups are numbered from 0, and neither grows with the data. One pass counts
+    the keys in each sampled range. A second sorts just the ranges that hold a position, each on its own.
     """
-    found = [[] for _ in positions]
+    found = [[[] for _ in positions] for _ in range(orderings)]
     if not any(positions):
         return found
 
-    ranges = min(max(range_count(keys), sum(map(len, positions)) * _RANGES_PER_POSITION), MAX_RANGES)
-    boundaries = [[] for _ in positions]
-    for row in sorted_sample(keys.select("series", "key"), size, ranges):
-        boundaries[row["series"]].append(row["key"])
+    ranges = min(max(range_count(keys), orderings * sum(map(len, positions)) * _RANGES_PER_POSITION), MAX_RANGES)
+    boundaries = [[] for _ in range(orderings)]
+    for row in sorted_sample(keys.select("ordering", "key"), orderings * rows, ranges):
+        boundaries[row["ordering"]].append(row["key"])
+    ranged = with_range_number(keys, "range", F.col("key"), boundaries, F.col("ordering"))
 
-    ranged = with_range_number(keys, "range", F.col("key"), boundaries, F.col("series"))
-    counts = [[0] * (len(edges) + 1) for edges in boundaries]
-    for series, number, count in ranged.groupBy("series", "range").count().collect():
-        counts[series][number] = count
-
-    brackets = list(map(_brackets, positions, boundaries, counts))
-    for row in sorted(collect_nested(_pick(keys, brackets)), key=lambda row: row["position"]):
-        found[row["series"]].append(row["key"])
+    wanted = nested_literal(
+        _locate(ranged, [len(edges) + 1 for edges in boundaries], positions),
+        "array<array<array<struct<group:int,position:bigint,place:bigint>>>>",
+    )
+    in_order = Window.partitionBy("ordering", "group", "position").orderBy("key")
+    picked = (
+        ranged.select("*", F.inline(F.get(F.get(wanted, "ordering"), "range")))
+        .where(F.array_contains("groups", F.col("group")))
+        .select("ordering", "group", "position", "key", (F.row_number().over(in_order) == F.col("place")).alias("hit"))
+        .where("hit")
+    )
+    for row in sorted(collect_nested(picked), key=lambda row: row["position"]):
+        found[row["ordering"]][row["group"]].append(row["key"])
     return found
 
 
-def _brackets(positions: Sequence[int], boundaries: Sequence[dict], counts: Sequence[int]) -> list[dict]:
-    """For each position in a series, the ends of the range that holds it, and its ``place`` within that range."""
-    edges, before = [None, *boundaries, None], [0, *accumulate(counts)]
-    numbers = (bisect_left(before, position) - 1 for position in positions)
-    return [
-        {"position": position, "place": position - before[number], "lower": edges[number], "upper": edges[number + 1]}
-        for position, number in zip(positions, numbers)
-    ]
+def _locate(ranged: DataFrame, ranges: Sequence[int], positions: Sequence[Sequence[int]]) -> list[list[list[dict]]]:
+    """By ordering and range, the wanted positions in it, each with its ``place`` among its group's keys there."""
+    counts = defaultdict(dict)
+    members = ranged.select("ordering", F.explode("groups").alias("group"), "range")
+    for ordering, group, number, count in members.groupBy(*members.columns).count().collect():
+        counts[ordering, group][number] = count
 
-
-def _pick(keys: DataFrame, brackets: Sequence[Sequence[dict]]) -> DataFrame:
-    key_type = keys.schema["key"].dataType.simpleString()
-    bracket_type = f"struct<position:bigint,place:bigint,lower:{key_type},upper:{key_type}>"
-    own_brackets = F.get(nested_literal(brackets, f"array<array<{bracket_type}>>"), "series")
-    return (
-        with_comparable(keys, "key", F.col("key"))
-        .select("series", "key", F.inline(own_brackets))
-        .where("(lower IS NULL OR lower < key) AND (upper IS NULL OR key <= upper)")
-        .withColumn("reached", F.row_number().over(Window.partitionBy("series", "position").orderBy("key")))
-        .where("reached = place")
-        .select("series", "position", "key")
-    )
+    wanted = [[[] for _ in range(size)] for size in ranges]
+    for (ordering, group), sizes in counts.items():
+        before = [0, *accumulate(sizes.get(number, 0) for number in range(ranges[ordering]))]
+        for position in positions[group]:
+            number = bisect_left(before, position) - 1
+            wanted[ordering][number].append({"group": group, "position": position, "place": position - before[number]})
+    return wanted

@@ -4,67 +4,61 @@ A row's tile follows from comparing it with the last row of each tile, so only t
 table itself is never shuffled, and once the cuts are known, tiling it is a plain projection.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from patronage.functions.literals import collect_nested, nested_literal
 from patronage.operators.key_ranges import sort_key, with_range_number
 from patronage.operators.selection import keys_at
 
 
 class Tiling:
-    """Where ``NTILE(tiles) OVER (PARTITION BY within ORDER BY ...)`` cuts a table, for several named orderings.
+    """Where ``NTILE(tiles) OVER (ORDER BY ...)`` cuts a table, or groups of its rows, for several named orderings.
 
     ``rows`` is read a few times, in passes that all orderings share, so pass a stored table. Each ordering lists
-    ascending sort-key parts of the same types, and must leave no ties. ``within`` names a non-null column whose
-    number of values does not grow with the data, such as a month.
+    ascending sort-key parts of the same types, and must leave no ties. ``groups`` gives the first and the last
+    group that a row is in, numbered from 0. Like months, groups must not grow in number with the data.
     """
 
     def __init__(
-        self, rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int, *, within: str | None = None
+        self,
+        rows: DataFrame,
+        orderings: Mapping[str, Sequence[Column]],
+        tiles: int,
+        *,
+        groups: tuple[Column | int, Column | int] = (0, 0),
     ):
         if tiles < 1:
             raise ValueError("tiles must be at least 1")
         self._keys = {name: sort_key(*parts) for name, parts in orderings.items()}
-        self._group, sizes = _numbered_groups(rows, within)
+        spanned = rows.withColumns({"_first": F.lit(groups[0]), "_last": F.lit(groups[1])})
 
-        # Every pair of ordering and group is a series of keys of its own.
-        stacked = rows.select(
-            self._group.alias("group"), F.posexplode(F.array(*self._keys.values())).alias("ordering", "key")
-        )
-        series = stacked.select((F.col("group") * len(orderings) + F.col("ordering")).alias("series"), "key")
-        ends = [_tile_ends(size, tiles) for size in sizes for _ in orderings]
-        cuts = keys_at(series, sum(sizes) * len(orderings), ends)
-        self._cuts = {name: cuts[index :: len(orderings)] for index, name in enumerate(orderings)}
+        size, group_sizes = 0, Counter()
+        for first, last, count in spanned.groupBy("_first", "_last").count().collect():
+            size += count
+            group_sizes.update(dict.fromkeys(range(first, last + 1), count))
+        ends = [_tile_ends(group_sizes[group], tiles) for group in range(max(group_sizes, default=0) + 1)]
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add one column per ordering with the row's tile, from 1."""
+        each_key = F.posexplode(F.array(*self._keys.values())).alias("ordering", "key")
+        keys = spanned.select(F.sequence("_first", "_last").alias("groups"), each_key)
+        self._cuts = dict(zip(orderings, keys_at(keys, len(orderings), size, ends)))
+
+    def apply(self, rows: DataFrame, group: Column | int = 0) -> DataFrame:
+        """Add one column per ordering with the row's tile in a group, from 1."""
         for name, key in self._keys.items():
-            rows = with_range_number(rows, "_cuts_below", key, self._cuts[name], self._group)
+            rows = with_range_number(rows, "_cuts_below", key, self._cuts[name], group)
             rows = rows.withColumn(name, F.expr("bigint(_cuts_below + 1)"))
         return rows.drop("_cuts_below")
 
 
-def with_tiles(
-    rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int, *, within: str | None = None
-) -> DataFrame:
-    """Add one column per ordering with each row's tile. See :class:`Tiling` for the arguments."""
-    return Tiling(rows, orderings, tiles, within=within).apply(rows)
+def with_tiles(rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int) -> DataFrame:
+    """Add one column per ordering with each row's tile in the whole table. See :class:`Tiling`."""
+    return Tiling(rows, orderings, tiles).apply(rows)
 
 
 def _tile_ends(size: int, tiles: int) -> list[int]:
     """The position of the last row of every tile but the final one. Earlier tiles take one leftover row each."""
     share, leftover = divmod(size, tiles)
     return [tile * share + min(tile, leftover) for tile in range(1, min(tiles, size))]
-
-
-def _numbered_groups(rows: DataFrame, within: str | None) -> tuple[Column, list[int]]:
-    """The number of a row's group, from 0, and the size of each group."""
-    if within is None:
-        return F.lit(0), [rows.count()]
-    groups = collect_nested(rows.groupBy(within).count())
-    values = nested_literal([group[within] for group in groups], ArrayType(rows.schema[within].dataType))
-    return (F.array_position(values, F.col(within)) - 1).cast("int"), [group["count"] for group in groups]

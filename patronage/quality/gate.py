@@ -5,37 +5,51 @@ from pyspark.sql import functions as F
 
 from patronage.functions.missing import is_finite
 from patronage.operators.groups import repeat_rows, union_all
+from patronage.operators.joins import hot_keys, matching, not_matching, salted_join
 from patronage.schemas import TABLE_KEYS
 from patronage.shop import Shop
-from patronage.sources.parquet import replace_table
+from patronage.sources.parquet import replace_tables
 from patronage.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its ``copies``, and whether its key ``is_contested`` by another version.
+
+    Keys are counted first, so that only the few lines of a repeated key are compared in full.
+    """
+    key = TABLE_KEYS["order_items"]
+
+    def repeated_keys(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
+
+    repeated = repeated_keys(lines)
+    versions = matching(lines, repeated, *key, salted=True).groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    versions = materialize(versions)
+    contested = repeated_keys(versions).withColumn("is_contested", F.lit(True))
+    singles = not_matching(lines, repeated, *key, salted=True).withColumn("copies", F.lit(1))
+    return union_all([singles, versions.join(contested, list(key), "left")])
+
+
 def _judge_versions(shop: Shop) -> DataFrame:
     """Each distinct order line with its number of ``copies`` and its ``outcome``."""
-    key = list(TABLE_KEYS["order_items"])
-    versions = materialize(shop.order_items.groupBy(*shop.order_items.columns).agg(F.count("*").alias("copies")))
+    lines = shop.order_items
+    judged, hot = _distinct_lines(lines), hot_keys(lines, "order_id", "product_id")
+    for column, table in (("order_id", shop.orders), ("product_id", shop.products)):
+        unknown = lines.select(column).distinct().join(table.select(column).distinct(), column, "left_anti")
+        flags = materialize(unknown.withColumn(f"unknown_{column}", F.lit(True)))
+        judged = salted_join(judged, flags, column, "left", hot=hot[column])
 
-    def flagged(keys: DataFrame, flag: str) -> DataFrame:
-        return materialize(keys.withColumn(flag, F.lit(True)))
-
-    contested = versions.groupBy(*key).count().where("count > 1").select(*key)
     outcome = (
         F.when(F.col("is_contested"), "key_conflict")
         .when(~is_finite(F.col("price")) | ~is_finite(F.col("freight_value")), "missing_amount")
         .when(F.least("price", "freight_value") < 0, "negative_amount")
-        .when(F.col("has_order").isNull(), "unknown_order")
-        .when(F.col("has_product").isNull(), "unknown_product")
+        .when(F.col("unknown_order_id"), "unknown_order")
+        .when(F.col("unknown_product_id") | F.col("product_id").isNull(), "unknown_product")
         .otherwise(ACCEPTED)
     )
-    return (
-        versions.join(flagged(contested, "is_contested"), key, "left")
-        .join(flagged(shop.orders.select("order_id").distinct(), "has_order"), "order_id", "left")
-        .join(flagged(shop.products.select("product_id").distinct(), "has_product"), "product_id", "left")
-        .select(*versions.columns, outcome.alias("outcome"))
-    )
+    return judged.select(*lines.columns, "copies", outcome.alias("outcome"))
 
 
 def load_order_items(shop: Shop, output_dir: str) -> DataFrame:
@@ -49,6 +63,9 @@ def load_order_items(shop: Shop, output_dir: str) -> DataFrame:
     duplicates = repeat_rows(judged, F.col("copies") - 1).withColumn("outcome", F.lit("duplicate"))
     held_back = union_all([judged.where(~is_accepted), duplicates])
 
-    accepted = replace_table(judged.where(is_accepted).select(*columns), f"{output_dir}/order_items")
-    quarantine = replace_table(held_back.select(*columns, "outcome"), f"{output_dir}/order_items_quarantine")
+    tables = {
+        "order_items": judged.where(is_accepted).select(*columns),
+        "order_items_quarantine": held_back.select(*columns, "outcome"),
+    }
+    accepted, quarantine = replace_tables(tables, output_dir).values()
     return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantine)

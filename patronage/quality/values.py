@@ -1,6 +1,7 @@
 """Checks on values: column profiles, impossible timelines, implausible prices and untranslated categories."""
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,15 @@ from patronage.sources.scratch import materialize
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's missing values, exact distinct count, most frequent value's count, range and length."""
-    cells = union_all(_cells(name, nullify_missing(table)) for name, table in tables.items())
+    columns = [(table_name, name) for table_name, table in tables.items() for name in table.columns]
+    cells = union_all(
+        _cells(nullify_missing(table), columns.index((name, table.columns[0]))) for name, table in tables.items()
+    )
     frequencies = cells.groupBy(*cells.columns).agg(F.count("*").alias("occurrences"))
 
-    # One empty entry per column gives the columns of an empty table their rows.
-    every_column = literal_rows(
-        cells.sparkSession,
-        [(table_name, name, 0) for table_name, table in tables.items() for name in table.columns],
-        "table_name string, column_name string, occurrences bigint",
-    )
     number = F.coalesce("fractional", F.col("integer").cast("double"))
     present = F.when(F.col("text").isNotNull() | number.isNotNull(), F.col("occurrences"))
-    return union_all([frequencies, every_column]).groupBy("table_name", "column_name").agg(
+    profiles = frequencies.groupBy("column_id").agg(
         F.sum("occurrences").alias("row_count"),
         (F.sum("occurrences") - F.zeroifnull(F.sum(present))).alias("missing_count"),
         F.count(present).alias("distinct_count"),
@@ -38,13 +36,20 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(number).alias("max_number"),
         F.max(F.length("text")).cast("long").alias("max_length"),
     )
+    names = literal_rows(
+        cells.sparkSession,
+        [(column_id, *column) for column_id, column in enumerate(columns)],
+        "column_id int, table_name string, column_name string",
+    )
+    counts = [name for name in profiles.columns if name.endswith("_count")]
+    return names.join(profiles, "column_id", "left").drop("column_id").fillna(0, counts)
 
 
-def _cells(table_name: str, table: DataFrame) -> DataFrame:
+def _cells(table: DataFrame, first_column_id: int) -> DataFrame:
     """One row per value, which stands in the one of three columns that holds its type without loss."""
     slots = {"text": "string", "integer": "long", "fractional": "double"}
 
-    def cell(field: StructField) -> Column:
+    def cell(column_id: int, field: StructField) -> Column:
         own_slot = "text"
         if isinstance(field.dataType, NumericType):
             own_slot = "integer" if isinstance(field.dataType, IntegralType) else "fractional"
@@ -52,9 +57,9 @@ def _cells(table_name: str, table: DataFrame) -> DataFrame:
             (named(field.name) if slot == own_slot else F.lit(None)).cast(kind).alias(slot)
             for slot, kind in slots.items()
         )
-        return F.struct(F.lit(field.name).alias("column_name"), *values)
+        return F.struct(F.lit(column_id).alias("column_id"), *values)
 
-    return table.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*map(cell, table.schema))))
+    return table.select(F.inline(F.array(*starmap(cell, enumerate(table.schema, first_column_id)))))
 
 
 def timeline_faults(orders: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.times import month_of
+from patronage.functions.literals import collect_nested, nested_literal
+from patronage.functions.times import days_apart, month_of
 from patronage.operators.groups import spread, whole_summary
 from patronage.operators.tiles import Tiling
 from patronage.sales import dated_sales
@@ -43,23 +44,33 @@ def _running_totals(shop: Shop) -> DataFrame:
 def monthly_snapshots(shop: Shop, scores: Sequence[str] = ALL_SCORES) -> DataFrame:
     """Every buyer's measures, scores and segment at the end of each month that has a purchase.
 
-    Orders are aggregated once, and only the months in which a person's totals changed are stored or shuffled.
-    Each such row is repeated for the snapshots that it is valid in, and a person's snapshots stay in one partition.
+    Only the months in which a person's totals changed are stored, shuffled and searched for quartiles. Each such
+    row is then repeated for the snapshots that it is valid in, and a person's snapshots stay in one partition.
     """
-    all_months = shop.orders.agg(F.collect_set(month_of("order_purchase_timestamp"))).scalar()
-
-    def is_valid_in(month: Column) -> Column:
-        return (month >= F.col("month")) & (F.col("next_month").isNull() | (month < F.col("next_month")))
-
-    totals = _running_totals(shop).withColumn("months", all_months)
-    totals = materialize(totals.withColumn("months", F.filter("months", is_valid_in)))
-    tiling = Tiling(_per_snapshot(totals), score_orderings(scores), QUARTILES, within="snapshot_month")
-    return tiling.apply(_per_snapshot(spread(totals, PERSON))).withColumn(SEGMENT, segment_name())
-
-
-def _per_snapshot(totals: DataFrame) -> DataFrame:
-    repeated = totals.select(F.explode("months").alias("snapshot_month"), PERSON, "last_purchase", "frequency", "cents")
-    return with_recency(repeated, as_of=F.add_months("snapshot_month", 1))
+    purchase_months = shop.orders.select(month_of("order_purchase_timestamp").alias("month")).distinct()
+    calendar = nested_literal(sorted(row["month"] for row in collect_nested(purchase_months) if row), "array<date>")
+
+    def snapshot_of(month: str) -> Column:
+        return (F.array_position(calendar, F.col(month)) - 1).cast("int")
+
+    valid = {"first": snapshot_of("month"), "last": F.coalesce(snapshot_of("next_month"), F.size(calendar)) - 1}
+    totals = _running_totals(shop).withColumns(valid).drop("month", "next_month")
+    # Recency lines people up alike whichever day it is counted from, so one day serves all snapshots for now.
+    totals = materialize(with_recency(totals, as_of=F.get(calendar, 0)))
+    tiling = Tiling(totals, score_orderings(scores), QUARTILES, groups=(F.col("first"), F.col("last")))
+
+    repeated = spread(totals, PERSON).withColumn("snapshot", F.explode(F.sequence("first", "last")))
+    month = F.get(calendar, "snapshot")
+    recency = F.col("recency_days") + days_apart(F.get(calendar, 0), F.add_months(month, 1))
+    return tiling.apply(repeated, F.col("snapshot")).select(
+        month.alias("snapshot_month"),
+        PERSON,
+        recency.alias("recency_days"),
+        "frequency",
+        "cents",
+        *scores,
+        segment_name().alias(SEGMENT),
+    )
 
 
 def migration(snapshots: DataFrame) -> DataFrame:

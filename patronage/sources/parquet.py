@@ -27,8 +27,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def replace_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:
     """Replace the table at the path whole, and return it as read back."""
-    writer = _by_partition(rows, partition_by) if partition_by else rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return _read_like(rows, path)
 
 
@@ -40,15 +39,9 @@ def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Da
 
 def replace_partitions(rows: DataFrame, path: str, *, partition_by: str) -> DataFrame:
     """Replace only the partitions that the rows fall in, and return the whole table as read back."""
-    writer = _by_partition(rows, partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
     return _read_like(rows, path)
 
 
-def _by_partition(rows: DataFrame, column: str):
-    # Rebalancing gives a small partition one file and still spreads a huge one over many tasks.
-    return rows.hint("rebalance", column).write.partitionBy(column)
-
-
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())

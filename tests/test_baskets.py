@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from patronage import Shop
-from patronage.baskets.centrality import product_centrality
+from patronage.baskets.centrality import page_rank, product_centrality
 from patronage.baskets.communities import product_communities
 from patronage.baskets.network import CoPurchases
 from patronage.definitions import sql_definitions
@@ -60,14 +60,14 @@ def test_a_basket_far_too_large_to_pair_still_counts(spark, tmp_path):
 @pytest.mark.parametrize("largest_paired_basket", [3, 300])
 def test_centrality_is_the_page_rank(spark, awkward_dir, largest_paired_basket):
     network = CoPurchases(Shop.from_raw(spark, awkward_dir), largest_paired_basket=largest_paired_basket)
-    assert_is_page_rank(product_centrality(network), brute_force_links(awkward_dir))
+    assert_is_page_rank(page_rank(network), brute_force_links(awkward_dir))
 
 
 def test_centrality_converges_on_a_star_with_a_long_tail(spark, tmp_path):
     baskets = [["t0", f"leaf{number}"] for number in range(300)]
     baskets += [[f"t{number}", f"t{number + 1}"] for number in range(20)] + [["alone"]]
-    network = CoPurchases(shop_with(spark, tmp_path, baskets))
-    assert_is_page_rank(product_centrality(network), brute_force_links(tmp_path))
+    shop = shop_with(spark, tmp_path, [*baskets, [None, "", "t3", "t3"]])
+    assert_is_page_rank(product_centrality(shop), brute_force_links(tmp_path))
 
 
 def test_planted_communities_are_found_despite_a_best_seller(spark, tmp_path):

@@ -15,35 +15,44 @@ from patronage.operators.joins import join_nulls_equal, matching, not_matching
 from patronage.operators.key_ranges import ascending, descending
 from patronage.operators.sequence import with_sequence
 from patronage.operators.sessions import with_session
-from patronage.operators.tiles import with_tiles
+from patronage.operators.tiles import Tiling, with_tiles
 from patronage.sources.scratch import materialize
 from tests.awkward_shop import ODD_IDS
 from tests.support import assert_same_rows, frame, in_order
 
+NULLS_LAST = (F.asc_nulls_last, F.desc_nulls_last)
+
 
 def measured_people(spark, size):
-    """People with heavily tied and partly missing values, most of them in one group."""
+    """People with heavily tied and partly missing values, each present from a first to a last month."""
     random = Random(size)
     ids = [None, *ODD_IDS, *(f"u{number}" for number in range(size))][:size]
-    groups = [0] * 6 + [1, 2]
-    rows = [(person, random.choice(groups), random.choice([1, 1, 1, -3, None, random.randrange(99)])) for person in ids]
-    return materialize(frame(spark, "id string, month bigint, value bigint", rows).repartition(3))
+    values = [random.choice([1, 1, 1, -3, None, random.randrange(99)]) for _ in ids]
+    rows = [(*row, *sorted(random.choices([1, 2, 4, 4, 4], k=2))) for row in zip(ids, values)]
+    return materialize(frame(spark, "id string, value bigint, first int, last int", rows).repartition(3))
+
+
+def both_ways():
+    return {"up": ascending("value") + ascending("id"), "down": descending("value") + ascending("id")}
+
+
+def with_ntile_both_ways(people, tiles, group):
+    orders = (Window.partitionBy(group).orderBy(way("value"), F.asc_nulls_last("id")) for way in NULLS_LAST)
+    return people.select("*", *(F.ntile(tiles).over(order) for order in orders))
 
 
-@pytest.mark.parametrize(
-    "size, tiles, within",
-    [(0, 4, None), (3, 4, None), (10, 1, None), (10, 4, "month"), (3001, 4, "month"), (3001, 100, None)],
-)
-def test_tiles_equal_ntile(spark, size, tiles, within):
+@pytest.mark.parametrize("size, tiles", [(0, 4), (3, 4), (10, 1), (10, 4), (3001, 4), (3001, 100)])
+def test_tiles_equal_ntile(spark, size, tiles):
     people = measured_people(spark, size)
-    orderings = {"up": ascending("value") + ascending("id"), "down": descending("value") + ascending("id")}
-    group, by_id = Window.partitionBy(within or F.lit(0)), F.asc_nulls_last("id")
-    expected = people.select(
-        "*",
-        F.ntile(tiles).over(group.orderBy(F.asc_nulls_last("value"), by_id)),
-        F.ntile(tiles).over(group.orderBy(F.desc_nulls_last("value"), by_id)),
-    )
-    assert_same_rows(with_tiles(people, orderings, tiles, within=within), expected)
+    assert_same_rows(with_tiles(people, both_ways(), tiles), with_ntile_both_ways(people, tiles, F.lit(0)))
+
+
+@pytest.mark.parametrize("size", [5, 3001])
+def test_overlapping_groups_are_each_tiled_on_their_own(spark, size):
+    people = measured_people(spark, size)
+    tiling = Tiling(people, both_ways(), 4, groups=(F.col("first"), F.col("last")))
+    months = people.withColumn("month", F.explode(F.sequence("first", "last")))
+    assert_same_rows(tiling.apply(months, F.col("month")), with_ntile_both_ways(months, 4, "month"))
 
 
 def test_there_must_be_a_tile(spark):
@@ -90,8 +99,8 @@ def test_a_hub_does_not_merge_the_communities_that_it_touches(spark):
     cliques = [[f"{name}{number}" for number in range(6)] for name in "abcd"]
     links = [(*pair, 5) for clique in cliques for pair in combinations(clique, 2)]
     links += [("hub", node, 3) for clique in cliques for node in clique]
-    both_ways = links + [(target, source, weight) for source, target, weight in links]
-    found = dict(in_order(find_communities(frame(spark, "source string, target string, weight bigint", both_ways))))
+    edges = links + [(target, source, weight) for source, target, weight in links]
+    found = dict(in_order(find_communities(frame(spark, "source string, target string, weight bigint", edges))))
     assert [len({found[node] for node in clique}) for clique in cliques] == [1, 1, 1, 1]
     assert len({found[clique[0]] for clique in cliques}) == 4
 
