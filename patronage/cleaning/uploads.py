@@ -4,6 +4,8 @@ An upload log has one row per transfer, with the whole file in ``content``. Whic
 on a ledger that holds only their headers; the contents are then cut into records in parallel.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +47,12 @@ def header_fields(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_ledger(uploads: DataFrame) -> DataFrame:
+def upload_ledger(uploads: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Each upload without its content, but with its standardized ``columns`` and its ``status``.
 
     The status is ``unknown_table``, ``missing`` (no content), ``unreadable`` (no header, or colliding names),
-    ``repeat`` (an earlier transfer of that file name was loaded) or ``loaded``.
+    ``repeat`` (an earlier transfer of that file name was loaded) or ``loaded``. ``store`` keeps the headers,
+    so that the contents are read only once.
     """
     headers = uploads.withColumn("columns", F.transform(_raw_header(), _standardized))
     fault = (
@@ -58,7 +61,7 @@ def upload_ledger(uploads: DataFrame) -> DataFrame:
         .when(F.col("columns").isNull(), "unreadable")
         .when(F.size(F.array_distinct("columns")) < F.size("columns"), "unreadable")
     )
-    checked = materialize(headers.withColumn("fault", fault).drop("content"))
+    checked = store(headers.withColumn("fault", fault).drop("content"))
     firsts = first_per_group(checked.where(F.col("fault").isNull()), ["file_name"], ["received_at", "upload_id"])
     ledger = checked.join(firsts.select("upload_id", F.lit(LOADED).alias("status")), "upload_id", "left")
     return ledger.withColumn("status", F.coalesce("fault", "status", F.lit("repeat"))).drop("fault")

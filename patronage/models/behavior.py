@@ -24,6 +24,8 @@ _ACTIVITY_DECAY_DAYS = 180
 _BASE_ACTIVITY = 0.02
 # A person's own order value is blended with this many orders of the typical value.
 _TYPICAL_ORDERS = 3
+# An order worth more than this share of all orders is not expected to recur at its full value.
+_ORDINARY_SHARE = 0.999
 
 _FEATURES = ("log_recency", "root_recency", "log_tenure", "one_over_orders", "lull", "is_active")
 
@@ -93,8 +95,11 @@ def predicted_value(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS)
         earlier, model_path, label="next_orders", numbers=_FEATURES, family="poisson", offset="log_activity"
     )
 
-    latest = materialize(_as_known(days, horizon, horizon, "orders", "cents"))
-    spent = F.greatest("past_cents", F.lit(0))
+    past_values = days.where(F.col("age") > horizon).select((F.col("cents") / F.col("orders")).alias("value"))
+    ceiling = past_values.agg(F.percentile_approx("value", _ORDINARY_SHARE)).scalar()
+    days = days.withColumn("ordinary_cents", F.least(F.zeroifnull("cents"), F.col("orders") * ceiling))
+    latest = materialize(_as_known(days, horizon, horizon, "orders", "cents", "ordinary_cents"))
+    spent = F.greatest("past_ordinary_cents", F.lit(0))
     typical = latest.agg(F.avg(spent / F.col("past_orders"))).scalar()
     order_cents = (spent + typical * _TYPICAL_ORDERS) / (F.col("past_orders") + _TYPICAL_ORDERS)
     return model.transform(latest).select(

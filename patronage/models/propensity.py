@@ -13,7 +13,7 @@ from patronage.schemas import ACCOUNT, CATEGORY, PERSON
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
 
-_NUMBERS = ("has_lines", "one_over_lines", "log_price", "freight_share")
+_NUMBERS = ("has_lines", "one_over_lines", "is_mixed", "log_price", "freight_share")
 _TEXTS = ("main_category", "state")
 
 
@@ -27,6 +27,7 @@ def _described(firsts: DataFrame, shop: Shop) -> DataFrame:
         .agg(
             F.lit(1).alias("has_lines"),
             (1 / F.count("*")).alias("one_over_lines"),
+            (F.min("product_id") != F.max("product_id")).cast("int").alias("is_mixed"),
             F.log1p(F.sum(price)).alias("log_price"),
             F.try_divide(F.sum(freight), F.sum(price + freight)).alias("freight_share"),
             F.max(F.struct(price, CATEGORY))[CATEGORY].alias("main_category"),

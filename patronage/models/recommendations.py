@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.times import days_apart
-from patronage.operators.groups import repeat_rows, top_per_group, whole_summary
+from patronage.operators.groups import repeat_rows, spread, top_per_group, whole_summary
+from patronage.operators.joins import join_nulls_equal
 from patronage.operators.sequence import with_sequence
 from patronage.sales import dated_sales
 from patronage.schemas import CATEGORY, PERSON
@@ -21,6 +22,7 @@ from patronage.sources.scratch import materialize
 
 # Everybody's taste counts as much as this many products of the person's own.
 _PRIOR_PRODUCTS = 4
+_TOP_PLACES = 32
 
 
 def purchase_history(shop: Shop, *, held_out_days: int = 0) -> DataFrame:
@@ -46,6 +48,7 @@ def _charts(history: DataFrame) -> DataFrame:
         "chart",
         F.col("sequence.position").alias("place"),
         "product_id",
+        CATEGORY,
         (F.col("buyers") / F.col("category_buyers")).alias("share_of_category"),
         (F.col("buyers") / F.col("all_buyers")).alias("share_of_all"),
     )
@@ -55,24 +58,44 @@ def _own_and_overall_chart() -> Column:
     return F.explode(F.array(CATEGORY, F.lit(None)))
 
 
+def _tastes(history: DataFrame, tops: DataFrame) -> DataFrame:
+    """Per person and chart, how many of its products they have ``owned``, with a bit for each at the top."""
+    entries = history.withColumn("chart", _own_and_overall_chart())
+    placed = join_nulls_equal(entries, tops.select("chart", "product_id", "place"), ["chart", "product_id"], "left")
+    owned = placed.groupBy(PERSON, "chart").agg(
+        F.count("*").alias("owned"), F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, int(place))"))).alias("owned_at_top")
+    )
+    person = Window.partitionBy(PERSON)
+    return spread(owned, PERSON).withColumns(
+        {"owned_in_all": F.max("owned").over(person), "own_categories": F.collect_list("chart").over(person)}
+    )
+
+
+def _candidates(history: DataFrame, limit: int) -> DataFrame:
+    """At least the first ``limit`` products that a person lacks, from each of their charts.
+
+    For nearly everyone these lie at the top, which is a small table. Only the others' charts are read further.
+    """
+    charts = materialize(_charts(history))
+    tops = materialize(charts.where(F.col("place") <= _TOP_PLACES))
+    tastes = _tastes(history, tops).withColumn("depth", F.bit_count("owned_at_top") + limit)
+    from_top = join_nulls_equal(tastes, tops, ["chart"], "inner").where(
+        "place <= depth AND getbit(owned_at_top, int(place)) = 0"
+    )
+
+    deeper = repeat_rows(tastes.where(F.col("depth") > _TOP_PLACES), F.col("owned") + limit - _TOP_PLACES, "place")
+    deeper = deeper.withColumn("place", F.col("place") + _TOP_PLACES)
+    from_below = join_nulls_equal(deeper, charts, ["chart", "place"], "inner")
+    return from_top.unionByName(from_below.join(history, [PERSON, "product_id"], "left_anti"))
+
+
 def suggest(history: DataFrame, *, limit: int = 10) -> DataFrame:
     """The ``limit`` best-scoring products for each person in the history, among those that they do not have."""
-    owned = history.withColumn("chart", _own_and_overall_chart()).groupBy(PERSON, "chart").count()
-    tastes = owned.select(
-        PERSON,
-        F.col("chart").alias("wanted_chart"),
-        F.col("count").alias("owned"),
-        F.max("count").over(Window.partitionBy(PERSON)).alias("owned_in_all"),
-    )
-    places = repeat_rows(tastes, F.col("owned") + limit, "wanted_place")
-    is_wanted = F.col("wanted_chart").eqNullSafe(F.col("chart")) & (F.col("wanted_place") == F.col("place"))
-    from_own_taste = F.when(F.col("chart").isNull(), 0).otherwise(F.col("owned") * F.col("share_of_category"))
+    is_own_chart = F.col("chart").isNotNull()
+    from_own_taste = F.when(is_own_chart, F.col("owned") * F.col("share_of_category")).otherwise(0)
     score = (from_own_taste + F.col("share_of_all") * _PRIOR_PRODUCTS) / (F.col("owned_in_all") + _PRIOR_PRODUCTS)
-    scores = (
-        places.join(materialize(_charts(history)), is_wanted)
-        .groupBy(PERSON, "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(history, [PERSON, "product_id"], "left_anti")
-    )
+    # A product of the person's own categories is taken from that category's chart only.
+    candidates = _candidates(history, limit).where(is_own_chart | ~F.array_contains("own_categories", F.col(CATEGORY)))
+    scores = candidates.select(PERSON, "product_id", score.alias("score"))
     best = top_per_group(scores, [PERSON], [F.desc("score"), "product_id"], limit, "suggestion_rank")
     return best.select(PERSON, "suggestion_rank", "product_id", "score")

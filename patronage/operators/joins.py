@@ -6,6 +6,7 @@ them: a hot key's rows stay spread as they were read, and its partners are sent
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,17 @@ def hot_keys(table: DataFrame, *columns: str) -> dict[str, list[int]]:
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, key: str, how: str = "inner", *, hot: Sequence[int] | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    key: str | Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    *,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """An inner or left join of rows that may have hot keys. Pass the :func:`hot_keys` unless the rows are stored."""
-    rows, partners, salt = _salted(rows, partners, key, hot_keys(rows, key)[key] if hot is None else hot)
-    return rows.join(partners, [key, *salt], how).drop(*salt)
+    """Join rows whose first key column may have hot values. Pass its :func:`hot_keys` unless the rows are stored."""
+    first, *rest = [key] if isinstance(key, str) else key
+    rows, partners, salt = _salted(rows, partners, first, hot_keys(rows, first)[first] if hot is None else hot)
+    return rows.join(partners, [first, *rest, *salt], how).drop(*salt)
 
 
 def matching(rows: DataFrame, others: DataFrame, *key: str, salted: bool = False) -> DataFrame:

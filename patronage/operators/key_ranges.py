@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from patronage.functions.literals import collect_nested, nested_literal
 from patronage.operators.groups import shuffle_partitions
@@ -54,12 +53,13 @@ def with_range_number(
 
     This is a binary search with one projection per step, so that it stays inside generated code.
     """
+    depth = max(map(len, boundaries), default=0).bit_length()
+    levels = [[keys[2**power - 1 :: 2 ** (power + 1)] for keys in boundaries] for power in reversed(range(depth))]
     # Unless both sides agree even on nullability, every comparison copies the key in a cast.
-    key_type = rows.select(key).schema[0].dataType.toNullable()
-    level_type = ArrayType(ArrayType(key_type))
-    search = rows.withColumns({"_sought": key.cast(key_type), "_which": F.lit(which), "_node": F.lit(0)})
-    descend = F.expr("_node * 2 + if(get(get(_level, _which), _node) < _sought, 1, 0)")
-    for power in reversed(range(max(map(len, boundaries), default=0).bit_length())):
-        level = [keys[2**power - 1 :: 2 ** (power + 1)] for keys in boundaries]
-        search = search.withColumn("_level", nested_literal(level, level_type)).withColumn("_node", descend)
-    return search.withColumn(name, F.col("_node")).drop("_sought", "_which", "_level", "_node")
+    key_type = rows.select(key).schema[0].dataType.simpleString()
+    tree = nested_literal(levels, f"array<array<array<{key_type}>>>")
+    search = rows.withColumns({"_tree": tree, "_sought": key.cast(key_type), "_which": F.lit(which), name: F.lit(0)})
+    for level in range(depth):
+        goes_right = f"get(get(_tree[{level}], _which), {name}) < _sought"
+        search = search.withColumn(name, F.expr(f"{name} * 2 + if({goes_right}, 1, 0)"))
+    return search.drop("_tree", "_sought", "_which")

@@ -12,6 +12,7 @@ from patronage.functions.missing import named, nullify_missing
 from patronage.functions.money import to_amount, to_cents
 from patronage.functions.times import day_of
 from patronage.operators.groups import union_all
+from patronage.operators.joins import salted_join
 from patronage.operators.medians import value_counts_with_median
 from patronage.schemas import CATEGORY, DELIVERED, ENGLISH_CATEGORY
 from patronage.sources.scratch import materialize
@@ -92,7 +93,7 @@ def price_outliers(order_items: DataFrame, *, factor: int = 10) -> DataFrame:
     direction = F.when(cents > median * factor, "high").when(cents * factor < median, "low")
     prices = value_counts_with_median(lines, "product_id", "cents")
     outlying = prices.withColumn("direction", direction).dropna(subset="direction")
-    return lines.join(materialize(outlying), ["product_id", "cents"]).select(
+    return salted_join(lines, materialize(outlying), ["product_id", "cents"]).select(
         "order_id",
         "order_item_id",
         "product_id",

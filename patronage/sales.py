@@ -5,6 +5,8 @@ Exports overlap, and a repeated order, account or product multiplies the lines t
 without them: one side of each join has its repeats folded into a count, and the other has its hot keys salted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,18 +73,22 @@ def sales(shop: Shop, *details: str, status: str = DELIVERED) -> DataFrame:
     return sales_to(account_owners(shop, *of_account), shop, *others, status=status)
 
 
+def buyer_orders(order_rows: DataFrame, accounts: DataFrame, *by: str, hot: Sequence[int] | None = None) -> DataFrame:
+    """Order rows joined to folded accounts: one row per order and ``by``, with ``copies`` and ``last_purchase``."""
+    return salted_join(order_rows, accounts, ACCOUNT, hot=hot).groupBy("order_id", *by).agg(
+        F.sum("account_copies").alias("copies"), F.max("purchased_at").alias("last_purchase")
+    )
+
+
 def sales_to(accounts: DataFrame, shop: Shop, *details: str, status: str = DELIVERED) -> DataFrame:
     """Like :func:`sales`, but by whatever columns ``accounts`` holds beside the id and ``account_copies``."""
     of_order = [name for name in accounts.columns if name not in (ACCOUNT, "account_copies")]
     of_order += [name for name in details if name == "purchased_at"]
     of_line = [name for name in details if name != "purchased_at"]
+
     order_rows = orders_with_status(shop.orders, status)
     hot = hot_keys(order_rows, ACCOUNT, "order_id")
-    orders = (
-        salted_join(order_rows, accounts, ACCOUNT, hot=hot[ACCOUNT])
-        .groupBy("order_id", *of_order)
-        .agg(F.sum("account_copies").alias("copies"), F.max("purchased_at").alias("last_purchase"))
-    )
+    orders = buyer_orders(order_rows, accounts, *of_order, hot=hot[ACCOUNT])
     return salted_join(orders, line_totals(shop, *of_line), "order_id", hot=hot["order_id"]).select(
         "order_id",
         *of_order,

@@ -6,7 +6,7 @@ number writes nothing twice. One writer at a time is assumed. Superseded folders
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class VersionedTable:
             stamped.write.parquet(folder, mode="overwrite")
             files.touch(self.spark, f"{folder}/_SUCCESS")
 
-    def _complete_versions(self):
+    def _complete_versions(self) -> Iterator[tuple[int, str, str]]:
         """Yield (version, kind, folder) from newest to oldest, a full version ahead of the delta it folds."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
         for version, kind, name in sorted(((int(name[2]), name[1], name[0]) for name in names), reverse=True):
@@ -89,15 +89,15 @@ class KeyedTable(VersionedTable):
         if len(full + deltas) <= 1:
             return self._scan(full + deltas).drop(_VERSION)
         changed = self._scan(deltas)
-        is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
-        rows = changed.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
-        if full:
-            rows = rows.unionByName(not_matching(self._scan(full), changed, *self.key, salted=True))
-        return rows.drop(_VERSION)
+        if not full:
+            return self._newest(changed)
+        untouched = not_matching(self._scan(full), changed, *self.key, salted=True)
+        return untouched.drop(_VERSION).unionByName(self._newest(changed))
 
     def lookup(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
-        """The stored rows of the keys that occur in another table."""
-        return matching(self.read(before=before), keys, *self.key)
+        """The current rows of the keys that occur in another table, which are meant to have few rows each."""
+        full, deltas = self._live_folders(before)
+        return self._newest(matching(self._scan(full + deltas), keys, *self.key))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows of every key among the given rows."""
@@ -108,3 +108,7 @@ class KeyedTable(VersionedTable):
     def compact(self) -> None:
         """Fold the deltas into one full version, which reads as plain Parquet."""
         self.replace(self.read(), self.last_version())
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
+        return rows.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest", _VERSION)

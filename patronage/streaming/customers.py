@@ -1,20 +1,22 @@
 """Customer totals and cohort retention, kept current as orders stream in. No row is ever too late.
 
-Both jobs run their batch counterpart on the new rows, and fold that into the stored rows of the people it names.
+Both jobs aggregate a batch first, and then fold it into the stored rows of just the people that it names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.cleaning.tables import clean_orders
-from patronage.cohorts.orders import owned_order_rows
-from patronage.cohorts.retention import CELL, active_months, with_cohort, with_rates
+from patronage.cohorts.orders import known_owners
+from patronage.cohorts.retention import CELL, with_cohort, with_rates
+from patronage.functions.times import month_of
 from patronage.operators.groups import union_all
 from patronage.operators.joins import matching
-from patronage.sales import sales
+from patronage.sales import account_owners, buyer_orders, line_totals, orders_with_status
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.segments.rfm import with_monetary
 from patronage.shop import Shop
+from patronage.sources.scratch import materialize
 from patronage.streaming.job import StreamJob
 
 
@@ -23,7 +25,7 @@ class CustomerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop):
         super().__init__(spark, output_dir)
-        self.shop = shop
+        self.buyers = materialize(buyer_orders(orders_with_status(shop.orders), account_owners(shop), PERSON))
         self.totals = self._keyed_table(
             "customer_totals",
             f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, line_rows bigint, cents bigint",
@@ -36,13 +38,17 @@ class CustomerTotals(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # An order counts towards frequency in the batch that brings its first line.
-        unseen = rows.select("order_id").distinct().join(self.seen_orders.read(before=batch), "order_id", "left_anti")
-        self.seen_orders.append(unseen, batch)
+        seen = self.seen_orders.read(before=batch).withColumn("is_seen", F.lit(True))
+        orders = line_totals(Shop.of(order_items=rows))
+        orders = self._stage(orders.join(matching(seen, orders, "order_id"), "order_id", "left"), "orders")
+        self.seen_orders.append(orders.where(F.isnull("is_seen")), batch)
 
-        orders = self.shop.orders.select("order_id", ACCOUNT, "order_status", "order_purchase_timestamp")
-        orders = self._stage(matching(orders, rows, "order_id", salted=True), "orders")
-        sold = sales(self.shop.replacing(orders=orders, order_items=rows))
-        sold = self._stage(sold.join(unseen.withColumn("frequency", F.lit(1)), "order_id", "left"), "sales")
+        sold = self.buyers.join(orders, "order_id").groupBy(PERSON).agg(
+            F.max("last_purchase").alias("last_purchase"),
+            F.count_if(F.isnull("is_seen")).alias("frequency"),
+            *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("line_rows", "cents")),
+        )
+        sold = self._stage(sold, "sales")
         totals = union_all([self.totals.lookup(sold, before=batch), sold]).groupBy(PERSON).agg(
             F.max("last_purchase").alias("last_purchase"),
             *(F.sum(name).alias(name) for name in ("frequency", "line_rows", "cents")),
@@ -62,7 +68,7 @@ class LiveRetention(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop):
         super().__init__(spark, output_dir)
-        self.shop = shop
+        self.owners = materialize(known_owners(shop))
         self.months = self._keyed_table("active_months", f"{PERSON} string, month date", [PERSON])
         self.retention = self._table(
             "cohort_retention",
@@ -71,11 +77,12 @@ class LiveRetention(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return clean_orders(stream).select("order_id", ACCOUNT, "order_purchase_timestamp").dropna()
+        month = month_of("order_purchase_timestamp").alias("month")
+        return clean_orders(stream).select(ACCOUNT, month).dropna()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._stage(active_months(owned_order_rows(self.shop.replacing(orders=rows))), "months")
-        before = self.months.lookup(arrived, before=batch)
+        arrived = self._stage(rows.distinct().join(self.owners, ACCOUNT).select(PERSON, "month"), "arrived")
+        before = self._stage(self.months.lookup(arrived, before=batch), "before")
         after = before.unionByName(arrived).distinct()
         self.months.upsert(after, batch)
 

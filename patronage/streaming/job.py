@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from patronage.sources.versioned import KeyedTable, VersionedTable
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in ``output_dir``, where a new instance resumes.
@@ -38,14 +40,21 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"``, or else until the input so far is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        # No output waits for a watermark, so a batch without input would be wasted. A query keeps the settings
+        # that it starts with.
+        previous = self.spark.conf.get(_EMPTY_BATCHES)
+        self.spark.conf.set(_EMPTY_BATCHES, False)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_EMPTY_BATCHES, previous)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived, then stop."""

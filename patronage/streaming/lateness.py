@@ -1,4 +1,4 @@
-"""When a change counts as late, and the watermark that follows from that."""
+"""When a change counts as late, the watermark that follows from that, and taking each change once."""
 
 from datetime import timedelta
 
@@ -26,6 +26,11 @@ def timely(changes: DataFrame) -> DataFrame:
     return changes.where(~is_late()).withColumn("event_time", event_time).withWatermark("event_time", delay)
 
 
-def once_each(timely_changes: DataFrame) -> DataFrame:
-    """Every timely change once. A copy that comes after the watermark has passed it is dropped as late."""
-    return timely_changes.dropDuplicates(["change_id", "event_time"])
+def once_each(changes: DataFrame) -> DataFrame:
+    """Every change once. Of :func:`timely` changes, only those since the watermark have to be remembered.
+
+    A stream is not combined ahead of its shuffle, so a flood of copies is first thinned out per input partition.
+    """
+    identity = ["change_id", "event_time"] if "event_time" in changes.columns else ["change_id"]
+    thinned = changes.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*identity, "_salt"])
+    return thinned.drop("_salt").dropDuplicates(identity)

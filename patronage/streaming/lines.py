@@ -52,7 +52,7 @@ class LineValidation(StreamJob):
             .when(F.least("price", "freight_value") < 0, "negative")
             .otherwise("accepted")
         )
-        first_seen = clean_order_items(stream.dropDuplicates(["change_id"])).withColumn("outcome", outcome)
+        first_seen = clean_order_items(once_each(stream)).withColumn("outcome", outcome)
         # Every arrival also passes as a bare time, so that the dropped copies can be counted.
         return union_all([first_seen, stream.select("received_at")])
 
@@ -135,7 +135,7 @@ class OrderLineMatch(StreamJob):
 
     def transform(self, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
         lines = _new_lines(line_changes).select(
-            F.col("change_id").alias("line_change_id"),
+            "change_id",
             "order_id",
             "order_item_id",
             to_amount(line_cents()).alias("line_value"),
@@ -153,7 +153,7 @@ class OrderLineMatch(StreamJob):
         )
         # The bound on event times only tells Spark when to forget a row. It leaves room for clocks that run ahead.
         window, reach = interval(self.window), (self.window + ALLOWED_DELAY).total_seconds()
-        matches = lines.join(
+        matches = once_each(lines).join(
             creations,
             [
                 F.expr("order_id = created_order_id AND salt = created_salt"),
@@ -162,7 +162,8 @@ class OrderLineMatch(StreamJob):
                 F.expr(f"event_time <= created_event_time + INTERVAL {reach:.0f} SECONDS"),
             ],
         )
-        return union_all([matches, lines]).select(*self.entries.schema.names)
+        entries = union_all([matches, lines]).withColumnRenamed("change_id", "line_change_id")
+        return entries.select(*self.entries.schema.names)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.entries.upsert(rows.distinct(), batch)

@@ -1,6 +1,7 @@
 """Streams of orders: uploaded files, the latest status of each order, and shopping trips."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from patronage.operators.joins import matching
 from patronage.operators.sessions import with_session
 from patronage.schemas import ACCOUNT, CLEAN
 from patronage.streaming.job import StreamJob
-from patronage.streaming.lateness import is_late
+from patronage.streaming.lateness import is_late, once_each
 
 
 class OrderFileIngest(StreamJob):
@@ -29,7 +30,8 @@ class OrderFileIngest(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         unseen = rows.join(self.loaded.read(before=batch), "file_name", "left_anti")
-        self.loaded.append(upload_ledger(unseen).where(F.col("status") == LOADED), batch)
+        ledger = upload_ledger(unseen, partial(self._stage, name="headers"))
+        self.loaded.append(ledger.where(F.col("status") == LOADED), batch)
         self.orders.append(typed_rows(data_records(unseen, self.loaded.read()), "orders"), batch)
 
     def result(self) -> DataFrame:
@@ -59,7 +61,7 @@ class LiveOrders(StreamJob):
             ACCOUNT,
             "order_status",
         )
-        return stream.dropDuplicates(["change_id"]).groupBy("order_id").agg(
+        return once_each(stream).groupBy("order_id").agg(
             F.max(change).alias("latest"), F.min("changed_at").alias("first_changed_at"), F.count("*").alias("changes")
         )
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import Shop
-from patronage.models import behavior, categories, queries, uplift
-from tests.support import assert_same_rows, defined_rows, sample_dir, to_pandas
+from patronage.models import behavior, categories, queries, recommendations, uplift
+from patronage.sales import dated_sales
+from tests.support import assert_same_rows, defined_rows, frame, sample_dir, to_pandas
 
 PERSON = "customer_unique_id"
 
@@ -85,6 +87,16 @@ def test_predicted_value_finds_better_customers_than_past_spend(spark, data_dir)
     assert buyers.predicted_spend.sum() == pytest.approx(buyers.actual_spend.sum(), rel=0.3)
 
 
+def test_one_freak_order_does_not_inflate_the_predicted_value(spark, tmp_path):
+    shop = Shop.from_raw(spark, sample_dir("sf0.01"))
+    order_id = dated_sales(shop).where("date(purchased_at) = '2024-06-20'").agg(F.min("order_id")).first()[0]
+    price = F.when(F.col("order_id") == order_id, 1e9).otherwise(F.col("price"))
+    freak = shop.replacing(order_items=shop.order_items.withColumn("price", price))
+    buyers = to_pandas(behavior.predicted_value(freak, str(tmp_path)))
+    assert buyers.past_spend.max() > 1e9
+    assert buyers.predicted_spend.sum() == pytest.approx(buyers.actual_spend.sum(), rel=0.3)
+
+
 def test_predicted_value_splits_odd_spend_exactly(spark, awkward_dir):
     lines = defined_rows("order_lines", awkward_dir).dropna(subset=[PERSON, "purchased_at"])
     lines["is_past"] = age_in_days(lines.purchased_at) >= 180
@@ -143,6 +155,26 @@ def test_suggestions_are_complete_even_for_someone_who_owns_most_of_the_catalogu
     assert min(len(own) for own, _, _ in checked_suggestions(spark, awkward_dir)) < 10
 
 
+def test_suggestions_equal_those_of_scoring_every_product(spark):
+    random, shelves = Random(0), {f"p{number:03}": "abc"[number % 7 % 3] for number in range(150)}
+    popularity = [1 / place for place in range(1, len(shelves) + 1)]
+    sizes = [1, 2, 5] * 20 + [100, 400, 5000]
+    owned = {f"u{number}": set(random.choices(list(shelves), popularity, k=size)) for number, size in enumerate(sizes)}
+    rows = [(person, product, shelves[product]) for person in owned for product in owned[person]]
+    buyers, shelf_buyers = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+
+    def score(person, product):
+        own = sum(shelves[other] == shelves[product] for other in owned[person])
+        return buyers[product] * (own / shelf_buyers[shelves[product]] + 4 / len(rows)) / (len(owned[person]) + 4)
+
+    expected = []
+    for person in owned:
+        ranked = sorted((-score(person, product), product) for product in buyers.keys() - owned[person])
+        expected += [(person, rank, product, -value) for rank, (value, product) in enumerate(ranked[:10], 1)]
+    history = frame(spark, f"{PERSON} string, product_id string, product_category_name string", rows)
+    assert_same_rows(recommendations.suggest(history), expected)
+
+
 def test_measures_give_a_category_away(spark, data_dir):
     products = to_pandas(queries.category_imputation(spark, data_dir))
     known = products.dropna(subset="known_category")
