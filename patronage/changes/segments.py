@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from patronage.changes.feeds import Feeds
 from patronage.changes.merge import apply_changes
+from patronage.functions.literals import constant
 from patronage.operators.groups import union_all
 from patronage.operators.joins import join_nulls_equal, matching, not_matching
 from patronage.sales import account_owners
 from patronage.schemas import ACCOUNT, PERSON, SEGMENT, TABLE_KEYS
 from patronage.segments import rfm
 from patronage.shop import Shop
+from patronage.sources.parallel import for_each_at_once
 from patronage.sources.scratch import materialize
 from patronage.sources.versioned import VersionedTable
 
@@ -19,6 +21,10 @@ _SEGMENTS = (
     f"{PERSON} string, recency_days bigint, frequency bigint, cents bigint,"
     f" r_score bigint, f_score bigint, m_score bigint, {SEGMENT} string"
 )
+_MEASURED_COLUMNS = {
+    "orders": (ACCOUNT, "order_status", "order_purchase_timestamp"),
+    "order_items": ("price", "freight_value"),
+}
 
 
 class SegmentStore:
@@ -49,8 +55,8 @@ class SegmentStore:
         return rfm.with_monetary(join_nulls_equal(self.segments.read(), before, [PERSON], "full"))
 
     def _rescore(self, orders: DataFrame) -> None:
-        measures = rfm.with_recency(self.totals.read(), rfm.analysis_date(orders).scalar())
-        self.segments.replace(rfm.with_scores(materialize(measures)).withColumn(SEGMENT, rfm.segment_name()))
+        measures = rfm.with_recency(self.totals.read(), constant(rfm.analysis_date(orders)))
+        self.segments.replace(rfm.with_scores(measures).withColumn(SEGMENT, rfm.segment_name()))
 
 
 def _touched_people(shop: Shop, feeds: Feeds, received_since: str | None) -> DataFrame:
@@ -73,12 +79,9 @@ def _current_part(shop: Shop, feeds: Feeds, people: DataFrame) -> Shop:
     placed = matching(_placements(shop, feeds), customers, ACCOUNT, salted=True)
     order_ids = materialize(placed.select("order_id").distinct())
 
-    def current(table: str, *columns: str) -> DataFrame:
-        exported = matching(shop.table(table).select(*TABLE_KEYS[table], *columns), order_ids, "order_id", salted=True)
-        return apply_changes(materialize(exported), getattr(feeds, table), TABLE_KEYS[table])
+    def current(table: str) -> DataFrame:
+        exported = shop.table(table).select(*TABLE_KEYS[table], *_MEASURED_COLUMNS[table])
+        own = materialize(matching(exported, order_ids, "order_id", salted=True))
+        return apply_changes(own, getattr(feeds, table), TABLE_KEYS[table])
 
-    return Shop.of(
-        customers=customers,
-        orders=current("orders", ACCOUNT, "order_status", "order_purchase_timestamp"),
-        order_items=current("order_items", "price", "freight_value"),
-    )
+    return Shop.of(customers=customers, **for_each_at_once(people.sparkSession, _MEASURED_COLUMNS, current))

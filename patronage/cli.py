@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage import catalog
 from patronage.plans import load, report
-from patronage.plans.refresh import FullRefresh
+from patronage.plans.refresh import PHASES, FullRefresh
 from patronage.quality.validation import tables_to_validate, validation_report
 from patronage.shop import Shop
 from patronage.sources.csv_files import read_export
@@ -124,7 +124,7 @@ def _parser() -> ArgumentParser:
     with_format(command("validate", validate, "input_dir"))
     command("load", load_tables, "input_dir", "output_dir")
     with_format(command("load-database", load_database, "input_dir"))
-    with_format(command("refresh", refresh, "input_dir", "output_dir")).add_argument("--stop-after", metavar="STAGE")
+    with_format(command("refresh", refresh, "input_dir", "output_dir")).add_argument("--stop-after", choices=PHASES)
     command("export", export, "tables_dir", "export_dir")
     command("report", build_report, "export_dir", "report_dir")
     command("stream", stream, "landing_dir", "tables_dir", "output_dir", job=STREAMS).add_argument(

@@ -21,6 +21,12 @@ def collect_nested(rows: DataFrame) -> list[dict]:
     return [json.loads(text) for (text,) in rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).collect()]
 
 
+def constant(one_value: DataFrame) -> Column:
+    """The value of a one-row, one-column table, computed now. A scalar subquery would run again in every action."""
+    (row,) = collect_nested(one_value)
+    return nested_literal(row, one_value.schema)[one_value.columns[0]]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a table, which unlike ``createDataFrame`` starts no Python workers."""
     columns = StructType.fromDDL(schema)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.cohorts.orders import purchase_days
+from patronage.functions.literals import constant
 from patronage.functions.money import to_amount
 from patronage.functions.times import day_of, days_apart
 from patronage.models.linear import fit_and_store
@@ -33,7 +34,7 @@ _FEATURES = ("log_recency", "root_recency", "log_tenure", "one_over_orders", "lu
 def _with_age(days: DataFrame) -> DataFrame:
     """Store rows per person and ``day``, and add their ``age``: 1 on the last day of the data."""
     stored = materialize(days)
-    return stored.withColumn("age", days_apart("day", stored.agg(F.max("day")).scalar()) + 1)
+    return stored.withColumn("age", days_apart("day", constant(stored.agg(F.max("day")))) + 1)
 
 
 def _as_known(days: DataFrame, days_ago: int, horizon: int, *sums: str) -> DataFrame:

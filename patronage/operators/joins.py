@@ -5,33 +5,45 @@ almost nothing, so it overlooks them. Joins of exported rows therefore find thei
 them: a hot key's rows stay spread as they were read, and its partners are sent to each part.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.literals import nested_literal
 from patronage.operators.groups import shuffle_partitions
+from patronage.sources.files import is_one_small_file
 
-_SAMPLED_SHARE = 0.01
+SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
 # Keys beyond this many are joined in the ordinary way, with the same result.
 _MAX_HOT_KEYS = 500
+# A hot key is cut into parts of which this many fill a shuffle partition.
+_PARTS_PER_PARTITION = 4
 
+# By column, the hash of each hot value with the number of parts to cut it into.
+HotKeys = Mapping[str, Mapping[int, int]]
+
+
+def hot_keys(table: DataFrame, *columns: str) -> HotKeys:
+    """The values in some columns of a stored table that would each fill more than a shuffle partition."""
+    hot = {name: {} for name in columns}
+    if is_one_small_file(table):
+        return hot
 
-def hot_keys(table: DataFrame, *columns: str) -> dict[str, list[int]]:
-    """For columns of a stored table, the hashes of the values that would alone fill over a shuffle partition."""
     hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "hash")
-    sample = table.sample(fraction=_SAMPLED_SHARE, seed=0).select(hashes)
+    sample = table.sample(fraction=SAMPLED_SHARE, seed=0).select(hashes)
     counts = sample.groupingSets([sample.columns, []], *sample.columns).count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     # The largest count is the total of the whole sample.
     sampled = max((count for _, _, count in frequent), default=0) / len(columns)
     fair_share = sampled / shuffle_partitions(table.sparkSession)
-    return {
-        name: [value for column, value, count in frequent if column == index and count > fair_share]
-        for index, name in enumerate(columns)
-    }
+    for column, value, count in frequent:
+        if column is not None and count > fair_share:
+            hot[columns[column]][value] = math.ceil(_PARTS_PER_PARTITION * count / fair_share)
+    return hot
 
 
 def salted_join(
@@ -40,11 +52,11 @@ def salted_join(
     key: str | Sequence[str],
     how: Literal["inner", "left"] = "inner",
     *,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows whose first key column may have hot values. Pass its :func:`hot_keys` unless the rows are stored."""
     first, *rest = [key] if isinstance(key, str) else key
-    rows, partners, salt = _salted(rows, partners, first, hot_keys(rows, first)[first] if hot is None else hot)
+    rows, partners, salt = _salted(rows, partners, first, (hot or hot_keys(rows, first))[first])
     return rows.join(partners, [first, *rest, *salt], how).drop(*salt)
 
 
@@ -68,11 +80,14 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: Sequence[int]) -> tuple[DataFrame, DataFrame, list]:
+def _salted(
+    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join, and the salt column that they must also agree on if any key is hot."""
     if not hot:
         return rows, partners, []
-    parts = F.when(F.xxhash64(key).isin(*hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    parts_by_hash = F.map_from_arrays(*(nested_literal(side, "array<bigint>") for side in zip(*hot.items())))
+    parts = F.when(F.xxhash64(key).isin(*hot), parts_by_hash[F.xxhash64(key)]).otherwise(1)
     # Unlike a random salt, the partition's number is the same when a lost task runs again.
     own_part, every_part = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
     return rows.withColumn("_salt", own_part), partners.withColumn("_salt", every_part), ["_salt"]
@@ -81,6 +96,6 @@ def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: Sequence[int])
 def _test_membership(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, salted: bool) -> DataFrame:
     # Adaptive execution can split only the left side of these joins, so the right one is made distinct. It splits
     # only joins that read straight from two shuffles, which a null-safe join does even after an aggregate.
-    hot = hot_keys(rows, key[0])[key[0]] if salted else []
+    hot = hot_keys(rows, key[0])[key[0]] if salted else {}
     rows, keys, salt = _salted(rows, others.select(*key).distinct(), key[0], hot)
     return join_nulls_equal(rows, keys, [*key, *salt], how).drop(*salt)

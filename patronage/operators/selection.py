@@ -1,9 +1,9 @@
 """Finding the keys that would stand at given positions of a sorted table, without sorting the table."""
 
-from bisect import bisect_left
-from collections import defaultdict
+from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,54 +11,64 @@ from pyspark.sql import functions as F
 from patronage.functions.literals import collect_nested, nested_literal
 from patronage.operators.key_ranges import MAX_RANGES, range_count, sorted_sample, with_range_number
 
+# A table of up to this many rows is sorted in less time than it takes to cut it into ranges.
+LARGEST_UNCUT_TABLE = 50_000
 # Only the ranges that hold a wanted position are sorted. This many ranges per position keep their share small.
 _RANGES_PER_POSITION = 16
 
 
-def keys_at(keys: DataFrame, orderings: int, rows: int, positions: Sequence[Sequence[int]]) -> list[list[list[dict]]]:
-    """For each ordering and group, the sort keys at that group's ascending ``positions``, which count from 1.
+class Group(NamedTuple):
+    """How many rows a group has, and the ascending positions in it, from 1, whose keys are wanted."""
+
+    size: int
+    positions: Sequence[int]
+
+
+def keys_at(keys: DataFrame, orderings: int, rows: int, groups: Sequence[Group]) -> list[list[list[dict]]]:
+    """By ordering and group, the sort keys at the group's positions.
 
     For each of a table's ``rows`` and each ``ordering``, ``keys`` has the ``key`` and an array of the ``groups``
     that the row is in. Orderings and groups are numbered from 0, and neither grows with the data. One pass counts
     the keys in each sampled range. A second sorts just the ranges that hold a position, each on its own.
     """
-    found = [[[] for _ in positions] for _ in range(orderings)]
-    if not any(positions):
-        return found
-
-    ranges = min(max(range_count(keys), orderings * sum(map(len, positions)) * _RANGES_PER_POSITION), MAX_RANGES)
     boundaries = [[] for _ in range(orderings)]
-    for row in sorted_sample(keys.select("ordering", "key"), orderings * rows, ranges):
-        boundaries[row["ordering"]].append(row["key"])
+    if rows > LARGEST_UNCUT_TABLE:
+        ranges = max(range_count(keys), _RANGES_PER_POSITION * orderings * sum(len(one.positions) for one in groups))
+        for row in sorted_sample(keys.select("ordering", "key"), orderings * rows, min(ranges, MAX_RANGES)):
+            boundaries[row["ordering"]].append(row["key"])
     ranged = with_range_number(keys, "range", F.col("key"), boundaries, F.col("ordering"))
 
-    wanted = nested_literal(
-        _locate(ranged, [len(edges) + 1 for edges in boundaries], positions),
-        "array<array<array<struct<group:int,position:bigint,place:bigint>>>>",
-    )
-    in_order = Window.partitionBy("ordering", "group", "position").orderBy("key")
+    wanted = [_places_by_range(counts, groups) for counts in _count_keys(ranged, boundaries, groups)]
+    lookup = nested_literal(wanted, "array<array<array<struct<group:int,places:array<bigint>>>>>")
     picked = (
-        ranged.select("*", F.inline(F.get(F.get(wanted, "ordering"), "range")))
-        .where(F.array_contains("groups", F.col("group")))
-        .select("ordering", "group", "position", "key", (F.row_number().over(in_order) == F.col("place")).alias("hit"))
-        .where("hit")
+        ranged.select("*", F.inline(F.get(F.get(lookup, "ordering"), "range")))
+        .where("array_contains(groups, group)")
+        .withColumn("place", F.row_number().over(Window.partitionBy("ordering", "group", "range").orderBy("key")))
+        .where("array_contains(places, place)")
+        .select("ordering", "group", "range", "place", "key")
     )
-    for row in sorted(collect_nested(picked), key=lambda row: row["position"]):
+    found = [[[] for _ in groups] for _ in range(orderings)]
+    for row in sorted(collect_nested(picked), key=lambda row: (row["range"], row["place"])):
         found[row["ordering"]][row["group"]].append(row["key"])
     return found
 
 
-def _locate(ranged: DataFrame, ranges: Sequence[int], positions: Sequence[Sequence[int]]) -> list[list[list[dict]]]:
-    """By ordering and range, the wanted positions in it, each with its ``place`` among its group's keys there."""
-    counts = defaultdict(dict)
+def _count_keys(ranged: DataFrame, boundaries: Sequence[Sequence], groups: Sequence[Group]) -> list[list[list[int]]]:
+    """The number of keys by ordering, group and range."""
+    if not any(boundaries):
+        return [[[group.size] for group in groups] for _ in boundaries]
+    counts = [[[0] * (len(edges) + 1) for _ in groups] for edges in boundaries]
     members = ranged.select("ordering", F.explode("groups").alias("group"), "range")
     for ordering, group, number, count in members.groupBy(*members.columns).count().collect():
-        counts[ordering, group][number] = count
+        counts[ordering][group][number] = count
+    return counts
+
 
-    wanted = [[[] for _ in range(size)] for size in ranges]
-    for (ordering, group), sizes in counts.items():
-        before = [0, *accumulate(sizes.get(number, 0) for number in range(ranges[ordering]))]
-        for position in positions[group]:
-            number = bisect_left(before, position) - 1
-            wanted[ordering][number].append({"group": group, "position": position, "place": position - before[number]})
+def _places_by_range(counts: Sequence[Sequence[int]], groups: Sequence[Group]) -> list[list[dict]]:
+    """For each range of one ordering, the groups with wanted positions in it, as ``places`` from the range's start."""
+    wanted = [[] for _ in counts[0]]
+    for index, (sizes, (_, positions)) in enumerate(zip(counts, groups)):
+        for number, (start, end) in enumerate(pairwise(accumulate(sizes, initial=0))):
+            if inside := positions[bisect_right(positions, start) : bisect_right(positions, end)]:
+                wanted[number].append({"group": index, "places": [position - start for position in inside]})
     return wanted

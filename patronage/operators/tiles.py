@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.key_ranges import sort_key, with_range_number
-from patronage.operators.selection import keys_at
+from patronage.operators.selection import Group, keys_at
 
 
 class Tiling:
@@ -35,15 +35,16 @@ class Tiling:
         self._keys = {name: sort_key(*parts) for name, parts in orderings.items()}
         spanned = rows.withColumns({"_first": F.lit(groups[0]), "_last": F.lit(groups[1])})
 
-        size, group_sizes = 0, Counter()
+        total, group_sizes = 0, Counter()
         for first, last, count in spanned.groupBy("_first", "_last").count().collect():
-            size += count
+            total += count
             group_sizes.update(dict.fromkeys(range(first, last + 1), count))
-        ends = [_tile_ends(group_sizes[group], tiles) for group in range(max(group_sizes, default=0) + 1)]
+        sizes = [group_sizes[group] for group in range(max(group_sizes, default=0) + 1)]
+        ends = [Group(size, _tile_ends(size, tiles)) for size in sizes]
 
         each_key = F.posexplode(F.array(*self._keys.values())).alias("ordering", "key")
         keys = spanned.select(F.sequence("_first", "_last").alias("groups"), each_key)
-        self._cuts = dict(zip(orderings, keys_at(keys, len(orderings), size, ends)))
+        self._cuts = dict(zip(orderings, keys_at(keys, len(orderings), total, ends)))
 
     def apply(self, rows: DataFrame, group: Column | int = 0) -> DataFrame:
         """Add one column per ordering with the row's tile in a group, from 1."""

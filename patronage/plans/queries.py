@@ -26,7 +26,7 @@ def report_from_exports(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pause_after: str = "rfm_segments"
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pause_after: str = "people"
 ) -> DataFrame:
     """Refresh everything in two sittings, the second resuming from what the first stored; return the summary."""
     arguments = (spark, partial(read_raw, spark, data_dir, as_stored=True), output_folder(spark, output_dir))

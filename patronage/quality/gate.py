@@ -39,7 +39,7 @@ def _judge_versions(shop: Shop) -> DataFrame:
     for column, table in (("order_id", shop.orders), ("product_id", shop.products)):
         unknown = lines.select(column).distinct().join(table.select(column).distinct(), column, "left_anti")
         flags = materialize(unknown.withColumn(f"unknown_{column}", F.lit(True)))
-        judged = salted_join(judged, flags, column, "left", hot=hot[column])
+        judged = salted_join(judged, flags, column, "left", hot=hot)
 
     outcome = (
         F.when(F.col("is_contested"), "key_conflict")

@@ -7,12 +7,12 @@ without them: one side of each join has its repeats folded into a count, and the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from patronage.functions.money import line_cents, to_amount
 from patronage.operators.groups import repeat_rows
-from patronage.operators.joins import hot_keys, salted_join
+from patronage.operators.joins import HotKeys, hot_keys, salted_join
 from patronage.schemas import ACCOUNT, CATEGORY, CLEAN, DELIVERED, PERSON
 from patronage.shop import Shop
 
@@ -26,10 +26,10 @@ def orders_with_status(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
 
 def order_lines(shop: Shop, *, status: str = DELIVERED) -> DataFrame:
     """One row per combination of a delivered order, a line of it and a row of its account."""
-    orders = salted_join(orders_with_status(shop.orders, status), account_owners(shop, "customer_state"), ACCOUNT)
-    buyers = orders.groupBy("order_id", ACCOUNT, PERSON, "customer_state", "purchased_at").agg(
-        F.sum("account_copies").alias("copies")
-    )
+    order_rows = orders_with_status(shop.orders, status)
+    details = [ACCOUNT, PERSON, "customer_state", "purchased_at"]
+    hot = hot_keys(order_rows, ACCOUNT, "order_id")
+    buyers = buyer_orders(order_rows, account_owners(shop, "customer_state"), details, hot)
     return repeat_rows(salted_join(shop.order_items, buyers, "order_id"), F.col("copies")).select(
         "order_id",
         "order_item_id",
@@ -52,12 +52,26 @@ def product_listings(shop: Shop) -> DataFrame:
     return shop.products.groupBy("product_id", CATEGORY).agg(F.count("*").alias("product_copies"))
 
 
-def line_totals(shop: Shop, *details: str) -> DataFrame:
+def _hot_lines(shop: Shop) -> HotKeys:
+    return hot_keys(shop.order_items, "order_id", "product_id")
+
+
+def _by_order(rows: DataFrame, details: Sequence[str], hot: HotKeys) -> GroupedData:
+    """Group by order and details ahead of a join on the order. Unless an order is hot, one shuffle serves both."""
+    return (rows if hot["order_id"] else rows.repartition("order_id")).groupBy("order_id", *details)
+
+
+def line_totals(shop: Shop, *details: str, hot: HotKeys | None = None) -> DataFrame:
     """``line_rows`` and ``cents`` per order and detail. Asking for the category drops unlisted products."""
     lines, copies = shop.order_items, F.lit(1)
+    if not details:
+        return lines.groupBy("order_id").agg(F.count("*").alias("line_rows"), F.sum(line_cents()).alias("cents"))
+
+    hot = hot or _hot_lines(shop)
     if CATEGORY in details:
-        lines, copies = salted_join(lines, product_listings(shop), "product_id"), F.col("product_copies")
-    return lines.groupBy("order_id", *details).agg(
+        lines = salted_join(lines, product_listings(shop), "product_id", hot=hot)
+        copies = F.col("product_copies")
+    return _by_order(lines, details, hot).agg(
         F.sum(copies).alias("line_rows"), F.sum(line_cents() * copies).alias("cents")
     )
 
@@ -73,9 +87,9 @@ def sales(shop: Shop, *details: str, status: str = DELIVERED) -> DataFrame:
     return sales_to(account_owners(shop, *of_account), shop, *others, status=status)
 
 
-def buyer_orders(order_rows: DataFrame, accounts: DataFrame, *by: str, hot: Sequence[int] | None = None) -> DataFrame:
-    """Order rows joined to folded accounts: one row per order and ``by``, with ``copies`` and ``last_purchase``."""
-    return salted_join(order_rows, accounts, ACCOUNT, hot=hot).groupBy("order_id", *by).agg(
+def buyer_orders(order_rows: DataFrame, accounts: DataFrame, details: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Order rows joined to folded accounts: one row per order and detail, with ``copies`` and ``last_purchase``."""
+    return _by_order(salted_join(order_rows, accounts, ACCOUNT, hot=hot), details, hot).agg(
         F.sum("account_copies").alias("copies"), F.max("purchased_at").alias("last_purchase")
     )
 
@@ -88,8 +102,15 @@ def sales_to(accounts: DataFrame, shop: Shop, *details: str, status: str = DELIV
 
     order_rows = orders_with_status(shop.orders, status)
     hot = hot_keys(order_rows, ACCOUNT, "order_id")
-    orders = buyer_orders(order_rows, accounts, *of_order, hot=hot[ACCOUNT])
-    return salted_join(orders, line_totals(shop, *of_line), "order_id", hot=hot["order_id"]).select(
+    orders = buyer_orders(order_rows, accounts, of_order, hot)
+    # Without details an order has one row of lines, however many it had. With them, either side can be hot.
+    hot_lines = _hot_lines(shop) if of_line else {"order_id": {}}
+    lines = line_totals(shop, *of_line, hot=hot_lines)
+    if hot_lines["order_id"]:
+        joined = salted_join(lines, orders, "order_id", hot=hot_lines)
+    else:
+        joined = salted_join(orders, lines, "order_id", hot=hot)
+    return joined.select(
         "order_id",
         *of_order,
         *of_line,

@@ -1,6 +1,10 @@
 """File checks through Hadoop's file system API, so that any path Spark can read will do."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+SMALL_FILE_BYTES = 4 * 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,6 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_one_small_file(table: DataFrame) -> bool:
+    """Whether a table is read from a single file that is too small to be shared between tasks."""
+    paths = table.inputFiles()
+    if len(paths) != 1:
+        return False
+    file_system, location = _locate(table.sparkSession, unquote(paths[0]))
+    return file_system.getFileStatus(location).getLen() <= SMALL_FILE_BYTES
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

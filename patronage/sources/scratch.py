@@ -10,6 +10,9 @@ from patronage.sources.files import make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark decides on broadcasts by file size, and dictionary encoding would hide how large the rows are in memory.
+_STEP_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -42,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**_STEP_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

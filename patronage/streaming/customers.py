@@ -11,7 +11,7 @@ from patronage.cohorts.orders import known_owners
 from patronage.cohorts.retention import CELL, with_cohort, with_rates
 from patronage.functions.times import month_of
 from patronage.operators.groups import union_all
-from patronage.operators.joins import matching
+from patronage.operators.joins import hot_keys, matching
 from patronage.sales import account_owners, buyer_orders, line_totals, orders_with_status
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.segments.rfm import with_monetary
@@ -25,7 +25,9 @@ class CustomerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop):
         super().__init__(spark, output_dir)
-        self.buyers = materialize(buyer_orders(orders_with_status(shop.orders), account_owners(shop), PERSON))
+        delivered = orders_with_status(shop.orders)
+        hot = hot_keys(delivered, ACCOUNT, "order_id")
+        self.buyers = materialize(buyer_orders(delivered, account_owners(shop), [PERSON], hot))
         self.totals = self._keyed_table(
             "customer_totals",
             f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, line_rows bigint, cents bigint",

@@ -42,7 +42,7 @@ def test_from_the_exports_to_the_report(patronage, csv_dir, tmp_path):
 
 
 def test_a_refresh_can_pause_and_its_tables_feed_a_stream(patronage, csv_dir, tmp_path):
-    assert "Still to do" in patronage("refresh", csv_dir, tmp_path / "tables", "--stop-after", "products")
+    assert "Still to do" in patronage("refresh", csv_dir, tmp_path / "tables", "--stop-after", "tables")
     assert "2018-04-01" in patronage("refresh", csv_dir, tmp_path / "tables")
 
     arrivals = tmp_path / "landing" / "order_items"

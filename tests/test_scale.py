@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from patronage import Shop
 from patronage.baskets.network import CoPurchases
+from patronage.catalog import all_queries
 from patronage.cohorts import queries as cohorts
+from patronage.definitions import sql_definitions
+from patronage.operators import joins, selection
 from patronage.operators.joins import matching, salted_join
 from patronage.sales import sales
 from patronage.segments import rfm
+from patronage.sources import files
 from patronage.sources.scratch import materialize
-from tests.support import assert_same_rows, sample_dir, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, sample_dir, session_settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -98,3 +102,14 @@ def test_the_retention_matrix_neither_multiplies_rows_nor_gathers_them_in_one_ta
 
 def test_the_partners_of_a_best_seller_are_cut_down_before_they_are_shuffled(shop):
     assert re.search(r"WindowGroupLimit \[product_id.*Partial", executed_plan(CoPurchases(shop).top_partners()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["order_lines", "top_categories_by_segment", "rfm_monthly_snapshots", "validated_load", "order_items_upsert"],
+)
+def test_salting_and_ranges_change_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(files, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(selection, "LARGEST_UNCUT_TABLE", 0)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), sql_definitions()[name], awkward_dir)
