@@ -95,7 +95,7 @@ def stream(options: Namespace) -> None:
     spark, setup = _session(), STREAMS[options.job]
     job = setup.build(spark, options.output_dir, Shop.from_stored(spark, options.tables_dir))
     streams = [watch(spark, options.landing_dir, name) for name in setup.inputs]
-    job.start(*streams, every=options.every).awaitTermination()
+    job.start(*streams, every=options.every, state_partitions=options.state_partitions).awaitTermination()
     _show(job.result())
 
 
@@ -127,9 +127,9 @@ def _parser() -> ArgumentParser:
     with_format(command("refresh", refresh, "input_dir", "output_dir")).add_argument("--stop-after", choices=PHASES)
     command("export", export, "tables_dir", "export_dir")
     command("report", build_report, "export_dir", "report_dir")
-    command("stream", stream, "landing_dir", "tables_dir", "output_dir", job=STREAMS).add_argument(
-        "--every", metavar="INTERVAL", help="for example '5 minutes'"
-    )
+    streaming = command("stream", stream, "landing_dir", "tables_dir", "output_dir", job=STREAMS)
+    streaming.add_argument("--every", metavar="INTERVAL", help="for example '5 minutes'")
+    streaming.add_argument("--state-partitions", type=int, metavar="N", help="about one per core; fixed once started")
     return parser
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.window import WindowSpec
 from patronage.functions.money import percent
 
 _REPEATS_PER_CHUNK = 10_000
+_ROWS_WORTH_A_TASK = 50_000
 
 
 def top_per_group(
@@ -43,9 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out over all partitions ahead of a step that multiplies them, which Spark cannot foresee."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+def spread(rows: DataFrame, *key: str, growing_to: int | None = None) -> DataFrame:
+    """Deal rows out ahead of a step that multiplies them, which Spark cannot foresee from their size.
+
+    They go to all shuffle partitions, or to fewer if the number of rows that they will grow to does not fill those.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    if growing_to is not None:
+        partitions = min(partitions, growing_to // _ROWS_WORTH_A_TASK + 1)
+    return rows.repartition(partitions, *key)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str = "copy") -> DataFrame:

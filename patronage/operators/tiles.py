@@ -35,12 +35,12 @@ class Tiling:
         self._keys = {name: sort_key(*parts) for name, parts in orderings.items()}
         spanned = rows.withColumns({"_first": F.lit(groups[0]), "_last": F.lit(groups[1])})
 
-        total, group_sizes = 0, Counter()
+        total, members = 0, Counter()
         for first, last, count in spanned.groupBy("_first", "_last").count().collect():
             total += count
-            group_sizes.update(dict.fromkeys(range(first, last + 1), count))
-        sizes = [group_sizes[group] for group in range(max(group_sizes, default=0) + 1)]
-        ends = [Group(size, _tile_ends(size, tiles)) for size in sizes]
+            members.update(dict.fromkeys(range(first, last + 1), count))
+        self.group_sizes = [members[group] for group in range(max(members, default=0) + 1)]
+        ends = [Group(size, _tile_ends(size, tiles)) for size in self.group_sizes]
 
         each_key = F.posexplode(F.array(*self._keys.values())).alias("ordering", "key")
         keys = spanned.select(F.sequence("_first", "_last").alias("groups"), each_key)

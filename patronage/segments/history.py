@@ -31,7 +31,7 @@ def _running_totals(shop: Shop) -> DataFrame:
         F.sum("cents").alias("cents"),
     )
     so_far = Window.partitionBy(PERSON).orderBy("month")
-    return spread(person_months, PERSON).select(
+    return person_months.select(
         PERSON,
         "month",
         F.lead("month").over(so_far).alias("next_month"),
@@ -59,7 +59,8 @@ def monthly_snapshots(shop: Shop, scores: Sequence[str] = ALL_SCORES) -> DataFra
     totals = materialize(with_recency(totals, as_of=F.get(calendar, 0)))
     tiling = Tiling(totals, score_orderings(scores), QUARTILES, groups=(F.col("first"), F.col("last")))
 
-    repeated = spread(totals, PERSON).withColumn("snapshot", F.explode(F.sequence("first", "last")))
+    totals = spread(totals, PERSON, growing_to=sum(tiling.group_sizes))
+    repeated = totals.withColumn("snapshot", F.explode(F.sequence("first", "last")))
     month = F.get(calendar, "snapshot")
     recency = F.col("recency_days") + days_apart(F.get(calendar, 0), F.add_months(month, 1))
     return tiling.apply(repeated, F.col("snapshot")).select(

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from patronage.operators.groups import shuffle_partitions
+from patronage.settings import session_settings
 from patronage.sources.versioned import KeyedTable, VersionedTable
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in ``output_dir``, where a new instance resumes.
@@ -37,8 +37,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"5 minutes"``, or else until the input so far is used up."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as ``"5 minutes"``, or else until the input so far is used up.
+
+        The first start fixes ``state_partitions`` for good. It defaults to the session's shuffle partitions, but
+        every partition commits files in every batch, so about one per core is usually best.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
@@ -47,18 +53,18 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        # No output waits for a watermark, so a batch without input would be wasted. A query keeps the settings
-        # that it starts with.
-        previous = self.spark.conf.get(_EMPTY_BATCHES)
-        self.spark.conf.set(_EMPTY_BATCHES, False)
-        try:
+        # A query keeps the settings that it starts with. No output waits for a watermark, so a batch without
+        # input would be wasted.
+        settings = {
+            "spark.sql.shuffle.partitions": state_partitions or shuffle_partitions(self.spark),
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
+        with session_settings(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(_EMPTY_BATCHES, previous)
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Storing the batch runs the stateful plan exactly once, and lets the steps after it use adaptive

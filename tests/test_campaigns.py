@@ -48,6 +48,14 @@ def test_win_back_assumptions_can_be_chosen(segment_values, segment, expected):
     assert in_order(winback.campaign_returns(segment_values, campaign)) == expected
 
 
+def test_computed_assumptions_do_not_overflow_for_a_huge_audience(spark, segment_values):
+    everyone = frame(spark, segment_values.schema, [("At Risk", 21 * 10**9, 300.0)])
+    campaign = winback.WinBack(margin=1 / 3, cost_per_outreach=0.1 + 0.2, success_rates=[1 / 7])
+    assert in_order(winback.campaign_returns(everyone, campaign)) == [
+        ("14.2857%", 3 * 10**9, 6.3e9, 3e11, 2.937e11, 4661.9)
+    ]
+
+
 def test_the_established_welcome_value_takes_a_percentage_for_a_fraction(retention, segment_values):
     series = welcome.WelcomeSeries(lifts=[0.1])
     established = welcome.series_value(retention, segment_values, series)

@@ -15,9 +15,10 @@ from patronage.operators import joins, selection
 from patronage.operators.joins import matching, salted_join
 from patronage.sales import sales
 from patronage.segments import rfm
+from patronage.settings import session_settings
 from patronage.sources import files
 from patronage.sources.scratch import materialize
-from tests.support import assert_matches_sql, assert_same_rows, sample_dir, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, sample_dir
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
