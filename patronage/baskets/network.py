@@ -11,13 +11,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.groups import top_per_group, union_all
+from patronage.operators.groups import spread, top_per_group, union_all
 from patronage.operators.joins import matching
 from patronage.sales import orders_with_status
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
 
 LARGEST_PAIRED_BASKET = 300
+_BLOCKS_PER_SLICE = 200
 
 PAIR = ("product_id", "other_product_id")
 
@@ -105,8 +106,14 @@ class CoPurchases:
     @cached_property
     def _overlaps(self) -> DataFrame:
         """For blocks that meet, themselves included, the number of bulk baskets in which they do."""
-        placed = self.bulk_items.join(self._blocks, "product_id").select("order_id", "block").distinct()
-        meetings = placed.join(placed.withColumnRenamed("block", "other_block"), "order_id")
+        placed = materialize(self.bulk_items.join(self._blocks, "product_id").select("order_id", "block").distinct())
+        # A basket with many blocks is cut into slices for different tasks, each of which meets all of its blocks.
+        slices = placed.groupBy("order_id").agg(F.ceil(F.count("*") / _BLOCKS_PER_SLICE).alias("slices"))
+        placed = placed.join(materialize(slices), "order_id")
+        own = placed.select("order_id", "block", F.pmod(F.xxhash64("block"), "slices").alias("slice"))
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        others = placed.select("order_id", F.col("block").alias("other_block"), every_slice)
+        meetings = spread(own, "order_id", "slice").join(spread(others, "order_id", "slice"), ["order_id", "slice"])
         return materialize(meetings.groupBy("block", "other_block").agg(F.count("*").alias("in_bulk")))
 
     def _with_bulk_overlap(self, pairs: DataFrame) -> DataFrame:

@@ -14,59 +14,69 @@ from patronage.sources.scratch import materialize
 # Every category starts from this many products' worth of the catalogue's overall mean and variance.
 _PRIOR_PRODUCTS = 0.3
 _SMALLEST_VARIANCE = 1e-3
+# Of equally likely categories, this makes the first by name win.
+_TIE_BREAK = 1e-9
 
 
 def _one_row_per_product(products: DataFrame, folds: int) -> DataFrame:
+    """Each product's ``known_category``, its ``fold``, and the ``logs`` of its measures."""
+
     def mean_log(name: str) -> Column:
-        return F.avg(F.when(is_finite(F.col(name)) & (F.col(name) > 0), F.log(name))).alias(name)
+        return F.avg(F.when(is_finite(F.col(name)), F.log(name)))
 
-    known = F.min(F.nullif(CATEGORY, F.lit(UNKNOWN_CATEGORY)))
-    merged = products.groupBy("product_id").agg(known.alias("known_category"), *map(mean_log, PRODUCT_MEASURES))
+    merged = products.groupBy("product_id").agg(
+        F.min(F.nullif(CATEGORY, F.lit(UNKNOWN_CATEGORY))).alias("known_category"),
+        F.array(*map(mean_log, PRODUCT_MEASURES)).alias("logs"),
+    )
     return merged.withColumn("fold", F.pmod(F.xxhash64("product_id"), F.lit(folds)))
 
 
 def _fit(products: DataFrame, folds: int) -> DataFrame:
-    """Per fold, a ``model`` from the known products of all other folds, with one entry per category."""
-    moments = {f"{name}_{power}": F.col(name) ** power for name in PRODUCT_MEASURES for power in (0, 1, 2)}
-    moments["products"] = F.lit(1)
-    training = (
+    """Per fold and category, a prior and a bell curve per measure, from the known products of all other folds."""
+    log = F.col("log")
+    moments = {"products": F.lit(1), "present": log.isNotNull().cast("int"), "total": log, "squares": log * log}
+    sums = (
         products.dropna(subset="known_category")
-        .groupBy("known_category", F.col("fold").alias("own_fold"))
-        .agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in moments.items()))
+        .select("*", F.posexplode("logs").alias("measure", "log"))
+        .groupBy(F.col("known_category").alias("category"), F.col("fold").alias("own_fold"), "measure")
+        .agg(*(F.sum(value).alias(name) for name, value in moments.items()))
         .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
         .where("fold != own_fold")
-        .groupBy("fold", "known_category")
-        .agg(*(F.sum(name).alias(name) for name in moments))
+        .groupBy("fold", "category", "measure")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in moments))
     )
 
-    def smoothed_mean(name: str, power: int) -> Column:
-        count, total = F.col(f"{name}_0"), F.col(f"{name}_{power}")
-        fold = Window.partitionBy("fold")
-        overall = F.try_divide(F.sum(total).over(fold), F.sum(count).over(fold))
-        return (total + overall * _PRIOR_PRODUCTS) / (count + _PRIOR_PRODUCTS)
-
-    def bell_curve(name: str) -> Column:
-        mean = smoothed_mean(name, 1)
-        variance = smoothed_mean(name, 2) - mean**2 + _SMALLEST_VARIANCE
-        return F.struct(mean.alias("mean"), variance.alias("variance")).alias(name)
+    def smoothed(moment: str) -> Column:
+        catalogue = Window.partitionBy("fold", "measure")
+        overall = F.try_divide(F.sum(moment).over(catalogue), F.sum("present").over(catalogue))
+        return (F.col(moment) + overall * _PRIOR_PRODUCTS) / (F.col("present") + _PRIOR_PRODUCTS)
 
-    entry = F.struct("known_category", F.log("products").alias("log_prior"), *map(bell_curve, PRODUCT_MEASURES))
-    return training.select("fold", entry.alias("entry")).groupBy("fold").agg(F.collect_list("entry").alias("model"))
+    mean = smoothed("total")
+    curves = sums.withColumns({"mean": mean, "variance": smoothed("squares") - mean * mean + _SMALLEST_VARIANCE})
+    curve = F.struct("measure", "mean", "variance", F.log("variance").alias("log_variance"))
+    models = curves.groupBy("fold", "category").agg(
+        F.log(F.max("products")).alias("log_prior"), F.sort_array(F.collect_list(curve)).alias("curves")
+    )
+    return models.withColumn("choice", F.row_number().over(Window.partitionBy("fold").orderBy("category")))
 
 
-def _scored(entry: Column) -> Column:
-    """A category with its log likelihood for the product in the current row."""
-    score = entry.log_prior
-    for name in PRODUCT_MEASURES:
-        mean, variance = entry[name]["mean"], entry[name]["variance"]
-        score -= F.zeroifnull((F.col(name) - mean) ** 2 / variance + F.log(variance)) / 2
-    return F.struct(score.alias("score"), entry.known_category.alias("category"))
+def _log_likelihood() -> Column:
+    score = F.col("log_prior") - F.col("choice") * _TIE_BREAK
+    for index in range(len(PRODUCT_MEASURES)):
+        curve = F.col("curves")[index]
+        distance = F.col("logs")[index] - curve["mean"]
+        score -= F.coalesce(distance * distance / curve["variance"] + curve["log_variance"], F.lit(0)) / 2
+    return score
 
 
 def impute_categories(products: DataFrame, *, folds: int = 10) -> DataFrame:
     """Every product's known category, if any, and the one predicted by a model that never saw its own."""
     merged = materialize(_one_row_per_product(products, folds))
-    # The models hold one entry per fold and category of the lookup, however large the catalogue is.
-    modelled = merged.join(F.broadcast(_fit(merged, folds)), "fold", "left")
-    likeliest = F.array_max(F.transform("model", _scored)).category
-    return modelled.select("product_id", "known_category", likeliest.alias("predicted_category"))
+    # The models have one row per fold and category of the lookup, however large the catalogue is.
+    models = F.broadcast(materialize(_fit(merged, folds)))
+    likeliest = merged.join(models, "fold", "left").groupBy("product_id", "known_category", "fold").agg(
+        F.max_by("choice", _log_likelihood()).alias("choice")
+    )
+    return likeliest.join(models, ["fold", "choice"], "left").select(
+        "product_id", "known_category", F.col("category").alias("predicted_category")
+    )

@@ -5,18 +5,17 @@ one node of a smaller graph, and the search goes on there (Blondel and others, "
 large networks", 2008). Unlike label propagation, this does not let a hub pull everything into one community.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.groups import first_per_group, union_all
 from patronage.operators.joins import join_nulls_equal
 from patronage.sources.scratch import materialize, materialize_and_measure
 
-# If all nodes moved at once, neighbours would keep trading places.
-_PERCENT_MOVING = 70
-
 
-def find_communities(edges: DataFrame, *, levels: int = 4, sweeps: int = 4) -> DataFrame:
+def find_communities(edges: DataFrame, *, sweeps_per_level: Sequence[int] = (3, 2, 2)) -> DataFrame:
     """Every ``node`` with its ``community``, which is labelled by one of the graph's nodes.
 
     ``edges`` has ``source``, ``target`` and a whole-number ``weight``, and lists both directions of each link.
@@ -25,19 +24,10 @@ def find_communities(edges: DataFrame, *, levels: int = 4, sweeps: int = 4) -> D
     edges, sums = materialize_and_measure(edges, total=F.sum("weight"))
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     assignments = []
-    for level in range(levels):
-        nodes = materialize(nodes)
-        edges = materialize(edges.join(nodes.withColumnRenamed("node", "source"), "source"))
-        state = nodes.withColumn("community", F.col("node"))
-        unsettled_sweeps = 0
-        for sweep in range(sweeps):
-            moved = _sweep(edges, state, sums["total"] or 1, seed=level * sweeps + sweep)
-            state, counts = materialize_and_measure(moved, unsettled=F.count_if("is_unsettled"))
-            if not counts["unsettled"]:
-                break
-            unsettled_sweeps += 1
+    for level, sweeps in enumerate(sweeps_per_level):
+        state, has_moved = _settle(edges, materialize(nodes), sums["total"] or 1, level, sweeps)
         assignments.append(state.select("node", "community"))
-        if not unsettled_sweeps or level == levels - 1:
+        if not has_moved:
             break
         edges = _contract(edges, assignments[-1])
         nodes = state.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
@@ -49,27 +39,42 @@ def find_communities(edges: DataFrame, *, levels: int = 4, sweeps: int = 4) -> D
     return members
 
 
-def _sweep(edges: DataFrame, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Find every node's best community, and move most of the nodes that are not in it yet."""
+def _settle(edges: DataFrame, nodes: DataFrame, total_weight: int, level: int, sweeps: int) -> tuple[DataFrame, bool]:
+    """Start every node in a community of its own and let them move. Also tell whether any did."""
+    edges = materialize(edges.join(nodes.withColumnRenamed("node", "source"), "source"))
+    state = nodes.withColumn("community", F.col("node"))
+    for sweep in range(sweeps):
+        # If all nodes moved at once, neighbours would keep trading places. So in each half of a sweep a third rests.
+        rests_in = F.pmod(F.xxhash64(F.lit(level), F.lit(sweep), "source"), F.lit(3))
+        moves = 0
+        for half in range(2):
+            moved = _move(edges.where(rests_in != half), state, total_weight)
+            state, counts = materialize_and_measure(moved, moves=F.count_if("has_moved"))
+            moves += counts["moves"]
+        if not moves:
+            return state, sweep > 0
+    return state, True
+
+
+def _move(edges: DataFrame, state: DataFrame, total_weight: int) -> DataFrame:
+    """Put each node in the best of its own community and those that the given edges lead it to."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = join_nulls_equal(state, volumes, ["community"], "inner").withColumnRenamed("community", "candidate")
-    offers = edges.join(placed.select(F.col("node").alias("target"), "candidate", "volume"), "target")
+    placed = join_nulls_equal(state, volumes, ["community"], "inner")
+    offers = edges.join(placed.select(F.col("node").alias("target"), "community", "volume"), "target")
     staying = placed.withColumns({"source": F.col("node"), "weight": F.lit(0), "is_own": F.lit(True)})
-    options = union_all([offers, staying]).groupBy(F.col("source").alias("node"), "candidate").agg(
-        F.sum("weight").alias("weight"), *(F.max(name).alias(name) for name in ("degree", "volume", "is_own"))
+    options = union_all([offers, staying]).groupBy(F.col("source").alias("node"), "community").agg(
+        F.sum("weight").alias("weight"),
+        F.max("degree").alias("degree"),
+        F.max("volume").alias("volume"),
+        F.isnull(F.max("is_own")).alias("has_moved"),
     )
+    best_first = [_modularity_gain(total_weight).desc(), "has_moved", F.xxhash64("node", "community")]
+    return first_per_group(options, ["node"], best_first).select("node", "degree", "community", "has_moved")
 
-    is_own = F.col("is_own").isNotNull()
-    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
-    best = first_per_group(options, ["node"], [gain.desc(), is_own.desc(), F.xxhash64("node", "candidate")])
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _PERCENT_MOVING
-    return best.join(state.select("node", "community"), "node").select(
-        "node",
-        "degree",
-        F.when(may_move, F.col("candidate")).otherwise(F.col("community")).alias("community"),
-        (~is_own).alias("is_unsettled"),
-    )
+
+def _modularity_gain(total_weight: int) -> Column:
+    """A node's links into a community, less those that chance would give it to that community's other nodes."""
+    return F.expr(f"weight - degree * ((volume - if(has_moved, 0, degree)) / {total_weight})")
 
 
 def _contract(edges: DataFrame, assignment: DataFrame) -> DataFrame:
