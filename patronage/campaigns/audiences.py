@@ -9,17 +9,19 @@ from patronage.functions.times import days_apart, month_of
 from patronage.operators.groups import first_per_group
 from patronage.operators.key_ranges import descending
 from patronage.operators.sequence import with_sequence
-from patronage.sales import sales
+from patronage.sales import account_owners, sales, sales_to
 from patronage.schemas import ACCOUNT, CATEGORY, PERSON, SEGMENT, UNKNOWN_CATEGORY
 from patronage.segments.rfm import members_of
 from patronage.shop import Shop
+from patronage.sources.scratch import materialize
 
 
 def contact_list(shop: Shop, segments: DataFrame, segment: str = "At Risk") -> DataFrame:
     """A segment's people ranked by spend, each with the known category that they spent most on."""
-    ranked = with_sequence(members_of(segments, segment), [*descending("cents"), F.col(PERSON)])
+    members = materialize(members_of(segments, segment).select(PERSON, "recency_days", "frequency", "cents"))
+    ranked = with_sequence(members, [*descending("cents"), F.col(PERSON)])
     spend = (
-        sales(shop, CATEGORY)
+        sales_to(account_owners(shop).join(members.select(PERSON), PERSON), shop, CATEGORY)
         .where((F.col(CATEGORY) != UNKNOWN_CATEGORY) & F.col("cents").isNotNull())
         .groupBy(PERSON, F.col(CATEGORY).alias("favorite_category"))
         .agg(F.sum("cents").alias("favorite_cents"))

@@ -88,8 +88,11 @@ def retention_pivot(retention: DataFrame, offsets: Sequence[int] | None = None)
 
     Without ``offsets`` there is a column for every one observed, which takes an extra pass over the input.
     """
-    cohorts = retention.dropna(subset="cohort_index").groupBy(month_label("cohort_month").alias("cohort"))
-    return cohorts.pivot("cohort_index", offsets and list(offsets)).avg("retention_rate").orderBy("cohort")
+    dated = retention.dropna(subset="cohort_index")
+    if offsets is None:
+        offsets = sorted(offset for (offset,) in dated.select("cohort_index").distinct().collect())
+    cohorts = dated.groupBy(month_label("cohort_month").alias("cohort"))
+    return cohorts.pivot("cohort_index", list(offsets)).avg("retention_rate").orderBy("cohort")
 
 
 def pivot_cells(pivot: DataFrame) -> DataFrame:

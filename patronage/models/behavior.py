@@ -1,7 +1,8 @@
 """Whether, and for how much, a customer will buy in the coming months, judging by their orders so far.
 
-Both models hold out the last ``horizon`` days of the data. They are trained one horizon earlier, on what was
-known then and what followed, so nothing from the held-out days reaches them.
+Both models predict a period of ``horizon`` days. They are trained one horizon earlier, on what was known then and
+what followed, so nothing from the period reaches them. A ``backtest`` takes the data's last days for the period and
+shows what really happened. Without one, the period starts where the data ends, and its outcome is null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -66,46 +67,48 @@ def _as_known(days: DataFrame, days_ago: int, horizon: int, *sums: str) -> DataF
     )
 
 
-def churn_risk(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each earlier customer's chance of not ordering in the held-out days, beside what really happened."""
+def churn_risk(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS, backtest: bool = True) -> DataFrame:
+    """Each earlier customer's chance of not ordering in the period, beside whether they ``churned``."""
+    held_out = horizon if backtest else 0
     days = _with_age(purchase_days(shop).select(PERSON, "day", "orders"))
     earlier, latest = (
         _as_known(days, days_ago, horizon, "orders").withColumn("churned", F.col("next_orders") == 0)
-        for days_ago in (2 * horizon, horizon)
+        for days_ago in (held_out + horizon, held_out)
     )
     model = fit_and_store(earlier, model_path, label="churned", numbers=_FEATURES)
     return model.transform(latest).select(
         PERSON,
         F.col("past_orders").alias("prior_orders"),
         "recency_days",
-        "churned",
+        F.when(F.lit(backtest), F.col("churned")).alias("churned"),
         F.col("prediction").alias("churn_probability"),
     )
 
 
-def predicted_value(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each earlier buyer's expected spend in the held-out days, beside their past and actual spend.
+def predicted_value(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS, backtest: bool = True) -> DataFrame:
+    """Each earlier buyer's expected spend in the period, beside their past and actual spend.
 
     A Poisson model scales a person's recent activity into a number of orders. Each is valued at the person's
     mean order value, drawn towards that of the typical buyer while they have few orders.
     """
+    held_out = horizon if backtest else 0
     daily = dated_sales(shop).groupBy(PERSON, day_of("purchased_at").alias("day"))
     days = _with_age(daily.agg(F.count("*").alias("orders"), F.sum("cents").alias("cents")))
-    earlier = _as_known(days, 2 * horizon, horizon, "orders")
+    earlier = _as_known(days, held_out + horizon, horizon, "orders")
     model = fit_and_store(
         earlier, model_path, label="next_orders", numbers=_FEATURES, family="poisson", offset="log_activity"
     )
 
-    past_values = days.where(F.col("age") > horizon).select((F.col("cents") / F.col("orders")).alias("value"))
+    past_values = days.where(F.col("age") > held_out).select((F.col("cents") / F.col("orders")).alias("value"))
     ceiling = past_values.agg(F.percentile_approx("value", _ORDINARY_SHARE)).scalar()
     days = days.withColumn("ordinary_cents", F.least(F.zeroifnull("cents"), F.col("orders") * ceiling))
-    latest = materialize(_as_known(days, horizon, horizon, "orders", "cents", "ordinary_cents"))
+    latest = materialize(_as_known(days, held_out, horizon, "orders", "cents", "ordinary_cents"))
     spent = F.greatest("past_ordinary_cents", F.lit(0))
     typical = latest.agg(F.avg(spent / F.col("past_orders"))).scalar()
     order_cents = (spent + typical * _TYPICAL_ORDERS) / (F.col("past_orders") + _TYPICAL_ORDERS)
     return model.transform(latest).select(
         PERSON,
         to_amount("past_cents").alias("past_spend"),
-        to_amount("next_cents").alias("actual_spend"),
+        F.when(F.lit(backtest), to_amount("next_cents")).alias("actual_spend"),
         to_amount(F.col("prediction") * order_cents).alias("predicted_spend"),
     )

@@ -43,12 +43,12 @@ def _described(firsts: DataFrame, shop: Shop) -> DataFrame:
 
 
 def second_order_propensity(
-    shop: Shop, model_path: str, *, within_days: int = 90, scored_days: int = 180
+    shop: Shop, model_path: str, *, within_days: int = 90, scored_days: int = 180, backtest: bool = True
 ) -> DataFrame:
-    """The chance of a second order ``within_days``, for the latest new customers whose outcome is known.
+    """The chance of a second order ``within_days``, for the latest ``scored_days`` of new customers.
 
-    Those are the arrivals of ``scored_days``. The model learns from earlier customers whose outcome was already
-    known when the first of them arrived.
+    A ``backtest`` takes the latest whose outcome is known; otherwise ``returned`` tells only who has so far. The
+    model learns from earlier customers whose outcome was already known when the first scored one arrived.
     """
     bought = materialize(purchases(shop))
     firsts = first_orders(bought).withColumns(
@@ -58,8 +58,9 @@ def second_order_propensity(
         }
     )
     described = materialize(_described(firsts, shop))
-    training = described.where(F.col("age") >= scored_days + 2 * within_days)
-    scored = described.where(F.col("age").between(within_days, within_days + scored_days - 1))
+    youngest = within_days if backtest else 0
+    training = described.where(F.col("age") >= youngest + scored_days + within_days)
+    scored = described.where(F.col("age").between(youngest, youngest + scored_days - 1))
     model = fit_and_store(training, model_path, label="returned", numbers=_NUMBERS, texts=_TEXTS)
     return model.transform(scored).select(
         PERSON, "first_order_id", "returned", F.col("prediction").alias("return_probability")

@@ -87,7 +87,8 @@ def _salted(
     if not hot:
         return rows, partners, []
     parts_by_hash = F.map_from_arrays(*(nested_literal(side, "array<bigint>") for side in zip(*hot.items())))
-    parts = F.when(F.xxhash64(key).isin(*hot), parts_by_hash[F.xxhash64(key)]).otherwise(1)
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    parts = F.when(key_hash.isin(*hot), parts_by_hash[key_hash]).otherwise(1)
     # Unlike a random salt, the partition's number is the same when a lost task runs again.
     own_part, every_part = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
     return rows.withColumn("_salt", own_part), partners.withColumn("_salt", every_part), ["_salt"]

@@ -56,7 +56,7 @@ def with_sequence(
     return pieces.select(*rows.columns, sequence.alias("sequence"))
 
 
-def _boundaries_of_hot_groups(keys: DataFrame) -> dict[int, list[str]]:
+def _boundaries_of_hot_groups(keys: DataFrame) -> dict[int, list[dict]]:
     """By the hash of each group that fills at least one whole range, the boundaries that cut it, ascending."""
     sample = sorted_sample(keys.toDF("key"), keys.count(), range_count(keys) * _SAMPLES_PER_RANGE)
     by_group = groupby((row["key"] for row in sample[::_SAMPLES_PER_RANGE]), lambda key: key["part_0"])

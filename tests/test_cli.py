@@ -1,5 +1,7 @@
 """The command line, from CSV exports to the report."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ from patronage.catalog import all_queries
 from patronage.cli import main
 from patronage.schemas import RAW
 from patronage.sources.database import SETTINGS
+from patronage.streaming.catalog import STREAMS
 from tests import tiny_shop
 from tests.support import arrow_table, write_csv_exports
 
@@ -29,6 +32,11 @@ def test_every_query_is_listed(patronage):
     assert set(patronage("list").split()) >= set(all_queries())
 
 
+def test_the_readme_describes_every_query_and_stream():
+    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    assert [name for name in (*all_queries(), *STREAMS) if f"`{name}`" not in readme] == []
+
+
 def test_a_query_can_keep_its_result_and_its_tables(patronage, tiny_dir, tmp_path):
     assert "2017-11" in patronage("run", "cohort_pivot", tiny_dir, "--output-dir", tmp_path)
     assert (tmp_path / "cohort_pivot").is_dir() and (tmp_path / "results" / "cohort_pivot").is_dir()

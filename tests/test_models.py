@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import Shop
-from patronage.models import behavior, categories, queries, recommendations, uplift
+from patronage.models import behavior, categories, propensity, queries, recommendations, uplift
 from patronage.sales import dated_sales
 from tests.support import assert_same_rows, defined_rows, frame, sample_dir, to_pandas
 
@@ -126,6 +126,19 @@ def test_propensity_scores_every_recent_newcomer(spark, awkward_dir):
     assert all(0 <= row.return_probability <= 1 for row in rows)
 
 
+def test_without_a_backtest_the_newest_customers_are_scored_too(spark, awkward_dir, tmp_path):
+    shop, orders = Shop.from_raw(spark, awkward_dir), defined_rows("person_orders", awkward_dir)
+    risks, values, chances = (
+        to_pandas(model(shop, str(tmp_path), backtest=False))
+        for model in (behavior.churn_risk, behavior.predicted_value, propensity.second_order_propensity)
+    )
+    buyers = defined_rows("order_lines", awkward_dir).dropna(subset=[PERSON, "purchased_at"])
+    newcomers = orders[(orders.order_number == 1) & (age_in_days(orders.purchased_at) < 180)]
+    assert set(risks[PERSON]) == set(orders[PERSON]) and risks.churned.isna().all()
+    assert set(values[PERSON]) == set(buyers[PERSON]) and values.actual_spend.isna().all()
+    assert set(chances[PERSON]) == set(newcomers[PERSON])
+
+
 def checked_suggestions(spark, data_dir):
     """Each person's suggestions, the best sellers that they lack, and what they went on to buy."""
     lines = defined_rows("order_lines", data_dir).dropna(subset=[PERSON, "purchased_at"])

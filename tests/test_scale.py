@@ -72,7 +72,7 @@ def test_the_joins_on_a_hot_account_and_a_hot_product_are_salted_and_no_others(l
 @pytest.mark.parametrize("copied_key", ["0", "NULL"])
 def test_copies_of_one_row_are_spread_over_tasks_without_changing_a_join(spark, copied_key):
     rows = materialize(spark.range(30_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {copied_key}, id) AS key"))
-    partners = spark.range(20_000).selectExpr("id DIV 2 AS key", "id AS partner")
+    partners = spark.range(20_000).selectExpr("int(id DIV 2) AS key", "id AS partner")
     joined = salted_join(rows, partners, "key", "left")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -12,8 +12,9 @@ from patronage import Shop
 from patronage.schemas import FEEDS, RAW
 from patronage.sources.versioned import VersionedTable
 from patronage.streaming.catalog import ORDER_FILES, STREAMS, watch
+from patronage.streaming.orders import LiveOrders
 from tests import tiny_shop
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, frame
 
 # The session's zone skips the hour after 02:00 on this day.
 START = datetime(2025, 3, 9)
@@ -149,3 +150,18 @@ def test_a_lapse_is_alerted_as_time_passes_and_withdrawn_by_a_straggler(landing)
     alerts = stream.deliver([order_change(2, "x", month + 1, status="shipped")]).result()
     assert_same_rows(alerts, [("u1", START, at(month))])
     assert stream.deliver([order_change(3, "b", month, account="c02", delay=2)]).result().collect() == []
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job, arrivals = LiveOrders(spark, str(tmp_path / "output")), tmp_path / "order_changes"
+    arrivals.mkdir()
+    query = job.start(watch(spark, str(tmp_path), arrivals.name), every="100 milliseconds", state_partitions=2)
+    try:
+        for change_id in (1, 2):
+            delivery = frame(spark, FEEDS[arrivals.name], [order_change(change_id, "a", change_id)])
+            delivery.write.parquet(str(arrivals), mode="append")
+            query.processAllAvailable()
+            assert job.result().first().changes == change_id
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
