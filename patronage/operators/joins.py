@@ -23,15 +23,14 @@ _MAX_HOT_KEYS = 500
 # A hot key is cut into parts of which this many fill a shuffle partition.
 _PARTS_PER_PARTITION = 4
 
-# By column, the hash of each hot value with the number of parts to cut it into.
-HotKeys = Mapping[str, Mapping[int, int]]
+# By column, the hash of each hot value with the number of parts to cut it into; None if the table was not sampled.
+HotKeys = Mapping[str, Mapping[int, int] | None]
 
 
 def hot_keys(table: DataFrame, *columns: str) -> HotKeys:
     """The values in some columns of a stored table that would each fill more than a shuffle partition."""
-    hot = {name: {} for name in columns}
     if is_one_small_file(table):
-        return hot
+        return dict.fromkeys(columns)
 
     hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "hash")
     sample = table.sample(fraction=SAMPLED_SHARE, seed=0).select(hashes)
@@ -40,6 +39,7 @@ def hot_keys(table: DataFrame, *columns: str) -> HotKeys:
     # The largest count is the total of the whole sample.
     sampled = max((count for _, _, count in frequent), default=0) / len(columns)
     fair_share = sampled / shuffle_partitions(table.sparkSession)
+    hot = {name: {} for name in columns}
     for column, value, count in frequent:
         if column is not None and count > fair_share:
             hot[columns[column]][value] = math.ceil(_PARTS_PER_PARTITION * count / fair_share)
@@ -81,7 +81,7 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
 
 
 def _salted(
-    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[int, int]
+    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[int, int] | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join, and the salt column that they must also agree on if any key is hot."""
     if not hot:

@@ -57,8 +57,9 @@ def _hot_lines(shop: Shop) -> HotKeys:
 
 
 def _by_order(rows: DataFrame, details: Sequence[str], hot: HotKeys) -> GroupedData:
-    """Group by order and details ahead of a join on the order. Unless an order is hot, one shuffle serves both."""
-    return (rows if hot["order_id"] else rows.repartition("order_id")).groupBy("order_id", *details)
+    """Group by order and details ahead of a join on it. Unless an order may be hot, one shuffle serves both."""
+    is_known_to_be_even = hot["order_id"] == {}
+    return (rows.repartition("order_id") if is_known_to_be_even else rows).groupBy("order_id", *details)
 
 
 def line_totals(shop: Shop, *details: str, hot: HotKeys | None = None) -> DataFrame:
