@@ -2,15 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from patronage.operators.groups import shuffle_partitions
 from patronage.settings import session_settings
 from patronage.sources.versioned import KeyedTable, VersionedTable
 
+# Two jobs that started at once would each restore the other's settings.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in ``output_dir``, where a new instance resumes.
@@ -55,11 +58,10 @@ class StreamJob(ABC):
         )
         # A query keeps the settings that it starts with. No output waits for a watermark, so a batch without
         # input would be wasted.
-        settings = {
-            "spark.sql.shuffle.partitions": state_partitions or shuffle_partitions(self.spark),
-            "spark.sql.streaming.noDataMicroBatches.enabled": False,
-        }
-        with session_settings(self.spark, settings):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        with _STARTING, session_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:

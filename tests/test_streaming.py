@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from patronage import Shop
 from patronage.schemas import FEEDS, RAW
+from patronage.sources.parallel import for_each_at_once
 from patronage.sources.versioned import VersionedTable
 from patronage.streaming.catalog import ORDER_FILES, STREAMS, watch
 from patronage.streaming.orders import LiveOrders
@@ -165,3 +166,15 @@ def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_jobs_that_start_at_once_leave_the_session_as_it_was(spark, tmp_path):
+    (tmp_path / "order_changes").mkdir()
+
+    def run(partitions):
+        job = LiveOrders(spark, str(tmp_path / partitions))
+        job.catch_up(watch(spark, str(tmp_path), "order_changes"), state_partitions=int(partitions))
+
+    for_each_at_once(spark, ["1", "2", "3", "4"], run)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
