@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_FILE_BYTES = 4 * 2**20
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The file system that serves a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,13 +24,13 @@ def is_one_small_file(table: DataFrame) -> bool:
     paths = table.inputFiles()
     if len(paths) != 1:
         return False
-    file_system, location = _locate(table.sparkSession, unquote(paths[0]))
+    file_system, location = locate(table.sparkSession, unquote(paths[0]))
     return file_system.getFileStatus(location).getLen() <= SMALL_FILE_BYTES
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -37,13 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless there is one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application exits. An existing path is refused."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)

@@ -3,15 +3,17 @@
 import tempfile
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from patronage.sources.files import make_transient_folder
+from patronage.sources.files import locate, make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark decides on broadcasts by file size, and dictionary encoding would hide how large the rows are in memory.
 _STEP_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     return tempfile.gettempdir()
 
@@ -46,7 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.options(**_STEP_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_paths[stored] = path
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -54,3 +58,12 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and that nothing will read again. Any other table is refused."""
+    for table in tables:
+        if table not in _step_paths:
+            raise ValueError("Only a scratch table of this run can be discarded.")
+        file_system, location = locate(table.sparkSession, _step_paths.pop(table))
+        file_system.delete(location, True)
