@@ -6,8 +6,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import exact_dedup, line_dedup, mixing, pieces
-from patronage.llm.columns import collapse_white_space, text_or_empty
+from patronage.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard,
+    language_id,
+    line_dedup,
+    main_text,
+    mixing,
+    perplexity,
+    pieces,
+    toxicity,
+)
+from patronage.llm.columns import collapse_white_space, is_held_out, text_or_empty
+from patronage.llm.steps import rows_with_ids
 from patronage.operators.joins import join_nulls_equal
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -52,6 +64,50 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = No
     return encode_and_verify(read_table(spark, data_dir, "documents"), model_path)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labels of the rows that are not held out."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~is_held_out("doc_id"))))
+    held_out, predicted = is_held_out("doc_id"), (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_windows")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language, learned from the rows that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    named = language_id.identify(docs, language_id.fit(docs.where(~is_held_out("doc_id"))))
+    held_out, n_spans = is_held_out("doc_id"), F.size("spans").cast("long")
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans.alias("n_spans"))
+
+
+def page_texts(pages: DataFrame, labelled_pages: DataFrame) -> DataFrame:
+    """The main text of every page and its length, by a model that is learned from pages with a known ``text``."""
+    extracted = main_text.extract(pages, main_text.fit(labelled_pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity, and whether it is among the best nine tenths of its language.
+
+    The trusted text is all documents that are labelled as good and are not held out.
+    """
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    good = labels.where((F.col("quality") == 1) & ~is_held_out("doc_id"))
+    model = perplexity.fit(rows_with_ids(docs.select("doc_id", "text"), good, "doc_id"))
+    return perplexity.quality_verdicts(docs, model, keep_share=0.9)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of Jaccard similarity 0.9 or more on shingles of three words."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group at cosine 0.93 or more within its label, with the audited recall."""
+    graph = embedding_dedup.link_graph(read_table(spark, data_dir, "embeddings"), embedding_dedup.Search(0.93))
+    return embedding_dedup.near_duplicates(graph).withColumn("audited_recall", F.lit(graph.recall))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, with a digest of the normalised text."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from patronage.operators.joins import join_nulls_equal
 from patronage.settings import session_settings
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize, materialize_and_measure
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+# The words of 64 bits in a filter of ids, and so the most rows that are broadcast for it.
+_FILTER_WORDS = 2**19
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -18,6 +20,45 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`store` rows, and compute some aggregates over them in the same pass."""
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize_and_measure(rows, **aggregates)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id is in the column of the same name in another table."""
+    return likely_rows(rows, ids, id_col).join(ids, id_col, "left_semi")
+
+
+def one_row_each(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """One row for each id that is in the column of the same name in another table. Rows are shuffled only once."""
+    wrapped = rows.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    chosen = wrapped.repartition("id").join(ids.select(F.col(id_col).alias("id")), "id", "left_semi")
+    return chosen.dropDuplicates(["id"]).select("row.*")
+
+
+def likely_rows(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """All the rows whose id is among some ids, and few others. It spares a join the shuffle of most long rows.
+
+    The ids are broadcast as a Bloom filter of fixed size. Too many ids fill it up, and then every row passes.
+    """
+    hashed = F.xxhash64(F.col(id_col).try_cast(rows.schema[id_col].dataType))
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at)) for at in (32, 40))
+    bits = first.bitwiseOR(second)
+    bloom = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    probes = rows.select(word.alias("word"), bits.alias("bits"), F.struct("*").alias("row"))
+    return probes.join(F.broadcast(bloom), "word").where("(set_bits & bits) = bits").select("row.*")
+
+
+def with_parts(rows: DataFrame, group: Sequence[str], share: Column) -> DataFrame:
+    """Add the ``part`` of its group that each ``id`` falls in, given the share of a part that each row fills."""
+    large = store(rows.groupBy(*group).agg(F.ceil(F.sum(share)).alias("parts")).where("parts > 1"))
+    part = F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0))
+    return rows.join(large, list(group), "left").withColumn("part", part).drop("parts")
+
+
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, group: str, stretch: Column, order: Sequence[str]
 ) -> DataFrame:

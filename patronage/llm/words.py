@@ -15,11 +15,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Text ``i`` is ``distinct[tokens[bounds[i] : bounds[i + 1]]]``."""
+    """The words of several texts. Text ``i`` is ``distinct[tokens[bounds[i] : bounds[i + 1]]]``.
+
+    ``places`` holds where each token starts in its text, in the code units that the words are spelled in.
+    """
 
     distinct: pa.Array
     tokens: np.ndarray
     bounds: np.ndarray
+    places: np.ndarray
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -56,4 +60,7 @@ def _runs(units: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> Words:
     starts[text_starts] = inside[text_starts]
     kept = units[inside]
     encoded = cut_bytes(kept, np.append(np.flatnonzero(starts[inside]), len(kept))).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(np.flatnonzero(starts), bounds))
+    places = np.flatnonzero(starts)
+    token_bounds = np.searchsorted(places, bounds)
+    places -= np.repeat(bounds[:-1], np.diff(token_bounds))
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), token_bounds, places)
