@@ -75,7 +75,7 @@ def next_category_transitions(shop: Shop) -> DataFrame:
 def frequent_sets(shop: Shop, *, min_support: float = 0.001, min_baskets: int = 5) -> DataFrame:
     """The sets of categories, of any size, that enough delivered orders contain."""
     delivered = orders_with_status(shop.orders).select("order_id").distinct()
-    lines = salted_join(shop.order_items, product_listings(shop), "product_id")
+    lines = salted_join(shop.order_items, product_listings(shop), "product_id", hot=shop.hot_keys("order_items"))
     baskets = _known_category_sets(lines, "order_id").join(delivered, "order_id")
     baskets, sizes = materialize_and_measure(baskets.select("categories"), baskets=F.count("*"))
     total = sizes["baskets"]

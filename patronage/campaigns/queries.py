@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.campaigns import audiences, measurement, welcome, winback
-from patronage.cohorts.queries import cohort_retention
+from patronage.cohorts.retention import cohort_retention
 from patronage.schemas import PERSON, SEGMENT
 from patronage.segments.queries import clv_by_segment
 from patronage.segments.rfm import ALL_SCORES, segment_buyers
+from patronage.segments.value import value_by_segment
 from patronage.shop import Shop
 from patronage.sources.csv_files import read_written_csv, write_csv
 from patronage.sources.parquet import output_folder, read_feed, replace_table
@@ -39,17 +40,21 @@ def winback_audience(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 def retention_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of new customers per month and their mean second-month retention."""
-    return welcome.retention_baseline(cohort_retention(spark, data_dir))
+    return welcome.retention_baseline(cohort_retention(Shop.from_raw(spark, data_dir)))
+
+
+def _retention_and_values(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    return cohort_retention(shop), value_by_segment(segment_buyers(shop))
 
 
 def welcome_series_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly value of raising second-month retention, as established reports compute it."""
-    return welcome.series_value(cohort_retention(spark, data_dir), clv_by_segment(spark, data_dir))
+    return welcome.series_value(*_retention_and_values(Shop.from_raw(spark, data_dir)))
 
 
 def welcome_series_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The welcome series valued with a pooled retention rate that is a true fraction."""
-    return welcome.corrected_series_value(cohort_retention(spark, data_dir), clv_by_segment(spark, data_dir))
+    return welcome.corrected_series_value(*_retention_and_values(Shop.from_raw(spark, data_dir)))
 
 
 def campaign_holdout(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ def known_owners(shop: Shop) -> DataFrame:
 
 def owned_order_rows(shop: Shop) -> DataFrame:
     """Every order row with each person who owns its account. ``purchased_at`` may be null."""
-    return salted_join(shop.orders, known_owners(shop), ACCOUNT).select(
+    return salted_join(shop.orders, known_owners(shop), ACCOUNT, hot=shop.hot_keys("orders")).select(
         PERSON, "order_id", F.col("order_purchase_timestamp").alias("purchased_at")
     )
 

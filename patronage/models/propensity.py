@@ -19,10 +19,10 @@ _TEXTS = ("main_category", "state")
 
 def _described(firsts: DataFrame, shop: Shop) -> DataFrame:
     """Add what was known of each first order when it was placed: its lines, main category and state."""
-    price, freight = (F.greatest(to_cents(F.col(name)), F.lit(0)) for name in ("price", "freight_value"))
+    price, freight = (F.greatest(to_cents(F.col(name)), F.lit(0.0)) for name in ("price", "freight_value"))
     categories = materialize(shop.products.groupBy("product_id").agg(F.min(CATEGORY).alias(CATEGORY)))
     contents = (
-        salted_join(shop.order_items, categories, "product_id", "left")
+        salted_join(shop.order_items, categories, "product_id", "left", hot=shop.hot_keys("order_items"))
         .groupBy(F.col("order_id").alias("first_order_id"))
         .agg(
             F.lit(1).alias("has_lines"),
@@ -34,7 +34,7 @@ def _described(firsts: DataFrame, shop: Shop) -> DataFrame:
         )
     )
     states = (
-        salted_join(shop.orders, account_owners(shop, "customer_state"), ACCOUNT)
+        salted_join(shop.orders, account_owners(shop, "customer_state"), ACCOUNT, hot=shop.hot_keys("orders"))
         .groupBy(PERSON, F.col("order_id").alias("first_order_id"))
         .agg(F.min("customer_state").alias("state"))
     )

@@ -6,39 +6,36 @@ them: a hot key's rows stay spread as they were read, and its partners are sent
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from patronage.functions.literals import nested_literal
-from patronage.operators.groups import shuffle_partitions
-from patronage.sources.files import is_one_small_file
+from patronage.operators.groups import shuffle_partitions, spread
 
 SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
-# Keys beyond this many are joined in the ordinary way, with the same result.
-_MAX_HOT_KEYS = 500
 # A hot key is cut into parts of which this many fill a shuffle partition.
 _PARTS_PER_PARTITION = 4
 
-# By column, the hash of each hot value with the number of parts to cut it into; None if the table was not sampled.
-HotKeys = Mapping[str, Mapping[int, int] | None]
+# By column, the hash of each hot value with the number of parts to cut it into.
+HotKeys = Mapping[str, Mapping[int, int]]
 
 
 def hot_keys(table: DataFrame, *columns: str) -> HotKeys:
     """The values in some columns of a stored table that would each fill more than a shuffle partition."""
-    if is_one_small_file(table):
-        return dict.fromkeys(columns)
-
     hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "hash")
     sample = table.sample(fraction=SAMPLED_SHARE, seed=0).select(hashes)
     counts = sample.groupingSets([sample.columns, []], *sample.columns).count()
-    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    # The largest count is the total of the whole sample.
-    sampled = max((count for _, _, count in frequent), default=0) / len(columns)
-    fair_share = sampled / shuffle_partitions(table.sparkSession)
+    # The largest count is the total of the whole sample. No column can have more hot values than there are partitions.
+    partitions = shuffle_partitions(table.sparkSession)
+    largest_first = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    frequent = largest_first.take(1 + partitions * len(columns))
+    fair_share = max((count for _, _, count in frequent), default=0) / len(columns) / partitions
     hot = {name: {} for name in columns}
     for column, value, count in frequent:
         if column is not None and count > fair_share:
@@ -60,6 +57,22 @@ def salted_join(
     return rows.join(partners, [first, *rest, *salt], how).drop(*salt)
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner join to a stored table of distinct rows, such as a graph's edges, for use in every pass of a loop.
+
+    The rows are shuffled and sorted once, with their hot keys salted. They are cached, and what a lost executor held
+    is read from the table again.
+    """
+    parts = _parts_of(key, rows.schema[key].dataType, hot_keys(rows, key)[key])
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+    placed = spread(salted, key, "_salt").sortWithinPartitions(key, "_salt").persist()
+    try:
+        yield lambda partners: placed.join(_in_every_part(partners, parts), [key, "_salt"]).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
 def matching(rows: DataFrame, others: DataFrame, *key: str, salted: bool = False) -> DataFrame:
     """The rows whose key, null included, occurs among the others. Salt a stored table that may hold copies."""
     return _test_membership(rows, others, key, "left_semi", salted)
@@ -80,18 +93,28 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def _parts_of(key: str, key_type: DataType, hot: Mapping[int, int]) -> Column:
+    """The number of parts that a row's key is cut into."""
+    if not hot:
+        return F.lit(1)
+    parts_by_hash = F.map_from_arrays(*(nested_literal(side, "array<bigint>") for side in zip(*hot.items())))
+    key_hash = F.xxhash64(F.col(key).try_cast(key_type))
+    return F.when(key_hash.isin(*hot), parts_by_hash[key_hash]).otherwise(1).cast("int")
+
+
+def _in_every_part(partners: DataFrame, parts: Column) -> DataFrame:
+    return partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
 def _salted(
-    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[int, int] | None
+    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join, and the salt column that they must also agree on if any key is hot."""
     if not hot:
         return rows, partners, []
-    parts_by_hash = F.map_from_arrays(*(nested_literal(side, "array<bigint>") for side in zip(*hot.items())))
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
-    parts = F.when(key_hash.isin(*hot), parts_by_hash[key_hash]).otherwise(1)
+    parts = _parts_of(key, rows.schema[key].dataType, hot)
     # Unlike a random salt, the partition's number is the same when a lost task runs again.
-    own_part, every_part = F.spark_partition_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
-    return rows.withColumn("_salt", own_part), partners.withColumn("_salt", every_part), ["_salt"]
+    return rows.withColumn("_salt", F.spark_partition_id() % parts), _in_every_part(partners, parts), ["_salt"]
 
 
 def _test_membership(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, salted: bool) -> DataFrame:

@@ -19,7 +19,8 @@ class Tiling:
 
     ``rows`` is read a few times, in passes that all orderings share, so pass a stored table. Each ordering lists
     ascending sort-key parts of the same types, and must leave no ties. ``groups`` gives the first and the last
-    group that a row is in, numbered from 0. Like months, groups must not grow in number with the data.
+    group that a row is in, numbered from 0. Like months, groups must not grow in number with the data. Pass
+    the ``size`` of a table without groups if it is known, to save a count.
     """
 
     def __init__(
@@ -29,6 +30,7 @@ class Tiling:
         tiles: int,
         *,
         groups: tuple[Column | int, Column | int] = (0, 0),
+        size: int | None = None,
     ):
         if tiles < 1:
             raise ValueError("tiles must be at least 1")
@@ -36,11 +38,12 @@ class Tiling:
         spanned = rows.withColumns({"_first": F.lit(groups[0]), "_last": F.lit(groups[1])})
 
         total, members = 0, Counter()
-        for first, last, count in spanned.groupBy("_first", "_last").count().collect():
+        counts = spanned.groupBy("_first", "_last").count().collect() if size is None else [(0, 0, size)]
+        for first, last, count in counts:
             total += count
             members.update(dict.fromkeys(range(first, last + 1), count))
         self.group_sizes = [members[group] for group in range(max(members, default=0) + 1)]
-        ends = [Group(size, _tile_ends(size, tiles)) for size in self.group_sizes]
+        ends = [Group(count, _tile_ends(count, tiles)) for count in self.group_sizes]
 
         each_key = F.posexplode(F.array(*self._keys.values())).alias("ordering", "key")
         keys = spanned.select(F.sequence("_first", "_last").alias("groups"), each_key)
@@ -54,9 +57,11 @@ class Tiling:
         return rows.drop("_cuts_below")
 
 
-def with_tiles(rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int) -> DataFrame:
+def with_tiles(
+    rows: DataFrame, orderings: Mapping[str, Sequence[Column]], tiles: int, *, size: int | None = None
+) -> DataFrame:
     """Add one column per ordering with each row's tile in the whole table. See :class:`Tiling`."""
-    return Tiling(rows, orderings, tiles).apply(rows)
+    return Tiling(rows, orderings, tiles, size=size).apply(rows)
 
 
 def _tile_ends(size: int, tiles: int) -> list[int]:

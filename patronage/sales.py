@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import line_cents, to_amount
 from patronage.operators.groups import repeat_rows
-from patronage.operators.joins import HotKeys, hot_keys, salted_join
+from patronage.operators.joins import HotKeys, salted_join
 from patronage.schemas import ACCOUNT, CATEGORY, CLEAN, DELIVERED, PERSON
 from patronage.shop import Shop
 
@@ -28,9 +28,9 @@ def order_lines(shop: Shop, *, status: str = DELIVERED) -> DataFrame:
     """One row per combination of a delivered order, a line of it and a row of its account."""
     order_rows = orders_with_status(shop.orders, status)
     details = [ACCOUNT, PERSON, "customer_state", "purchased_at"]
-    hot = hot_keys(order_rows, ACCOUNT, "order_id")
-    buyers = buyer_orders(order_rows, account_owners(shop, "customer_state"), details, hot)
-    return repeat_rows(salted_join(shop.order_items, buyers, "order_id"), F.col("copies")).select(
+    buyers = buyer_orders(order_rows, account_owners(shop, "customer_state"), details, shop.hot_keys("orders"))
+    lines = salted_join(shop.order_items, buyers, "order_id", hot=shop.hot_keys("order_items"))
+    return repeat_rows(lines, F.col("copies")).select(
         "order_id",
         "order_item_id",
         ACCOUNT,
@@ -52,23 +52,18 @@ def product_listings(shop: Shop) -> DataFrame:
     return shop.products.groupBy("product_id", CATEGORY).agg(F.count("*").alias("product_copies"))
 
 
-def _hot_lines(shop: Shop) -> HotKeys:
-    return hot_keys(shop.order_items, "order_id", "product_id")
-
-
 def _by_order(rows: DataFrame, details: Sequence[str], hot: HotKeys) -> GroupedData:
-    """Group by order and details ahead of a join on it. Unless an order may be hot, one shuffle serves both."""
-    is_known_to_be_even = hot["order_id"] == {}
-    return (rows.repartition("order_id") if is_known_to_be_even else rows).groupBy("order_id", *details)
+    """Group by order and details ahead of a join on it. Unless an order is hot, one shuffle serves both."""
+    return (rows if hot["order_id"] else rows.repartition("order_id")).groupBy("order_id", *details)
 
 
-def line_totals(shop: Shop, *details: str, hot: HotKeys | None = None) -> DataFrame:
+def line_totals(shop: Shop, *details: str) -> DataFrame:
     """``line_rows`` and ``cents`` per order and detail. Asking for the category drops unlisted products."""
     lines, copies = shop.order_items, F.lit(1)
     if not details:
         return lines.groupBy("order_id").agg(F.count("*").alias("line_rows"), F.sum(line_cents()).alias("cents"))
 
-    hot = hot or _hot_lines(shop)
+    hot = shop.hot_keys("order_items")
     if CATEGORY in details:
         lines = salted_join(lines, product_listings(shop), "product_id", hot=hot)
         copies = F.col("product_copies")
@@ -102,11 +97,11 @@ def sales_to(accounts: DataFrame, shop: Shop, *details: str, status: str = DELIV
     of_line = [name for name in details if name != "purchased_at"]
 
     order_rows = orders_with_status(shop.orders, status)
-    hot = hot_keys(order_rows, ACCOUNT, "order_id")
+    hot = shop.hot_keys("orders")
     orders = buyer_orders(order_rows, accounts, of_order, hot)
     # Without details an order has one row of lines, however many it had. With them, either side can be hot.
-    hot_lines = _hot_lines(shop) if of_line else {"order_id": {}}
-    lines = line_totals(shop, *of_line, hot=hot_lines)
+    hot_lines = shop.hot_keys("order_items") if of_line else {"order_id": {}}
+    lines = line_totals(shop, *of_line)
     if hot_lines["order_id"]:
         joined = salted_join(lines, orders, "order_id", hot=hot_lines)
     else:

@@ -18,7 +18,7 @@ from patronage.operators.tiles import with_tiles
 from patronage.sales import sales
 from patronage.schemas import DELIVERED, PERSON, SEGMENT
 from patronage.shop import Shop
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize_and_measure
 
 QUARTILES = 4
 SCORED_MEASURES = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
@@ -117,8 +117,8 @@ def segment_buyers(
 
     The measures are computed at once and stored, so the result is a plain scan that is cheap to reuse.
     """
-    measures = materialize(buyer_measures(shop, status=status))
-    scored = with_scores(measures, scores, recent_is_high=recent_is_high, tiles=tiles)
+    measures, counted = materialize_and_measure(buyer_measures(shop, status=status), size=F.count("*"))
+    scored = with_tiles(measures, score_orderings(scores, recent_is_high=recent_is_high), tiles, **counted)
     return scored.withColumn(SEGMENT, segment_name(rules))
 
 

@@ -8,15 +8,20 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.cleaning.tables import clean_table
-from patronage.schemas import CLEAN
+from patronage.operators.joins import HotKeys, hot_keys
+from patronage.schemas import ACCOUNT, CLEAN
 from patronage.sources.parquet import read_raw
 
+# The columns on which the two large tables are joined.
+_JOIN_KEYS = {"orders": (ACCOUNT, "order_id"), "order_items": ("order_id", "product_id")}
+
 
 class Shop:
     """A shop's clean tables. Each is opened on first use, so a job needs only those that it reads."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = open_table
+        self._hot_keys: dict[str, HotKeys] = {}
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Shop:
@@ -35,7 +40,15 @@ class Shop:
 
     def replacing(self, **tables: DataFrame) -> Shop:
         """This shop with some of its tables exchanged."""
-        return Shop(lambda table: tables[table] if table in tables else getattr(self, table))
+        shop = Shop(lambda table: tables[table] if table in tables else getattr(self, table))
+        shop._hot_keys = {table: hot for table, hot in self._hot_keys.items() if table not in tables}
+        return shop
+
+    def hot_keys(self, table: str) -> HotKeys:
+        """The hot values among the join keys of the orders or the lines. Each table is sampled only once."""
+        if table not in self._hot_keys:
+            self._hot_keys[table] = hot_keys(getattr(self, table), *_JOIN_KEYS[table])
+        return self._hot_keys[table]
 
     @cached_property
     def customers(self) -> DataFrame:

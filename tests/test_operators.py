@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patronage.operators import selection
 from patronage.operators.communities import find_communities
 from patronage.operators.components import connected_components
 from patronage.operators.groups import repeat_rows, top_per_group
@@ -24,11 +23,6 @@ from tests.support import assert_same_rows, frame, in_order
 NULLS_LAST = (F.asc_nulls_last, F.desc_nulls_last)
 
 
-@pytest.fixture(params=[0, selection.LARGEST_UNCUT_TABLE], ids=["in ranges", "whole"])
-def either_way_of_sorting(request, monkeypatch):
-    monkeypatch.setattr(selection, "LARGEST_UNCUT_TABLE", request.param)
-
-
 def measured_people(spark, size):
     """People with heavily tied and partly missing values, each present from a first to a last month."""
     random = Random(size)
@@ -47,14 +41,12 @@ def with_ntile_both_ways(people, tiles, group):
     return people.select("*", *(F.ntile(tiles).over(order) for order in orders))
 
 
-@pytest.mark.usefixtures("either_way_of_sorting")
 @pytest.mark.parametrize("size, tiles", [(0, 4), (3, 4), (10, 1), (10, 4), (3001, 4), (3001, 100)])
 def test_tiles_equal_ntile(spark, size, tiles):
     people = measured_people(spark, size)
     assert_same_rows(with_tiles(people, both_ways(), tiles), with_ntile_both_ways(people, tiles, F.lit(0)))
 
 
-@pytest.mark.usefixtures("either_way_of_sorting")
 @pytest.mark.parametrize("size", [5, 3001])
 def test_overlapping_groups_are_each_tiled_on_their_own(spark, size):
     people = measured_people(spark, size)

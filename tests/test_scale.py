@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage import Shop
+from patronage import shop as shop_module
 from patronage.baskets.network import CoPurchases
 from patronage.catalog import all_queries
 from patronage.cohorts import queries as cohorts
 from patronage.definitions import sql_definitions
-from patronage.operators import joins, selection
+from patronage.operators import joins
 from patronage.operators.joins import matching, salted_join
 from patronage.sales import sales
 from patronage.segments import rfm
 from patronage.settings import session_settings
-from patronage.sources import files
 from patronage.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_same_rows, sample_dir
 
@@ -110,7 +110,17 @@ def test_the_partners_of_a_best_seller_are_cut_down_before_they_are_shuffled(sho
     ["order_lines", "top_categories_by_segment", "rfm_monthly_snapshots", "validated_load", "order_items_upsert"],
 )
 def test_salting_and_ranges_change_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(files, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(selection, "LARGEST_UNCUT_TABLE", 0)
     assert_matches_sql(all_queries()[name](spark, awkward_dir), sql_definitions()[name], awkward_dir)
+
+
+def test_each_table_is_sampled_for_hot_keys_only_once(spark, monkeypatch):
+    sampled = []
+
+    def record(table, *columns):
+        sampled.append(columns)
+        return joins.hot_keys(table, *columns)
+
+    monkeypatch.setattr(shop_module, "hot_keys", record)
+    all_queries()["top_categories_by_segment"](spark, sample_dir("sf0.001"))
+    assert sampled == [("customer_id", "order_id"), ("order_id", "product_id")]

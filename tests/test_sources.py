@@ -14,11 +14,11 @@ from patronage.sources.database import (
     database_from_environment,
     database_or_stand_in,
 )
-from patronage.sources.files import is_one_small_file, make_transient_folder
+from patronage.sources.files import exists, make_transient_folder
 from patronage.sources.parallel import for_each_at_once
 from patronage.sources.parquet import read_raw
-from patronage.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import assert_same_rows, failing, frame, in_order, write_tables
+from patronage.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
+from tests.support import assert_same_rows, failing, frame, in_order
 
 # These credentials are made up for the test, and nothing connects with them.
 ENVIRONMENT = {"DB_USER": "ann", "DB_PASSWORD": "made-up", "DB_HOST": "db.invalid", "DB_PORT": "5432", "DB_NAME": "s"}
@@ -92,10 +92,13 @@ def test_compaction_changes_neither_the_table_nor_its_past(spark, tmp_path, monk
     assert_same_rows(table.read(before=2), [("a", 1), ("b", 0), ("b", 0), (None, 1)])
 
 
-def test_a_small_table_is_recognized_in_a_folder_with_an_awkward_name(spark, tmp_path):
-    folder = write_tables(tmp_path / "100% größer + mehr", {})
-    assert is_one_small_file(read_raw(spark, folder, "orders"))
-    assert not is_one_small_file(materialize(spark.range(9, numPartitions=2)))
+def test_only_a_scratch_table_can_be_discarded(spark, tiny_dir):
+    step = materialize(spark.range(3))
+    paths = step.inputFiles()
+    discard(step)
+    assert paths and not any(exists(spark, path) for path in paths)
+    with pytest.raises(ValueError, match="scratch table"):
+        discard(read_raw(spark, tiny_dir, "orders"))
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):
