@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patronage.changes.feeds import Feeds
 from patronage.changes.merge import apply_changes
 from patronage.functions.literals import constant
+from patronage.functions.money import CENTS
 from patronage.operators.groups import union_all
 from patronage.operators.joins import join_nulls_equal, matching, not_matching
 from patronage.sales import account_owners
@@ -16,9 +17,9 @@ from patronage.sources.parallel import for_each_at_once
 from patronage.sources.scratch import materialize
 from patronage.sources.versioned import VersionedTable
 
-_TOTALS = f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, cents bigint"
+_TOTALS = f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, cents {CENTS}"
 _SEGMENTS = (
-    f"{PERSON} string, recency_days bigint, frequency bigint, cents bigint,"
+    f"{PERSON} string, recency_days bigint, frequency bigint, cents {CENTS},"
     f" r_score bigint, f_score bigint, m_score bigint, {SEGMENT} string"
 )
 _MEASURED_COLUMNS = {

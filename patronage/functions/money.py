@@ -1,23 +1,33 @@
 """Exact money arithmetic.
 
 A distributed sum of doubles depends on how rows are partitioned, which can move a cent and with it a
-quartile boundary. Amounts therefore travel as whole cents and become doubles only in results.
+quartile boundary. Amounts therefore travel as whole cents, with room for 38 digits, and become
+doubles only in results.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronage.functions.missing import is_finite
+
+CENTS = "decimal(38,0)"
+# The cents of a smaller amount leave four digits for their sum.
+AMOUNT_LIMIT = 1e32
 # Below this amount, two different numbers of cents are never the same double.
 _EXACT_IN_DOUBLE = 1e12
 
 
 def to_cents(amount: Column) -> Column:
-    """Whole cents, halves away from zero; null for null, NaN, infinity and amounts of 17 digits or more."""
+    """Whole cents, halves away from zero; null for null, NaN and infinity. An amount past the limit is an error."""
     nearest = F.rint(amount * 100)
     already_whole = (nearest / 100 == amount) & (F.abs(amount) < _EXACT_IN_DOUBLE)
-    # The decimal cast is exact but slow, so only amounts with fractions of a cent take it.
-    exact = amount.try_cast("decimal(18,2)") * 100
-    return F.when(already_whole, nearest.cast("long")).otherwise(exact.cast("long"))
+    too_large = F.concat(F.lit("This amount is too large to add up exactly: "), amount.cast("string"))
+    # The decimal cast is exact but slow, so only huge amounts and those with fractions of a cent take it.
+    return (
+        F.when(already_whole, wide(nearest.cast("long")))
+        .when(F.abs(amount) < AMOUNT_LIMIT, wide(amount.cast("decimal(34,2)") * 100))
+        .when(is_finite(amount), F.raise_error(too_large))
+    )
 
 
 def to_amount(cents: Column | str) -> Column:
@@ -32,12 +42,13 @@ def line_cents() -> Column:
 
 def wide(integer: Column) -> Column:
     """An integer with room for 38 digits, for products that would overflow 64 bits."""
-    return integer.cast("decimal(38,0)")
+    return integer.cast(CENTS)
 
 
 def divide_truncated(numerator: Column, denominator: Column) -> Column:
     """The exact quotient of two integers, cut towards zero; null for a zero denominator."""
-    return F.call_function("div", numerator, F.when(denominator != 0, denominator))
+    numerator, denominator = wide(numerator), wide(denominator)
+    return wide((numerator - F.try_mod(numerator, denominator)) / F.nullifzero(denominator))
 
 
 def divide_rounded(numerator: Column, denominator: Column) -> Column:
@@ -49,4 +60,4 @@ def divide_rounded(numerator: Column, denominator: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """One integer as a percentage of another, exact to two places; null if the whole is zero."""
-    return divide_rounded(wide(part) * 10_000, whole) / 100
+    return to_amount(divide_rounded(wide(part) * 10_000, whole))

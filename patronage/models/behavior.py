@@ -26,8 +26,6 @@ _ACTIVITY_DECAY_DAYS = 180
 _BASE_ACTIVITY = 0.02
 # A person's own order value is blended with this many orders of the typical value.
 _TYPICAL_ORDERS = 3
-# An order worth more than this share of all orders is not expected to recur at its full value.
-_ORDINARY_SHARE = 0.999
 
 _FEATURES = ("log_recency", "root_recency", "log_tenure", "one_over_orders", "lull", "is_active")
 
@@ -85,11 +83,14 @@ def churn_risk(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS, back
     )
 
 
-def predicted_value(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS, backtest: bool = True) -> DataFrame:
+def predicted_value(
+    shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS, backtest: bool = True, ordinary_share: float = 0.999
+) -> DataFrame:
     """Each earlier buyer's expected spend in the period, beside their past and actual spend.
 
     A Poisson model scales a person's recent activity into a number of orders. Each is valued at the person's
-    mean order value, drawn towards that of the typical buyer while they have few orders.
+    mean order value, drawn towards that of the typical buyer while they have few orders. An order worth more than
+    the ``ordinary_share`` of all orders is expected to recur at only that value; a share of 1 takes it in full.
     """
     held_out = horizon if backtest else 0
     daily = dated_sales(shop).groupBy(PERSON, day_of("purchased_at").alias("day"))
@@ -99,8 +100,8 @@ def predicted_value(shop: Shop, model_path: str, *, horizon: int = HORIZON_DAYS,
         earlier, model_path, label="next_orders", numbers=_FEATURES, family="poisson", offset="log_activity"
     )
 
-    past_values = days.where(F.col("age") > held_out).select((F.col("cents") / F.col("orders")).alias("value"))
-    ceiling = past_values.agg(F.percentile_approx("value", _ORDINARY_SHARE)).scalar()
+    past_values = days.where(F.col("age") > held_out).selectExpr("double(cents) / orders AS value")
+    ceiling = past_values.agg(F.percentile_approx("value", ordinary_share)).scalar()
     days = days.withColumn("ordinary_cents", F.least(F.zeroifnull("cents"), F.col("orders") * ceiling))
     latest = materialize(_as_known(days, held_out, horizon, "orders", "cents", "ordinary_cents"))
     spent = F.greatest("past_ordinary_cents", F.lit(0))

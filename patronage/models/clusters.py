@@ -11,12 +11,17 @@ from patronage.segments.rfm import with_monetary
 from patronage.sources.parquet import replace_table
 
 MEASURES = ("recency_days", "frequency", "monetary")
+# Every step of k-means lowers its cost, so it ends without a limit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
-def cluster_buyers(segments: DataFrame, output_dir: str, *, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_buyers(
+    segments: DataFrame, output_dir: str, *, clusters: int = 5, tolerance: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Add a k-means ``cluster_id`` to every fully measured buyer, and store the scaling and the centers.
 
-    Measures are heavy-tailed, so the clusters are found on their standardized logarithms.
+    Measures are heavy-tailed, so the clusters are found on their standardized logarithms. The search runs until no
+    center moves by more than ``tolerance`` standard deviations.
     """
     spark = segments.sparkSession
     buyers = with_monetary(segments).select(PERSON, *MEASURES, SEGMENT).dropna()
@@ -28,7 +33,7 @@ def cluster_buyers(segments: DataFrame, output_dir: str, *, clusters: int = 5, s
     if scaling:
         point = [(logs[name] - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
         points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=_UNTIL_CONVERGED, tol=tolerance).fit(points)
         centers = [(number, *center.tolist()) for number, center in enumerate(model.clusterCenters())]
         assigned = model.transform(points)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.literals import literal_rows
 from patronage.operators.groups import union_all
-from patronage.sources.scratch import materialize_and_measure
+from patronage.sources.scratch import discard, materialize_and_measure
 
 # Text features are hashed into this many slots, so unseen and dirty values need no dictionary.
 _TEXT_SLOTS = 256
@@ -30,10 +30,12 @@ def fit_and_store(
     texts: Sequence[str] = (),
     family: Literal["binomial", "poisson"] = "binomial",
     offset: str | None = None,
+    max_passes: int = 100,
 ) -> PipelineModel:
     """Fit a model, store it at the path and return it as loaded from there. It adds a column ``prediction``.
 
-    Reweighted least squares needs only a handful of passes, each of which aggregates one small matrix.
+    Reweighted least squares needs only a handful of passes, each of which aggregates one small matrix. A fit
+    that has not converged after ``max_passes`` is an error.
     """
     inputs = [*numbers, *texts, *([offset] if offset else [])]
     weighted = examples.select(F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"), *inputs)
@@ -43,9 +45,13 @@ def fit_and_store(
     hashing = [FeatureHasher(inputCols=list(texts), outputCol="hashed", numFeatures=_TEXT_SLOTS)] if texts else []
     assembly = VectorAssembler(inputCols=[*numbers, *(["hashed"] if texts else [])], outputCol="features")
     regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_PENALTY / sizes["examples"], tol=1e-3
+        family=family, weightCol="weight", regParam=_PENALTY / sizes["examples"], tol=1e-3, maxIter=max_passes
     )
     if offset:
         regression.setOffsetCol(offset)
-    Pipeline(stages=[*hashing, assembly, regression]).fit(training).write().overwrite().save(path)
+    model = Pipeline(stages=[*hashing, assembly, regression]).fit(training)
+    if model.stages[-1].summary.numIterations >= max_passes:
+        raise RuntimeError(f"The model of {label} has not converged in {max_passes} passes")
+    model.write().overwrite().save(path)
+    discard(training)
     return PipelineModel.load(path)

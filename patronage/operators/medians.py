@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 
 def value_counts_with_median(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """One row per group and non-null integer value, with its ``count``, the ``group_size`` and the ``median``."""
+    """One row per group and non-null value, with its ``count``, the ``group_size`` and the ``median``.
+
+    The median is the mean of the ``lower_middle`` and the ``upper_middle`` value.
+    """
     whole = Window.partitionBy(group)
     counts = rows.dropna(subset=value).groupBy(group, value).count()
     counts = counts.withColumns(
@@ -14,4 +17,5 @@ def value_counts_with_median(rows: DataFrame, group: str, value: str) -> DataFra
     past_middle = F.col("reached") * 2 - F.col("group_size")
     lower_middle = F.min(F.when(past_middle >= 0, F.col(value))).over(whole)
     upper_middle = F.min(F.when(past_middle > 0, F.col(value))).over(whole)
-    return counts.withColumn("median", (lower_middle + upper_middle) / 2).drop("reached")
+    middles = counts.withColumns({"lower_middle": lower_middle, "upper_middle": upper_middle}).drop("reached")
+    return middles.withColumn("median", F.col("lower_middle") / 2 + F.col("upper_middle") / 2)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from patronage.functions.literals import literal_rows
-from patronage.functions.missing import named, nullify_missing
-from patronage.functions.money import to_amount, to_cents
+from patronage.functions.missing import is_finite, named, nullify_missing
+from patronage.functions.money import AMOUNT_LIMIT, to_amount, to_cents
 from patronage.functions.times import day_of
 from patronage.operators.groups import union_all
 from patronage.operators.joins import salted_join
@@ -85,20 +85,30 @@ def timeline_faults(orders: DataFrame) -> DataFrame:
 
 
 def price_outliers(order_items: DataFrame, *, factor: int = 10) -> DataFrame:
-    """Lines priced more than ``factor`` times above or below the exact median of their product."""
-    lines = order_items.select("order_id", "order_item_id", "product_id", to_cents(F.col("price")).alias("cents"))
-    lines = lines.where(F.col("product_id").isNotNull() & (F.col("cents") > 0))
-
-    cents, median = F.col("cents").cast("double"), F.col("median")
-    direction = F.when(cents > median * factor, "high").when(cents * factor < median, "low")
-    prices = value_counts_with_median(lines, "product_id", "cents")
-    outlying = prices.withColumn("direction", direction).dropna(subset="direction")
-    return salted_join(lines, materialize(outlying), ["product_id", "cents"]).select(
+    """Lines priced more than ``factor`` times above or below the exact median of their product.
+
+    Every finite price takes part. Prices are compared in exact cents, or as doubles if they are too large for that.
+    """
+    price, median = F.col("price"), F.col("median")
+    rounded = F.when(is_finite(price), F.round(price, 2))
+    lines = order_items.select("order_id", "order_item_id", "product_id", rounded.alias("price"))
+    lines = lines.where(F.col("product_id").isNotNull() & (price > 0))
+
+    def direction(value: Column, middle: Column) -> Column:
+        return F.when(value > middle * factor, "high").when(value * factor < middle, "low")
+
+    twice_the_median = to_cents(F.col("lower_middle")) + to_cents(F.col("upper_middle"))
+    in_cents = F.when(F.greatest(price, "upper_middle") < AMOUNT_LIMIT, direction(to_cents(price) * 2, twice_the_median))
+    exact_median = F.when(F.col("upper_middle") < AMOUNT_LIMIT, to_amount(twice_the_median) / 2)
+    judged = value_counts_with_median(lines, "product_id", "price").withColumns(
+        {"direction": in_cents.otherwise(direction(price, median)), "median_price": exact_median.otherwise(median)}
+    )
+    return salted_join(lines, materialize(judged.dropna(subset="direction")), ["product_id", "price"]).select(
         "order_id",
         "order_item_id",
         "product_id",
-        to_amount("cents").alias("price"),
-        to_amount("median").alias("median_price"),
+        "price",
+        "median_price",
         F.col("group_size").alias("product_lines"),
         "direction",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronage.cleaning.tables import clean_orders
 from patronage.cohorts.orders import known_owners
 from patronage.cohorts.retention import CELL, with_cohort, with_rates
+from patronage.functions.money import CENTS
 from patronage.functions.times import month_of
 from patronage.operators.groups import union_all
 from patronage.operators.joins import hot_keys, matching
@@ -30,7 +31,7 @@ class CustomerTotals(StreamJob):
         self.buyers = materialize(buyer_orders(delivered, account_owners(shop), [PERSON], hot))
         self.totals = self._keyed_table(
             "customer_totals",
-            f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, line_rows bigint, cents bigint",
+            f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, line_rows bigint, cents {CENTS}",
             [PERSON],
         )
         self.seen_orders = self._table("seen_orders", "order_id string")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from patronage.changes.feeds import new_purchases
 from patronage.cleaning.tables import clean_order_items
 from patronage.functions.missing import is_finite
-from patronage.functions.money import line_cents, to_amount
+from patronage.functions.money import CENTS, line_cents, to_amount
 from patronage.functions.times import day_of, interval, slot_of, to_wall_clock
 from patronage.operators.groups import union_all
 from patronage.schemas import CATEGORY, CLEAN, UNKNOWN_CATEGORY
@@ -86,7 +86,7 @@ class RevenueWindows(StreamJob):
         self.categories = materialize(categories.withColumn("salt", _every_salt()))
         self.windows = self._keyed_table(
             "revenue_windows",
-            f"start timestamp_ntz, slides_ahead bigint, {CATEGORY} string, line_rows bigint, cents bigint",
+            f"start timestamp_ntz, slides_ahead bigint, {CATEGORY} string, line_rows bigint, cents {CENTS}",
             ["start", "slides_ahead", CATEGORY],
         )
 

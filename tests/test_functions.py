@@ -30,13 +30,22 @@ def apply_to(spark, data_type, values, function):
 
 def test_cents_are_rounded_as_the_amount_is_written(spark):
     random = Random(0)
-    amounts = [1.005, -1.005, 2.675, 0.004, 1e15] + [round(random.uniform(-1e4, 1e4), 3) for _ in range(500)]
+    amounts = [1.005, -1.005, 2.675, 0.004, 1e15, 1e16, -9.9e31] + [round(random.uniform(-1e4, 1e4), 3) for _ in range(500)]
     expected = {amount: int((Decimal(repr(amount)) * 100).quantize(1, ROUND_HALF_UP)) for amount in amounts}
     assert apply_to(spark, "double", amounts, to_cents) == expected
 
 
 def test_unusable_amounts_have_no_cents(spark):
-    assert set(apply_to(spark, "double", [None, float("nan"), float("inf"), -1e300], to_cents).values()) == {None}
+    assert set(apply_to(spark, "double", [None, float("nan"), float("inf"), -float("inf")], to_cents).values()) == {None}
+
+
+def test_an_amount_that_cannot_be_added_up_exactly_is_an_error(spark):
+    with pytest.raises(Exception, match="too large"):
+        apply_to(spark, "double", [-1e300], to_cents)
+
+
+def test_a_tiny_assumption_keeps_its_value():
+    assert Ratio.constant(1e-7) == Ratio(1, 10**7) and Ratio.constant(0.1 + 0.2) == Ratio(3, 10)
 
 
 def test_quotients_are_exact_with_halves_away_from_zero(spark):
