@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.csv_text import first_record, parse_as, split_fields, split_records
 from patronage.functions.missing import null_if_token
-from patronage.operators.groups import first_per_group
+from patronage.operators.groups import first_per_group, spread
 from patronage.schemas import SHOP_TABLES, TYPED
 from patronage.sources.parquet import replace_tables
 from patronage.sources.scratch import materialize
@@ -71,8 +71,9 @@ def data_records(uploads: DataFrame, ledger: DataFrame | None = None) -> DataFra
     """One row per data record of the loaded uploads: ``record_number``, ``fields`` and the header's ``columns``."""
     ledger = upload_ledger(uploads) if ledger is None else ledger
     loaded = ledger.where(F.col("status") == LOADED).select("upload_id", "columns")
-    contents = uploads.select("upload_id", "target_table", "content").repartition("upload_id")
-    records = contents.join(loaded, "upload_id").select(
+    contents = spread(uploads.select("upload_id", "target_table", "content"), "upload_id")
+    # Left to itself, Spark may broadcast the contents, and then parse them all in the ledger's few tasks.
+    records = contents.join(loaded.hint("shuffle_hash"), "upload_id").select(
         "upload_id", "target_table", "columns", F.posexplode(split_records(F.col("content"))).alias("index", "text")
     )
     return records.where(F.col("index") > 0).select(

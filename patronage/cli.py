@@ -61,13 +61,14 @@ def validate(options: Namespace) -> None:
 
 def load_tables(options: Namespace) -> None:
     """Clean the five CSV exports and replace the four stored tables."""
-    _show(load.describe_tables(load.load_csv_exports(_session(), options.input_dir, options.output_dir)))
+    tables = load.load_csv_exports(_session(), options.input_dir, options.output_dir)
+    _show(load.describe_tables(tables, count_distinct=False))
 
 
 def load_database(options: Namespace) -> None:
     """Clean the five exports and replace the four tables in the database that the DB_* variables name."""
     database = database_from_environment()
-    _show(load.status_overview(load.load_database(load.open_shop(_raw_reader(options)), database)))
+    _show(load.status_overview(load.load_database(load.open_shop(_session(), _raw_reader(options)), database)))
 
 
 def refresh(options: Namespace) -> None:

@@ -14,7 +14,7 @@ from patronage.sources.parquet import output_folder, read_raw
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the four clean tables in the environment's database, and sum up what it then holds."""
     database = database_or_stand_in(spark)
-    shop = load.open_shop(partial(read_raw, spark, data_dir))
+    shop = load.open_shop(spark, partial(read_raw, spark, data_dir))
     return load.status_overview(load.load_database(shop, database))
 
 

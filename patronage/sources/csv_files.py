@@ -1,17 +1,24 @@
 """CSV files with a header, read and written so that text survives unchanged."""
 
-from collections.abc import Sequence
+import csv
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.cleaning.tables import standardize_column_names
-from patronage.functions.missing import NULL_TOKENS, named, nullify_missing
+from patronage.functions.missing import NULL_TOKENS, nullify_missing
+from patronage.operators.groups import union_all
 from patronage.schemas import RAW
+from patronage.sources.csv_records import CsvLines
+from patronage.sources.files import replacing
 
-# RFC 4180 doubles a quote where Spark would escape it. Files of one folder must agree on their header.
-_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+# RFC 4180 doubles a quote where Spark would escape it.
+_QUOTING = {"escape": '"'}
+_READ_OPTIONS = {"header": True, "multiLine": True, "enforceSchema": False, **_QUOTING}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -32,29 +39,35 @@ def read_csv(
     """Read a CSV file, or a folder of them, leniently.
 
     Declared columns are found by their standardized header name and must all be there; a value that does
-    not fit its type becomes null. Other columns stay text. Without a schema, Spark infers the types.
-    Quoted line breaks make a file unsplittable, so deliver a large table as a folder of parts.
+    not fit its type becomes null. Other columns stay text. Every file is read by as many tasks as its size calls
+    for, and the files of a folder may differ in column order and line ends.
+
+    Without a schema, Spark infers the types. It then reads each file in one task, and they must share their header.
     """
-    fields = spark.read.csv(path, inferSchema=True, **_READ_OPTIONS) if schema is None else _read_text(spark, path)
-    table = nullify_missing(standardize_column_names(fields), null_tokens)
     if schema is None:
-        return table
-    absent = [name for name in schema.names if name not in table.columns]
+        inferred = spark.read.csv(path, inferSchema=True, **_READ_OPTIONS)
+        return nullify_missing(standardize_column_names(inferred), null_tokens)
+    parts = [standardize_column_names(part) for part in _text_by_header(spark, path)]
+    absent = [name for name in schema.names if not parts or any(name not in part.columns for part in parts)]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    table = nullify_missing(union_all(parts), null_tokens)
     return table.withColumns({field.name: table[field.name].try_cast(field.dataType) for field in schema})
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text. Left to detect CRLF line ends by itself, Spark would also rewrite those inside quotes."""
-    fields = spark.read.csv(path, lineSep="\n", **_READ_OPTIONS)
-    header = spark.read.text(path, lineSep="\n").first()
-    if header is None or not header.value.endswith("\r"):
-        return fields
-    first, last = fields.columns[0], fields.columns[-1]
-    is_empty_line = named(first).eqNullSafe("\r") & (F.concat_ws("", *map(named, fields.columns)) == "\r")
-    without_line_end = F.regexp_replace(named(last), r"\r\z", "")
-    return fields.where(~is_empty_line).withColumn(last, without_line_end).withColumnRenamed(last, last.rstrip("\r"))
+def _text_by_header(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """For each distinct header, the fields of all files that have it, as text."""
+    lines = CsvLines(spark, path)
+    headers, records = lines.headers, lines.records() if lines.has_quoted_breaks else None
+    for header in dict.fromkeys(headers.values()):
+        names = (name or f"_c{place}" for place, name in enumerate(next(csv.reader([header]))))
+        fields = StructType([StructField(name, StringType()) for name in names])
+        if records is None:
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in headers if headers[file] == header]
+            yield spark.read.csv(path if len(paths) == len(headers) else paths, fields, header=True, **_QUOTING)
+        else:
+            own = records.where(F.col("header") == header)
+            yield own.select(F.inline(F.array(F.from_csv("text", fields.toDDL(), _QUOTING))))
 
 
 def read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -64,7 +77,8 @@ def read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at the path with CSV parts. Null is an empty field, and empty text is ``""``."""
-    rows.write.csv(path, mode="overwrite", **_WRITE_OPTIONS)
+    with replacing(rows.sparkSession, path) as beside:
+        rows.write.csv(beside, **_WRITE_OPTIONS)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

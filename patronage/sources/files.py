@@ -1,7 +1,14 @@
-"""File checks through Hadoop's file system API, so that any path Spark can read will do."""
+"""Files through Hadoop's file system API, so that any path Spark can read will do."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 def locate(spark: SparkSession, path: str):
     """The file system that serves a path, and the path in its terms."""
@@ -36,3 +43,24 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write to, which takes the place of the given one only once the block has succeeded.
+
+    What stood there before is not deleted. It is kept in the folder ``_superseded`` beside it, for its owner to
+    restore or to expire.
+    """
+    file_system, target = locate(spark, path)
+    parent, name = file_system.makeQualified(target).getParent().toString(), target.getName()
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    (_, new), (_, old) = locate(spark, f"{parent}/_{name}-{stamp}"), locate(spark, f"{parent}/{SUPERSEDED}/{name}-{stamp}")
+    try:
+        yield new.toString()
+    except BaseException:
+        file_system.delete(new, True)
+        raise
+    is_free = not file_system.exists(target) or (file_system.mkdirs(old.getParent()) and file_system.rename(target, old))
+    if not (is_free and file_system.rename(new, target)):
+        raise OSError(f"Could not put {new.toString()} in the place of {path}")

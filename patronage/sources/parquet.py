@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.schemas import FEEDS, RAW
+from patronage.sources.files import replacing
 from patronage.sources.parallel import for_each_at_once
 from patronage.sources.scratch import scratch_path
 
@@ -26,8 +27,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def replace_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at the path whole, and return it as read back."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Replace the table at the path whole, and return it as read back. A failed write leaves the old table."""
+    with replacing(rows.sparkSession, path) as beside:
+        rows.write.parquet(beside, partitionBy=partition_by)
     return _read_like(rows, path)
 
 

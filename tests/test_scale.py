@@ -124,3 +124,9 @@ def test_each_table_is_sampled_for_hot_keys_only_once(spark, monkeypatch):
     monkeypatch.setattr(shop_module, "hot_keys", record)
     all_queries()["top_categories_by_segment"](spark, sample_dir("sf0.001"))
     assert sampled == [("customer_id", "order_id"), ("order_id", "product_id")]
+
+
+def test_uploaded_files_are_not_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = executed_plan(all_queries()["csv_scan"](spark, sample_dir("sf0.001")))
+    assert re.search(r"\w+Join", plan)[0] == "ShuffledHashJoin"

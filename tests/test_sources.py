@@ -1,13 +1,17 @@
 """Files, versioned tables, scratch space and databases."""
 
+import csv
 from datetime import datetime
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
+from patronage.settings import session_settings
 from patronage.sources import versioned
 from patronage.sources.csv_files import read_csv, read_written_csv, write_csv
+from patronage.sources.csv_records import CsvLines
 from patronage.sources.database import (
     DatabaseSettingsError,
     EmbeddedDatabase,
@@ -16,9 +20,9 @@ from patronage.sources.database import (
 )
 from patronage.sources.files import exists, make_transient_folder
 from patronage.sources.parallel import for_each_at_once
-from patronage.sources.parquet import read_raw
+from patronage.sources.parquet import read_raw, replace_table
 from patronage.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
-from tests.support import assert_same_rows, failing, frame, in_order
+from tests.support import assert_same_rows, failing, frame
 
 # These credentials are made up for the test, and nothing connects with them.
 ENVIRONMENT = {"DB_USER": "ann", "DB_PASSWORD": "made-up", "DB_HOST": "db.invalid", "DB_PORT": "5432", "DB_NAME": "s"}
@@ -36,7 +40,7 @@ def test_csv_columns_are_matched_by_header_whatever_the_file_looks_like(spark, t
     path = tmp_path / "table.csv"
     path.write_bytes('\N{BYTE ORDER MARK}Unit Price,Note,ZIP\r\n1.5,"a\r\nb",007\r\njunk,N/A, NA\r\n'.encode())
     table = read_csv(spark, str(path), StructType.fromDDL("zip string, unit_price double"))
-    assert in_order(table, "zip", "unit_price", "note") == [("007", 1.5, "a\r\nb"), (" NA", None, None)]
+    assert_same_rows(table.select("zip", "unit_price", "note"), [("007", 1.5, "a\r\nb"), (" NA", None, None)])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -45,7 +49,39 @@ def test_line_ends_and_empty_lines_are_no_part_of_a_csv_table(spark, tmp_path, h
     path = tmp_path / "table.csv"
     path.write_bytes(line_end.join([header, '1,"x\ny"', "", "2,", ",", "3,z ", "4,last"]).encode())
     table = read_csv(spark, str(path), StructType.fromDDL("a bigint, b string"))
-    assert in_order(table) == [(1, "x\ny"), (2, None), (None, None), (3, "z "), (4, "last")]
+    assert_same_rows(table, [(1, "x\ny"), (2, None), (None, None), (3, "z "), (4, "last")])
+
+
+@pytest.mark.parametrize("pieces", [["a", ",", '"', " ", "é"], ["a", ",", '"', "\n", "\r", "\r\n", "\\"]])
+def test_one_file_is_read_exactly_by_many_tasks(spark, tmp_path, pieces):
+    random, path = Random(0), tmp_path / "table.csv"
+    rows = [tuple("".join(random.choices(pieces, k=random.randint(1, 9))) for _ in "ab") for _ in range(600)]
+    rows[300:300] = [("a", "b"), ("longer than a split", "".join(random.choices(pieces, k=3000)))]
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        assert len(CsvLines(spark, str(path)).splits) > 15
+        assert_same_rows(read_csv(spark, str(path), StructType.fromDDL("a string, b string")), rows)
+
+
+@pytest.mark.parametrize(("field", "text"), [('5" nail', '5" nail'), ('"a\r"', "a\r"), ('"a\nb\r"', "a\nb\r")])
+def test_the_parts_of_a_folder_may_differ_in_column_order_and_line_ends(spark, tmp_path, field, text):
+    (tmp_path / "one [1] 5%.csv").write_bytes(b'a,b\n1,3" pipe\n')
+    (tmp_path / "two.csv").write_bytes(f"a,b\r\n2,{field}\r\n3,a\r\n".encode())
+    (tmp_path / "three.csv").write_bytes(b"\nB,A\nz,4")
+    table = read_csv(spark, str(tmp_path), StructType.fromDDL("a bigint, b string"))
+    assert_same_rows(table.select("a", "b"), [(1, '3" pipe'), (2, text), (3, "a"), (4, "z")])
+
+
+def test_a_failed_replacement_leaves_the_old_table_and_a_good_one_sets_it_aside(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(frame(spark, PAIRS, [("a", 1)]), path)
+    with pytest.raises(Exception, match="planted failure"):
+        replace_table(failing(frame(spark, PAIRS, [("b", 2)])), path)
+    assert_same_rows(spark.read.parquet(path), [("a", 1)])
+    assert_same_rows(replace_table(spark.read.parquet(path).selectExpr("key", "value + 1 AS value"), path), [("a", 2)])
+    [previous] = (tmp_path / "_superseded").iterdir()
+    assert_same_rows(spark.read.parquet(str(previous)), [("a", 1)])
 
 
 def test_csv_types_are_inferred_without_a_schema_and_declared_columns_are_required(spark, tmp_path):
