@@ -4,6 +4,7 @@ Each check takes tables by name and returns one row per finding, so clean data g
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,44 @@ from patronage.sources.loading import UnreadableTableError, open_tables
 
 NEVER_NEGATIVE = {"order_items": ("price", "freight_value")}
 
+_FINDINGS = "array<struct<check_name:string,table_name:string,column_name:string,row_count:bigint>>"
+
 Tables = Mapping[str, DataFrame]
+# By the name of a check and of a column, the condition under which a row fails.
+Tests = dict[tuple[str, str | None], Column]
+
+
+def _count_findings(tables: Tables, tests: Callable[[str, DataFrame], Tests], *, by_copies: bool) -> DataFrame:
+    """In one pass over each table, how many rows fail each test. Tests that none fails get no row.
+
+    With ``by_copies``, identical rows are tested once, and the tests can see their number in ``_copies``.
+    """
+
+    def findings(table_name: str, table: DataFrame) -> DataFrame:
+        rows = table.withColumn("_copies", F.lit(1))
+        if by_copies:
+            rows = table.groupBy(*map(named, table.columns)).agg(F.count("*").alias("_copies"))
+        counts = [
+            F.struct(F.lit(check), F.lit(table_name), F.lit(column), F.sum(F.when(fails, F.col("_copies"))))
+            for (check, column), fails in tests(table_name, table).items()
+        ]
+        totals = (rows if counts else rows.limit(0)).agg(F.array(*counts).cast(_FINDINGS).alias("counts"))
+        return totals.select(F.inline("counts")).where("row_count > 0")
+
+    return union_all(findings(name, table) for name, table in tables.items())
+
 
+def _duplicate_test(*_: object) -> Tests:
+    return {("duplicate", None): F.col("_copies") > 1}
 
-def _count_per_column(table_name: str, table: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
-    """In one pass, how many rows fail each column's test. Columns in which none does get no row."""
-    counts = F.array(*(F.struct(F.lit(name), F.count_if(fails)) for name, fails in tests.items()))
-    totals = table.agg(counts.cast("array<struct<column_name:string,row_count:bigint>>").alias("counts"))
-    return totals.select(F.lit(table_name).alias("table_name"), F.inline("counts")).where("row_count > 0")
+
+def _missing_tests(_: str, table: DataFrame) -> Tests:
+    return {("missing", name): named(name).isNull() for name in table.columns}
+
+
+def _negative_tests(table_name: str, table: DataFrame, columns: Mapping[str, Iterable[str]] = NEVER_NEGATIVE) -> Tests:
+    present = [name for name in columns.get(table_name, ()) if name in table.columns]
+    return {("negative", name): named(name).try_cast("double") < 0 for name in present}
 
 
 def check_types(tables: Tables, declared: Mapping[str, StructType] = DECLARED) -> DataFrame:
@@ -45,31 +76,17 @@ def check_types(tables: Tables, declared: Mapping[str, StructType] = DECLARED) -
 
 def check_duplicates(tables: Tables) -> DataFrame:
     """Per table, the rows that have an identical twin. A pair counts 2, and nulls are equal."""
-
-    def duplicates(table_name: str, table: DataFrame) -> DataFrame:
-        groups = table.groupBy(*map(named, table.columns)).agg(F.count("*").alias("_copies"))
-        total = groups.where("_copies > 1").agg(F.sum("_copies").alias("row_count"))
-        return total.select(F.lit(table_name).alias("table_name"), "row_count").dropna()
-
-    return union_all(duplicates(name, table) for name, table in tables.items())
+    return _count_findings(tables, _duplicate_test, by_copies=True).select("table_name", "row_count")
 
 
 def check_missing(tables: Tables) -> DataFrame:
     """The number of nulls in each column that has any."""
-    return union_all(
-        _count_per_column(table_name, table, {name: named(name).isNull() for name in table.columns})
-        for table_name, table in tables.items()
-    )
+    return _count_findings(tables, _missing_tests, by_copies=False).drop("check_name")
 
 
 def check_negatives(tables: Tables, columns: Mapping[str, Iterable[str]] = NEVER_NEGATIVE) -> DataFrame:
     """The number of values below zero in each column that should have none."""
-
-    def negatives(table_name: str, table: DataFrame) -> DataFrame:
-        present = [name for name in columns.get(table_name, ()) if name in table.columns]
-        return _count_per_column(table_name, table, {name: named(name).try_cast("double") < 0 for name in present})
-
-    return union_all(negatives(name, table) for name, table in tables.items())
+    return _count_findings(tables, partial(_negative_tests, columns=columns), by_copies=False).drop("check_name")
 
 
 def tables_to_validate(read_raw: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
@@ -87,13 +104,10 @@ def tables_to_validate(read_raw: Callable[[str], DataFrame]) -> dict[str, DataFr
 
 
 def validation_report(tables: Tables, declared: Mapping[str, StructType] = DECLARED) -> DataFrame:
-    """The findings of all four checks in one table."""
-    findings = {
-        "type": check_types(tables, declared),
-        "duplicate": check_duplicates(tables),
-        "missing": check_missing(tables),
-        "negative": check_negatives(tables),
-    }
-    return union_all(rows.withColumn("check_name", F.lit(name)) for name, rows in findings.items()).select(
-        "check_name", "table_name", "column_name", "row_count", "actual_type", "expected_type"
-    )
+    """The findings of all four checks in one table. Each table is read once."""
+
+    def all_tests(table_name: str, table: DataFrame) -> Tests:
+        return _duplicate_test() | _missing_tests(table_name, table) | _negative_tests(table_name, table)
+
+    wrong_types = check_types(tables, declared).withColumn("check_name", F.lit("type"))
+    return union_all([_count_findings(tables, all_tests, by_copies=True), wrong_types])

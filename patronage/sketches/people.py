@@ -1,13 +1,11 @@
 """Approximate numbers of distinct people: per cohort month, per category and period, and in two audiences."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.cohorts.orders import known_owners
-from patronage.cohorts.retention import CELL, cohort_sizes
+from patronage.cohorts.retention import CELL
 from patronage.functions.money import percent
 from patronage.functions.times import month_label, month_of, months_apart
-from patronage.operators.joins import salted_join
 from patronage.sales import dated_sales, sales
 from patronage.schemas import ACCOUNT, CATEGORY, PERSON
 from patronage.shop import Shop
@@ -24,19 +22,26 @@ def _person() -> Column:
     return F.xxhash64(PERSON)
 
 
-def estimate_retention(shop: Shop, cohorts: DataFrame) -> DataFrame:
-    """Cohort retention from a stored table of people's cohorts, without shuffling orders by person."""
-    accounts = known_owners(shop).join(cohorts, PERSON)
+def estimate_retention(shop: Shop) -> DataFrame:
+    """Cohort retention with exact cohort sizes and sketched counts of active people.
+
+    Orders are folded into one set of months per account before their only join, so no key is hot and none is sampled.
+    """
+    months = shop.orders.groupBy(ACCOUNT).agg(F.collect_set(month_of("order_purchase_timestamp")).alias("months"))
+    owned = shop.customers.select(ACCOUNT, PERSON).dropna().distinct().join(months, ACCOUNT)
+    people = owned.withColumn("month", F.explode("months")).groupBy(PERSON).agg(F.collect_set("month").alias("months"))
     cells = (
-        salted_join(shop.orders, accounts, ACCOUNT)
-        .withColumn("cohort_index", months_apart("cohort_month", "order_purchase_timestamp"))
-        .dropna(subset="cohort_index")
+        people.select(PERSON, F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .withColumn("cohort_index", months_apart("cohort_month", "month"))
         .groupBy(*CELL)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_person(), HLL_SIZE)).alias("sketched"))
+        .agg(
+            F.count_if(F.col("cohort_index") == 0).alias("newcomers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_person(), HLL_SIZE)).alias("sketched"),
+        )
     )
     size = F.col("total_customers")
     active = F.when(F.col("cohort_index") == 0, size).otherwise(F.least("sketched", size))
-    return cells.join(cohort_sizes(cohorts), "cohort_month").select(
+    return cells.withColumn("total_customers", F.max("newcomers").over(Window.partitionBy("cohort_month"))).select(
         *CELL, size, active.alias("active_estimate"), percent(active, size).alias("rate_estimate")
     )
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.cohorts.retention import customer_cohorts
 from patronage.segments import rfm
 from patronage.shop import Shop
 from patronage.sketches import best_sellers, people, quantiles
@@ -25,8 +24,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention with approximate counts of active people."""
-    shop = Shop.from_raw(spark, data_dir)
-    return people.estimate_retention(shop, materialize(customer_cohorts(shop)))
+    return people.estimate_retention(Shop.from_raw(spark, data_dir))
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -130,3 +130,13 @@ def test_uploaded_files_are_not_broadcast(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = executed_plan(all_queries()["csv_scan"](spark, sample_dir("sf0.001")))
     assert re.search(r"\w+Join", plan)[0] == "ShuffledHashJoin"
+
+
+@pytest.mark.parametrize(("name", "tables"), [("validation_report", 5), ("approx_cohort_retention", 2)])
+def test_each_table_is_scanned_once(spark, name, tables):
+    assert executed_plan(all_queries()[name](spark, sample_dir("sf0.001"))).count("FileScan") == tables
+
+
+def test_the_cube_multiplies_its_rows_once_for_orders_and_once_for_buyers(spark):
+    plan = executed_plan(all_queries()["revenue_cube"](spark, sample_dir("sf0.001")))
+    assert [branch.count("Expand") for branch in plan.split("FileScan")] == [1, 1, 0]
