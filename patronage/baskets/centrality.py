@@ -1,23 +1,25 @@
 """Weighted PageRank on the co-purchase network."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.baskets.network import PAIR, CoPurchases
+from patronage.baskets.network import CoPurchases
 from patronage.operators.groups import union_all
-from patronage.operators.joins import salted_join
+from patronage.operators.joins import repeated_join, salted_join
 from patronage.shop import Shop
-from patronage.sources.scratch import materialize, materialize_and_measure
+from patronage.sources.scratch import discard, materialize, materialize_and_measure
 
 
 def product_centrality(shop: Shop, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The :func:`page_rank` of a shop's products. Every pass reads all links, so ids travel as short numbers."""
     products = shop.order_items.select("product_id").dropna().distinct()
     numbers = materialize(products.withColumn("number", F.monotonically_increasing_id()))
-    lines = salted_join(shop.order_items, numbers, "product_id").select("order_id", F.col("number").alias("product_id"))
+    numbered = salted_join(shop.order_items, numbers, "product_id", hot=shop.hot_keys("order_items"))
+    lines = numbered.select("order_id", F.col("number").alias("product_id"))
     ranks = page_rank(CoPurchases(shop.replacing(order_items=lines)), damping=damping, tolerance=tolerance)
     return numbers.join(ranks.withColumnRenamed("product_id", "number"), "number").drop("number")
 
@@ -30,32 +32,36 @@ def page_rank(network: CoPurchases, *, damping: float = 0.85, tolerance: float =
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    pairs = materialize(network.ordinary_pairs().select(*PAIR, "shared_orders"))
+    pairs = materialize(network.ordinary_pairs())
     degrees, sizes = materialize_and_measure(network.degrees(pairs), products=F.count("*"), mean=F.avg("link_weight"))
     if not sizes["products"]:
         return degrees.withColumn("centrality", F.lit(0.0))
 
     start = 1 - damping + damping * F.col("link_weight") / sizes["mean"]
-    state = degrees.withColumns({"rank": start, "earlier_rank": start})
-    for momentum in _chebyshev_weights(damping):
-        stepped = _with_inflow(network, pairs, state).withColumn("stepped", 1 - damping + damping * F.col("inflow"))
-        next_state = stepped.select(
-            *degrees.columns,
-            "stepped",
-            (F.col("earlier_rank") + momentum * (F.col("stepped") - F.col("earlier_rank"))).alias("rank"),
-            F.col("rank").alias("earlier_rank"),
-        )
-        floored = F.greatest("stepped", F.lit(1 - damping))
-        state, fit = materialize_and_measure(
-            next_state,
-            residual=F.max(F.abs(F.col("stepped") - F.col("earlier_rank")) / floored),
-            spread=F.max(floored / F.col("link_weight")) / F.min(floored / F.col("link_weight")),
-        )
-        # A residual can recur undamped only until damping has worn down the spread of rank per link weight.
-        recurrences = math.log(fit["spread"], 1 / damping) + 1 / (1 - damping)
-        if fit["residual"] * recurrences <= tolerance:
-            break
-    return state.select(*degrees.columns, (F.col("stepped") / sizes["products"]).alias("centrality"))
+    state = materialize(degrees.withColumns({"rank": start, "earlier_rank": start}))
+    stepped = F.col("stepped")
+    floored = F.greatest(stepped, F.lit(1 - damping))
+    with _flows(network, pairs) as with_inflow:
+        for momentum in _chebyshev_weights(damping):
+            earlier_state = state
+            next_state = with_inflow(state).withColumn("stepped", 1 - damping + damping * F.col("inflow")).select(
+                *degrees.columns,
+                stepped,
+                (F.col("earlier_rank") + momentum * (stepped - F.col("earlier_rank"))).alias("rank"),
+                F.col("rank").alias("earlier_rank"),
+            )
+            state, fit = materialize_and_measure(
+                next_state,
+                residual=F.max(F.abs(stepped - F.col("earlier_rank")) / floored),
+                spread=F.max(floored / F.col("link_weight")) / F.min(floored / F.col("link_weight")),
+            )
+            discard(earlier_state)
+            # A residual can recur undamped only until damping has worn down the spread of rank per link weight.
+            recurrences = math.log(fit["spread"], 1 / damping) + 1 / (1 - damping)
+            if fit["residual"] * recurrences <= tolerance:
+                break
+    discard(pairs, degrees)
+    return state.select(*degrees.columns, (stepped / sizes["products"]).alias("centrality"))
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
@@ -66,19 +72,24 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
         yield weight
 
 
-def _with_inflow(network: CoPurchases, pairs: DataFrame, state: DataFrame) -> DataFrame:
-    """Add the rank that flows into each product when every product divides its own among its links."""
-    shares = state.select("product_id", (F.col("rank") / F.col("link_weight")).alias("share"))
-    flows = [
-        pairs.join(shares, "product_id").select(
-            F.col("other_product_id").alias("product_id"), (F.col("share") * F.col("shared_orders")).alias("inflow")
-        )
-    ]
-    if network.has_bulk:
-        # In a bulk basket, a product receives the sum of all shares but its own.
-        members = network.bulk_items.join(shares, "product_id")
-        pooled = materialize(members.groupBy("order_id").agg(F.sum("share").alias("pool")))
-        from_others = F.col("pool") - F.col("share")
-        flows.append(members.join(pooled, "order_id").select("product_id", from_others.alias("inflow")))
-    carried = (F.max(name).alias(name) for name in ("neighbors", "link_weight", "rank", "earlier_rank"))
-    return union_all([state, *flows]).groupBy("product_id").agg(F.sum("inflow").alias("inflow"), *carried)
+@contextmanager
+def _flows(network: CoPurchases, pairs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A step that adds the rank flowing into each product when every product divides its own among its links."""
+
+    def with_inflow(state: DataFrame) -> DataFrame:
+        shares = state.select("product_id", (F.col("rank") / F.col("link_weight")).alias("share"))
+        flows = [join_pairs(shares).selectExpr("other_product_id AS product_id", "share * shared_orders AS inflow")]
+        if network.has_bulk:
+            # In a bulk basket, a product receives the sum of all shares but its own.
+            members = join_members(shares)
+            pooled = members.groupBy("order_id").agg(F.sum("share").alias("inflow"))
+            flows += [join_baskets(pooled), members.selectExpr("product_id", "-share AS inflow")]
+        carried = (F.max(name).alias(name) for name in ("neighbors", "link_weight", "rank", "earlier_rank"))
+        return union_all([state, *flows]).groupBy("product_id").agg(F.sum("inflow").alias("inflow"), *carried)
+
+    with ExitStack() as joins:
+        join_pairs = joins.enter_context(repeated_join(pairs, "product_id"))
+        if network.has_bulk:
+            join_members = joins.enter_context(repeated_join(network.bulk_items, "product_id"))
+            join_baskets = joins.enter_context(repeated_join(network.bulk_items, "order_id"))
+        yield with_inflow

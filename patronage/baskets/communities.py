@@ -3,30 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.baskets.network import PAIR, CoPurchases
 from patronage.operators.communities import find_communities
+from patronage.operators.sequence import with_sequence
 from patronage.sources.scratch import materialize
 
-# The link weight that one basket gives each of its products in all.
-_BASKET_WEIGHT = 10_000
 
+def product_communities(items: DataFrame, *, rings: int = 6, tolerance: float = 0.005) -> DataFrame:
+    """Every product of some baskets with its community, named by its smallest product, and that community's size.
 
-def product_communities(network: CoPurchases) -> DataFrame:
-    """Every delivered product with its community, named by its smallest product, and that community's size.
-
-    A product that was never bought with another is a community of one.
+    Every basket, whatever its size, links its products in some ``rings``, each in another shuffled order. It thus
+    gives each of them the same weight, spread evenly over the others on average, and the graph grows only with the
+    lines. The search ends when modularity gains less than ``tolerance``. A product that was never bought with another
+    is a community of one.
     """
-    # Products and bulk baskets are both nodes, named by a hash. A collision would only put two in one community.
-    product, other = map(F.xxhash64, PAIR)
-    edges = network.ordinary_pairs().select(product, other, F.round(F.col("affinity") * _BASKET_WEIGHT).cast("long"))
-    if network.has_bulk:
-        basket, weight = F.xxhash64(F.lit("basket"), "order_id"), F.lit(_BASKET_WEIGHT)
-        edges = edges.union(network.bulk_items.select(F.stack(F.lit(2), product, basket, basket, product), weight))
-    found = find_communities(edges.toDF("source", "target", "weight"))
-
-    products = network.items.select("product_id").distinct().withColumn("node", product)
+    # Products are nodes by their hash. A collision would only put two in one community.
+    items = items.withColumn("node", F.xxhash64("product_id"))
+    found = find_communities(_ring_links(items, rings), tolerance=tolerance)
+    products = items.select("product_id", "node").distinct()
     members = materialize(products.join(found, "node", "left").withColumn("community", F.coalesce("community", "node")))
     communities = members.groupBy("community").agg(
         F.min("product_id").alias("community_id"), F.count("*").alias("community_size")
     )
     return members.join(materialize(communities), "community").select("product_id", "community_id", "community_size")
+
+
+def _ring_links(items: DataFrame, rings: int) -> DataFrame:
+    ring = F.explode(F.array(*(F.xxhash64(F.lit(number), "order_id") for number in range(rings))))
+    order = [F.xxhash64("ring", "node"), F.col("node")]
+    placed = with_sequence(items.select("node", ring.alias("ring")), order, within="ring", value=F.col("node"))
+    pairs = placed.select("node", F.coalesce("sequence.following", "sequence.first").alias("next")).where("node != next")
+    both_ways = pairs.select(F.stack(F.lit(2), "node", "next", "next", "node").alias("source", "target"))
+    return both_ways.groupBy("source", "target").agg(F.count("*").alias("weight"))

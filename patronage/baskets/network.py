@@ -3,32 +3,38 @@
 Pairing a basket's products is quadratic in its size, so only baskets up to a fixed size are paired. Bulk
 baskets still count in full, by another route: products that lie in exactly the same bulk baskets form a
 *block*, all pairs between two blocks share the same number of them, and the overlap is counted once per pair
-of blocks. One basket of a million products is then one block and one overlap.
+of blocks. One basket of a million products is then one block and one overlap. Overlaps are reduced to each block's
+few best in the task that counts them, so they are never shuffled or stored.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.groups import spread, top_per_group, union_all
-from patronage.operators.joins import matching
+from patronage.operators.groups import shuffle_partitions, spread, top_per_group, union_all
+from patronage.operators.joins import HotKeys, hot_keys, matching, salted_join
 from patronage.sales import orders_with_status
 from patronage.shop import Shop
 from patronage.sources.scratch import materialize
 
 LARGEST_PAIRED_BASKET = 300
-_BLOCKS_PER_SLICE = 200
+_BLOCKS_PER_LIST = 1000
 
 PAIR = ("product_id", "other_product_id")
 
 
+def basket_items(shop: Shop) -> DataFrame:
+    """A stored table of the distinct products of each delivered order."""
+    lines = shop.order_items.select("order_id", "product_id").dropna()
+    return materialize(matching(lines.distinct(), orders_with_status(shop.orders), "order_id"))
+
+
 class CoPurchases:
     """The baskets of a shop's delivered orders, split into ordinary and bulk ones."""
 
     def __init__(self, shop: Shop, *, largest_paired_basket: int = LARGEST_PAIRED_BASKET):
-        lines = shop.order_items.select("order_id", "product_id").dropna()
-        self.items = materialize(matching(lines.distinct(), orders_with_status(shop.orders), "order_id"))
+        self.items = basket_items(shop)
         sizes = self.items.groupBy("order_id").agg(F.count("*").alias("size"))
         self._bulk_baskets = materialize(sizes.where(F.col("size") > largest_paired_basket))
         self.has_bulk = not self._bulk_baskets.isEmpty()
@@ -39,20 +45,17 @@ class CoPurchases:
         return materialize(self.items.join(self._bulk_baskets, "order_id"))
 
     def ordinary_pairs(self) -> DataFrame:
-        """Both directions of every pair in ordinary baskets, with ``shared_orders`` and ``affinity``.
-
-        In ``affinity``, a basket gives each of its products one unit, divided among the others.
-        """
+        """Both directions of every pair in ordinary baskets, with its ``shared_orders``."""
         items = self.items.join(self._bulk_baskets, "order_id", "left_anti") if self.has_bulk else self.items
         baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
         later_products = F.slice("basket", F.col("index") + 2, F.size("basket"))
         pairs = (
             baskets.select("basket", F.posexplode("basket").alias("index", "product_id"))
-            .select("product_id", F.explode(later_products).alias("other_product_id"), F.size("basket").alias("size"))
+            .select("product_id", F.explode(later_products).alias("other_product_id"))
             .groupBy(*PAIR)
-            .agg(F.count("*").alias("shared_orders"), F.sum(1 / (F.col("size") - 1)).alias("affinity"))
+            .agg(F.count("*").alias("shared_orders"))
         )
-        return pairs.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR), "shared_orders", "affinity")
+        return pairs.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR), "shared_orders")
 
     def top_partners(self, limit: int = 5) -> DataFrame:
         """For each product, exactly the ``limit`` others that share the most baskets with it."""
@@ -61,12 +64,13 @@ class CoPurchases:
         if self.has_bulk:
             # A partner met only in bulk baskets can win only if it leads its block's list as well. The lists
             # hold one more than the limit, since they include the product itself.
-            members = self._blocks.toDF("other_product_id", "other_block")
+            members = self._blocks.select("product_id", "block").toDF("other_product_id", "other_block")
             leaders = top_per_group(members, ["other_block"], ["other_product_id"], limit + 1, "place").drop("place")
-            offered = self._overlaps.withColumnRenamed("in_bulk", "shared_orders").join(leaders, "other_block")
+            closest = materialize(self._closest_blocks(limit + 1))
+            offered = salted_join(closest.withColumnRenamed("in_bulk", "shared_orders"), leaders, "other_block")
             lists = top_per_group(offered, ["block"], best_first, limit + 1, "place")
             from_bulk = self._blocks.join(materialize(lists), "block").where("product_id != other_product_id")
-            totals = self._with_bulk_overlap(candidates).withColumn(
+            totals = self._with_bulk_overlap(materialize(candidates)).withColumn(
                 "shared_orders", F.col("shared_orders") + F.col("in_bulk")
             )
             both = union_all(side.select(*PAIR, "shared_orders") for side in (totals, from_bulk))
@@ -87,11 +91,10 @@ class CoPurchases:
         pairs = ordinary_pairs.withColumnRenamed("shared_orders", "link_weight")
         parts = [pairs.withColumn("neighbors", F.lit(1))]
         if self.has_bulk:
-            block_sizes = self._blocks.groupBy(F.col("block").alias("other_block")).count()
-            reach = self._overlaps.join(block_sizes, "other_block").groupBy("block")
+            reach = self._overlaps().groupBy("slice", "block").agg((F.sum("members") - 1).alias("neighbors"))
             parts = [
                 self._with_bulk_overlap(pairs).withColumn("neighbors", (F.col("in_bulk") == 0).cast("long")),
-                self._blocks.join(materialize(reach.agg((F.sum("count") - 1).alias("neighbors"))), "block"),
+                self._blocks.join(materialize(reach), "block"),
                 self.bulk_items.withColumn("link_weight", F.col("size") - 1),
             ]
         sums = (F.sum(name).alias(name) for name in ("neighbors", "link_weight"))
@@ -99,27 +102,47 @@ class CoPurchases:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """Each bulk product with its block: a 128-bit fingerprint of its set of bulk baskets."""
+        """Each bulk product with its number of ``bulk_baskets`` and its block, a 128-bit fingerprint of their set."""
         halves = (F.bit_xor(F.xxhash64(F.lit(seed), "order_id")).cast("string") for seed in (1, 2))
-        return materialize(self.bulk_items.groupBy("product_id").agg(F.concat_ws(":", *halves).alias("block")))
+        block, baskets = F.concat_ws(":", *halves).alias("block"), F.count("*").alias("bulk_baskets")
+        return materialize(self.bulk_items.groupBy("product_id").agg(block, baskets))
 
     @cached_property
+    def _hot(self) -> HotKeys:
+        return dict.fromkeys(PAIR, hot_keys(self.items, "product_id")["product_id"])
+
     def _overlaps(self) -> DataFrame:
-        """For blocks that meet, themselves included, the number of bulk baskets in which they do."""
-        placed = materialize(self.bulk_items.join(self._blocks, "product_id").select("order_id", "block").distinct())
-        # A basket with many blocks is cut into slices for different tasks, each of which meets all of its blocks.
-        slices = placed.groupBy("order_id").agg(F.ceil(F.count("*") / _BLOCKS_PER_SLICE).alias("slices"))
-        placed = placed.join(materialize(slices), "order_id")
-        own = placed.select("order_id", "block", F.pmod(F.xxhash64("block"), "slices").alias("slice"))
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-        others = placed.select("order_id", F.col("block").alias("other_block"), every_slice)
-        meetings = spread(own, "order_id", "slice").join(spread(others, "order_id", "slice"), ["order_id", "slice"])
-        return materialize(meetings.groupBy("block", "other_block").agg(F.count("*").alias("in_bulk")))
+        """For blocks that meet, themselves included, the number of bulk baskets in which they do. Do not store it.
+
+        The blocks are dealt to slices, and each slice is sent the lists of blocks of the baskets that it occurs in.
+        The pairs arise only there. Each also has the other block's number of ``members`` and its ``first`` product.
+        """
+        blocks = self._blocks.groupBy("block").agg(F.count("*").alias("members"), F.min("product_id").alias("product_id"))
+        placed = materialize(salted_join(self.bulk_items, blocks, "product_id", hot=self._hot))
+        share = F.pmod(F.xxhash64("block"), F.ceil(F.col("size") / _BLOCKS_PER_LIST))
+        own_slice = F.pmod(F.hash("block"), F.lit(shuffle_partitions(placed.sparkSession))).alias("slice")
+        other = F.struct(F.col("block").alias("other_block"), "members", F.col("product_id").alias("first"))
+        own = placed.groupBy("order_id", own_slice).agg(F.collect_list("block").alias("own"))
+        others = placed.groupBy("order_id", share).agg(F.collect_list(other).alias("others"))
+        met = spread(own.join(others, "order_id"), "slice").withColumn("block", F.explode("own"))
+        pairs = met.select("slice", "block", F.inline("others"))
+        return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("in_bulk"))
+
+    def _closest_blocks(self, count: int) -> DataFrame:
+        """For each block, so many others that its best partners of that number are among their products."""
+        closest_first = Window.partitionBy("slice", "block").orderBy(F.desc("in_bulk"), "first")
+        ranked = self._overlaps().withColumn("rank", F.row_number().over(closest_first))
+        return ranked.where(F.col("rank") <= count).select("block", "other_block", "in_bulk")
 
     def _with_bulk_overlap(self, pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(self._blocks, "product_id", "left")
-            .join(self._blocks.toDF("other_product_id", "other_block"), "other_product_id", "left")
-            .join(self._overlaps, ["block", "other_block"], "left")
-            .select(*pairs.columns, F.zeroifnull("in_bulk").alias("in_bulk"))
-        )
+        """Add ``in_bulk`` to stored pairs, by following the product that is in fewer bulk baskets into each of them."""
+        counted = pairs.select(*PAIR)
+        for end in PAIR:
+            baskets = self._blocks.select("product_id", "bulk_baskets").toDF(end, f"{end}_baskets")
+            counted = salted_join(counted, baskets, end, hot=self._hot)
+        rarer_first = counted.where("(product_id_baskets, product_id) < (other_product_id_baskets, other_product_id)")
+        followed = salted_join(rarer_first, self.bulk_items, "product_id", hot=self._hot)
+        others = self.bulk_items.withColumnRenamed(*PAIR)
+        shared = followed.join(others, ["other_product_id", "order_id"], "left_semi").groupBy(*PAIR).count()
+        both_ways = shared.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR), F.col("count").alias("in_bulk"))
+        return pairs.join(both_ways, list(PAIR), "left").fillna({"in_bulk": 0})

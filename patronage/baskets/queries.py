@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.baskets import categories, centrality, communities
-from patronage.baskets.network import CoPurchases
+from patronage.baskets.network import CoPurchases, basket_items
 from patronage.segments.rfm import segment_buyers
 from patronage.shop import Shop
 
@@ -36,4 +36,4 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of products that are bought together."""
-    return communities.product_communities(CoPurchases(Shop.from_raw(spark, data_dir)))
+    return communities.product_communities(basket_items(Shop.from_raw(spark, data_dir)))

@@ -1,84 +1,103 @@
 """Communities of a weighted graph by a parallel form of the Louvain method.
 
-Nodes move to the neighbouring community that raises modularity most. After a few sweeps each community becomes
+Nodes move to the neighbouring community that raises modularity most. When that no longer pays, each community becomes
 one node of a smaller graph, and the search goes on there (Blondel and others, "Fast unfolding of communities in
 large networks", 2008). Unlike label propagation, this does not let a hub pull everything into one community.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.groups import first_per_group, union_all
-from patronage.operators.joins import join_nulls_equal
-from patronage.sources.scratch import materialize, materialize_and_measure
+from patronage.operators.groups import union_all
+from patronage.operators.joins import join_nulls_equal, repeated_join
+from patronage.sources.scratch import discard, materialize, materialize_and_measure
 
+# Nodes that move at the same time can undo each other's gains. A level also ends after this many such sweeps.
+_FRUITLESS_SWEEPS = 3
 
-def find_communities(edges: DataFrame, *, sweeps_per_level: Sequence[int] = (3, 2, 2)) -> DataFrame:
+Join = Callable[[DataFrame], DataFrame]
+
+
+def find_communities(edges: DataFrame, *, tolerance: float = 0.005) -> DataFrame:
     """Every ``node`` with its ``community``, which is labelled by one of the graph's nodes.
 
-    ``edges`` has ``source``, ``target`` and a whole-number ``weight``, and lists both directions of each link.
-    Whole numbers add up alike in any order, so the result does not depend on partitioning.
+    ``edges`` has ``source``, ``target`` and a whole-number ``weight``, and lists both directions of each link once.
+    Sweeps go on until one adds less than ``tolerance`` to the modularity, and so do levels. At the end the original
+    nodes settle once more, starting from the communities found.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     edges, sums = materialize_and_measure(edges, total=F.sum("weight"))
-    nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    assignments = []
-    for level, sweeps in enumerate(sweeps_per_level):
-        state, has_moved = _settle(edges, materialize(nodes), sums["total"] or 1, level, sweeps)
-        assignments.append(state.select("node", "community"))
-        if not has_moved:
-            break
-        edges = _contract(edges, assignments[-1])
-        nodes = state.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
-
-    members = assignments.pop()
-    while assignments:
-        members = assignments.pop().toDF("node", "parent").join(members.toDF("parent", "community"), "parent")
-        members = members.drop("parent")
-    return members
-
-
-def _settle(edges: DataFrame, nodes: DataFrame, total_weight: int, level: int, sweeps: int) -> tuple[DataFrame, bool]:
-    """Start every node in a community of its own and let them move. Also tell whether any did."""
-    edges = materialize(edges.join(nodes.withColumnRenamed("node", "source"), "source"))
-    state = nodes.withColumn("community", F.col("node"))
-    for sweep in range(sweeps):
-        # If all nodes moved at once, neighbours would keep trading places. So in each half of a sweep a third rests.
-        rests_in = F.pmod(F.xxhash64(F.lit(level), F.lit(sweep), "source"), F.lit(3))
-        moves = 0
-        for half in range(2):
-            moved = _move(edges.where(rests_in != half), state, total_weight)
-            state, counts = materialize_and_measure(moved, moves=F.count_if("has_moved"))
-            moves += counts["moves"]
-        if not moves:
-            return state, sweep > 0
-    return state, True
-
-
-def _move(edges: DataFrame, state: DataFrame, total_weight: int) -> DataFrame:
-    """Put each node in the best of its own community and those that the given edges lead it to."""
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = join_nulls_equal(state, volumes, ["community"], "inner")
-    offers = edges.join(placed.select(F.col("node").alias("target"), "community", "volume"), "target")
-    staying = placed.withColumns({"source": F.col("node"), "weight": F.lit(0), "is_own": F.lit(True)})
-    options = union_all([offers, staying]).groupBy(F.col("source").alias("node"), "community").agg(
-        F.sum("weight").alias("weight"),
-        F.max("degree").alias("degree"),
-        F.max("volume").alias("volume"),
-        F.isnull(F.max("is_own")).alias("has_moved"),
-    )
-    best_first = [_modularity_gain(total_weight).desc(), "has_moved", F.xxhash64("node", "community")]
-    return first_per_group(options, ["node"], best_first).select("node", "degree", "community", "has_moved")
-
-
-def _modularity_gain(total_weight: int) -> Column:
-    """A node's links into a community, less those that chance would give it to that community's other nodes."""
-    return F.expr(f"weight - degree * ((volume - if(has_moved, 0, degree)) / {total_weight})")
-
-
-def _contract(edges: DataFrame, assignment: DataFrame) -> DataFrame:
-    """The links between communities. Those inside one live on in its degree."""
-    for end in ("source", "target"):
-        edges = edges.join(assignment.toDF(end, "community"), end).drop(end).withColumnRenamed("community", end)
-    return edges.where("source != target").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    nodes = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
+    search = _Search(sums["total"] or 1, tolerance)
+    with repeated_join(edges, "target") as join:
+        found, _ = search.settle(join, search.levels(join, nodes))
+    discard(edges, nodes)
+    return found.select("node", "community")
+
+
+class _Search:
+    def __init__(self, total_weight: int, tolerance: float):
+        self.total_weight, self.tolerance, self.draws = total_weight, tolerance, count()
+
+    def levels(self, join: Join, nodes: DataFrame) -> DataFrame:
+        """A stored table of the nodes with the community that this level and all coarser ones give them."""
+        state, gain = self.settle(join, materialize(nodes.withColumn("community", F.col("node"))))
+        if gain < self.tolerance:
+            return state
+        # Only the links between communities stay. Those inside one live on in its degree.
+        halfway = join(state.selectExpr("node AS target", "community")).groupBy("source", "community").sum("weight")
+        crossing = halfway.join(state.selectExpr("node AS source", "community AS home"), "source")
+        summed = crossing.where("home != community").groupBy("home", "community").sum("sum(weight)")
+        edges = materialize(summed.toDF("source", "target", "weight"))
+        with repeated_join(edges, "target") as coarse_join:
+            coarse = self.levels(coarse_join, state.groupBy("community").sum("degree").toDF("node", "degree"))
+        onward = coarse.selectExpr("node AS community", "community AS final")
+        found = materialize(state.join(onward, "community").selectExpr("node", "degree", "final AS community"))
+        discard(state, edges, coarse)
+        return found
+
+    def settle(self, join: Join, state: DataFrame) -> tuple[DataFrame, float]:
+        """Let the nodes of a stored table move until it no longer pays. Return their new table and the gain."""
+        gained, best, fruitless = 0.0, -math.inf, 0
+        while fruitless < _FRUITLESS_SWEEPS:
+            # If all nodes moved at once, neighbours would keep trading places. So they take turns in random halves.
+            draw, gain, standing = next(self.draws), 0.0, 0.0
+            for half in range(2):
+                moved, sums = materialize_and_measure(
+                    self._move(join, state, draw, half), gain=F.sum("gain"), standing=F.sum("standing")
+                )
+                discard(state)
+                state, gain, standing = moved, gain + 2 * (sums["gain"] or 0), standing + (sums["standing"] or 0)
+            gained += gain
+            if gain < self.tolerance:
+                break
+            fruitless, best = (0, standing) if standing > best + self.tolerance / 2 else (fruitless + 1, best)
+        return state, gained
+
+    def _move(self, join: Join, state: DataFrame, draw: int, half: int) -> DataFrame:
+        """Put each node of one half in the best of its own community and those of its neighbours.
+
+        A node's score in a community is its links into it, less those that chance would give it to the other nodes
+        there, as a share of all links. The nodes' own scores, their ``standing``, add up to about the modularity.
+        """
+        has_turn = f"pmod(xxhash64('{draw}', source), 2) = {half}"
+        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+        placed = join_nulls_equal(state.select("node", "degree", "community"), volumes, ["community"], "inner")
+        offers = join(placed.selectExpr("node AS target", "community", "volume")).where(has_turn)
+        staying = placed.selectExpr("node AS source", "community", "volume", "0 AS weight")
+        links = union_all([offers, staying]).groupBy("source", "community", "volume").agg(F.sum("weight").alias("weight"))
+        options = links.join(state.selectExpr("node AS source", "degree", "community AS home"), "source")
+
+        by_chance = f"degree * ((volume - if(community = home, degree, 0)) / {self.total_weight})"
+        score = f"(weight - {by_chance}) / {self.total_weight}"
+        choices = options.groupBy("source", "degree").agg(
+            F.expr(f"max(struct({score} AS score, community = home, xxhash64(source, community), community)) AS best"),
+            F.expr(f"max(if(community = home, {score}, NULL)) AS own"),
+        )
+        standing = f"if({has_turn}, own, 0) AS standing"
+        return choices.selectExpr("source AS node", "degree", "best.community", "best.score - own AS gain", standing)

@@ -8,19 +8,24 @@ import numpy as np
 import pytest
 
 from patronage import Shop
+from patronage.baskets import network as network_module
 from patronage.baskets.centrality import page_rank, product_centrality
 from patronage.baskets.communities import product_communities
-from patronage.baskets.network import CoPurchases
+from patronage.baskets.network import CoPurchases, basket_items
 from patronage.definitions import sql_definitions
-from tests.support import assert_matches_sql, connect, in_order, write_tables
+from tests.support import assert_matches_sql, connect, in_order, sample_dir, write_tables
 
 
-def brute_force_links(data_dir) -> Counter:
+def delivered_baskets(data_dir) -> list[list[str]]:
     baskets = connect(data_dir).sql(
         "SELECT list(DISTINCT product_id) FROM raw_order_items WHERE product_id IS NOT NULL"
         " AND order_id IN (SELECT order_id FROM raw_orders WHERE order_status = 'delivered') GROUP BY order_id"
     )
-    return Counter(pair for (basket,) in baskets.fetchall() for pair in permutations(basket, 2))
+    return [basket for (basket,) in baskets.fetchall()]
+
+
+def brute_force_links(data_dir) -> Counter:
+    return Counter(pair for basket in delivered_baskets(data_dir) for pair in permutations(basket, 2))
 
 
 def shop_with(spark, folder, baskets) -> Shop:
@@ -57,6 +62,23 @@ def test_a_basket_far_too_large_to_pair_still_counts(spark, tmp_path):
     ]
 
 
+def test_overlapping_bulk_baskets_are_exact_and_store_no_table_of_pairs(spark, tmp_path, monkeypatch):
+    sizes, materialize = [], network_module.materialize
+
+    def measured(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(network_module, "materialize", measured)
+    random, catalogue = Random(0), [f"p{number}" for number in range(700)]
+    baskets = [random.sample(catalogue, size) for size in [350] * 16 + [3] * 50]
+    network = CoPurchases(shop_with(spark, tmp_path, baskets))
+    assert_matches_sql(network.top_partners(), sql_definitions()["products_bought_together"], str(tmp_path))
+    neighbors = Counter(product for product, _ in brute_force_links(tmp_path))
+    assert dict(in_order(network.degrees(network.ordinary_pairs()), "product_id", "neighbors")) == neighbors
+    assert max(sizes) <= sum(map(len, baskets))
+
+
 @pytest.mark.parametrize("largest_paired_basket", [3, 300])
 def test_centrality_is_the_page_rank(spark, awkward_dir, largest_paired_basket):
     network = CoPurchases(Shop.from_raw(spark, awkward_dir), largest_paired_basket=largest_paired_basket)
@@ -75,9 +97,19 @@ def test_planted_communities_are_found_despite_a_best_seller(spark, tmp_path):
     themes = [[f"{theme}{number}" for number in range(8)] for theme in "abcd"]
     baskets = [random.sample(random.choice(themes), 3) + ["top"] * (number % 3 == 0) for number in range(400)]
     shop = shop_with(spark, tmp_path, [*baskets, themes[0], ["alone"]])
-    rows = in_order(product_communities(CoPurchases(shop, largest_paired_basket=5)))
+    rows = in_order(product_communities(basket_items(shop)))
 
     community = {product: name for product, name, _ in rows}
     assert [{community[product] for product in theme} for theme in themes] == [{"a0"}, {"b0"}, {"c0"}, {"d0"}]
     assert ("alone", "alone", 1) in rows
     assert {name: size for _, name, size in rows} == Counter(community.values())
+
+
+def test_the_sample_shop_reaches_the_modularity_of_a_sequential_search(spark):
+    found = product_communities(basket_items(Shop.from_raw(spark, sample_dir("sf0.1"))))
+    community = dict(in_order(found, "product_id", "community_id"))
+    baskets = [Counter(map(community.get, basket)) for basket in delivered_baskets(sample_dir("sf0.1")) if basket[1:]]
+    inside = sum(count * (count - 1) / (basket.total() - 1) for basket in baskets for count in basket.values())
+    volumes = Counter(name for basket in baskets for name in basket.elements())
+    total = volumes.total()
+    assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) >= 0.275

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patronage.operators import communities
 from patronage.operators.communities import find_communities
 from patronage.operators.components import connected_components
 from patronage.operators.groups import repeat_rows, top_per_group
@@ -105,6 +106,16 @@ def test_a_hub_does_not_merge_the_communities_that_it_touches(spark):
     assert len({found[clique[0]] for clique in cliques}) == 4
 
 
+def test_the_search_goes_on_for_as_many_levels_as_the_graph_has(spark, monkeypatch):
+    levels, search = [], communities._Search.levels
+    monkeypatch.setattr(communities._Search, "levels", lambda *arguments: levels.append(1) or search(*arguments))
+    # Pairs, pairs of pairs and so on up to groups of 16, each kind linked a third as strongly as the one before.
+    edges = [(node, node ^ 1 << bit, 3 ** (3 - bit)) for node in range(16 * 40) for bit in range(4)]
+    found = dict(in_order(find_communities(frame(spark, "source bigint, target bigint, weight bigint", edges))))
+    assert len(levels) > 3 and all(node // 16 == community // 16 for node, community in found.items())
+    assert len(set(found.values())) <= 44
+
+
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     start, gap = datetime(2024, 3, 10, 1, 45), timedelta(minutes=30)
     times = [start, start + gap, start + 2 * gap, start + 3 * gap + timedelta(microseconds=1)]

@@ -13,7 +13,7 @@ from patronage.catalog import all_queries
 from patronage.cohorts import queries as cohorts
 from patronage.definitions import sql_definitions
 from patronage.operators import joins
-from patronage.operators.joins import matching, salted_join
+from patronage.operators.joins import matching, repeated_join, salted_join
 from patronage.sales import sales
 from patronage.segments import rfm
 from patronage.settings import session_settings
@@ -81,6 +81,16 @@ def test_copies_of_one_row_are_spread_over_tasks_without_changing_a_join(spark,
     assert matching(rows, partners, "key", salted=True).count() == rows.join(partners, "key", "left_semi").count()
 
 
+def test_the_edges_of_a_hub_are_spread_over_tasks_and_shuffled_only_once(spark):
+    edges = materialize(spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS node", "id AS neighbor"))
+    nodes = spark.range(30_000).selectExpr("id AS node", "id % 7 AS value")
+    with repeated_join(edges, "node") as join:
+        loads = [count for _, count in join(nodes).groupBy(F.spark_partition_id()).count().collect()]
+        above_the_edges = executed_plan(join(nodes)).partition("InMemoryTableScan")[0]
+        assert_same_rows(join(nodes), edges.join(nodes, "node"))
+    assert max(loads) < 0.15 * sum(loads) and "Exchange" not in above_the_edges
+
+
 def test_a_membership_test_on_a_hot_key_is_split(lopsided_shop):
     assert "skew=true" in executed_plan(matching(lopsided_shop.orders, lopsided_shop.orders, "customer_id"))
 
