@@ -1,39 +1,72 @@
 """Parquet tables that change in numbered, all-or-nothing versions.
 
-Each version is a folder of its own, and counts only once Spark has put its ``_SUCCESS`` marker there. A write
-that stops midway therefore leaves the table as it was, and a streaming batch that is replayed under its old
-number writes nothing twice. One writer at a time is assumed. Superseded folders are never removed here.
+Each version is a folder of its own, and counts only once its marker is there. A write that stops midway therefore
+leaves the table as it was, and a streaming batch that is replayed under its old number writes nothing twice. One
+writer at a time is assumed.
+
+A folder is divided by the hash of the table's key into buckets of bounded size, so that looking up a few keys reads a
+few buckets however large the table is. Deltas of similar age are folded together, so that a row is rewritten only a
+logarithmic number of times. A writer removes the superseded folders that it wrote itself, and no others.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.joins import matching, not_matching
 from patronage.sources import files
+from patronage.sources.scratch import discard, materialize_and_measure
+
+ROWS_PER_BUCKET = 250_000
+# How many deltas that cover equally many versions are folded into one.
+COMPACT_AFTER = 8
 
-_FOLDER_NAME = re.compile(r"(full|delta)-([0-9]+)")
+_FOLDER_NAME = re.compile(r"(full|delta)-([0-9]+)-([0-9]+)")
+_MARKER = "_complete-with-buckets-"
 _VERSION = "_version"
 
-# How many deltas a keyed table may gather before they are folded into a new full version.
-COMPACT_AFTER = 16
+
+class _Folder(NamedTuple):
+    """The changes from a ``first`` to a ``last`` version, or the whole table as of the last."""
+
+    path: str
+    is_full: bool
+    first: int
+    last: int
+    buckets: int
+    entries: frozenset[str]
 
 
 class VersionedTable:
     """A table that is replaced whole or appended to: its last full version plus the deltas since."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = list(key)
+        self._written: set[str] = set()
 
     def read(self, *, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a version. An unwritten table is empty."""
-        full, deltas = self._live_folders(before)
-        return self._scan(full + deltas).drop(_VERSION)
+        """The table as it stands, or as it stood before the latest version. An unwritten table is empty."""
+        return self._scan([folder.path for folder in self._live_folders(before)]).drop(_VERSION)
+
+    def lookup(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
+        """The rows whose key, null included, occurs in another table. Only those keys' buckets are read."""
+        folders = list(self._live_folders(before))
+        # Every number of buckets is a power of two, so the finest division tells the bucket in all others.
+        finest = max((folder.buckets for folder in folders), default=1)
+        wanted = [number for (number,) in keys.select(self._bucket(finest)).distinct().collect()] if folders else []
+        paths = [
+            f"{folder.path}/{name}"
+            for folder in folders
+            for name in sorted(folder.entries & {f"bucket={number % folder.buckets}" for number in wanted})
+        ]
+        return self._current(matching(self._scan(paths), keys, *self.key)).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table."""
@@ -43,72 +76,94 @@ class VersionedTable:
         """Add the rows to the table."""
         self._commit(rows, "delta", version)
 
+    def compact(self) -> None:
+        """Fold all versions into one full version, which reads as plain Parquet."""
+        if len(folders := list(self._live_folders())) > 1:
+            self._fold(folders, "full")
+
     def last_version(self) -> int:
         """The number of the newest complete version, or -1 if there is none."""
-        return next((version for version, _, _ in self._complete_versions()), -1)
+        return next((folder.last for folder in self._live_folders()), -1)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Of the rows of several versions, those that still count."""
+        return rows
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        version = self.last_version() + 1 if version is None else version
-        folder = f"{self.path}/{kind}-{version:08d}"
-        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION))
-            stamped.write.parquet(folder, mode="overwrite")
-            files.touch(self.spark, f"{folder}/_SUCCESS")
-
-    def _complete_versions(self) -> Iterator[tuple[int, str, str]]:
-        """Yield (version, kind, folder) from newest to oldest, a full version ahead of the delta it folds."""
+        newest = self.last_version()
+        version = newest + 1 if version is None else version
+        if version > newest:
+            self._write(rows.to(self.schema.toNullable()).withColumn(_VERSION, F.lit(version)), kind, version, version)
+        while True:
+            deltas = [folder for folder in self._live_folders() if not folder.is_full][:COMPACT_AFTER]
+            if len(deltas) < COMPACT_AFTER or deltas[-1].last - deltas[-1].first > deltas[0].last - deltas[0].first:
+                break
+            self._fold(deltas, "delta")
+
+        # What the table held before this version stays, for a replay of the batch.
+        needed = {folder.path for before in (None, version) for folder in self._live_folders(before)}
+        for path in self._written - needed:
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+        self._written &= needed
+
+    def _fold(self, folders: Sequence[_Folder], kind: str) -> None:
+        rows = self._current(self._scan([folder.path for folder in folders]))
+        self._write(rows, kind, folders[-1].first, folders[0].last)
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
+        path = f"{self.path}/{kind}-{first:08d}-{last:08d}"
+        if self.key:
+            staged, counted = materialize_and_measure(rows, size=F.count("*"))
+            buckets = 2 ** (counted["size"] // ROWS_PER_BUCKET).bit_length()
+            divided = staged.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            divided.write.parquet(path, mode="overwrite", partitionBy="bucket")
+            discard(staged)
+        else:
+            buckets = 1
+            rows.write.parquet(path, mode="overwrite")
+        files.touch(self.spark, f"{path}/{_MARKER}{buckets}")
+        self._written.add(path)
+
+    def _bucket(self, buckets: int) -> Column:
+        key = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+    def _live_folders(self, before: int | None = None) -> Iterator[_Folder]:
+        """The complete folders that make up the table, newest first. A folded one hides those that it covers."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        for version, kind, name in sorted(((int(name[2]), name[1], name[0]) for name in names), reverse=True):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield version, kind, f"{self.path}/{name}"
-
-    def _live_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        deltas = []
-        for version, kind, folder in self._complete_versions():
-            if before is not None and version >= before:
+        spans = [(f"{self.path}/{name[0]}", name[1] == "full", int(name[2]), int(name[3])) for name in names]
+        for path, is_full, first, last in sorted(spans, key=lambda span: (-span[3], not span[1], span[2])):
+            if before is not None and last >= before:
                 continue
-            if kind == "full":
-                return [folder], deltas
-            deltas.append(folder)
-        return [], deltas
+            entries = frozenset(files.list_names(self.spark, path))
+            if marker := next((name for name in entries if name.startswith(_MARKER)), None):
+                yield _Folder(path, is_full, first, last, int(marker.removeprefix(_MARKER)), entries)
+                if is_full:
+                    return
+                before = first
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema]).add(_VERSION, "long")).parquet(*folders)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema]).add(_VERSION, "int")
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(VersionedTable):
     """A table in which a delta replaces all rows of the keys it names, so that a merge writes only those."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
     def read(self, *, before: int | None = None) -> DataFrame:
         """For every key, its rows in the newest version that names it. Null is a key like any other."""
-        full, deltas = self._live_folders(before)
-        if len(full + deltas) <= 1:
-            return self._scan(full + deltas).drop(_VERSION)
-        changed = self._scan(deltas)
-        if not full:
-            return self._newest(changed)
-        untouched = not_matching(self._scan(full), changed, *self.key, salted=True)
-        return untouched.drop(_VERSION).unionByName(self._newest(changed))
-
-    def lookup(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
-        """The current rows of the keys that occur in another table, which are meant to have few rows each."""
-        full, deltas = self._live_folders(before)
-        return self._newest(matching(self._scan(full + deltas), keys, *self.key))
+        paths = [folder.path for folder in self._live_folders(before)]
+        if len(paths) <= 1:
+            return self._scan(paths).drop(_VERSION)
+        changed = self._scan(paths[:-1])
+        untouched = not_matching(self._scan(paths[-1:]), changed, *self.key, salted=True)
+        return untouched.unionByName(self._current(changed)).drop(_VERSION)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows of every key among the given rows."""
         self.append(rows, version)
-        if len(self._live_folders()[1]) >= COMPACT_AFTER:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the deltas into one full version, which reads as plain Parquet."""
-        self.replace(self.read(), self.last_version())
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
-        return rows.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest", _VERSION)
+        return rows.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")

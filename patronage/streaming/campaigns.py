@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from patronage.changes.feeds import new_purchases
 from patronage.cohorts.orders import known_owners
-from patronage.functions.times import day_of, interval
+from patronage.functions.times import day_of, interval, slot_of
 from patronage.operators.groups import top_per_group, union_all, whole_summary
 from patronage.operators.joins import matching, not_matching
 from patronage.operators.sessions import with_session
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.shop import Shop
-from patronage.sources.scratch import materialize
 from patronage.streaming.job import StreamJob
 from patronage.streaming.lateness import is_late
 
+_TIMER_SLOT = timedelta(hours=1)
+
 
 class WelcomeTrigger(StreamJob):
     """Triggers the welcome series once for each person without an exported order, and notes their second order.
@@ -29,7 +30,7 @@ class WelcomeTrigger(StreamJob):
         super().__init__(spark, output_dir)
         owners = known_owners(shop)
         past_buyers = matching(owners, shop.orders, ACCOUNT)
-        self.newcomers = materialize(not_matching(owners, past_buyers, PERSON))
+        self.newcomers = self._indexed(not_matching(owners, past_buyers, PERSON), ACCOUNT)
         self.triggers = self._table("triggers", f"{PERSON} string, order_id string, changed_at timestamp_ntz")
         self.earliest = self._keyed_table(
             "earliest_orders",
@@ -41,7 +42,7 @@ class WelcomeTrigger(StreamJob):
         return new_purchases(stream).select(ACCOUNT, "order_id", "changed_at", "change_id")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = rows.distinct().join(self.newcomers, ACCOUNT)
+        arrived = self._stage(rows.distinct().join(self.newcomers.lookup(rows), ACCOUNT), "arrived")
         known = self.earliest.lookup(arrived, before=batch)
         orders = union_all([known, arrived]).groupBy(PERSON, "order_id")
         placed = orders.agg(F.min(F.struct("changed_at", "change_id")).alias("placed")).select("*", "placed.*")
@@ -63,14 +64,14 @@ class WinBackConversions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop, audience: DataFrame):
         super().__init__(spark, output_dir)
         self.audience_size = audience.count()
-        self.accounts = materialize(matching(known_owners(shop), audience, PERSON))
+        self.accounts = self._indexed(matching(known_owners(shop), audience, PERSON), ACCOUNT)
         self.conversions = self._keyed_table("conversions", f"{PERSON} string, conversion_date date", [PERSON])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return new_purchases(stream).select(ACCOUNT, day_of("changed_at").alias("conversion_date"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = rows.distinct().join(self.accounts, ACCOUNT)
+        arrived = self._stage(rows.distinct().join(self.accounts.lookup(rows), ACCOUNT), "arrived")
         people = union_all([self.conversions.lookup(arrived, before=batch), arrived]).groupBy(PERSON)
         self.conversions.upsert(people.agg(F.min("conversion_date").alias("conversion_date")), batch)
 
@@ -85,14 +86,16 @@ class LapseAlerts(StreamJob):
 
     Time is the feed's own: the latest change of any kind. A person's purchases are kept as streaks, in which
     none follows the one before by more than the silence. A streak is alerted once the feed's time has passed its
-    end by that much, and the alert is withdrawn if a straggling purchase turns out to continue it.
+    end by that much, and the alert is withdrawn if a straggling purchase turns out to continue it. Every purchase
+    leaves a timer under the hour in which it falls due, so a batch finds its alerts without reading other streaks.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop, *, silence: timedelta = timedelta(days=30)):
         super().__init__(spark, output_dir)
         self.silence = silence
-        self.owners = materialize(known_owners(shop))
+        self.owners = self._indexed(known_owners(shop), ACCOUNT)
         self.clock = self._table("feed_time", "changed_at timestamp_ntz")
+        self.timers = self._table("timers", f"slot bigint, {PERSON} string", ["slot"])
         self.streaks = self._keyed_table(
             "lapse_alerts",
             f"{PERSON} string, first_order_at timestamp_ntz, last_order_at timestamp_ntz, alert_at timestamp_ntz",
@@ -108,11 +111,14 @@ class LapseAlerts(StreamJob):
         due_at = F.col("last_order_at") + interval(self.silence)
         is_due = due_at < self.clock.read().scalar()
 
-        arrived = new_purchases(rows).distinct().join(self.owners, ACCOUNT).select(
+        purchases = new_purchases(rows).distinct()
+        bought = purchases.join(self.owners.lookup(purchases), ACCOUNT).select(
             PERSON, F.col("changed_at").alias("first_order_at"), F.col("changed_at").alias("last_order_at")
         )
-        newly_due = self.streaks.read(before=batch).where(F.col("alert_at").isNull() & is_due)
-        known = self.streaks.lookup(union_all([arrived, newly_due]), before=batch)
+        arrived = self._stage(bought, "arrived")
+        self.timers.append(arrived.select(slot_of(due_at, _TIMER_SLOT).alias("slot"), PERSON).distinct(), batch)
+        timed = self.timers.lookup(self._slots_passed(batch), before=batch)
+        known = self.streaks.lookup(union_all([arrived, timed]), before=batch)
         spans = self._stage(union_all([known, arrived]), "spans")
         streaks = (
             with_session(spans, PERSON, start="first_order_at", end="last_order_at", gap=self.silence)
@@ -123,3 +129,10 @@ class LapseAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.streaks.read().dropna(subset="alert_at").drop("first_order_at")
+
+    def _slots_passed(self, batch: int) -> DataFrame:
+        """The hours that a batch moves the clock through. No earlier timer lies more than the silence ahead."""
+        was = F.col("changed_at")
+        until = F.least(self.clock.read().scalar(), was + interval(self.silence))
+        slots = F.sequence(slot_of(was, _TIMER_SLOT), slot_of(until, _TIMER_SLOT))
+        return self.clock.read(before=batch).select(slots.alias("slots")).select(F.explode("slots").alias("slot"))

@@ -12,12 +12,10 @@ from patronage.cohorts.retention import CELL, with_cohort, with_rates
 from patronage.functions.money import CENTS
 from patronage.functions.times import month_of
 from patronage.operators.groups import union_all
-from patronage.operators.joins import hot_keys, matching
 from patronage.sales import account_owners, buyer_orders, line_totals, orders_with_status
 from patronage.schemas import ACCOUNT, PERSON
 from patronage.segments.rfm import with_monetary
 from patronage.shop import Shop
-from patronage.sources.scratch import materialize
 from patronage.streaming.job import StreamJob
 
 
@@ -26,27 +24,25 @@ class CustomerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop):
         super().__init__(spark, output_dir)
-        delivered = orders_with_status(shop.orders)
-        hot = hot_keys(delivered, ACCOUNT, "order_id")
-        self.buyers = materialize(buyer_orders(delivered, account_owners(shop), [PERSON], hot))
+        buyers = buyer_orders(orders_with_status(shop.orders), account_owners(shop), [PERSON], shop.hot_keys("orders"))
+        self.buyers = self._indexed(buyers, "order_id")
         self.totals = self._keyed_table(
             "customer_totals",
             f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, line_rows bigint, cents {CENTS}",
             [PERSON],
         )
-        self.seen_orders = self._table("seen_orders", "order_id string")
+        self.seen_orders = self._table("seen_orders", "order_id string", ["order_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("order_id", "price", "freight_value")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # An order counts towards frequency in the batch that brings its first line.
-        seen = self.seen_orders.read(before=batch).withColumn("is_seen", F.lit(True))
-        orders = line_totals(Shop.of(order_items=rows))
-        orders = self._stage(orders.join(matching(seen, orders, "order_id"), "order_id", "left"), "orders")
+        seen = self.seen_orders.lookup(rows, before=batch).withColumn("is_seen", F.lit(True))
+        orders = self._stage(line_totals(Shop.of(order_items=rows)).join(seen, "order_id", "left"), "orders")
         self.seen_orders.append(orders.where(F.isnull("is_seen")), batch)
 
-        sold = self.buyers.join(orders, "order_id").groupBy(PERSON).agg(
+        sold = self.buyers.lookup(orders).join(orders, "order_id").groupBy(PERSON).agg(
             F.max("last_purchase").alias("last_purchase"),
             F.count_if(F.isnull("is_seen")).alias("frequency"),
             *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("line_rows", "cents")),
@@ -71,7 +67,7 @@ class LiveRetention(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, shop: Shop):
         super().__init__(spark, output_dir)
-        self.owners = materialize(known_owners(shop))
+        self.owners = self._indexed(known_owners(shop), ACCOUNT)
         self.months = self._keyed_table("active_months", f"{PERSON} string, month date", [PERSON])
         self.retention = self._table(
             "cohort_retention",
@@ -84,7 +80,7 @@ class LiveRetention(StreamJob):
         return clean_orders(stream).select(ACCOUNT, month).dropna()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._stage(rows.distinct().join(self.owners, ACCOUNT).select(PERSON, "month"), "arrived")
+        arrived = self._stage(rows.distinct().join(self.owners.lookup(rows), ACCOUNT).drop(ACCOUNT), "arrived")
         before = self._stage(self.months.lookup(arrived, before=batch), "before")
         after = before.unionByName(arrived).distinct()
         self.months.upsert(after, batch)

@@ -9,17 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronage.settings import session_settings
+from patronage.sources.scratch import scratch_path
 from patronage.sources.versioned import KeyedTable, VersionedTable
 
 # Two jobs that started at once would each restore the other's settings.
 _STARTING = Lock()
+# No output waits for a watermark, so a batch without input would be wasted. State lives on the executors' disks and
+# not on their heaps, and a batch checkpoints only what it changed.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in ``output_dir``, where a new instance resumes.
 
     A batch writes to each table under its own number and reads only versions before that. If it is replayed
-    after a failure, it finds the same inputs and skips the writes that had finished.
+    after a failure, it finds the same inputs and skips the writes that had finished. It looks up the keys that
+    arrived and scans no table that grows, so its cost does not follow the size of the history or of the shop.
     """
 
     output_mode = "append"
@@ -56,9 +67,8 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        # A query keeps the settings that it starts with. No output waits for a watermark, so a batch without
-        # input would be wasted.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+        # A query keeps the settings that it starts with.
+        settings = dict(_STREAM_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = state_partitions
         with _STARTING, session_settings(self.spark, settings):
@@ -79,8 +89,14 @@ class StreamJob(ABC):
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _table(self, name: str, schema: StructType | str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema)
+    def _indexed(self, rows: DataFrame, key: str) -> VersionedTable:
+        """A scratch copy of static rows in which every batch can look up its keys."""
+        table = VersionedTable(self.spark, scratch_path(self.spark, "index"), rows.schema, [key])
+        table.replace(rows)
+        return table
+
+    def _table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, key)
 
     def _keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, key)

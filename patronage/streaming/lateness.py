@@ -29,8 +29,11 @@ def timely(changes: DataFrame) -> DataFrame:
 def once_each(changes: DataFrame) -> DataFrame:
     """Every change once. Of :func:`timely` changes, only those since the watermark have to be remembered.
 
-    A stream is not combined ahead of its shuffle, so a flood of copies is first thinned out per input partition.
+    A stream is not combined ahead of its shuffle, so a flood of timely copies is first thinned out per input
+    partition. Without a watermark every id stays for ever, and so is kept in one store only.
     """
-    identity = ["change_id", "event_time"] if "event_time" in changes.columns else ["change_id"]
+    if "event_time" not in changes.columns:
+        return changes.dropDuplicates(["change_id"])
+    identity = ["change_id", "event_time"]
     thinned = changes.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*identity, "_salt"])
     return thinned.drop("_salt").dropDuplicates(identity)

@@ -10,10 +10,9 @@ from patronage.changes.feeds import new_purchases
 from patronage.cleaning.tables import clean_order_items
 from patronage.functions.missing import is_finite
 from patronage.functions.money import CENTS, line_cents, to_amount
-from patronage.functions.times import day_of, interval, slot_of, to_wall_clock
+from patronage.functions.times import day_of, interval, to_instant, to_wall_clock
 from patronage.operators.groups import union_all
 from patronage.schemas import CATEGORY, CLEAN, UNKNOWN_CATEGORY
-from patronage.sources.scratch import materialize
 from patronage.streaming.job import StreamJob
 from patronage.streaming.lateness import ALLOWED_DELAY, is_late, once_each, timely
 
@@ -74,46 +73,38 @@ class LineValidation(StreamJob):
 
 
 class RevenueWindows(StreamJob):
-    """Tracks the value of new lines per category in 24-hour windows that start every six hours."""
+    """Tracks the value of new lines per category in 24-hour windows that start every six hours.
 
-    output_mode = "update"
-    window_hours = 24
-    slide_hours = 6
+    A batch is summed per product and window before it meets the catalogue, so a best seller is no hot key.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, products: DataFrame):
         super().__init__(spark, output_dir)
         categories = products.groupBy("product_id").agg(F.min(CATEGORY).alias(CATEGORY))
-        self.categories = materialize(categories.withColumn("salt", _every_salt()))
+        self.categories = self._indexed(categories, "product_id")
         self.windows = self._keyed_table(
             "revenue_windows",
-            f"start timestamp_ntz, slides_ahead bigint, {CATEGORY} string, line_rows bigint, cents {CENTS}",
-            ["start", "slides_ahead", CATEGORY],
+            f"window_start timestamp_ntz, {CATEGORY} string, line_rows bigint, cents {CENTS}",
+            ["window_start", CATEGORY],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A line dated after its arrival is windowed by its arrival, and remembers how far to move its windows.
-        slide = timedelta(hours=self.slide_hours)
-        slides_ahead = slot_of(F.col("changed_at"), slide) - slot_of(F.least("changed_at", "received_at"), slide)
-        return (
-            once_each(_new_lines(stream))
-            .withColumn("salt", _own_salt())
-            .join(self.categories, ["product_id", "salt"], "left")
-            .groupBy(
-                F.window("event_time", f"{self.window_hours} hours", f"{self.slide_hours} hours"),
-                slides_ahead.alias("slides_ahead"),
-                F.coalesce(CATEGORY, F.lit(UNKNOWN_CATEGORY)).alias(CATEGORY),
-            )
-            .agg(F.count("*").alias("line_rows"), F.sum(line_cents()).alias("cents"))
-        )
+        return once_each(_new_lines(stream)).select("product_id", "changed_at", line_cents().alias("cents"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.windows.upsert(rows.withColumn("start", to_wall_clock(F.col("window.start"))), batch)
+        def summed(parts: DataFrame, *key: Column | str) -> DataFrame:
+            return parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("line_rows", "cents")))
+
+        window = F.window(to_instant(F.col("changed_at")), "24 hours", "6 hours")
+        sold = summed(rows.withColumn("line_rows", F.lit(1)), window, "product_id")
+        labelled = sold.join(self.categories.lookup(rows), "product_id", "left").fillna({CATEGORY: UNKNOWN_CATEGORY})
+        start = to_wall_clock(F.col("window.start")).alias("window_start")
+        arrived = self._stage(summed(labelled, start, CATEGORY), "arrived")
+        known = self.windows.lookup(arrived, before=batch)
+        self.windows.upsert(summed(known.unionByName(arrived), *self.windows.key), batch)
 
     def result(self) -> DataFrame:
-        start = F.timestamp_add("HOUR", F.col("slides_ahead") * self.slide_hours, "start")
-        return self.windows.read().groupBy(start.alias("window_start"), CATEGORY).agg(
-            F.sum("line_rows").alias("line_rows"), to_amount(F.zeroifnull(F.sum("cents"))).alias("revenue")
-        )
+        return self.windows.read().withColumn("revenue", to_amount(F.zeroifnull("cents"))).drop("cents")
 
 
 class OrderLineMatch(StreamJob):

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from patronage.changes.feeds import new_purchases
 from patronage.changes.merge import DELETE
 from patronage.cleaning.uploads import LOADED, data_records, typed_rows, upload_ledger
-from patronage.operators.joins import matching
 from patronage.operators.sessions import with_session
 from patronage.schemas import ACCOUNT, CLEAN
 from patronage.streaming.job import StreamJob
@@ -25,14 +24,14 @@ class OrderFileIngest(StreamJob):
         origin = StructType.fromDDL("upload_id bigint, record_number bigint")
         self.orders = self._table("orders", StructType([*origin, *CLEAN["orders"]]))
         self.loaded = self._table(
-            "loaded_files", "upload_id bigint, file_name string, columns array<string>, status string"
+            "loaded_files", "upload_id bigint, file_name string, columns array<string>, status string", ["file_name"]
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        unseen = rows.join(self.loaded.read(before=batch), "file_name", "left_anti")
+        unseen = rows.join(self.loaded.lookup(rows, before=batch), "file_name", "left_anti")
         ledger = upload_ledger(unseen, partial(self._stage, name="headers"))
         self.loaded.append(ledger.where(F.col("status") == LOADED), batch)
-        self.orders.append(typed_rows(data_records(unseen, self.loaded.read()), "orders"), batch)
+        self.orders.append(typed_rows(data_records(unseen, self.loaded.lookup(rows)), "orders"), batch)
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -82,7 +81,9 @@ class PurchaseSessions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, *, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output_dir)
         self.gap = gap
-        self.purchases = self._table("purchases", "customer_id string, order_id string, changed_at timestamp_ntz")
+        self.purchases = self._table(
+            "purchases", "customer_id string, order_id string, changed_at timestamp_ntz", [ACCOUNT]
+        )
         self.sessions = self._keyed_table(
             "sessions",
             "customer_id string, first_order_at timestamp_ntz, last_order_at timestamp_ntz, total_orders bigint",
@@ -94,7 +95,7 @@ class PurchaseSessions(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.purchases.append(rows.distinct(), batch)
-        touched = matching(self.purchases.read(), rows, ACCOUNT)
+        touched = self.purchases.lookup(rows)
         trips = with_session(touched, ACCOUNT, start="changed_at", end="changed_at", gap=self.gap)
         sessions = trips.groupBy(ACCOUNT, "session").agg(
             F.min("changed_at").alias("first_order_at"),

@@ -123,9 +123,24 @@ def test_compaction_changes_neither_the_table_nor_its_past(spark, tmp_path, monk
     table.replace(frame(spark, PAIRS, [("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0)]))
     table.upsert(frame(spark, PAIRS, [("a", 1), (None, 1)]))
     table.upsert(frame(spark, PAIRS, [(None, 2), (None, 3)]))
+    for _ in range(2):
+        assert_same_rows(table.read(), [("a", 1), ("b", 0), ("b", 0), (None, 2), (None, 3)])
+        assert_same_rows(table.read(before=2), [("a", 1), ("b", 0), ("b", 0), (None, 1)])
+        table.compact()
     assert all("/full-" in path for path in table.read().inputFiles())
-    assert_same_rows(table.read(), [("a", 1), ("b", 0), ("b", 0), (None, 2), (None, 3)])
-    assert_same_rows(table.read(before=2), [("a", 1), ("b", 0), ("b", 0), (None, 1)])
+
+
+def test_appended_versions_are_folded_and_a_writer_removes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 2)
+    earlier, table = (versioned.VersionedTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
+    rows = [(key, version) for version in range(7) for key in ("a", "b", None)]
+    for version in range(7):
+        (table if version else earlier).append(frame(spark, PAIRS, rows[3 * version :][:3]))
+    spans = {tuple(map(int, path.name.split("-")[1:])) for path in tmp_path.iterdir()}
+    assert spans == {(0, 0), (0, 3), (4, 5), (6, 6)}
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.lookup(frame(spark, PAIRS, [("a",), (None,)])), [row for row in rows if row[0] != "b"])
 
 
 def test_only_a_scratch_table_can_be_discarded(spark, tiny_dir):

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from patronage import Shop
 from patronage.schemas import FEEDS, RAW
+from patronage.sources import versioned
 from patronage.sources.parallel import for_each_at_once
 from patronage.sources.versioned import VersionedTable
 from patronage.streaming.catalog import ORDER_FILES, STREAMS, watch
 from patronage.streaming.orders import LiveOrders
 from tests import tiny_shop
-from tests.support import arrow_table, assert_same_rows, frame
+from tests.support import arrow_table, assert_same_rows, frame, write_tables
 
 # The session's zone skips the hour after 02:00 on this day.
 START = datetime(2025, 3, 9)
@@ -153,6 +154,35 @@ def test_a_lapse_is_alerted_as_time_passes_and_withdrawn_by_a_straggler(landing)
     assert stream.deliver([order_change(3, "b", month, account="c02", delay=2)]).result().collect() == []
 
 
+@pytest.mark.parametrize("name", ["customer_totals", "lapse_alerts", "purchase_sessions"])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch, name):
+    rows_read, scan = [], VersionedTable._scan
+
+    def counted_scan(table, paths):
+        rows_read.extend(pq.read_metadata(file).num_rows for path in paths for file in Path(path).rglob("*.parquet"))
+        return scan(table, paths)
+
+    def arrival(number, hour):
+        is_line = name == "customer_totals"
+        return (f"o{number}", hour) if is_line else order_change(number, f"o{number}", hour, account=f"c{number}")
+
+    def cost_after(people):
+        tables = {
+            "customers": [(f"c{number}", f"u{number}") for number in range(people)],
+            "orders": [(f"o{number}", f"c{number}", "delivered") for number in range(people)],
+        }
+        folder = tmp_path / str(people)
+        stream = Landing(Shop.from_raw(spark, write_tables(folder, tables)), folder, name)
+        stream.deliver([arrival(number, 1) for number in range(people)])
+        rows_read.clear()
+        stream.deliver([arrival(7, 2)])
+        return sum(rows_read)
+
+    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(VersionedTable, "_scan", counted_scan)
+    assert 0 < cost_after(1500) < 2 * cost_after(150)
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     job, arrivals = LiveOrders(spark, str(tmp_path / "output")), tmp_path / "order_changes"
     arrivals.mkdir()
