@@ -1,27 +1,81 @@
-"""What a campaign achieved, judged against the people who were held out of it."""
+"""What a campaign achieved, judged against the people who were held out of it.
 
+Groups are never drawn here. They come from an *assignment*: a stored table with each person's ``campaign``,
+``campaign_group`` and ``contacted_at``, which for the control group is when the message would have gone out.
+"""
+
+from datetime import timedelta
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.changes.feeds import new_purchases
 from patronage.cohorts.orders import known_owners
-from patronage.operators.joins import matching
+from patronage.functions.literals import constant
+from patronage.functions.times import interval
+from patronage.operators.joins import salted_join
 from patronage.schemas import ACCOUNT, PERSON, SEGMENT
+from patronage.segments.rfm import segment_buyers
 from patronage.shop import Shop
+from patronage.sources.parquet import read_feed
+from patronage.sources.scratch import materialize
 
 _GROUPS = ("contact", "control")
+_ASSIGNED = ("campaign", "campaign_group", "contacted_at")
+CONVERSION_WINDOW = timedelta(days=30)
+
+
+def logged_assignment(contacts: DataFrame) -> DataFrame:
+    """The assignment in a log of messages. A person counts from their first one, unless they stand in both groups."""
+    tidy = contacts.withColumns({name: F.lower(F.trim(name)) for name in ("campaign", "campaign_group")})
+    people = tidy.where(F.col("campaign_group").isin(*_GROUPS)).dropna(subset=PERSON).groupBy("campaign", PERSON)
+    only_group = F.when(F.min("campaign_group") == F.max("campaign_group"), F.min("campaign_group"))
+    return people.agg(only_group.alias("campaign_group"), F.min("contacted_at").alias("contacted_at")).dropna()
+
+
+def holdout_assignment(stored_holdout: DataFrame, campaign: str, start: str) -> DataFrame:
+    """The assignment of a campaign that went to all contacts of a stored control-group draw at one time."""
+    return stored_holdout.withColumns({"campaign": F.lit(campaign), "contacted_at": F.lit(start).cast("timestamp_ntz")})
+
+
+def with_earlier_history(assignment: DataFrame, shop: Shop) -> DataFrame:
+    """The assigned people with their measures and segment from the orders placed before the first message.
+
+    Later orders are the outcome, and must not describe anybody. A segment that the assignment stores is kept, with
+    all its people; otherwise those who had bought nothing drop out.
+    """
+    is_later = F.col("order_purchase_timestamp") >= constant(assignment.agg(F.min("contacted_at").alias("start")))
+    buyers = segment_buyers(shop.replacing(orders=shop.orders.where(~is_later.eqNullSafe(True))))
+    if SEGMENT in assignment.columns:
+        return assignment.select(PERSON, SEGMENT, *_ASSIGNED).join(buyers.drop(SEGMENT), PERSON, "left")
+    return assignment.join(buyers, PERSON)
+
+
+def with_conversions(
+    assignment: DataFrame, shop: Shop, order_changes: DataFrame, window: timedelta = CONVERSION_WINDOW
+) -> DataFrame:
+    """Add ``converted``: whether the person ordered, through any account, within the window from their message."""
+    key, start, bought = ["campaign", PERSON], F.col("contacted_at"), F.col("changed_at")
+    accounts = assignment.select(*key, start).join(known_owners(shop), PERSON)
+    purchases = salted_join(new_purchases(order_changes), accounts, ACCOUNT)
+    buyers = purchases.where((start <= bought) & (bought < start + interval(window))).select(*key).distinct()
+    return assignment.join(buyers.withColumn("converted", F.lit(True)), key, "left").fillna({"converted": False})
 
 
-def with_conversions(assignment: DataFrame, shop: Shop, order_changes: DataFrame) -> DataFrame:
-    """Add ``converted``: whether the person placed an order in the feed, through any of their accounts."""
-    buyers = matching(known_owners(shop), new_purchases(order_changes), ACCOUNT).select(PERSON).distinct()
-    return assignment.join(buyers.withColumn("converted", F.lit(True)), PERSON, "left").fillna({"converted": False})
+def campaign_outcomes(
+    spark: SparkSession, data_dir: str, assignment: DataFrame | None = None, window: timedelta = CONVERSION_WINDOW
+) -> DataFrame:
+    """The people of an assignment, or else of the folder's log of messages, with their history and their outcome."""
+    shop = Shop.from_raw(spark, data_dir)
+    if assignment is None:
+        assignment = materialize(logged_assignment(read_feed(spark, data_dir, "campaign_contacts")))
+    people = with_earlier_history(assignment, shop)
+    return with_conversions(people, shop, read_feed(spark, data_dir, "order_changes"), window)
 
 
 def lift_by_segment(outcomes: DataFrame, *, confidence: float = 0.95) -> DataFrame:
-    """Per segment, the conversion rate of contacted people less that of the control group, with an interval.
+    """Per campaign and segment, the contacted people's conversion rate less the control group's, with an interval.
 
     Many people order again unasked, so this difference, not the contacted people's own rate, is the success rate
     that a campaign's return depends on. It is null if a group is empty. The interval adds one success and one
@@ -40,5 +94,5 @@ def lift_by_segment(outcomes: DataFrame, *, confidence: float = 0.95) -> DataFra
     center = F.when(lift.isNotNull(), rate("contact", 1) - rate("control", 1))
     variance = sum(rate(group, 1) * (1 - rate(group, 1)) / (F.col(f"{group}_people") + 2) for group in _GROUPS)
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(variance)
-    totals = outcomes.groupBy(SEGMENT).agg(*counts)
+    totals = outcomes.groupBy("campaign", SEGMENT).agg(*counts)
     return totals.withColumns({"lift": lift, "lift_low": center - margin, "lift_high": center + margin})

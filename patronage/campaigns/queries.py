@@ -1,8 +1,12 @@
 """Campaign queries over a folder of raw tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.campaigns import audiences, measurement, welcome, winback
+from patronage.campaigns import attribution, audiences, measurement, welcome, winback
+from patronage.campaigns.measurement import CONVERSION_WINDOW
+from patronage.changes.feeds import Feeds, read_line_changes, read_order_changes
 from patronage.cohorts.retention import cohort_retention
 from patronage.schemas import PERSON, SEGMENT
 from patronage.segments.queries import clv_by_segment
@@ -64,12 +68,21 @@ def campaign_holdout(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return replace_table(assignment, f"{output_folder(spark, output_dir)}/campaign_holdout")
 
 
-def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more often each segment's contact group orders in the feed than its control group."""
-    shop = Shop.from_raw(spark, data_dir)
-    assignment = audiences.holdout(segment_buyers(shop))
-    outcomes = measurement.with_conversions(assignment, shop, read_feed(spark, data_dir, "order_changes"))
-    return measurement.lift_by_segment(outcomes)
+def campaign_lift(
+    spark: SparkSession, data_dir: str, *, assignment: DataFrame | None = None, window: timedelta = CONVERSION_WINDOW
+) -> DataFrame:
+    """How much more often contacted people order than the control group, by campaign and segment.
+
+    The groups are those of a stored assignment, by default the log of campaign messages.
+    """
+    return measurement.lift_by_segment(measurement.campaign_outcomes(spark, data_dir, assignment, window))
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of new orders, credited to the campaigns that reached their buyers in the 30 days before."""
+    feeds = Feeds(read_order_changes(spark, data_dir), read_line_changes(spark, data_dir))
+    contacts = read_feed(spark, data_dir, "campaign_contacts")
+    return attribution.attributed_revenue(Shop.from_raw(spark, data_dir), feeds, contacts)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

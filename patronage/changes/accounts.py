@@ -1,6 +1,6 @@
 """The history of accounts, and revenue by where an account was at the time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.money import to_amount
@@ -10,17 +10,29 @@ from patronage.operators.sequence import with_sequence
 from patronage.sales import line_totals, orders_with_status
 from patronage.schemas import ACCOUNT, CLEAN
 from patronage.shop import Shop
-from patronage.sources.parquet import replace_table
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import discard, materialize
+from patronage.sources.versioned import KeyedTable
 
 TRACKED = tuple(name for name in CLEAN["customers"].names if name != ACCOUNT)
 
 
 def account_events(customers: DataFrame, account_changes: DataFrame) -> DataFrame:
     """An account's values from each moment ``valid_from`` on. The exported values hold from null, the beginning."""
-    opened = first_per_group(customers, [ACCOUNT], [F.asc_nulls_last(name) for name in TRACKED])
-    edited = first_per_group(account_changes, [ACCOUNT, "changed_at"], [F.desc("change_id")])
-    return union_all([opened, edited]).select(ACCOUNT, *TRACKED, F.col("changed_at").alias("valid_from"))
+    return _decisive(union_all([_openings(customers), _edits(account_changes)])).drop("change_id")
+
+
+def _openings(customers: DataFrame) -> DataFrame:
+    return first_per_group(customers, [ACCOUNT], [F.asc_nulls_last(name) for name in TRACKED])
+
+
+def _edits(account_changes: DataFrame) -> DataFrame:
+    return account_changes.withColumnRenamed("changed_at", "valid_from")
+
+
+def _decisive(events: DataFrame) -> DataFrame:
+    """Of an account's events at one moment, the last."""
+    latest = first_per_group(events, [ACCOUNT, "valid_from"], [F.desc("change_id")])
+    return latest.select(ACCOUNT, *TRACKED, "valid_from", "change_id")
 
 
 def account_history(events: DataFrame) -> DataFrame:
@@ -39,11 +51,40 @@ def account_history(events: DataFrame) -> DataFrame:
     )
 
 
-def store_account_history(events: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the tables ``account_history`` and ``customers``, the current versions; return the history."""
-    history = replace_table(account_history(events), f"{output_dir}/account_history")
-    replace_table(history.where("is_current").select(ACCOUNT, *TRACKED), f"{output_dir}/customers")
-    return history
+class AccountStore:
+    """The events, the history and the current rows of all accounts in a folder, kept up delivery by delivery.
+
+    The events are the source of truth. A delivery rebuilds just the accounts that it names from theirs, so a late
+    change falls into its place, and merging a delivery again or rerunning a failed merge is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        def table(name: str, columns: str) -> KeyedTable:
+            return KeyedTable(spark, f"{path}/{name}", f"{ACCOUNT} string, {columns}", [ACCOUNT])
+
+        values, start = ", ".join(f"{name} string" for name in TRACKED), "valid_from timestamp_ntz"
+        self.events = table("account_events", f"{values}, {start}, change_id bigint")
+        self.history = table(
+            "account_history", f"version_number bigint, {values}, {start}, valid_to timestamp_ntz, is_current boolean"
+        )
+        self.customers = table("customers", values)
+
+    def load(self, customers: DataFrame) -> None:
+        """Start afresh from the accounts as they were opened."""
+        first_version = {"version_number": F.lit(1), "is_current": F.lit(True)}
+        unknown = dict.fromkeys(("valid_from", "valid_to", "change_id"), F.lit(None))
+        opened = materialize(_openings(customers))
+        for table in (self.events, self.history, self.customers):
+            table.replace(opened.withColumns(first_version | unknown))
+        discard(opened)
+
+    def merge(self, account_changes: DataFrame) -> None:
+        """Merge a delivery of changes, whenever they happened."""
+        self.events.upsert(_decisive(union_all([self.events.lookup(account_changes), _edits(account_changes)])))
+        versions = materialize(account_history(self.events.lookup(account_changes)))
+        self.history.upsert(versions)
+        self.customers.upsert(versions.where("is_current"))
+        discard(versions)
 
 
 def revenue_by_state_at_purchase(shop: Shop, events: DataFrame) -> DataFrame:

@@ -39,19 +39,19 @@ def orders_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_loads(exported, current, "order_id")
 
 
-def _account_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = Shop.from_raw(spark, data_dir).customers
-    return accounts.account_events(customers, read_feed(spark, data_dir, "account_changes"))
-
-
 def account_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store every version of each account's owner and address, with the time span in which it held."""
-    return accounts.store_account_history(_account_events(spark, data_dir), output_folder(spark, output_dir))
+    store = accounts.AccountStore(spark, f"{output_folder(spark, output_dir)}/account_store")
+    store.load(Shop.from_raw(spark, data_dir).customers)
+    store.merge(read_feed(spark, data_dir, "account_changes"))
+    return store.history.read()
 
 
 def revenue_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the state where the account was at the moment of purchase."""
-    return accounts.revenue_by_state_at_purchase(Shop.from_raw(spark, data_dir), _account_events(spark, data_dir))
+    shop = Shop.from_raw(spark, data_dir)
+    events = accounts.account_events(shop.customers, read_feed(spark, data_dir, "account_changes"))
+    return accounts.revenue_by_state_at_purchase(shop, events)
 
 
 def rfm_incremental_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage import catalog
-from patronage.plans import load, report
-from patronage.plans.refresh import PHASES, FullRefresh
+from patronage.plans import analyst_sql, load, report
+from patronage.plans.assumptions import Assumptions, SettingsError
+from patronage.plans.refresh import PHASES, FullRefresh, store_analyses
 from patronage.quality.validation import tables_to_validate, validation_report
 from patronage.shop import Shop
-from patronage.sources.csv_files import read_export
+from patronage.sources.csv_files import read_export, write_csv
 from patronage.sources.database import DatabaseSettingsError, database_from_environment
 from patronage.sources.loading import UnreadableTableError
 from patronage.sources.parquet import read_raw, replace_table
@@ -71,9 +72,15 @@ def load_database(options: Namespace) -> None:
     _show(load.status_overview(load.load_database(load.open_shop(_session(), _raw_reader(options)), database)))
 
 
+def analyze_database(options: Namespace) -> None:
+    """Store the six analyses of the tables in the database that the DB_* variables name, without writing to it."""
+    database, assumptions = database_from_environment(), Assumptions.read(options.settings)
+    _show(store_analyses(load.fetch_shop(_session(), database), options.output_dir, assumptions)["clv_by_segment"])
+
+
 def refresh(options: Namespace) -> None:
     """Run everything from the exports to the campaign models, resuming an unfinished run."""
-    job = FullRefresh(_session(), _raw_reader(options), options.output_dir)
+    job = FullRefresh(_session(), _raw_reader(options), options.output_dir, Assumptions.read(options.settings))
     job.run(stop_after=options.stop_after)
     if pending := job.pending():
         print("Still to do:", ", ".join(pending))
@@ -83,12 +90,23 @@ def refresh(options: Namespace) -> None:
 
 def export(options: Namespace) -> None:
     """Export the four analyses behind the report as CSV, from stored clean tables."""
-    report.export_analyses(Shop.from_stored(_session(), options.tables_dir), options.export_dir)
+    shop = Shop.from_stored(_session(), options.tables_dir)
+    report.export_analyses(shop, options.export_dir, Assumptions.read(options.settings))
 
 
 def build_report(options: Namespace) -> None:
     """Build the report's tables from the CSV exports alone."""
-    _show(report.build_report(_session(), options.export_dir, options.report_dir)["key_segment_slices"])
+    tables = report.build_report(_session(), options.export_dir, options.report_dir, Assumptions.read(options.settings))
+    _show(tables["key_segment_slices"])
+
+
+def run_sql(options: Namespace) -> None:
+    """Answer the query in a SQL file from stored tables, which it calls by name."""
+    rows = analyst_sql.answer(_session(), options.tables_dir, options.sql_file)
+    if options.csv:
+        write_csv(rows, options.csv)
+    else:
+        _show(rows)
 
 
 def stream(options: Namespace) -> None:
@@ -118,6 +136,10 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--format", choices=["csv", "parquet"], default="csv", help=files)
         return subparser
 
+    def with_settings(subparser: ArgumentParser) -> ArgumentParser:
+        subparser.add_argument("--settings", metavar="FILE", help="a TOML file of assumptions and corrected modes")
+        return subparser
+
     command("list", list_queries)
     command("run", run_query, "data_dir", query=catalog.all_queries()).add_argument(
         "--output-dir", help="keep the result, and any tables that the query stores, in this folder"
@@ -125,9 +147,12 @@ def _parser() -> ArgumentParser:
     with_format(command("validate", validate, "input_dir"))
     command("load", load_tables, "input_dir", "output_dir")
     with_format(command("load-database", load_database, "input_dir"))
-    with_format(command("refresh", refresh, "input_dir", "output_dir")).add_argument("--stop-after", choices=PHASES)
-    command("export", export, "tables_dir", "export_dir")
-    command("report", build_report, "export_dir", "report_dir")
+    with_settings(command("analyze-database", analyze_database, "output_dir"))
+    refreshing = with_settings(with_format(command("refresh", refresh, "input_dir", "output_dir")))
+    refreshing.add_argument("--stop-after", choices=PHASES)
+    with_settings(command("export", export, "tables_dir", "export_dir"))
+    with_settings(command("report", build_report, "export_dir", "report_dir"))
+    command("sql", run_sql, "tables_dir", "sql_file").add_argument("--csv", metavar="FOLDER", help="export the answer")
     streaming = command("stream", stream, "landing_dir", "tables_dir", "output_dir", job=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="for example '5 minutes'")
     streaming.add_argument("--state-partitions", type=int, metavar="N", help="about one per core; fixed once started")
@@ -141,5 +166,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (UnreadableTableError, DatabaseSettingsError) as error:
+    except (UnreadableTableError, DatabaseSettingsError, SettingsError) as error:
         raise SystemExit(str(error)) from error

@@ -15,7 +15,7 @@ _SELECTED_TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 def sql_definitions(extra_folders: Iterable[Path] = ()) -> dict[str, str]:
     """Every definition by name, as one statement that needs only the raw tables and feeds."""
     folders = [Path(__file__).parent, *extra_folders]
-    texts = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("*.sql")}
+    texts = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("sql/*.sql")}
     uses = {name: sorted(texts.keys() & _SELECTED_TABLE.findall(text)) for name, text in texts.items()}
 
     steps: dict[str, list[str]] = {}

@@ -1,15 +1,17 @@
 """Predictive queries over a folder of raw tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.campaigns.audiences import holdout
-from patronage.campaigns.measurement import with_conversions
+from patronage.campaigns.measurement import CONVERSION_WINDOW, campaign_outcomes
 from patronage.campaigns.winback import WinBack
 from patronage.cohorts.retention import cohort_retention
 from patronage.models import behavior, categories, clusters, propensity, recommendations, retention, uplift
 from patronage.segments.rfm import members_of, segment_buyers
 from patronage.shop import Shop
-from patronage.sources.parquet import output_folder, read_feed, read_raw, replace_table
+from patronage.sources.parquet import output_folder, read_raw, replace_table
 from patronage.sources.scratch import materialize
 
 
@@ -55,9 +57,19 @@ def retention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.forecast_retention(materialize(cohort_retention(Shop.from_raw(spark, data_dir))))
 
 
-def winback_uplift(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """The effect of contact on each At Risk customer, taking the holdout draw as the record of who was contacted."""
-    shop = Shop.from_raw(spark, data_dir)
-    assignment = holdout(members_of(segment_buyers(shop), WinBack.segment))
-    outcomes = with_conversions(assignment, shop, read_feed(spark, data_dir, "order_changes"))
-    return uplift.estimate_uplift(outcomes, f"{output_folder(spark, output_dir)}/uplift_model")
+def winback_uplift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    campaign: str = "winback_offer",
+    assignment: DataFrame | None = None,
+    window: timedelta = CONVERSION_WINDOW,
+) -> DataFrame:
+    """The effect of a campaign's message on each At Risk customer who was assigned to it.
+
+    The groups are those of a stored assignment, by default the log of campaign messages.
+    """
+    outcomes = campaign_outcomes(spark, data_dir, assignment, window).where(F.col("campaign") == campaign)
+    model_path = f"{output_folder(spark, output_dir)}/uplift_model"
+    return uplift.estimate_uplift(members_of(outcomes, WinBack.segment), model_path)

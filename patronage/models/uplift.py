@@ -11,7 +11,7 @@ from patronage.sources.scratch import materialize
 def _features(contacted: Column) -> dict[str, Column]:
     traits = {
         "log_recency": F.log1p(F.zeroifnull("recency_days")),
-        "one_over_orders": 1 / F.col("frequency"),
+        "one_over_orders": 1 / F.greatest("frequency", F.lit(1)),
         "log_spend": F.log1p(F.greatest("cents", F.lit(0))),
     }
     treatment = contacted.cast("double")

@@ -1,14 +1,20 @@
 """End-to-end jobs over a folder of raw tables."""
 
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.plans import load, report
+from patronage.plans import analyst_sql, load, overview, report
+from patronage.plans.assumptions import Assumptions
 from patronage.plans.refresh import FullRefresh
+from patronage.schemas import SHOP_TABLES
+from patronage.segments.rfm import segment_listing
 from patronage.shop import Shop
 from patronage.sources.database import database_or_stand_in
-from patronage.sources.parquet import output_folder, read_raw
+from patronage.sources.parquet import output_folder, read_raw, replace_table, replace_tables
+
+EXAMPLES = Path(__file__).parent / "examples"
 
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +40,32 @@ def full_refresh(
     resumed = FullRefresh(*arguments)
     resumed.run()
     return resumed.summary()
+
+
+def refresh_from_settings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings_file: str | Path = EXAMPLES / "corrected.toml",
+) -> DataFrame:
+    """Refresh everything with the defaults and again under a settings file; return the figures that then stand."""
+    folder = output_folder(spark, output_dir)
+    for assumptions in (Assumptions(), Assumptions.read(settings_file)):
+        job = FullRefresh(spark, partial(read_raw, spark, data_dir, as_stored=True), folder, assumptions)
+        job.run()
+    return overview.assumption_effects(job.stored)
+
+
+def sql_over_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    sql_file: str | Path = EXAMPLES / "segment_sales_by_year.sql",
+) -> DataFrame:
+    """Store the clean tables and the segments, and answer the query in a SQL file from them by name."""
+    folder, shop = output_folder(spark, output_dir), Shop.from_raw(spark, data_dir)
+    stored = Shop.of(**replace_tables({table: shop.table(table) for table in SHOP_TABLES}, folder))
+    replace_table(segment_listing(Assumptions().segments(stored)), f"{folder}/rfm_segments")
+    return analyst_sql.answer(spark, folder, sql_file)

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.campaigns import welcome, winback
+from patronage.campaigns import winback
 from patronage.cohorts.retention import cohort_retention, retention_pivot
+from patronage.plans.assumptions import Assumptions
 from patronage.schemas import CATEGORY, SEGMENT
 from patronage.segments import patterns, value
-from patronage.segments.rfm import segment_buyers
 from patronage.shop import Shop
 from patronage.sources.csv_files import read_written_csv, write_csv
 from patronage.sources.loading import open_tables
@@ -39,13 +39,13 @@ EXPORT_SCHEMAS = {
 }
 
 
-def export_analyses(shop: Shop, export_dir: str) -> None:
+def export_analyses(shop: Shop, export_dir: str, assumptions: Assumptions = Assumptions()) -> None:
     """Replace the four CSV exports that the report is built from."""
-    segments = segment_buyers(shop)
+    segments = assumptions.segments(shop)
     analyses = {
         "clv_by_segment": value.value_by_segment(segments),
         "top_categories_by_segment": patterns.top_categories(patterns.category_totals(shop, segments)),
-        "top_states_by_segment": patterns.top_states(patterns.state_totals(shop, segments)),
+        "top_states_by_segment": assumptions.top_states(shop, segments),
         "cohort_retention": cohort_retention(shop),
     }
     spark = segments.sparkSession
@@ -76,7 +76,9 @@ def key_segment_slices(top_categories: DataFrame, top_states: DataFrame) -> Data
     return categories.unionByName(states).orderBy("ranking", SEGMENT, F.desc("rank_in_segment"))
 
 
-def build_report(spark: SparkSession, export_dir: str, report_dir: str) -> dict[str, DataFrame]:
+def build_report(
+    spark: SparkSession, export_dir: str, report_dir: str, assumptions: Assumptions = Assumptions()
+) -> dict[str, DataFrame]:
     """Derive the report's tables from the exports alone, store them, and return them by name."""
     exports = open_tables(partial(read_analysis, spark, export_dir), EXPORT_SCHEMAS)
     segment_values, retention = exports["clv_by_segment"], exports["cohort_retention"]
@@ -86,8 +88,8 @@ def build_report(spark: SparkSession, export_dir: str, report_dir: str) -> dict[
         ),
         "segment_leaderboard": value.leaderboard(segment_values),
         "cohort_pivot": retention_pivot(retention),
-        "winback_roi": winback.campaign_returns(segment_values),
-        "welcome_series_value": welcome.series_value(retention, segment_values),
+        "winback_roi": winback.campaign_returns(segment_values, assumptions.winback),
+        "welcome_series_value": assumptions.welcome_value(retention, segment_values),
     }
     replace_tables(tables, report_dir)
     return tables

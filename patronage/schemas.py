@@ -99,7 +99,7 @@ RAW = {table: _table(**_times_as_text(schema)) for table, schema in TYPED.items(
 
 _FEED_TIMES = {"changed_at": TIME, "received_at": TIME}
 
-# What continues the export: three change feeds and the log of uploaded files.
+# What continues the export: three change feeds, and the logs of uploaded files and of campaign messages.
 FEEDS = {
     "order_changes": _table(change_id=INTEGER, change_type=TEXT, **_times_as_text(TYPED["orders"]), **_FEED_TIMES),
     "order_item_changes": _table(
@@ -107,6 +107,9 @@ FEEDS = {
     ),
     "account_changes": _table(change_id=INTEGER, **_times_as_text(TYPED["customers"]), **_FEED_TIMES),
     "csv_uploads": _table(upload_id=INTEGER, file_name=TEXT, target_table=TEXT, received_at=TIME, content=TEXT),
+    "campaign_contacts": _table(
+        contact_id=INTEGER, customer_unique_id=TEXT, campaign=TEXT, campaign_group=TEXT, contacted_at=TIME
+    ),
 }
 
 PRODUCT_MEASURES = tuple(field.name for field in CLEAN["products"] if field.dataType == NUMBER)

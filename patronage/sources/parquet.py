@@ -17,7 +17,7 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, *, as_stored: bool
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Read all of a change feed or of the upload log."""
+    """Read all of a change feed or of a log."""
     return spark.read.schema(FEEDS[feed]).parquet(f"{data_dir}/{feed}.parquet")
 
 

@@ -144,7 +144,7 @@ class VersionedTable:
                 before = first
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema]).add(_VERSION, "int")
+        schema = StructType([*self.schema]).add(_VERSION, "integer")
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 

@@ -78,6 +78,7 @@ class AwkwardShop:
             "order_item_changes": self._feed(self._line_change, 300),
             "account_changes": self._feed(self._account_change, 90),
             "csv_uploads": [self._upload(number) for number in range(70)],
+            "campaign_contacts": self._with_copies([self._contact(number) for number in range(300)]),
         }
 
     def _sometimes(self, odd_values: Sequence, usual, chance: float = 0.12):
@@ -143,6 +144,11 @@ class AwkwardShop:
         unchanged = (account, "u1", None, "ulm", None)
         return *self._sometimes([unchanged], self._customer(account), 0.4), self._moment()
 
+    def _contact(self, number: int) -> tuple:
+        campaign = self._sometimes(["NEWSLETTER", " winback_offer"], self.pick(["winback_offer", "newsletter"]))
+        group = self._sometimes(["Contact", None, "control", "control"], "contact", 0.3)
+        return number, self.pick(self.people), campaign, group, self._changed_order()[1] - self.pick(OFFSETS)
+
     def _upload(self, number: int) -> tuple:
         table = self.pick(SHOP_TABLES)
         received_at = FEED_START + timedelta(days=self.random.randrange(9))

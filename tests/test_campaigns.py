@@ -1,11 +1,15 @@
 """Campaign models against figures worked out by hand, and the control group against its promises."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.campaigns import audiences, measurement, queries, welcome, winback
 from patronage.definitions import sql_definitions
 from patronage.sources.scratch import materialize
-from tests.support import assert_same_rows, connect, frame, in_order
+from tests import tiny_shop
+from tests.support import assert_same_rows, connect, frame, in_order, sample_dir, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -97,25 +101,56 @@ def test_lift_is_the_gain_over_the_control_group_and_unknown_without_one(spark):
     rows = [("Tested", "contact", number < 29) for number in range(98)]
     rows += [("Tested", "control", number < 4) for number in range(48)] + [("Untested", "contact", True)]
     outcomes = frame(spark, "rfm_segment string, campaign_group string, converted boolean", rows)
-    tested, untested = sorted(in_order(measurement.lift_by_segment(outcomes)))
+    lifts = measurement.lift_by_segment(outcomes.withColumn("campaign", F.lit("spring")))
+    tested, untested = sorted(in_order(lifts.drop("campaign")))
     margin = 1.959964 * (0.3 * 0.7 / 100 + 0.1 * 0.9 / 50) ** 0.5
     assert tested == pytest.approx(("Tested", 98, 29, 48, 4, 29 / 98 - 4 / 48, 0.2 - margin, 0.2 + margin))
     assert untested == ("Untested", 1, 1, 0, 0, None, None, None)
 
 
-def test_everyone_who_orders_in_the_feed_converts_once(spark, awkward_dir):
+def test_a_logged_person_converts_once_and_only_within_the_window(spark, awkward_dir):
     expected = connect(awkward_dir).sql(
         f"""
-        SELECT rfm_segment, count(*), count(*) FILTER (customer_unique_id IN (
-            SELECT customer_unique_id FROM raw_customers JOIN order_changes USING (customer_id)
-            WHERE change_type = 'upsert' AND order_status = 'created'))
-        FROM ({sql_definitions()["rfm_segments"]}) WHERE customer_unique_id IS NOT NULL GROUP BY ALL
+        WITH assigned AS (
+            SELECT lower(trim(campaign)) AS name, customer_unique_id AS person, min(contacted_at) AS start
+            FROM campaign_contacts WHERE campaign_group IS NOT NULL
+            GROUP BY ALL HAVING count(DISTINCT lower(campaign_group)) = 1)
+        SELECT name, rfm_segment, count(*), count(*) FILTER (EXISTS (
+            SELECT 1 FROM raw_customers c JOIN order_changes USING (customer_id)
+            WHERE c.customer_unique_id = person AND change_type = 'upsert' AND order_status = 'created'
+              AND changed_at >= start AND changed_at < start + INTERVAL 30 DAY))
+        FROM assigned JOIN ({sql_definitions()["rfm_segments"]}) ON customer_unique_id = person GROUP BY ALL
         """
     )
-    both_groups = "rfm_segment", "contact_people + control_people", "contact_converted + control_converted"
+    both_groups = "campaign", "rfm_segment", "contact_people + control_people", "contact_converted + control_converted"
     assert_same_rows(queries.campaign_lift(spark, awkward_dir).selectExpr(*both_groups), expected.fetchall())
 
 
+def test_the_win_back_offer_of_the_sample_shop_has_a_measurable_effect(spark):
+    lifts = queries.campaign_lift(spark, sample_dir("sf0.1"))
+    assert not lifts.where("campaign = 'winback_offer' AND lift_low > 0").isEmpty()
+
+
+@pytest.mark.parametrize("is_drawn", [True, False], ids=["stored draw", "log of messages"])
+def test_later_orders_move_nobody_to_another_group_or_segment(spark, tmp_path, is_drawn):
+    start = datetime(2018, 5, 1)
+    log = [(number, f"u{number}", "spring", ["contact", "control"][number % 2], start) for number in range(1, 10)]
+    before = tiny_shop.TABLES | {"campaign_contacts": log}
+    later = [(f"new{number}", account, "delivered", "2018-05-02") for number, account in enumerate(["c04", "c12"] * 5)]
+    after = before | {
+        "orders": [*before["orders"], *later],
+        "order_items": [*before["order_items"], *((order[0], 1, "p1", "s1", None, 9.0, 1.0) for order in later)],
+    }
+    folders = [write_tables(tmp_path / name, tables) for name, tables in (("before", before), ("after", after))]
+    assignment = None
+    if is_drawn:
+        stored = queries.campaign_holdout(spark, folders[0], output_dir=str(tmp_path))
+        assignment = measurement.holdout_assignment(stored, "spring", str(start))
+    earlier, merged = (measurement.campaign_outcomes(spark, folder, assignment).collect() for folder in folders)
+    assert earlier
+    assert_same_rows(merged, earlier)
+
+
 def test_a_new_contact_list_replaces_the_previous_one(spark, awkward_dir, tiny_dir, tmp_path):
     for data_dir in (awkward_dir, tiny_dir):
         queries.winback_audience(spark, data_dir, output_dir=str(tmp_path))

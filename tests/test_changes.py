@@ -6,10 +6,12 @@ import pytest
 
 from patronage import Shop
 from patronage.changes import queries, revenue
+from patronage.changes.accounts import AccountStore
 from patronage.changes.feeds import Feeds, read_line_changes, read_order_changes
 from patronage.changes.merge import MergedTable
 from patronage.changes.segments import SegmentStore
 from patronage.definitions import sql_definitions
+from patronage.sources.parquet import read_feed
 from tests import tiny_shop
 from tests.support import assert_matches_sql, assert_same_rows, data_files, failing, in_order, write_tables
 
@@ -79,3 +81,16 @@ def test_the_updated_customers_are_the_current_versions(spark, awkward_dir, tmp_
     customers = spark.read.parquet(str(tmp_path / "customers"))
     assert_same_rows(customers, history.where("valid_to IS NULL").select(*customers.columns))
     assert customers.count() == history.select("customer_id").distinct().count()
+
+
+def test_account_changes_in_two_deliveries_and_again_equal_one_full_run(spark, awkward_dir, tmp_path):
+    changes, history = read_feed(spark, awkward_dir, "account_changes"), sql_definitions()["account_history"]
+    AccountStore(spark, str(tmp_path)).load(Shop.from_raw(spark, awkward_dir).customers)
+    # Ids are unrelated to time, so the second delivery is full of late changes.
+    AccountStore(spark, str(tmp_path)).merge(changes.where("change_id % 2 = 0"))
+    for delivery in (changes.where("change_id % 2 = 1"), changes):
+        store = AccountStore(spark, str(tmp_path))
+        store.merge(delivery)
+        current = f"SELECT {', '.join(store.customers.schema.names)} FROM ({history}) WHERE is_current"
+        assert_matches_sql(store.history.read(), history, awkward_dir)
+        assert_matches_sql(store.customers.read(), current, awkward_dir)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import Shop
-from patronage.models import behavior, categories, propensity, queries, recommendations, uplift
+from patronage.cohorts.retention import CELL, cohort_retention
+from patronage.models import behavior, categories, propensity, queries, recommendations, retention, uplift
 from patronage.sales import dated_sales
+from patronage.sources.scratch import materialize
 from tests.support import assert_same_rows, defined_rows, frame, sample_dir, to_pandas
 
 PERSON = "customer_unique_id"
@@ -68,13 +70,46 @@ def test_churn_risk_describes_everyone_with_an_earlier_order(spark, awkward_dir)
     assert all(0 <= row.churn_probability <= 1 for row in rows)
 
 
-def test_the_held_out_days_do_not_reach_the_churn_model(spark, tmp_path):
+def with_and_without_orders(spark, first_day, last_day):
+    """The sample shop, and the same shop without the orders of some days."""
     shop = Shop.from_raw(spark, sample_dir("sf0.01"))
-    in_autumn = F.col("order_purchase_timestamp").cast("date").between("2024-08-01", "2024-11-30")
-    thinned = shop.replacing(orders=shop.orders.where(~in_autumn))
-    whole, partial = (to_pandas(behavior.churn_risk(one, str(tmp_path))).set_index(PERSON) for one in (shop, thinned))
-    assert partial.churned.sum() > whole.churned.sum()
-    assert partial.churn_probability.to_dict() == pytest.approx(whole.churn_probability.to_dict())
+    is_inside = F.col("order_purchase_timestamp").cast("date").between(first_day, last_day)
+    return shop, shop.replacing(orders=shop.orders.where(~is_inside.eqNullSafe(True)))
+
+
+@pytest.mark.parametrize(
+    ("model", "outcome", "prediction"),
+    [
+        (behavior.churn_risk, "churned", "churn_probability"),
+        (behavior.predicted_value, "actual_spend", "predicted_spend"),
+        (propensity.second_order_propensity, "returned", "return_probability"),
+    ],
+)
+def test_the_held_out_days_do_not_reach_a_model(spark, tmp_path, model, outcome, prediction):
+    shops = with_and_without_orders(spark, "2024-10-05", "2024-12-20")
+    whole, partial = (to_pandas(model(shop, str(tmp_path))).set_index(PERSON) for shop in shops)
+    assert partial[outcome].sum() != whole[outcome].sum()
+    assert partial[prediction].to_dict() == pytest.approx(whole[prediction].to_dict())
+
+
+def test_the_held_out_days_do_not_reach_the_suggestions(spark):
+    shops = with_and_without_orders(spark, "2024-10-05", "2024-12-20")
+    histories = (recommendations.purchase_history(shop, held_out_days=90) for shop in shops)
+    assert_same_rows(*map(recommendations.suggest, histories))
+
+
+def test_the_held_out_months_do_not_reach_the_retention_forecast(spark):
+    whole, partial = (
+        to_pandas(retention.forecast_retention(materialize(cohort_retention(shop)))).set_index(list(CELL))
+        for shop in with_and_without_orders(spark, "2024-10-05", "2024-12-20")
+    )
+    assert partial.actual_customers.sum() < whole.actual_customers.sum()
+    assert partial.predicted_customers.to_dict() == pytest.approx(whole.predicted_customers.to_dict())
+
+    cells = defined_rows("cohort_retention", sample_dir("sf0.01")).dropna()
+    active = dict(zip(zip(cells.cohort_month.dt.date, cells.cohort_index), cells.active_customers))
+    shown = whole.actual_customers.dropna().to_dict()
+    assert shown == {cell: active.get(cell, 0) for cell in shown}
 
 
 def test_predicted_value_finds_better_customers_than_past_spend(spark, data_dir):
@@ -230,7 +265,10 @@ def test_uplift_is_found_where_it_was_planted(spark, tmp_path):
     assert list(effects.uplift.groupby(is_regular).mean()) == pytest.approx([0.2, 0.0], abs=0.03)
 
 
-def test_uplift_covers_the_whole_odd_audience(spark, awkward_dir):
+def test_uplift_covers_everyone_in_the_odd_audience_who_has_one_group(spark, awkward_dir):
     audience = defined_rows("winback_audience", awkward_dir)
+    log = pd.read_parquet(f"{awkward_dir}/campaign_contacts.parquet")
+    groups = log[log.campaign.str.strip() == "winback_offer"].campaign_group.str.lower().groupby(log[PERSON]).nunique()
     effects = to_pandas(queries.winback_uplift(spark, awkward_dir))
-    assert sorted(effects[PERSON]) == sorted(audience[PERSON]) and effects.uplift.between(-1, 1).all()
+    assert sorted(effects[PERSON]) == sorted(set(audience[PERSON]) & set(groups[groups == 1].index))
+    assert len(effects) and effects.uplift.between(-1, 1).all()

@@ -185,6 +185,12 @@ def test_the_database_is_located_by_the_environment_without_showing_its_password
     assert database.properties["password"] == "made-up" and "made-up" not in repr(database)
 
 
+def test_the_number_of_connections_is_a_setting():
+    assert database_from_environment(ENVIRONMENT | {"DB_CONNECTIONS": "64"}).connections == 64
+    with pytest.raises(DatabaseSettingsError, match="DB_CONNECTIONS"):
+        database_from_environment(ENVIRONMENT | {"DB_CONNECTIONS": "0"})
+
+
 def test_the_embedded_database_stands_in_only_for_one_process_with_no_settings(spark):
     assert isinstance(database_or_stand_in(spark, {}), EmbeddedDatabase)
     with pytest.raises(DatabaseSettingsError, match="DB_PORT"):
