@@ -61,3 +61,8 @@ def divide_rounded(numerator: Column, denominator: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """One integer as a percentage of another, exact to two places; null if the whole is zero."""
     return to_amount(divide_rounded(wide(part) * 10_000, whole))
+
+
+def share(part: Column, whole: Column) -> Column:
+    """One integer as an unrounded fraction of another; null if the whole is zero."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
