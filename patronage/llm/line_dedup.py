@@ -9,6 +9,8 @@ from patronage.operators.groups import shuffle_partitions
 from patronage.sources.scratch import discard
 
 _WORD_BITS = 64
+# What a row of a broadcast table takes beside its words.
+_ROW_BYTES = 96
 _HASH = ("high", "low")
 
 
@@ -38,11 +40,24 @@ def keep_bitmaps(
     return bitmaps
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For every row its id, the text of the lines that stay, ``n_lines`` before dropping and ``n_dropped``."""
+def apply_bitmaps(
+    docs: DataFrame,
+    bitmaps: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    broadcast_bytes: int = 32 * 2**20,
+) -> DataFrame:
+    """For every row its id, the text of the lines that stay, ``n_lines`` before dropping and ``n_dropped``.
+
+    The bitmaps are measured first. Up to ``broadcast_bytes`` they are sent to the texts, which then never move.
+    Beyond that, the two meet in a shuffle.
+    """
     all_ones = F.lit(-1).cast("long")
     runs = F.transform("keep_bitmap", lambda entry: F.array_append(F.array_repeat(all_ones, entry.skipped), entry.word))
     words = bitmaps.select(F.col(id_col).alias("id"), F.flatten(runs).alias("words"))
+    if (words.agg(F.sum(_ROW_BYTES + F.size("words") * 8)).first()[0] or 0) <= broadcast_bytes:
+        words = F.broadcast(words)
 
     def stays(_: Column, position: Column) -> Column:
         word = F.coalesce(F.get("words", (position / _WORD_BITS).cast("int")), all_ones)
