@@ -149,7 +149,8 @@ def _features(nodes: list[Node]) -> list[list[str]]:
     prose = [0] * len(nodes)
     for node in nodes:
         if node.text:
-            prose[nodes[node.parent].parent if node.tag in _TEXT_HOLDERS else node.parent] += node.chars - node.link_chars
+            container = nodes[node.parent].parent if node.tag in _TEXT_HOLDERS else node.parent
+            prose[container] += node.chars - node.link_chars
     headline = next((node for node in nodes if node.tag == "h1" and node.chars > node.link_chars), None)
     to_prose = _relations(nodes, prose.index(max(prose)))
     to_headline = _relations(nodes, headline.parent) if headline else ["none"] * len(nodes)
@@ -158,15 +159,17 @@ def _features(nodes: list[Node]) -> list[list[str]]:
     for at, node in enumerate(nodes):
         nearest, farther = surroundings[node.parent] if at else ((), ())
         marks = [*node.names, f"<{node.tag}>"] if node.tag in _LANDMARKS and not node.text else node.names
+        # Around the headline, a name such as "has-sidebar" tells of the whole page and means something else.
+        if to_headline[at] in ("at", "around"):
+            marks = [f"outer {mark}" for mark in marks]
         surroundings.append(([f"in {mark}" for mark in marks], nearest) if marks else (nearest, farther))
         kind, links = "text" if node.text else "element", -(-3 * node.link_chars // max(node.chars, 1))
         own = [f"{kind} {node.tag}", f"{kind} links {links}", f"place {to_prose[at]} {to_headline[at]}", *marks]
-        if not node.text:
-            own.append(f"share {4 * node.chars // page_chars}" if node.chars else "no text")
-        elif node.chars > _SHORT_TEXT_CHARS:
+        own.append(f"{kind} share {4 * node.chars // page_chars}" if node.chars else "no text")
+        if len(node.text) > _SHORT_TEXT_CHARS:
             own.append("long text")
-        else:
-            own += [f"word {word}" for word in dict.fromkeys(node.text.lower().split())]
+        elif node.text:
+            own += [f"opens with {node.text.lower().split()[:2]}", f"copyright {'©' in node.text}"]
         features.append([*own, *nearest, *farther])
     return features
 
