@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.times import days_apart
 from patronage.operators.groups import repeat_rows, spread, top_per_group, whole_summary
-from patronage.operators.joins import join_nulls_equal
+from patronage.operators.joins import join_nulls_equal, salted_join
 from patronage.operators.sequence import with_sequence
 from patronage.sales import dated_sales
 from patronage.schemas import CATEGORY, PERSON
@@ -32,7 +32,7 @@ def purchase_history(shop: Shop, *, held_out_days: int = 0) -> DataFrame:
     spans = dated_sales(shop, "product_id").groupBy(PERSON, "product_id").agg(
         F.min("purchased_at").alias("first_purchase"), F.max("purchased_at").alias("last_purchase")
     )
-    bought = materialize(spans.join(catalogue, "product_id"))
+    bought = materialize(salted_join(spans, catalogue, "product_id", hot=shop.hot_keys("order_items")))
     age = days_apart("first_purchase", bought.agg(F.max("last_purchase")).scalar())
     return materialize(bought.where(age >= held_out_days).select(PERSON, "product_id", CATEGORY))
 

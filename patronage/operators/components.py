@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.scratch import materialize
+from patronage.operators.joins import hot_keys, salted_join
+from patronage.sources.scratch import discard, materialize
 
 _ENDS = ("left", "right")
 
@@ -15,14 +16,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named by its smallest node. In each pass every node merges into whichever of itself and its
     neighbours has the smallest hash. That shrinks the graph by a constant share whatever its shape, so passes
-    grow with the logarithm of the largest component, and a hub is only ever the key of an aggregate or a join
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    grow with the logarithm of the largest component, and a hub is only ever the key of an aggregate or a salted
+    join (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(_distinct_edges(links.toDF(*_ENDS)))
     merges = []
     for step in count():
         merges.append(materialize(_choose_targets(edges, step)))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges, earlier = materialize(_contract(edges, merges[-1])), edges
+        discard(earlier)
         if edges.isEmpty():
             break
 
@@ -35,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     members = materialize(members)
     names = materialize(members.groupBy("target").agg(F.min("node").alias("component")))
-    return members.join(names, "target").select("node", "component")
+    return salted_join(members, names, "target").select("node", "component")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -51,6 +53,7 @@ def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    hot = hot_keys(edges, *_ENDS)
     for end in _ENDS:
-        edges = edges.join(merge.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
+        edges = salted_join(edges, merge.toDF(end, "target"), end, hot=hot).drop(end).withColumnRenamed("target", end)
     return _distinct_edges(edges)

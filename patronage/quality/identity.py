@@ -27,7 +27,7 @@ def identity_groups(shop: Shop, account_changes: DataFrame) -> DataFrame:
     def with_group(rows: DataFrame) -> DataFrame:
         return rows.join(components, PERSON, "left").withColumn("group_id", F.coalesce("component", PERSON))
 
-    people = with_group(ownerships.select(PERSON).distinct()).select(PERSON, "group_id")
+    people = materialize(with_group(ownerships.select(PERSON).distinct()).select(PERSON, "group_id"))
     group_accounts = with_group(accounts).select(ACCOUNT, "group_id")
     group_orders = salted_join(shop.orders, group_accounts, ACCOUNT).select("order_id", "group_id").distinct()
     sizes = union_all([people, group_accounts, group_orders]).groupBy("group_id").agg(
@@ -35,4 +35,4 @@ def identity_groups(shop: Shop, account_changes: DataFrame) -> DataFrame:
         F.count(ACCOUNT).alias("group_accounts"),
         F.count("order_id").alias("group_orders"),
     )
-    return people.join(materialize(sizes), "group_id").select(PERSON, *sizes.columns)
+    return salted_join(people, sizes, "group_id").select(PERSON, *sizes.columns)
