@@ -31,6 +31,6 @@ def _ring_links(items: DataFrame, rings: int) -> DataFrame:
     ring = F.explode(F.array(*(F.xxhash64(F.lit(number), "order_id") for number in range(rings))))
     order = [F.xxhash64("ring", "node"), F.col("node")]
     placed = with_sequence(items.select("node", ring.alias("ring")), order, within="ring", value=F.col("node"))
-    pairs = placed.select("node", F.coalesce("sequence.following", "sequence.first").alias("next")).where("node != next")
+    pairs = placed.withColumn("next", F.coalesce("sequence.following", "sequence.first")).where("node != next")
     both_ways = pairs.select(F.stack(F.lit(2), "node", "next", "next", "node").alias("source", "target"))
     return both_ways.groupBy("source", "target").agg(F.count("*").alias("weight"))

@@ -9,7 +9,7 @@ few best in the task that counts them, so they are never shuffled or stored.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.groups import shuffle_partitions, spread, top_per_group, union_all
@@ -24,6 +24,10 @@ _BLOCKS_PER_LIST = 1000
 PAIR = ("product_id", "other_product_id")
 
 
+def _both_directions() -> Column:
+    return F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR)
+
+
 def basket_items(shop: Shop) -> DataFrame:
     """A stored table of the distinct products of each delivered order."""
     lines = shop.order_items.select("order_id", "product_id").dropna()
@@ -55,7 +59,7 @@ class CoPurchases:
             .groupBy(*PAIR)
             .agg(F.count("*").alias("shared_orders"))
         )
-        return pairs.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR), "shared_orders")
+        return pairs.select(_both_directions(), "shared_orders")
 
     def top_partners(self, limit: int = 5) -> DataFrame:
         """For each product, exactly the ``limit`` others that share the most baskets with it."""
@@ -117,7 +121,8 @@ class CoPurchases:
         The blocks are dealt to slices, and each slice is sent the lists of blocks of the baskets that it occurs in.
         The pairs arise only there. Each also has the other block's number of ``members`` and its ``first`` product.
         """
-        blocks = self._blocks.groupBy("block").agg(F.count("*").alias("members"), F.min("product_id").alias("product_id"))
+        first = F.min("product_id").alias("product_id")
+        blocks = self._blocks.groupBy("block").agg(F.count("*").alias("members"), first)
         placed = materialize(salted_join(self.bulk_items, blocks, "product_id", hot=self._hot))
         share = F.pmod(F.xxhash64("block"), F.ceil(F.col("size") / _BLOCKS_PER_LIST))
         own_slice = F.pmod(F.hash("block"), F.lit(shuffle_partitions(placed.sparkSession))).alias("slice")
@@ -144,5 +149,5 @@ class CoPurchases:
         followed = salted_join(rarer_first, self.bulk_items, "product_id", hot=self._hot)
         others = self.bulk_items.withColumnRenamed(*PAIR)
         shared = followed.join(others, ["other_product_id", "order_id"], "left_semi").groupBy(*PAIR).count()
-        both_ways = shared.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias(*PAIR), F.col("count").alias("in_bulk"))
+        both_ways = shared.select(_both_directions(), F.col("count").alias("in_bulk"))
         return pairs.join(both_ways, list(PAIR), "left").fillna({"in_bulk": 0})

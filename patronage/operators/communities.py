@@ -90,7 +90,8 @@ class _Search:
         placed = join_nulls_equal(state.select("node", "degree", "community"), volumes, ["community"], "inner")
         offers = join(placed.selectExpr("node AS target", "community", "volume")).where(has_turn)
         staying = placed.selectExpr("node AS source", "community", "volume", "0 AS weight")
-        links = union_all([offers, staying]).groupBy("source", "community", "volume").agg(F.sum("weight").alias("weight"))
+        by_community = union_all([offers, staying]).groupBy("source", "community", "volume")
+        links = by_community.agg(F.sum("weight").alias("weight"))
         options = links.join(state.selectExpr("node AS source", "degree", "community AS home"), "source")
 
         by_chance = f"degree * ((volume - if(community = home, degree, 0)) / {self.total_weight})"

@@ -98,7 +98,8 @@ def price_outliers(order_items: DataFrame, *, factor: int = 10) -> DataFrame:
         return F.when(value > middle * factor, "high").when(value * factor < middle, "low")
 
     twice_the_median = to_cents(F.col("lower_middle")) + to_cents(F.col("upper_middle"))
-    in_cents = F.when(F.greatest(price, "upper_middle") < AMOUNT_LIMIT, direction(to_cents(price) * 2, twice_the_median))
+    fits = F.greatest(price, "upper_middle") < AMOUNT_LIMIT
+    in_cents = F.when(fits, direction(to_cents(price) * 2, twice_the_median))
     exact_median = F.when(F.col("upper_middle") < AMOUNT_LIMIT, to_amount(twice_the_median) / 2)
     judged = value_counts_with_median(lines, "product_id", "price").withColumns(
         {"direction": in_cents.otherwise(direction(price, median)), "median_price": exact_median.otherwise(median)}

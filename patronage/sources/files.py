@@ -55,12 +55,15 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, target = locate(spark, path)
     parent, name = file_system.makeQualified(target).getParent().toString(), target.getName()
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    (_, new), (_, old) = locate(spark, f"{parent}/_{name}-{stamp}"), locate(spark, f"{parent}/{SUPERSEDED}/{name}-{stamp}")
+    _, new = locate(spark, f"{parent}/_{name}-{stamp}")
+    _, old = locate(spark, f"{parent}/{SUPERSEDED}/{name}-{stamp}")
     try:
         yield new.toString()
     except BaseException:
         file_system.delete(new, True)
         raise
-    is_free = not file_system.exists(target) or (file_system.mkdirs(old.getParent()) and file_system.rename(target, old))
-    if not (is_free and file_system.rename(new, target)):
+    if file_system.exists(target):
+        file_system.mkdirs(old.getParent())
+        file_system.rename(target, old)
+    if file_system.exists(target) or not file_system.rename(new, target):
         raise OSError(f"Could not put {new.toString()} in the place of {path}")

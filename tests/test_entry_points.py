@@ -24,7 +24,8 @@ def test_omitted_settings_keep_their_defaults(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "line", ["margine = 0.3", "margin = 30", "incentive = nan", "lifts = []", "success_rates = 0.1", "recent_is_high = 1"]
+    "line",
+    ["margine = 0.3", "margin = 30", "incentive = nan", "lifts = []", "success_rates = 0.1", "recent_is_high = 1"],
 )
 def test_a_bad_setting_is_named_before_any_write(spark, tiny_dir, tmp_path, line):
     (tmp_path / "settings.toml").write_text(line)

@@ -30,13 +30,15 @@ def apply_to(spark, data_type, values, function):
 
 def test_cents_are_rounded_as_the_amount_is_written(spark):
     random = Random(0)
-    amounts = [1.005, -1.005, 2.675, 0.004, 1e15, 1e16, -9.9e31] + [round(random.uniform(-1e4, 1e4), 3) for _ in range(500)]
+    amounts = [1.005, -1.005, 2.675, 0.004, 1e15, 1e16, -9.9e31]
+    amounts += [round(random.uniform(-1e4, 1e4), 3) for _ in range(500)]
     expected = {amount: int((Decimal(repr(amount)) * 100).to_integral(ROUND_HALF_UP)) for amount in amounts}
     assert apply_to(spark, "double", amounts, to_cents) == expected
 
 
 def test_unusable_amounts_have_no_cents(spark):
-    assert set(apply_to(spark, "double", [None, float("nan"), float("inf"), -float("inf")], to_cents).values()) == {None}
+    amounts = [None, float("nan"), float("inf"), -float("inf")]
+    assert set(apply_to(spark, "double", amounts, to_cents).values()) == {None}
 
 
 def test_an_amount_that_cannot_be_added_up_exactly_is_an_error(spark):
