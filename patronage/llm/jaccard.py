@@ -102,7 +102,7 @@ def _profiles(texts: DataFrame, shingle_words: int, bar: _Threshold, fragments:
     counting = max(_MIN_COUNTING_FRAGMENTS, math.ceil(text_bytes / _TEXT_BYTES_PER_COUNT))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PROFILE)])
     ask, gather = partial(_cut_sets, shingle_words, counting), partial(_profile, bar, fragments)
-    return ask_shards(texts, ask, _shared_shingles, gather, schema)
+    return ask_shards(texts, counting, ask, _shared_shingles, gather, schema)
 
 
 def _fragment_of(shingles: np.ndarray, fragments: int) -> np.ndarray:

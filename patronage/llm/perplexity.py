@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,7 @@ def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNeyModel, *, id_col: str = "doc_id", text_col: str = "text", passes: int = 3
+    docs: DataFrame, model: KneserNeyModel, *, id_col: str = "doc_id", text_col: str = "text", passes: int = 4
 ) -> DataFrame:
     """Every document's id, ``n_words`` and ``perplexity`` over all its words and its end.
 
@@ -123,11 +124,12 @@ def perplexities(
     replicas = max(1, shuffle_partitions(docs.sparkSession) // model.coding.shards)
     copies = F.sequence(F.col("shard") * replicas, (F.col("shard") + 1) * replicas - 1)
 
-    parts = []
-    for turn in range(passes):
-        table = model.shards.where(F.col("shard") % passes == turn).withColumn("shard", F.explode(copies))
-        ask, answer = partial(_ask, model.coding, turn, passes, replicas), partial(_answer, model.word_terms)
-        parts.append(store(ask_shards(texts, ask, answer, _add_replies, schema, table)).withColumn("turn", F.lit(turn)))
+    parts, answer = [], partial(_answer, model.word_terms)
+    for first, end in pairwise(sorted({turn * model.coding.shards // passes for turn in range(passes + 1)})):
+        table = model.shards.where(F.col("shard").between(first, end - 1)).withColumn("shard", F.explode(copies))
+        ask = partial(_ask, model.coding, range(first, end), replicas)
+        sums = store(ask_shards(texts, (end - first) * replicas, ask, answer, _add_replies, schema, table))
+        parts.append(sums.withColumn("turn", F.lit(first)))
     once = reduce(DataFrame.union, parts).repartition("id").dropDuplicates(["id", "turn"])
     perplexity = F.exp(-F.sum("log_probability") / (F.max("n_words") + 1))
     totals = once.groupBy("id").agg(F.max("n_words").alias("n_words"), perplexity.alias("perplexity"))
@@ -269,14 +271,13 @@ def _word_terms(shards: DataFrame, size: int, unknown_words: int) -> _WordTerms:
     return _WordTerms(*np.array([unigram, freed / total, freed], np.float32), discounts, unknown_words)
 
 
-def _ask(
-    coding: _Coding, turn: int, passes: int, replicas: int, docs: pa.RecordBatch
-) -> tuple[pa.RecordBatch, Iterator[Block]]:
+def _ask(coding: _Coding, due: range, replicas: int, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, Iterator[Block]]:
     keys, rows = coding.trigrams(docs.column("text"))
     header = pa.record_batch({"id": docs.column("id"), "n_words": np.bincount(rows) - 1})
     # Each text also asks for three start marks, which only fetches the gamma of its first context.
     keys, rows = np.append(keys, np.full(len(docs), _BEGIN)), np.append(rows, np.arange(len(docs), dtype=rows.dtype))
-    is_due = coding.shard_of(keys & _PAIR_MASK) % passes == turn
+    shards = coding.shard_of(keys & _PAIR_MASK)
+    is_due = (due.start <= shards) & (shards < due.stop)
     keys, rows = merged([[_last_pair_first(keys[is_due]), rows[is_due]]])
     replica = int(hashes_of(docs.column("id")[:1].cast(pa.string()).cast(pa.binary()))[0]) % replicas
     return header, blocks_by_shard(coding.shard_of(keys >> _ID_BITS) * replicas + replica, keys, rows)

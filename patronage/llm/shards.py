@@ -30,13 +30,14 @@ _ARRAY_LAYOUT = "<cq"
 
 def ask_shards(
     docs: DataFrame,
+    shards: int,
     ask: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, Iterable[Block]]],
     answer: Callable[[list[bytes], Iterator[Block]], Iterable[Block]],
     gather: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch],
     schema: StructType,
     table: DataFrame | None = None,
 ) -> DataFrame:
-    """One round trip from documents with ``id`` and ``text`` to the shards and back.
+    """One round trip from documents with ``id`` and ``text`` to some consecutively numbered shards and back.
 
     ``ask`` turns a slice of documents into a header, which only waits for the replies, and a request for each shard.
     ``answer`` gets one shard's blocks of the table (``shard``, ``block``) and a stream of all requests to that shard.
@@ -71,7 +72,8 @@ def ask_shards(
     sent = docs.sortWithinPartitions("id").mapInArrow(lambda rows: _batches(requests(rows)), _MESSAGE_SCHEMA)
     if table is not None:
         sent = sent.union(table.select("shard", F.lit(_TABLE), F.lit(0), "block"))
-    at_shards = sent.repartition("shard").sortWithinPartitions("shard", "kind")
+    task = F.pmod(F.when(F.col("kind") == _HEADER, F.hash("slice")).otherwise(F.col("shard")), F.lit(shards))
+    at_shards = sent.repartitionById(shards, task.cast("int")).sortWithinPartitions("shard", "kind")
     answered = at_shards.mapInArrow(lambda rows: _batches(replies(rows)), _MESSAGE_SCHEMA)
     return answered.repartition("slice").sortWithinPartitions("slice", "kind", "shard").mapInArrow(results, schema)
 

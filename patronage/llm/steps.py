@@ -9,20 +9,24 @@ from patronage.operators.joins import join_nulls_equal
 from patronage.settings import session_settings
 from patronage.sources.scratch import materialize, materialize_and_measure
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+# Arrow batches are held outside the heap, by the executor and again by its Python worker, so they are kept small.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 # The words of 64 bits in a filter of ids, and so the most rows that are broadcast for it.
 _FILTER_WORDS = 2**19
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows into a table in the shared folder, and free the shuffle files that led to it."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 
 def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`store` rows, and compute some aggregates over them in the same pass."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialize_and_measure(rows, **aggregates)
 
 
