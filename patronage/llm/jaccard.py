@@ -13,8 +13,7 @@ counted in each fragment separately and summed per pair, so no task needs a whol
    anchor already connects them. No link that could join two components is skipped.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -28,16 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.llm.batches import as_lists, bounds_of, look_up, owners, run_bounds
+from patronage.llm.blocks import merged, pack, summed, unpack
 from patronage.llm.columns import text_or_empty
 from patronage.llm.components import components, spanning_stars
-from patronage.llm.shards import Block, ask_shards, blocks_by_shard, pack, summed, unpack
+from patronage.llm.shards import Lookups, join_shards
 from patronage.llm.steps import store, with_parts
 from patronage.llm.words import extend_hash, hashes_of, spaced_words
+from patronage.operators.groups import shuffle_partitions
 from patronage.sources.scratch import discard
 
-# Shingles are counted in finer fragments than sets are compared in: one for about this much text.
-_TEXT_BYTES_PER_COUNT = 16 * 2**20
-_MIN_COUNTING_FRAGMENTS = 64
+# Shingles are counted in finer fragments than sets are compared in: one for at most this much text.
+_TEXT_BYTES_PER_COUNT = 12 * 2**20
 _SHINGLES_PER_BLOCK = 2**19
 _COLUMNS_AT_ONCE = 4096
 _PROFILE = "size long, digest binary, typicality double, shared long, prefix array<long>, segments array<array<long>>"
@@ -58,8 +58,8 @@ def jaccard_components(
     Words are runs of characters other than ASCII white space, with A to Z in lower case. A document's set holds its
     distinct shingles, compared by a 64-bit hash; a text with fewer words than a shingle is one shingle. Two documents
     link if their Jaccard similarity is at least the threshold, with no rounding. A null or blank text has an empty
-    set and links with nothing. Repeated rows count once, rows without an id are left out, and an empty table gives an
-    empty result. ``fragments`` and ``block_rows`` only divide the work.
+    set and links with nothing. Of the rows with one id, one with the most shingles counts. Rows without an id are left
+    out, and an empty table gives an empty result. ``fragments`` and ``block_rows`` only divide the work.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
@@ -67,16 +67,19 @@ def jaccard_components(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).where("id IS NOT NULL")
     profiles = store(_profiles(texts, shingle_words, bar, fragments))
 
-    hopeful = profiles.where("digest IS NOT NULL")
-    sets = store(hopeful.groupBy("digest").agg(F.min_by(F.struct("*"), "id").alias("first")).select("first.*"))
-    copies = hopeful.select("id", "digest").join(sets.select("digest", F.col("id").alias("first")), "digest")
+    largest = profiles.groupBy("id").agg(F.max(F.struct("size", "digest")).alias("set")).select("id", "set.*")
+    documents = store(largest)
+    hopeful = documents.where("digest IS NOT NULL")
+    firsts = hopeful.groupBy("digest").agg(F.min("id").alias("id"))
+    sets = store(profiles.join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]))
+    copies = hopeful.join(sets.select("digest", F.col("id").alias("first")), "digest")
     members = _compare_with_anchors(sets, bar, block_rows)
     links = copies.select("id", "first").union(members.where("linked").select("id", "anchor"))
     found = components(links.union(_compare_blocks(sets, members, bar, block_rows)).where("id != first"))
 
-    sizes = store(profiles.groupBy("id").agg(F.max("size").alias("n_shingles")).join(found, "id", "left"))
     discard(profiles, sets, members)
-    return sizes.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    grouped = documents.join(found, "id", "left").select("id", "size", F.coalesce("component_id", "id"))
+    return grouped.toDF(id_col, "n_shingles", "component_id")
 
 
 @dataclass(frozen=True)
@@ -99,77 +102,83 @@ class _Threshold:
 def _profiles(texts: DataFrame, shingle_words: int, bar: _Threshold, fragments: int) -> DataFrame:
     """Each document's set ``size``. Those that may have a partner also get a digest, a prefix and segments."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counting = max(_MIN_COUNTING_FRAGMENTS, math.ceil(text_bytes / _TEXT_BYTES_PER_COUNT))
+    tasks = shuffle_partitions(texts.sparkSession)
+    counting_fragments = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_COUNT) + 1)
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PROFILE)])
-    ask, gather = partial(_cut_sets, shingle_words, counting), partial(_profile, bar, fragments)
-    return ask_shards(texts, counting, ask, _shared_shingles, gather, schema)
+    return join_shards(texts, _Profiling(shingle_words, bar, fragments, counting_fragments), tasks, schema)
 
 
 def _fragment_of(shingles: np.ndarray, fragments: int) -> np.ndarray:
-    return ((shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-
-
-def _cut_sets(shingle_words: int, fragments: int, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, Iterator[Block]]:
-    words = spaced_words(docs.column("text"))
-    hashes, rows = hashes_of(words.distinct)[words.tokens], owners(words.bounds)
-    words_left = words.bounds[1:][rows] - np.arange(len(rows))
-    shingles = np.zeros(len(rows), np.uint64)
-    for step in range(shingle_words):
-        shingles = extend_hash(shingles, np.roll(hashes, -step) * (words_left > step))
-    is_whole = words_left >= np.minimum(np.diff(words.bounds), shingle_words)[rows]
-    shingles, rows = shingles[is_whole], rows[is_whole]
-
-    order = np.argsort(shingles, kind="stable")
-    distinct = order[run_bounds(shingles[order], rows[order])[:-1]]
-    shingles, rows = shingles[distinct], rows[distinct]
-    header = pa.record_batch({"id": docs.column("id"), "size": np.bincount(rows, minlength=len(docs))})
-    return header, blocks_by_shard(_fragment_of(shingles, fragments), shingles, rows)
-
-
-def _shared_shingles(_: list[bytes], requests: Iterator[Block]) -> Iterator[Block]:
-    """Within one fragment, each slice's shingles that some other document holds too, with their frequency."""
-    held = list(requests)
-    shingles, counts = summed(np.unique(unpack(block)[0], return_counts=True) for _, block in held)
-    shingles, counts = shingles[counts > 1], counts[counts > 1]
-    for name, block in held:
-        own, rows = unpack(block)
-        frequency = look_up(shingles, counts, own)
-        yield name, pack(*(column[frequency > 0] for column in (own, rows, frequency)))
-
-
-def _profile(bar: _Threshold, fragments: int, header: pa.RecordBatch, replies: list[bytes]) -> pa.RecordBatch:
-    nothing = [np.empty(0, kind) for kind in (np.uint64, np.int32, np.int64)]
-    shingles, rows, frequency = (np.concatenate(parts) for parts in zip(nothing, *map(unpack, replies)))
-    size, shared = header.column("size").to_numpy(), np.bincount(rows, minlength=len(header))
-    # A document's own shingles are the rarest of all, so they take up the first places of its prefix.
-    prefix_length = np.where(size > 0, shared - bar.least_overlap(size) + 1, 0).clip(min=0)
-    shared = shared * (prefix_length > 0)
-
-    kept = np.flatnonzero(prefix_length[rows])
-    kept = kept[np.argsort(rows[kept], kind="stable")]
-    shingles, rows, frequency, bounds = shingles[kept], rows[kept].astype(np.int64), frequency[kept], bounds_of(shared)
-    rarest_first = shingles[np.lexsort((frequency, rows))]
-    prefixes = rarest_first[np.arange(len(rows)) - bounds[rows] < prefix_length[rows]]
-    lengths = np.bincount(rows * fragments + _fragment_of(shingles, fragments), minlength=len(header) * fragments)
-    segments = as_lists(shingles.view(np.int64), bounds_of(lengths))
-
-    # Only sets without shingles of their own can be equal. The id keeps the digests of all others apart.
-    salts = (b"" if whole else repr(name).encode() for name, whole in zip(header["id"].to_pylist(), shared == size))
-    digests = [
-        xxhash.xxh3_128_digest(shingles[start:end]) + salt if start < end else None
-        for (start, end), salt in zip(pairwise(bounds), salts)
-    ]
-    return pa.record_batch(
-        {
-            "id": header.column("id"),
-            "size": size,
-            "digest": pa.array(digests, pa.binary()),
-            "typicality": np.bincount(rows, np.log(frequency), len(header)) / size.clip(min=1),
-            "shared": shared,
-            "prefix": as_lists(prefixes.view(np.int64), bounds_of(prefix_length)),
-            "segments": as_lists(segments, np.arange(len(header) + 1) * fragments),
-        }
-    )
+    return ((shingles >> 32) + 2**31) * fragments >> 32
+
+
+@dataclass(frozen=True)
+class _Profiling:
+    """The join of every set to the number of documents that hold each of its shingles."""
+
+    shingle_words: int
+    bar: _Threshold
+    fragments: int
+    counting_fragments: int
+
+    def cut(self, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        words = spaced_words(docs["text"])
+        hashes, rows = hashes_of(words.distinct)[words.tokens], owners(words.bounds)
+        words_left = words.bounds[1:][rows] - np.arange(len(rows))
+        shingles = np.zeros(len(rows), np.uint64)
+        for step in range(self.shingle_words):
+            shingles = extend_hash(shingles, np.roll(hashes, -step) * (words_left > step))
+        is_whole = words_left >= np.minimum(np.diff(words.bounds), self.shingle_words)[rows]
+        shingles, rows = merged([[shingles[is_whole].view(np.int64), rows[is_whole]]])
+
+        distinct = run_bounds(shingles, rows)[:-1]
+        header = pa.record_batch({"id": docs["id"], "size": np.bincount(rows[distinct], minlength=len(docs))})
+        return header, shingles[distinct], rows[distinct]
+
+    def route(self, keys: np.ndarray, salt: int) -> np.ndarray:
+        return _fragment_of(keys, self.counting_fragments)
+
+    def answer(self, table: Mapping, requests: Iterator[Lookups]) -> Iterator[Lookups]:
+        """The frequencies of a fragment's shared shingles. A shingle of one document gets no reply."""
+        held = list(requests)
+        shingles, counts = summed((asked.keys, asked.values) for asked in held)
+        shingles, counts = shingles[counts > 1], counts[counts > 1]
+        for asked in held:
+            frequency = look_up(shingles, counts, asked.keys)
+            yield Lookups(*(column[frequency > 0] for column in asked._replace(values=frequency)))
+
+    def gather(self, header: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        size, shared = header["size"].to_numpy(), np.bincount(rows, minlength=len(header))
+        # A document's own shingles are the rarest of all, so they take up the first places of its prefix.
+        prefix_length = np.where(size > 0, shared - self.bar.least_overlap(size) + 1, 0).clip(min=0)
+        shared = shared * (prefix_length > 0)
+
+        kept = np.flatnonzero(prefix_length[rows])
+        kept = kept[np.lexsort((keys[kept], rows[kept]))]
+        shingles, rows, frequency, bounds = keys[kept], rows[kept].astype(np.int64), values[kept], bounds_of(shared)
+        rarest_first = shingles[np.lexsort((frequency, rows))]
+        prefixes = rarest_first[np.arange(len(rows)) - bounds[rows] < prefix_length[rows]]
+        segment = rows * self.fragments + _fragment_of(shingles, self.fragments)
+        segments = as_lists(shingles, bounds_of(np.bincount(segment, minlength=len(header) * self.fragments)))
+
+        # Only sets without shingles of their own can be equal. The id keeps the digests of all others apart.
+        ids = header["id"].to_pylist()
+        salts = (b"" if whole else repr(name).encode() for name, whole in zip(ids, shared == size))
+        digests = [
+            xxhash.xxh3_128_digest(shingles[start:end]) + salt if start < end else None
+            for (start, end), salt in zip(pairwise(bounds), salts)
+        ]
+        return pa.record_batch(
+            {
+                "id": header["id"],
+                "size": size,
+                "digest": pa.array(digests, pa.binary()),
+                "typicality": np.bincount(rows, np.log(frequency), len(header)) / size.clip(min=1),
+                "shared": shared,
+                "prefix": as_lists(prefixes, bounds_of(prefix_length)),
+                "segments": as_lists(segments, np.arange(len(header) + 1) * self.fragments),
+            }
+        )
 
 
 def _postings(sets: DataFrame, bar: _Threshold) -> DataFrame:
@@ -258,8 +267,8 @@ def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for row, (left, right) in enumerate(zip(batch.column("left_rows"), batch.column("right_rows"))):
             overlaps = _overlap_matrix(left.values, right.values).ravel()
             filled = np.flatnonzero(overlaps)
-            packed = pa.array([pack(filled, overlaps[filled])])
-            yield batch.select(["left", "right"]).slice(row, 1).append_column("overlaps", packed)
+            rows, packed = pack(np.full(len(filled), row), filled, overlaps[filled])
+            yield batch.select(["left", "right"]).take(rows).append_column("overlaps", packed)
 
 
 def _overlap_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -285,8 +294,7 @@ def _sum_overlaps(bar: _Threshold, batches: Iterator[pa.RecordBatch]) -> Iterato
         for partials, left, right in zip(*batch.select(["overlaps", "left_rows", "right_rows"]).columns):
             (left_ids, left_sizes), (right_ids, right_sizes) = left.values.flatten(), right.values.flatten()
             overlaps = np.zeros((len(left), len(right)), np.int64)
-            for filled, counts in map(unpack, partials.as_py()):
-                overlaps.ravel()[filled] += counts
+            np.add.at(overlaps.ravel(), *unpack(partials.values, values=1)[1:])
             rows, columns = np.nonzero(bar.is_met(overlaps, left_sizes.to_numpy()[:, None], right_sizes.to_numpy()))
             ids, ends = pa.concat_arrays([left_ids, right_ids]), spanning_stars(rows, columns + len(left))
             yield pa.record_batch([ids.take(end) for end in ends], names=["id", "anchor"])

@@ -5,13 +5,13 @@ the sum of those discounts, the model reads
 
     P(w | u v) = gamma(u v) * (ratio(u v w) + gamma(v) * (ratio(v w) + P(w)))
 
-The terms of single words are bounded by the vocabulary and travel with the tasks. All others are sharded by a word
-pair, which spreads even the most frequent word, and no pair has more entries than there are words. A token asks only
-the shard of its last two words: that shard also adds the ``gamma`` of those two, which the next token needs.
+The terms of single words are bounded by the vocabulary and travel with the tasks. All other counts are sharded by a
+word pair, which spreads even the most frequent word, and no pair has more entries than there are words. A token asks
+only the shard of its last two words: that shard also adds the ``gamma`` of those two, which the next token needs.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.llm.batches import look_up, owners, run_bounds, slices
+from patronage.llm.batches import bounds_of, look_up, owners, run_bounds, slices
+from patronage.llm.blocks import merged, pack, summed, unpack
 from patronage.llm.columns import text_or_empty
-from patronage.llm.shards import Block, ask_shards, blocks_by_shard, merged, pack, summed, unpack
+from patronage.llm.shards import BLOCK_BYTES_AT_ONCE, Lookups, join_shards
 from patronage.llm.steps import store, store_and_measure
 from patronage.llm.words import extend_hash, hashes_of, spaced_words
 from patronage.operators.groups import shuffle_partitions
@@ -35,13 +36,17 @@ _BEGIN, _END, _UNKNOWN, _FIRST_WORD = range(4)
 # Three word ids make one 64-bit key.
 _ID_BITS = 21
 _ID_MASK, _PAIR_MASK = 2**_ID_BITS - 1, 2 ** (2 * _ID_BITS) - 1
-_TOKENS_PER_SHARD = 2_000_000
+_TOKENS_PER_SHARD = 1_000_000
 _MIN_SHARDS = 64
 # The discounts for counts of 1, 2 and more where a text is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TIMES = ("once", "twice", "thrice", "four_times")
-_BLOCKS = "shard long, block binary"
-_TRIGRAMS, _CONTEXTS = b"t", b"c"
+_TABLE = "shard long, part long, block binary"
+# The parts of the table. Trigrams and contexts have a count, and the numbers of words that follow the context once,
+# twice and more often. A shard's totals are its tokens, and the numbers of its trigrams seen one to four times.
+_TRIGRAMS, _CONTEXTS, _TOTALS = range(3)
+# Log probabilities are added up as integers, so that equal texts tie exactly however the work is divided.
+_UNITS_PER_NAT = 2**20
 _BINS_PER_NAT = 1000
 
 
@@ -81,11 +86,13 @@ class _WordTerms:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model. Its n-grams stay in a table of shards, which lasts until the application exits."""
+    """A trained model. Its n-gram ``counts`` stay in a sharded table, which lasts until the application exits."""
 
     coding: _Coding
     word_terms: _WordTerms
-    shards: DataFrame
+    trigram_discounts: np.ndarray
+    shard_tokens: np.ndarray
+    counts: DataFrame
 
 
 def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500_000) -> KneserNeyModel:
@@ -99,14 +106,18 @@ def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500
     texts = trusted.select(text_or_empty(text_col).alias("text"))
     coding, unknown_words = _vocabulary(texts, max_vocabulary)
 
-    blocks = texts.mapInArrow(partial(_count_trigrams, coding), _BLOCKS)
-    fields = ", ".join([_BLOCKS, *(f"{times} long" for times in _TIMES)])
-    totals = {times: F.sum(times) for times in _TIMES}
-    counts, seen = store_and_measure(blocks.groupBy("shard").applyInArrow(_add_counts, fields), **totals)
-    discounts = _discounts([seen[times] for times in _TIMES])
-    shards = store(counts.mapInArrow(partial(_discount_trigrams, coding, discounts), _BLOCKS))
-    discard(counts)
-    return KneserNeyModel(coding, _word_terms(shards, _FIRST_WORD + len(coding.ids), unknown_words), shards)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)
+        for part in slices(batches, "block", 4 * BLOCK_BYTES_AT_ONCE):
+            held = summed([held, unpack(part["block"], values=1)[1:]])
+        return _count_followers(coding, *held)
+
+    by_context = texts.mapInArrow(partial(_count_trigrams, coding), _TABLE).groupBy("shard")
+    counts = store(by_context.applyInArrow(add_up, _TABLE))
+    _, shards, tokens, *seen = unpack(counts.where(counts.part == _TOTALS).toArrow()["block"].combine_chunks(), values=5)
+    word_terms = _word_terms(counts.where(counts.part == _TRIGRAMS), _FIRST_WORD + len(coding.ids), unknown_words)
+    discounts = _discounts([times.sum() for times in seen])
+    return KneserNeyModel(coding, word_terms, discounts, np.bincount(shards, tokens, coding.shards), counts)
 
 
 def perplexities(
@@ -119,19 +130,21 @@ def perplexities(
     shards, so more passes need less scratch space for the same result.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).where("id IS NOT NULL")
-    schema = StructType([texts.schema["id"], *StructType.fromDDL("n_words long, log_probability double")])
-    # A small model is copied, so that a large corpus still spreads over the whole cluster.
-    replicas = max(1, shuffle_partitions(docs.sparkSession) // model.coding.shards)
-    copies = F.sequence(F.col("shard") * replicas, (F.col("shard") + 1) * replicas - 1)
-
-    parts, answer = [], partial(_answer, model.word_terms)
-    for first, end in pairwise(sorted({turn * model.coding.shards // passes for turn in range(passes + 1)})):
-        table = model.shards.where(F.col("shard").between(first, end - 1)).withColumn("shard", F.explode(copies))
-        ask = partial(_ask, model.coding, range(first, end), replicas)
-        sums = store(ask_shards(texts, (end - first) * replicas, ask, answer, _add_replies, schema, table))
-        parts.append(sums.withColumn("turn", F.lit(first)))
+    schema = StructType([texts.schema["id"], *StructType.fromDDL("n_words long, surprisal long")])
+    # A shard is copied in proportion to its tokens. That splits the load of a very frequent pair, and spreads a large
+    # corpus over the whole cluster even if the model is small.
+    tasks, shares = shuffle_partitions(docs.sparkSession), model.shard_tokens / max(model.shard_tokens.sum(), 1)
+    copy_bounds = bounds_of(np.rint(shares * max(tasks, len(shares))).astype(np.int64).clip(min=1))
+    copies = docs.sparkSession.createDataFrame(pa.table({"shard": owners(copy_bounds), "copy": range(copy_bounds[-1])}))
+
+    parts = []
+    for first, end in pairwise(sorted({turn * len(shares) // passes for turn in range(passes + 1)})):
+        due = model.counts.where(F.col("shard").between(first, end - 1)).join(F.broadcast(copies), "shard")
+        table, width = due.selectExpr("copy AS shard", "part", "block"), int(copy_bounds[end] - copy_bounds[first])
+        scoring = _Scoring(model.coding, model.word_terms, model.trigram_discounts, range(first, end), copy_bounds)
+        parts.append(store(join_shards(texts, scoring, min(tasks, width), schema, table)).withColumn("turn", F.lit(first)))
     once = reduce(DataFrame.union, parts).repartition("id").dropDuplicates(["id", "turn"])
-    perplexity = F.exp(-F.sum("log_probability") / (F.max("n_words") + 1))
+    perplexity = F.exp(F.sum("surprisal") / _UNITS_PER_NAT / (F.max("n_words") + 1))
     totals = once.groupBy("id").agg(F.max("n_words").alias("n_words"), perplexity.alias("perplexity"))
     return totals.withColumnRenamed("id", id_col)
 
@@ -180,25 +193,33 @@ def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
     return _Coding(frequent[order], (order + _FIRST_WORD).astype(np.int32), shards), seen["words"] - len(order) + 1
 
 
-def _block_rows(blocks: Sequence[Block]) -> pa.RecordBatch:
-    shards, contents = [shard for shard, _ in blocks], [block for _, block in blocks]
-    return pa.record_batch({"shard": pa.array(shards, pa.int64()), "block": pa.array(contents, pa.binary())})
+def _table_rows(part: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    shards, blocks = pack(shards, keys, *values)
+    return pa.record_batch({"shard": shards, "part": np.full(len(shards), part), "block": blocks})
 
 
 def _count_trigrams(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice's trigram counts, sent to the shard of their first two words."""
     for part in slices(batches, "text"):
-        keys, counts = np.unique(coding.trigrams(part.column("text"))[0], return_counts=True)
-        yield _block_rows(list(blocks_by_shard(coding.shard_of(keys >> _ID_BITS), keys, counts)))
+        keys, counts = np.unique(coding.trigrams(part["text"])[0], return_counts=True)
+        yield _table_rows(_TRIGRAMS, coding.shard_of(keys >> _ID_BITS), keys, counts)
+
+
+def _count_followers(coding: _Coding, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One shard's contexts and totals, which stay there, and its trigrams, which go to the shard of their last pair."""
+    bounds = run_bounds(keys >> _ID_BITS)
+    contexts, starts = keys[bounds[:-1]] >> _ID_BITS, bounds[:-1]
+    followers = [np.add.reduceat(counts.clip(max=3) == times, starts, dtype=np.int32) for times in (1, 2, 3)]
+    yield _table_rows(_CONTEXTS, coding.shard_of(contexts), contexts, np.add.reduceat(counts, starts), *followers)
 
+    shard, seen = coding.shard_of(contexts[:1]), np.bincount(counts.clip(max=5), minlength=5)[1:5]
+    yield _table_rows(_TOTALS, shard, shard, counts.sum(keepdims=True), *seen[:, None])
 
-def _add_counts(blocks: pa.Table) -> pa.Table:
-    keys, counts = summed(map(unpack, blocks["block"].to_pylist()))
-    seen = {name: [np.count_nonzero(counts == times)] for times, name in enumerate(_TIMES, 1)}
-    return pa.table({"shard": blocks["shard"][:1], "block": [pack(keys, counts)], **seen})
+    moved = merged([[_last_pair_first(keys), counts, *(np.repeat(words, np.diff(bounds)) for words in followers)]])
+    yield _table_rows(_TRIGRAMS, coding.shard_of(moved[0] >> _ID_BITS), *moved)
 
 
-def _discounts(seen: Sequence[int | None]) -> np.ndarray:
+def _discounts(seen: Sequence[int]) -> np.ndarray:
     """The discounts for counts of 0, 1, 2 and more, from how many n-grams were seen one to four times."""
     if all(seen):
         scale = seen[0] / (seen[0] + 2 * seen[1])
@@ -212,26 +233,13 @@ def _last_pair_first(keys: np.ndarray) -> np.ndarray:
     return (keys & _PAIR_MASK) << _ID_BITS | keys >> 2 * _ID_BITS
 
 
-def _discount_trigrams(
-    coding: _Coding, discounts: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each context's ``gamma``, which stays in its shard, and the ratios, which go to the shard of their last pair."""
-    for batch in batches:
-        for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
-            keys, counts = unpack(block.as_py())
-            taken, bounds = discounts[counts.clip(max=3)], run_bounds(keys >> _ID_BITS)
-            freed, totals = np.add.reduceat(taken, bounds[:-1]), np.add.reduceat(counts, bounds[:-1])
-            contexts = pack(keys[bounds[:-1]] >> _ID_BITS, (freed / totals).astype(np.float32))
-            ratios = ((counts - taken) / freed[owners(bounds)]).astype(np.float32)
-            keys, ratios = merged([[_last_pair_first(keys), ratios]])
-            moved = blocks_by_shard(coding.shard_of(keys >> _ID_BITS), keys, ratios)
-            yield _block_rows([(shard, _CONTEXTS + contexts), *((target, _TRIGRAMS + part) for target, part in moved)])
-
-
-def _held(blocks: Sequence[bytes], kind: bytes) -> list[np.ndarray]:
-    """The sorted keys and the values in a shard's blocks of one kind."""
-    nothing = [np.empty(0, np.int64), np.empty(0, np.float32)]
-    return merged([nothing, *(unpack(block[1:]) for block in blocks if block.startswith(kind))])
+def _entries(blocks: Sequence[pa.Array], discounts: np.ndarray) -> list[np.ndarray]:
+    """A shard's sorted trigrams or contexts, their counts, and the sums of the discounts in their contexts."""
+    parts = [np.empty((3, 0), np.int64)]
+    for some in blocks:
+        _, keys, counts, *followers = unpack(some, values=4)
+        parts.append([keys, counts.copy(), discounts[1:] @ followers])
+    return merged(parts)
 
 
 def _bigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,8 +248,9 @@ def _bigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return trigrams[bounds[:-1]] >> _ID_BITS, np.diff(bounds)
 
 
-def _count_continuations(blocks: pa.Table) -> pa.Table:
-    pairs, counts = _bigrams(_held(blocks["block"].to_pylist(), _TRIGRAMS)[0])
+def _count_continuations(shard: pa.Table) -> pa.Table:
+    keys = [unpack(part["block"], values=4)[1] for part in slices(shard.to_batches(), "block", BLOCK_BYTES_AT_ONCE)]
+    pairs, counts = _bigrams(np.sort(np.concatenate(keys)))
     words, places = np.unique(np.concatenate([pairs >> _ID_BITS, pairs & _ID_MASK]), return_inverse=True)
     first, second = places.reshape(2, -1)
     tally = partial(np.bincount, minlength=len(words))
@@ -250,10 +259,10 @@ def _count_continuations(blocks: pa.Table) -> pa.Table:
     return pa.table({"word": words, **seen, **totals})
 
 
-def _word_terms(shards: DataFrame, size: int, unknown_words: int) -> _WordTerms:
+def _word_terms(trigrams: DataFrame, size: int, unknown_words: int) -> _WordTerms:
     names = [*_TIMES, "followers", "total", "leaders"]
     schema = ", ".join(f"{name} long" for name in ["word", *names])
-    per_shard = shards.groupBy("shard").applyInArrow(_count_continuations, schema)
+    per_shard = trigrams.groupBy("shard").applyInArrow(_count_continuations, schema)
     stored = store(per_shard.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)))
     found, columns = stored.toArrow(), np.zeros((len(names), size), np.int64)
     columns[:, found["word"].to_numpy()] = [found[name].to_numpy() for name in names]
@@ -271,37 +280,46 @@ def _word_terms(shards: DataFrame, size: int, unknown_words: int) -> _WordTerms:
     return _WordTerms(*np.array([unigram, freed / total, freed], np.float32), discounts, unknown_words)
 
 
-def _ask(coding: _Coding, due: range, replicas: int, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, Iterator[Block]]:
-    keys, rows = coding.trigrams(docs.column("text"))
-    header = pa.record_batch({"id": docs.column("id"), "n_words": np.bincount(rows) - 1})
-    # Each text also asks for three start marks, which only fetches the gamma of its first context.
-    keys, rows = np.append(keys, np.full(len(docs), _BEGIN)), np.append(rows, np.arange(len(docs), dtype=rows.dtype))
-    shards = coding.shard_of(keys & _PAIR_MASK)
-    is_due = (due.start <= shards) & (shards < due.stop)
-    keys, rows = merged([[_last_pair_first(keys[is_due]), rows[is_due]]])
-    replica = int(hashes_of(docs.column("id")[:1].cast(pa.string()).cast(pa.binary()))[0]) % replicas
-    return header, blocks_by_shard(coding.shard_of(keys >> _ID_BITS) * replicas + replica, keys, rows)
-
-
-def _answer(terms: _WordTerms, blocks: list[bytes], requests: Iterator[Block]) -> Iterator[Block]:
-    """For each request to a shard, the log probability of the tokens in it, summed by document."""
-    trigrams, ratios = _held(blocks, _TRIGRAMS)
-    contexts, gammas = _held(blocks, _CONTEXTS)
-    pairs, continuations = _bigrams(trigrams)
-    for name, request in requests:
-        keys, rows = unpack(request)
-        pair = keys >> _ID_BITS
-        middle, last, count = pair >> _ID_BITS, pair & _ID_MASK, look_up(pairs, continuations, pair)
-        bigram_ratio = (count - terms.bigram_discounts[count.clip(max=3)]) / terms.freed[middle]
-        probability = look_up(trigrams, ratios, keys) + terms.gamma[middle] * (bigram_ratio + terms.unigram[last])
-        probability[last == _UNKNOWN] /= terms.unknown_words
-        probability[last == _BEGIN] = 1
-        sums = np.bincount(rows, np.log(probability * look_up(contexts, gammas, pair, 1)))
-        yield name, pack(np.flatnonzero(sums), sums[sums != 0].astype(np.float32))
-
-
-def _add_replies(header: pa.RecordBatch, replies: list[bytes]) -> pa.RecordBatch:
-    totals = np.zeros(len(header))
-    for rows, sums in map(unpack, replies):
-        totals[rows] += sums
-    return header.append_column("log_probability", pa.array(totals))
+@dataclass(frozen=True)
+class _Scoring:
+    """The join of the texts to the shards that are ``due`` in one pass. It gives each text's surprisal from those."""
+
+    coding: _Coding
+    terms: _WordTerms
+    discounts: np.ndarray
+    due: range
+    copy_bounds: np.ndarray
+
+    def cut(self, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        keys, rows = self.coding.trigrams(docs["text"])
+        header = pa.record_batch({"id": docs["id"], "n_words": np.bincount(rows) - 1})
+        # Each text also asks for three start marks, which only fetches the gamma of its first context.
+        keys, rows = np.append(keys, np.full(len(docs), _BEGIN)), np.append(rows, np.arange(len(docs), dtype=np.int32))
+        shards = self.coding.shard_of(keys & _PAIR_MASK)
+        asked = np.flatnonzero((self.due.start <= shards) & (shards < self.due.stop))
+        return header, *merged([[_last_pair_first(keys[asked]), rows[asked]]])
+
+    def route(self, keys: np.ndarray, salt: int) -> np.ndarray:
+        copy_of_shard = self.copy_bounds[:-1] + salt % np.diff(self.copy_bounds)
+        return copy_of_shard[self.coding.shard_of(keys >> _ID_BITS)]
+
+    def answer(self, table: Mapping[int, list[pa.Array]], requests: Iterator[Lookups]) -> Iterator[Lookups]:
+        trigrams, counts, freed = _entries(table[_TRIGRAMS], self.discounts)
+        ratios = (counts - self.discounts[counts.clip(max=3)]) / freed
+        contexts, counts, freed = _entries(table[_CONTEXTS], self.discounts)
+        gammas, terms, (pairs, continuations) = freed / counts, self.terms, _bigrams(trigrams)
+        for asked in requests:
+            pair = asked.keys >> _ID_BITS
+            middle, last, count = pair >> _ID_BITS, pair & _ID_MASK, look_up(pairs, continuations, pair)
+            bigram_ratio = (count - terms.bigram_discounts[count.clip(max=3)]) / terms.freed[middle]
+            lower_order = terms.gamma[middle] * (bigram_ratio + terms.unigram[last])
+            probability = look_up(trigrams, ratios, asked.keys) + lower_order
+            probability[last == _UNKNOWN] /= terms.unknown_words
+            probability[last == _BEGIN] = 1
+            surprisal = -np.log(probability * look_up(contexts, gammas, pair, 1))
+            yield asked._replace(values=np.rint(surprisal * _UNITS_PER_NAT).astype(np.int64)).summed()
+
+    def gather(self, header: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        totals = np.zeros(len(header), np.int64)
+        np.add.at(totals, rows, values)
+        return header.append_column("surprisal", pa.array(totals))

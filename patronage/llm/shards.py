@@ -1,140 +1,148 @@
-"""Joins of all the n-grams of a corpus against hash shards, in compressed blocks.
+"""Joining all the n-grams of a corpus to hash shards, and the answers back to their documents.
 
-A row for each n-gram would take five times the space of the text. Here each slice of documents sends every shard one
-sorted, delta-coded block of the n-grams that concern it, and a second shuffle brings the replies back to the slice.
+A row for each n-gram would take five times the space of the text. Here a row holds a block instead: what one slice of
+documents asks of one shard. A slice asks for each distinct n-gram once, with its count, so an n-gram that is in every
+document does not flood its shard. A second shuffle brings each slice's replies together.
 """
 
-import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.llm.batches import SLICE_BYTES, run_bounds, slices
+from patronage.llm.batches import as_lists, owners, run_bounds, slices
+from patronage.llm.blocks import pack, unpack
 
-# A number with a block: the shard that a request goes to, or the slice that it came from.
-Block = tuple[int, bytes]
+BLOCK_BYTES_AT_ONCE = 2**19
+_SCHEMA = "shard long, slice long, block binary"
+# What a slice must remember until its replies are in travels as a block for this shard, and comes back unread.
+_NO_SHARD = -1
 
-_MESSAGE_FIELDS = {"shard": pa.int64(), "kind": pa.int64(), "slice": pa.int64(), "block": pa.binary()}
-_MESSAGE_SCHEMA = "shard long, kind long, slice long, block binary"
-_TABLE, _REQUEST, _REPLY, _HEADER = range(4)
-_ARRAY_LAYOUT = "<cq"
 
+class Lookups(NamedTuple):
+    """Requests with the counts of their n-grams as values, or replies with the answers.
 
-def ask_shards(
-    docs: DataFrame,
-    shards: int,
-    ask: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, Iterable[Block]]],
-    answer: Callable[[list[bytes], Iterator[Block]], Iterable[Block]],
-    gather: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch],
-    schema: StructType,
-    table: DataFrame | None = None,
+    A ticket tells a slice which of its documents hold the n-gram.
+    """
+
+    slices: np.ndarray
+    keys: np.ndarray
+    tickets: np.ndarray
+    values: np.ndarray
+
+    def summed(self) -> Self:
+        """One reply for each slice and ticket, with the total of its values and 0 as its key."""
+        runs = run_bounds(self.slices)
+        cells, places = np.unique(owners(runs).astype(np.int64) << 32 | self.tickets, return_inverse=True)
+        totals = np.zeros(len(cells), np.int64)
+        np.add.at(totals, places, self.values)
+        return Lookups(self.slices[runs[cells >> 32]], np.zeros_like(cells), cells & 0xFFFFFFFF, totals)
+
+
+class ShardJoin(Protocol):
+    """The four steps of a join, which run inside tasks."""
+
+    def cut(self, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        """For a slice: a header with a row for each document, the sorted keys of its n-grams, and their rows."""
+
+    def route(self, keys: np.ndarray, salt: int) -> np.ndarray:
+        """The shard of each key. The salt varies between slices."""
+
+    def answer(self, table: Mapping[int, list[pa.Array]], requests: Iterator[Lookups]) -> Iterator[Lookups]:
+        """For a shard: the replies to its requests, given its blocks of each part of the table."""
+
+    def gather(self, header: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        """The result for a slice from its replies, which are repeated for each row that they concern."""
+
+
+def join_shards(
+    docs: DataFrame, join: ShardJoin, tasks: int, schema: StructType, table: DataFrame | None = None
 ) -> DataFrame:
-    """One round trip from documents with ``id`` and ``text`` to some consecutively numbered shards and back.
+    """Join documents with ``id`` and ``text`` to shards, which are dealt out in turn to so many tasks.
 
-    ``ask`` turns a slice of documents into a header, which only waits for the replies, and a request for each shard.
-    ``answer`` gets one shard's blocks of the table (``shard``, ``block``) and a stream of all requests to that shard.
-    ``gather`` makes the result rows of a slice from its header and the replies.
+    The table, if there is one, has ``shard``, ``part`` and ``block``.
     """
 
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for number, part in enumerate(slices(batches, "text")):
-            name = TaskContext.get().partitionId() << 32 | number
-            header, blocks = ask(part)
-            # Shards are numbered from 0. A header passes through a negative one of its own.
-            yield ~name, _HEADER, name, header.schema.serialize().to_pybytes() + header.serialize().to_pybytes()
-            yield from ((shard, _REQUEST, name, block) for shard, block in blocks)
-
-    def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for shard, messages in groupby(_rows(batches), itemgetter(0)):
-            held = []
-            for kind, alike in groupby(messages, itemgetter(1)):
-                if kind == _TABLE:
-                    held = [block for *_, block in alike]
-                elif kind == _REQUEST:
-                    yield from ((shard, _REPLY, *reply) for reply in answer(held, map(itemgetter(2, 3), alike)))
+            header, keys, rows = join.cut(part)
+            bounds, name = run_bounds(keys), task << 32 | number
+            keys, (tickets, holders) = keys[bounds[:-1]], _issue_tickets(rows, bounds, len(part))
+            shards, blocks = pack(join.route(keys, task + number), keys, tickets, np.diff(bounds))
+            yield _block_rows(shards, name, blocks)
+            yield _block_rows(_NO_SHARD, name, _seal(header=header.to_struct_array(), holders=holders))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in _groups(slices(batches, "block", BLOCK_BYTES_AT_ONCE), "shard"):
+            held = defaultdict(list)
+            for part, rows in _groups(own, "part"):
+                if part >= 0:
+                    held[part] = [batch["block"] for batch in rows]
+                elif shard == _NO_SHARD:
+                    yield from (_block_rows(shard, batch["slice"], batch["block"]) for batch in rows)
                 else:
-                    yield from alike
-
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, messages in groupby(_rows(batches), itemgetter(2)):
-            *blocks, header = (block for *_, block in messages)
-            yield gather(pa.ipc.open_stream(header).read_next_batch(), blocks)
+                    yield from (_block_rows(shard, *pack(*reply)) for reply in join.answer(held, map(_lookups, rows)))
+
+    def gather(rows: pa.Table) -> pa.Table:
+        is_sealed = pc.field("shard") == _NO_SHARD
+        header, holders = _unseal(rows.filter(is_sealed)["block"][0])
+        replies = map(_lookups, slices(rows.filter(~is_sealed).to_batches(), "block", BLOCK_BYTES_AT_ONCE))
+        _, keys, tickets, values = map(np.concatenate, zip(np.empty((4, 0), np.int64), *replies))
+        concerned = holders.take(tickets)
+        times = concerned.value_lengths().to_numpy()
+        header, rows = pa.RecordBatch.from_struct_array(header), concerned.flatten().to_numpy()
+        return pa.table(join.gather(header, rows, np.repeat(keys, times), np.repeat(values, times)))
 
     # Sorted rows fall into the same slices when a lost task runs again, so old and new blocks fit together.
-    sent = docs.sortWithinPartitions("id").mapInArrow(lambda rows: _batches(requests(rows)), _MESSAGE_SCHEMA)
+    sent = docs.sortWithinPartitions("id", "text").mapInArrow(ask, _SCHEMA).withColumn("part", F.lit(-1))
     if table is not None:
-        sent = sent.union(table.select("shard", F.lit(_TABLE), F.lit(0), "block"))
-    task = F.pmod(F.when(F.col("kind") == _HEADER, F.hash("slice")).otherwise(F.col("shard")), F.lit(shards))
-    at_shards = sent.repartitionById(shards, task.cast("int")).sortWithinPartitions("shard", "kind")
-    answered = at_shards.mapInArrow(lambda rows: _batches(replies(rows)), _MESSAGE_SCHEMA)
-    return answered.repartition("slice").sortWithinPartitions("slice", "kind", "shard").mapInArrow(results, schema)
-
-
-def blocks_by_shard(shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> Iterator[Block]:
-    """Each shard's part of some sorted keys and their values, packed."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_bounds(shards[order])):
-        rows = order[start:end]
-        yield int(shards[rows[0]]), pack(keys[rows], *(column[rows] for column in values))
-
-
-def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Flat arrays as one block. The integer keys are stored as differences, and every array byte plane by plane."""
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
-    for array in (np.diff(keys, prepend=keys.dtype.type(0)), *values):
-        parts.append(stream.compress(struct.pack(_ARRAY_LAYOUT, array.dtype.char.encode(), len(array))))
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            # Each plane ends a block, so that it gets an entropy code of its own.
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(block: bytes) -> list[np.ndarray]:
-    """The arrays that were packed into a block."""
-    data, at, arrays = zstandard.ZstdDecompressor().decompressobj().decompress(block), 0, []
-    while at < len(data):
-        code, length = struct.unpack_from(_ARRAY_LAYOUT, data, at)
-        kind, at = np.dtype(code.decode()), at + struct.calcsize(_ARRAY_LAYOUT)
-        planes = np.frombuffer(data, np.uint8, length * kind.itemsize, at).reshape(kind.itemsize, length)
-        arrays.append(np.stack(planes, axis=1).ravel().view(kind))
-        at += planes.size
-    return [np.cumsum(arrays[0], dtype=arrays[0].dtype), *arrays[1:]]
-
-
-def merged(blocks: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
-    """The arrays of one or more unpacked blocks joined together, in the order of their keys."""
-    columns = [np.concatenate(parts) for parts in zip(*blocks)]
-    order = np.argsort(columns[0], kind="stable")
-    return [column[order] for column in columns]
-
-
-def summed(blocks: Iterable[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of one or more blocks of keys and counts, with their total counts."""
-    keys, counts = merged(blocks)
-    starts = run_bounds(keys)[:-1]
-    return keys[starts], np.add.reduceat(counts, starts)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for part in slices(batches, "block"):
-        yield from zip(*(column.to_pylist() for column in part.columns))
-
-
-def _batches(messages: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for message in messages:
-        held.append(message)
-        size += len(message[-1])
-        if size >= SLICE_BYTES:
-            yield pa.record_batch(list(zip(*held)), pa.schema(_MESSAGE_FIELDS))
-            held, size = [], 0
-    if held:
-        yield pa.record_batch(list(zip(*held)), pa.schema(_MESSAGE_FIELDS))
+        sent = sent.unionByName(table, allowMissingColumns=True)
+    turn = F.when(F.col("shard") == _NO_SHARD, F.hash("slice")).otherwise(F.col("shard"))
+    at_shards = sent.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    answered = at_shards.sortWithinPartitions("shard", F.desc("part")).mapInArrow(answer, _SCHEMA)
+    return answered.groupBy("slice").applyInArrow(gather, schema)
+
+
+def _issue_tickets(rows: np.ndarray, bounds: np.ndarray, documents: int) -> tuple[np.ndarray, pa.ListArray]:
+    """A ticket for each stretch of rows, and the rows of each ticket. A single row is its own ticket."""
+    is_repeated = np.diff(bounds) > 1
+    tickets = np.where(is_repeated, documents + np.cumsum(is_repeated) - 1, rows[bounds[:-1]])
+    single = as_lists(np.arange(documents, dtype=rows.dtype), np.arange(documents + 1))
+    return tickets, pa.concat_arrays([single, as_lists(rows, bounds).filter(is_repeated)])
+
+
+def _block_rows(shard: int | np.ndarray, name: int | np.ndarray, blocks: pa.Array) -> pa.RecordBatch:
+    shards, names = (np.full(len(blocks), column, np.int64) for column in (shard, name))
+    return pa.record_batch({"shard": shards, "slice": names, "block": blocks})
+
+
+def _lookups(rows: pa.RecordBatch) -> Lookups:
+    block, *columns = unpack(rows["block"], values=2)
+    return Lookups(rows["slice"].to_numpy()[block], *columns)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted column with a stream of its rows."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch[column].to_numpy())))
+    return groupby(runs, lambda run: run[column][0].as_py())
+
+
+def _seal(**arrays: pa.Array) -> pa.Array:
+    row = pa.record_batch({name: as_lists(array, [0, len(array)]) for name, array in arrays.items()})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write_batch(row)
+    return pa.array([sink.getvalue().to_pybytes()])
+
+
+def _unseal(block: pa.BinaryScalar) -> list[pa.Array]:
+    return [column.flatten() for column in pa.ipc.open_stream(block.as_py()).read_next_batch().columns]

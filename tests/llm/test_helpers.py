@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from patronage.llm import steps
 from patronage.llm.batches import slices
+from patronage.llm.blocks import pack, unpack
 from patronage.llm.components import components
-from patronage.llm.shards import pack, unpack
 from patronage.llm.words import letter_words, spaced_words
 from tests.llm.corpus import smallest_reachable, split_words
 from tests.support import assert_same_rows, frame
 
 TEXTS = st.lists(st.text("aZéЖ語 \t\n\x1c .1🦜", max_size=12), max_size=6)
+LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 def spelled(words, encoding):
@@ -33,10 +35,21 @@ def test_words_match_regular_expressions(texts):
     assert spelled(letter_words(column), "utf-32-le") == [regex.findall(r"\p{L}+", text.lower()) for text in texts]
 
 
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)))
-def test_blocks_round_trip(keys):
-    arrays = [np.array(keys, np.int64), np.arange(len(keys), dtype=np.float32) / 3]
-    assert all(np.array_equal(a, b) and a.dtype == b.dtype for a, b in zip(unpack(pack(*arrays)), arrays, strict=True))
+def round_trip(records):
+    groups, blocks = pack(*np.array(records, np.int64).reshape(-1, 3).T)
+    block, keys, values = unpack(blocks, values=1)
+    return list(zip(groups[block].tolist(), keys.tolist(), values.tolist()))
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2**40]), LONGS, LONGS)))
+def test_blocks_give_back_each_group_in_its_order(records):
+    assert round_trip(records) == sorted(records, key=itemgetter(0))
+
+
+def test_a_large_group_takes_several_small_blocks():
+    keys = np.arange(100_000) * 100
+    _, blocks = pack(np.zeros_like(keys), keys, np.ones_like(keys))
+    assert len(blocks) > 1 and blocks.nbytes < 2.1 * len(keys) and np.array_equal(unpack(blocks, values=1)[1], keys)
 
 
 @given(st.lists(st.integers(0, 3000)))

@@ -67,5 +67,11 @@ def test_a_hot_group_of_near_copies_needs_no_block_comparison(spark, monkeypatch
     assert found.where("component_id = 0").count() == 2000 and tiles == [0]
 
 
+def test_of_different_texts_with_one_id_the_largest_set_counts(spark):
+    short, long = prose(1, 60), prose(2, 90)
+    rows = [(1, short), (1, long), (2, short), (3, short + " ka"), (4, long + " ka")]
+    assert_same_rows(jaccard.jaccard_components(documents(spark, rows)), brute_force(rows, 5, 80))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.jaccard_components(documents(spark, [])).count() == 0
