@@ -11,7 +11,7 @@ gives (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). Both g
 
 import math
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -27,22 +27,29 @@ from patronage.llm.batches import as_lists, bounds_of, compute_columns, cut_byte
 from patronage.llm.columns import text_or_empty
 
 _MARK = "▁"
-# A task forgets the words and transitions it has worked out once it knows this many of either.
+_IDS = "token_ids array<int>"
+# A task forgets the words, transitions or other results that it has worked out once it knows this many of a kind.
 _REMEMBERED = 400_000
 _DECODED_AT_ONCE = 2**19
 # SentencePiece scores an unknown character this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+# A node of the trie: the last piece and the score of the best path to it, and its longest ending that begins a piece.
+_Node = tuple[str, float, str]
+
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece vocabulary. A plain space stands for the word mark in its pieces."""
+    """A SentencePiece vocabulary. A plain space stands for the word mark in its pieces.
+
+    ``surfaces`` holds the bytes of each id, and last an empty entry that stands for all other ids.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
     unknown_score: float
     byte_ids: list[int]
-    surfaces: list[bytes]
+    surfaces: pa.Array
     merges_pairs: bool
     adds_space: bool
 
@@ -69,6 +76,7 @@ def load_model(path: str | Path) -> PieceModel:
         elif entry.type == kind.UNKNOWN:
             surfaces[number] = trainer.unk_surface.encode()
     unknown_score, merges_pairs = min(scores.values()) - _UNKNOWN_PENALTY, trainer.model_type == TrainerSpec.BPE
+    surfaces = pa.array([*surfaces, b""], pa.large_binary())
     return PieceModel(ids, scores, unknown_score, byte_ids, surfaces, merges_pairs, normalizer.add_dummy_prefix)
 
 
@@ -80,7 +88,20 @@ def encode(
     A null or empty text has no tokens. Texts of any length are encoded whole, characters outside the vocabulary as
     their bytes. A kept column named ``token_ids`` is replaced.
     """
-    return compute_columns(docs, text_or_empty(text_col), keep, "token_ids array<int>", _Encoder(model).encode)
+    return compute_columns(docs, text_or_empty(text_col), keep, _IDS, _Encoder(model).encode)
+
+
+def encode_checked(
+    docs: DataFrame, model: PieceModel, *, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """:func:`encode`, and in the same step whether decoding gives the text back: ``round_trip``."""
+    encoder = _Encoder(model)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        [ids] = encoder.encode(texts)
+        return [ids, pc.equal(_texts(model, ids), texts)]
+
+    return compute_columns(docs, text_or_empty(text_col), keep, f"{_IDS}, round_trip boolean", there_and_back)
 
 
 def decode(
@@ -91,16 +112,29 @@ def decode(
     This undoes :func:`encode`, except that the word mark U+2581 comes back as a space. A null list, null ids, control
     ids and ids outside the vocabulary give no text, and bytes that are not UTF-8 give U+FFFD.
     """
-    surfaces, added = pa.array([*model.surfaces, b""], pa.large_binary()), " " * model.adds_space
+    ids = F.col(ids_col).cast("array<int>")
+    return compute_columns(rows, ids, keep, "text string", lambda lists: [_texts(model, lists)], _DECODED_AT_ONCE)
+
+
+def _texts(model: PieceModel, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    data, bounds = text_bytes(model.surfaces.take(np.minimum(ids.view(np.uint32), len(model.surfaces) - 1)))
+    bounds = bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+    decoded = (str(data[start:end].data, "utf-8", "replace") for start, end in pairwise(bounds))
+    return pa.array([text.removeprefix(" " * model.adds_space) for text in decoded], pa.string())
 
-    def texts(lists: pa.ListArray) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, bounds = text_bytes(surfaces.take(np.minimum(ids.view(np.uint32), len(surfaces) - 1)))
-        bounds = bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-        decoded = (str(data[start:end].data, "utf-8", "replace") for start, end in pairwise(bounds))
-        return [pa.array([text.removeprefix(added) for text in decoded], pa.string())]
 
-    return compute_columns(rows, F.col(ids_col).cast("array<int>"), keep, "text string", texts, _DECODED_AT_ONCE)
+class _Memo(dict):
+    """The results of a function, worked out on first use."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, key):
+        if len(self) > _REMEMBERED:
+            self.clear()
+        result = self[key] = self.compute(key)
+        return result
 
 
 class _Encoder:
@@ -108,10 +142,9 @@ class _Encoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.endings = {piece[start:] for piece in model.ids for start in range(len(piece))}
+        self.beginnings = {piece[:end] for piece in model.ids for end in range(len(piece))}
         self.words: dict[str, bytes] = {}
-        self.transitions: dict[tuple[str, str], bool] = {}
-        self.histories: dict[str, list[tuple[str, str, float]]] = {}
+        self.endings, self.transitions, self.histories = map(_Memo, (self._endings, self._may_follow, self._history))
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         texts = pc.replace_substring(texts, _MARK, " ")
@@ -124,17 +157,17 @@ class _Encoder:
         word_bounds = np.flatnonzero(is_bound)
         marked = cut_bytes(data, word_bounds).view(pa.large_string()).dictionary_encode()
 
-        if max(len(self.words), len(self.transitions)) > _REMEMBERED:
-            self.words, self.transitions = {}, {}
         distinct = marked.dictionary.to_numpy(zero_copy_only=False)
+        if len(self.words) > _REMEMBERED:
+            self.words = {word: self.words[word] for word in distinct if word in self.words}
         self.words.update(self._walk(sorted(word for word in distinct if word not in self.words)))
         ids, id_bounds = text_bytes(pa.array(map(self.words.get, distinct), pa.large_binary()).take(marked.indices))
         return [as_lists(ids.view(np.int32), id_bounds[np.searchsorted(word_bounds, text_bounds)] // 4)]
 
     def _walk(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Sorted words with their ids. ``path[n]`` holds the last piece and the score of the first n characters."""
-        extend = self._allowed_step if self.model.merges_pairs else self._best_step
-        path, previous = [("", 0.0)], ""
+        """Sorted words with their ids. ``path[n]`` is the node of the first n characters."""
+        step = self._allowed_step if self.model.merges_pairs else self._best_step
+        path, previous = [("", 0.0, "")], ""
         for word in words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -142,12 +175,12 @@ class _Encoder:
                     break
                 shared += 1
             del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(extend(word, end, path))
+            for character in word[shared:]:
+                path.append(step(path, character))
             previous = word
             yield word, self._trace_back(path)
 
-    def _trace_back(self, path: list[tuple[str, float]]) -> bytes:
+    def _trace_back(self, path: list[_Node]) -> bytes:
         known, ids, end = self.model.ids, array("i"), len(path) - 1
         while end:
             piece = path[end][0]
@@ -159,42 +192,35 @@ class _Encoder:
         ids.reverse()
         return ids.tobytes()
 
-    def _candidates(self, word: str, end: int) -> list[str]:
-        """The pieces that end at a place, longest first. The last character counts even if it is unknown."""
-        found = [word[end - 1]]
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece not in self.endings:
-                break
-            if piece in self.model.ids:
-                found.append(piece)
-        return found[::-1]
-
-    def _best_step(self, word: str, end: int, path: list[tuple[str, float]]) -> tuple[str, float]:
-        steps = (
-            (piece, path[end - len(piece)][1] + self.model.scores.get(piece, self.model.unknown_score))
-            for piece in self._candidates(word, end)
+    def _endings(self, text: str) -> tuple[str, list[str]]:
+        """The longest ending that more characters could make a piece, and the pieces of several that end here."""
+        endings = [text[start:] for start in range(len(text) + 1)]
+        unfinished = next(ending for ending in endings if ending in self.beginnings)
+        return unfinished, [ending for ending in endings[:-2] if ending in self.model.ids]
+
+    def _best_step(self, path: list[_Node], character: str) -> _Node:
+        unfinished, longer = self.endings[path[-1][2] + character]
+        nodes = (
+            (piece, path[-len(piece)][1] + self.model.scores.get(piece, self.model.unknown_score), unfinished)
+            for piece in [*longer, character]
         )
-        return max(steps, key=lambda step: step[1])
+        return max(nodes, key=lambda node: node[1])
 
-    def _allowed_step(self, word: str, end: int, path: list[tuple[str, float]]) -> tuple[str, float]:
-        *longer, character = self._candidates(word, end)
+    def _allowed_step(self, path: list[_Node], character: str) -> _Node:
+        unfinished, longer = self.endings[path[-1][2] + character]
         for piece in longer:
-            pair = (path[end - len(piece)][0], piece)
-            allowed = self.transitions.get(pair)
-            if allowed is None:
-                allowed = self.transitions[pair] = self._may_follow(*pair)
-            if allowed:
-                return piece, 0.0
-        return character, 0.0
-
-    def _may_follow(self, left: str, right: str) -> bool:
+            if self.transitions[path[-len(piece)][0], piece]:
+                return piece, 0.0, unfinished
+        return character, 0.0, unfinished
+
+    def _may_follow(self, pair: tuple[str, str]) -> bool:
         """Whether the right piece forms at all, and no merge across the border comes before both are complete."""
-        if self._history(right)[-1][0] != right:
+        left, right = pair
+        if self.histories[right][-1][0] != right:
             return False
         if not left:
             return True
-        left_states, right_states = iter(self._history(left)), iter(self._history(right))
+        left_states, right_states = iter(self.histories[left]), iter(self.histories[right])
         (_, last, left_next), (first, _, right_next) = next(left_states), next(right_states)
         while True:
             across = self.model.scores.get(last + first, -math.inf)
@@ -209,12 +235,10 @@ class _Encoder:
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """The first symbol, the last symbol and the score of the next merge, while a piece forms by itself."""
-        if piece not in self.histories:
-            symbols, states = list(piece), []
-            while not states or states[-1][2] > -math.inf:
-                scores = [self.model.scores.get(a + b, -math.inf) for a, b in pairwise(symbols)] or [-math.inf]
-                states.append((symbols[0], symbols[-1], max(scores)))
-                at = scores.index(max(scores))
-                symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
-            self.histories[piece] = states
-        return self.histories[piece]
+        symbols, states = list(piece), []
+        while not states or states[-1][2] > -math.inf:
+            scores = [self.model.scores.get(a + b, -math.inf) for a, b in pairwise(symbols)] or [-math.inf]
+            states.append((symbols[0], symbols[-1], max(scores)))
+            at = scores.index(max(scores))
+            symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
+        return states

@@ -43,11 +43,8 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFra
     if not model_path and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Pass a model path, or set TOKENIZER_DIR to the folder that holds {PIECE_MODEL_FILE}.")
     model = pieces.load_model(model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    digest = F.sha2(text_or_empty("text"), 256)
-    encoded = pieces.encode(docs.withColumn("digest", digest), model, keep=["doc_id", "digest"])
-    decoded = pieces.decode(encoded, model, keep=encoded.columns)
-    n_tokens, round_trip = F.size("token_ids").cast("long"), digest == F.col("digest")
-    return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return pieces.encode_checked(docs, model).select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

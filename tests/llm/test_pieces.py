@@ -52,6 +52,12 @@ def test_the_word_mark_comes_back_as_a_space(spark, model_path):
     assert_same_rows(pieces.decode(pieces.encode(documents(spark, [(1, "a▁b")]), model), model), [(1, "a b")])
 
 
+def test_the_check_finds_the_one_text_that_does_not_come_back(spark, model_path):
+    docs, model = documents(spark, enumerate(["a▁b", *SHORT])), pieces.load_model(model_path)
+    expected = [(*row, row.doc_id > 0) for row in pieces.encode(docs, model).collect()]
+    assert_same_rows(pieces.encode_checked(docs, model), expected)
+
+
 def test_odd_ids_decode_to_defined_text(spark, model_path):
     model = pieces.load_model(model_path)
     rows = [(1, None), (2, []), (3, [1, None, -5, model.ids[" the"], 10**6, 2]), (4, [model.byte_ids[0xFF]])]
