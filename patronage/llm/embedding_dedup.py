@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import as_lists, bounds_of, compute_columns, slices
 from patronage.llm.components import components
-from patronage.llm.steps import store, store_and_measure
+from patronage.llm.steps import hashed_sample, store, store_and_measure
 from patronage.sources.scratch import discard
 
 _TABLES_PER_START = 8
@@ -226,7 +226,7 @@ def _best(met: DataFrame, search: Search) -> DataFrame:
 
 def _audited_links(vectors: DataFrame, search: Search) -> DataFrame:
     """The audited vectors that have links, with their true number by brute force."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(search.audit_rows).toArrow()
+    sample = hashed_sample(vectors, vectors.count(), search.audit_rows).toArrow()
     ids, lists = sample["id"].combine_chunks(), sample["vector"].combine_chunks()
     queries = {space: (ids.take(rows), unit) for space, rows, unit in _matrices(lists, sample["space"].to_numpy())}
 

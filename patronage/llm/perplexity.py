@@ -99,7 +99,8 @@ def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500
     """Train on all rows of a table of trusted text, with no pruning. An empty table gives a uniform model.
 
     Words are runs of characters other than ASCII white space, with A to Z in lower case; a null text has none.
-    Those outside the ``max_vocabulary`` most frequent ones count as one unknown word and share its probability.
+    The vocabulary has the lowest count cut-off that leaves at most ``max_vocabulary`` words. Rarer ones count as one
+    unknown word and share its probability.
     """
     if not 0 <= max_vocabulary <= _ID_MASK - _FIRST_WORD:
         raise ValueError(f"The vocabulary can hold {_ID_MASK - _FIRST_WORD} words at most.")
@@ -187,7 +188,11 @@ def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
 
     totals = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts, seen = store_and_measure(totals, words=F.count("*"), tokens=F.sum("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(max_vocabulary).toArrow()["word"].to_numpy().view(np.uint64)
+    # The window sees one row for each distinct count.
+    as_frequent = counts.groupBy("n").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("n"))))
+    cut_off = as_frequent.where(F.col("words") <= max_vocabulary).agg(F.min("n")).scalar()
+    listed = counts.where(F.col("n") >= cut_off).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    frequent = listed["word"].to_numpy().view(np.uint64)
     discard(counts)
     order, shards = np.argsort(frequent), max(_MIN_SHARDS, math.ceil((seen["tokens"] or 0) / _TOKENS_PER_SHARD))
     return _Coding(frequent[order], (order + _FIRST_WORD).astype(np.int32), shards), seen["words"] - len(order) + 1

@@ -81,11 +81,17 @@ def with_total_before(
     return joined.withColumn(name, F.col(name) + F.col("_base")).drop("_stretch", "_amount", "_base")
 
 
+def hashed_sample(rows: DataFrame, size: Column | int, max_rows: int) -> DataFrame:
+    """At most so many rows, by the hash of their ``id``. The size is that of the table, or of a row's stratum."""
+    expected_rank = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53 * size
+    # Without this filter, every task would send a whole sample to the one that picks among them.
+    return rows.where(expected_rank < 2 * max_rows + 100).orderBy(expected_rank, "id").limit(max_rows)
+
+
 def balanced_sample(labels: DataFrame, counts: Mapping, max_rows: int) -> DataFrame:
     """At most so many rows of ``id`` and ``label``, equally many of each label as far as the rare ones last.
 
     ``counts`` holds the number of rows of each label. The choice depends on the ids alone.
     """
-    label_size = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col("label")]
-    expected_rank = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53 * label_size
-    return labels.orderBy(expected_rank, "id", "label").limit(max_rows)
+    label_sizes = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))
+    return hashed_sample(labels, label_sizes[F.col("label")], max_rows)
