@@ -32,7 +32,7 @@ from patronage.llm.columns import text_or_empty
 from patronage.llm.components import components, spanning_stars
 from patronage.llm.shards import Lookups, join_shards
 from patronage.llm.steps import store, with_parts
-from patronage.llm.words import extend_hash, hashes_of, spaced_words
+from patronage.llm.words import extend_hash, word_hashes
 from patronage.operators.groups import shuffle_partitions
 from patronage.sources.scratch import discard
 
@@ -122,13 +122,13 @@ class _Profiling:
     counting_fragments: int
 
     def cut(self, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        words = spaced_words(docs["text"])
-        hashes, rows = hashes_of(words.distinct)[words.tokens], owners(words.bounds)
-        words_left = words.bounds[1:][rows] - np.arange(len(rows))
+        hashes, bounds = word_hashes(docs["text"])
+        rows = owners(bounds)
+        words_left = bounds[1:][rows] - np.arange(len(rows))
         shingles = np.zeros(len(rows), np.uint64)
         for step in range(self.shingle_words):
             shingles = extend_hash(shingles, np.roll(hashes, -step) * (words_left > step))
-        is_whole = words_left >= np.minimum(np.diff(words.bounds), self.shingle_words)[rows]
+        is_whole = words_left >= np.minimum(np.diff(bounds), self.shingle_words)[rows]
         shingles, rows = merged([[shingles[is_whole].view(np.int64), rows[is_whole]]])
 
         distinct = run_bounds(shingles, rows)[:-1]

@@ -17,6 +17,7 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from patronage.llm.blocks import merged, pack, summed, unpack
 from patronage.llm.columns import text_or_empty
 from patronage.llm.shards import BLOCK_BYTES_AT_ONCE, Lookups, join_shards
 from patronage.llm.steps import store, store_and_measure
-from patronage.llm.words import extend_hash, hashes_of, spaced_words
+from patronage.llm.words import extend_hash, word_hashes
 from patronage.operators.groups import shuffle_partitions
 from patronage.operators.joins import join_nulls_equal
 from patronage.sources.scratch import discard
@@ -52,17 +53,17 @@ _BINS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class _Coding:
-    """How words become ids, and word pairs become shards."""
+    """How words become ids, and word pairs become shards. The vocabulary lists word hashes in the order of ids."""
 
-    hashes: np.ndarray
-    ids: np.ndarray
+    vocabulary: pd.Index
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The key of the trigram that ends at each word and at each text's end, and the text that it is in."""
-        words = spaced_words(texts)
-        ids = look_up(self.hashes, self.ids, hashes_of(words.distinct), _UNKNOWN).astype(np.int64)
-        last, bounds = np.insert(ids[words.tokens], words.bounds[1:], _END), words.bounds + np.arange(len(texts) + 1)
+        hashes, bounds = word_hashes(texts)
+        # A word that is not listed has the place -1, and so the id of the unknown word.
+        ids = self.vocabulary.get_indexer(hashes.view(np.int64)) + _FIRST_WORD
+        last, bounds = np.insert(ids, bounds[1:], _END), bounds + np.arange(len(bounds))
         middle = np.roll(last, 1)
         middle[bounds[:-1]] = _BEGIN
         first = np.roll(middle, 1)
@@ -115,14 +116,15 @@ def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500
 
     by_context = texts.mapInArrow(partial(_count_trigrams, coding), _TABLE).groupBy("shard")
     counts = store(by_context.applyInArrow(add_up, _TABLE))
-    _, shards, tokens, *seen = unpack(counts.where(counts.part == _TOTALS).toArrow()["block"].combine_chunks(), values=5)
-    word_terms = _word_terms(counts.where(counts.part == _TRIGRAMS), _FIRST_WORD + len(coding.ids), unknown_words)
+    totals, trigrams = (counts.where(F.col("part") == part) for part in (_TOTALS, _TRIGRAMS))
+    _, shards, tokens, *seen = unpack(totals.toArrow()["block"].combine_chunks(), values=5)
+    word_terms = _word_terms(trigrams, _FIRST_WORD + len(coding.vocabulary), unknown_words)
     discounts = _discounts([times.sum() for times in seen])
     return KneserNeyModel(coding, word_terms, discounts, np.bincount(shards, tokens, coding.shards), counts)
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNeyModel, *, id_col: str = "doc_id", text_col: str = "text", passes: int = 4
+    docs: DataFrame, model: KneserNeyModel, *, id_col: str = "doc_id", text_col: str = "text", passes: int = 6
 ) -> DataFrame:
     """Every document's id, ``n_words`` and ``perplexity`` over all its words and its end.
 
@@ -143,7 +145,8 @@ def perplexities(
         due = model.counts.where(F.col("shard").between(first, end - 1)).join(F.broadcast(copies), "shard")
         table, width = due.selectExpr("copy AS shard", "part", "block"), int(copy_bounds[end] - copy_bounds[first])
         scoring = _Scoring(model.coding, model.word_terms, model.trigram_discounts, range(first, end), copy_bounds)
-        parts.append(store(join_shards(texts, scoring, min(tasks, width), schema, table)).withColumn("turn", F.lit(first)))
+        sums = store(join_shards(texts, scoring, min(tasks, width), schema, table))
+        parts.append(sums.withColumn("turn", F.lit(first)))
     once = reduce(DataFrame.union, parts).repartition("id").dropDuplicates(["id", "turn"])
     perplexity = F.exp(F.sum("surprisal") / _UNITS_PER_NAT / (F.max("n_words") + 1))
     totals = once.groupBy("id").agg(F.max("n_words").alias("n_words"), perplexity.alias("perplexity"))
@@ -183,8 +186,8 @@ def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            words = spaced_words(part.column("text"))
-            yield pa.record_batch({"word": hashes_of(words.distinct).view(np.int64), "n": np.bincount(words.tokens)})
+            words, times = np.unique(word_hashes(part["text"])[0].view(np.int64), return_counts=True)
+            yield pa.record_batch({"word": words, "n": times})
 
     totals = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts, seen = store_and_measure(totals, words=F.count("*"), tokens=F.sum("n"))
@@ -192,10 +195,9 @@ def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
     as_frequent = counts.groupBy("n").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("n"))))
     cut_off = as_frequent.where(F.col("words") <= max_vocabulary).agg(F.min("n")).scalar()
     listed = counts.where(F.col("n") >= cut_off).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    frequent = listed["word"].to_numpy().view(np.uint64)
     discard(counts)
-    order, shards = np.argsort(frequent), max(_MIN_SHARDS, math.ceil((seen["tokens"] or 0) / _TOKENS_PER_SHARD))
-    return _Coding(frequent[order], (order + _FIRST_WORD).astype(np.int32), shards), seen["words"] - len(order) + 1
+    shards = max(_MIN_SHARDS, math.ceil((seen["tokens"] or 0) / _TOKENS_PER_SHARD))
+    return _Coding(pd.Index(listed["word"].to_numpy()), shards), seen["words"] - len(listed) + 1
 
 
 def _table_rows(part: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:

@@ -11,13 +11,15 @@ from patronage.llm.batches import bounds_of, cut_bytes, text_bytes
 
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Words of up to so many bytes are hashed side by side, eight bytes at a time. Longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Text ``i`` is ``distinct[tokens[bounds[i] : bounds[i + 1]]]``.
 
-    ``places`` holds where each token starts in its text, in the code units that the words are spelled in.
+    ``places`` holds the character at which each token starts in its text.
     """
 
     distinct: pa.Array
@@ -26,10 +28,26 @@ class Words:
     places: np.ndarray
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The runs of characters other than ASCII white space, in UTF-8 with A to Z in lower case."""
-    data, bounds = text_bytes(pc.ascii_lower(texts))
-    return _runs(data, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and the bounds of the texts among them.
+
+    Words are the runs of characters other than ASCII white space, with A to Z in lower case.
+    """
+    # The spaces after each text keep it apart from the next, and let eight bytes be read from any place in a word.
+    data, bounds = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " " * 8))
+    edges = np.flatnonzero(np.diff((data != 0x20) & ((data < 0x09) | (data > 0x0D)), prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    eight_bytes_from = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+
+    hashes, unfinished = extend_hash(np.uint64(0), (ends - starts).view(np.uint64)), np.arange(len(starts))
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        places = starts[unfinished] + offset
+        bytes_left = ends[unfinished] - places
+        own_bytes = eight_bytes_from[places] << (64 - 8 * bytes_left.clip(max=8)).view(np.uint64)
+        hashes[unfinished] = extend_hash(np.uint64(0), extend_hash(hashes[unfinished], own_bytes))
+        unfinished = unfinished[bytes_left > 8]
+    hashes[unfinished] = [xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]]) for word in unfinished]
+    return hashes, np.searchsorted(starts, bounds)
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -38,8 +56,7 @@ def letter_words(texts: pa.Array) -> Words:
     lower_case = np.bincount(characters, minlength=1).astype(np.uint32)
     for code in np.flatnonzero(lower_case):
         lower_case[code] = ord(chr(code).lower()[0]) if chr(code).isalpha() else 0
-    letters = lower_case[characters]
-    return _runs(letters, letters != 0, bounds_of(pc.utf8_length(texts).to_numpy()))
+    return _runs(lower_case[characters], bounds_of(pc.utf8_length(texts).to_numpy()))
 
 
 def hashes_of(words: pa.Array) -> np.ndarray:
@@ -53,12 +70,14 @@ def extend_hash(hashes: np.ndarray | np.uint64, values: np.ndarray) -> np.ndarra
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _runs(units: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> Words:
+def _runs(letters: np.ndarray, bounds: np.ndarray) -> Words:
+    """The words of texts that lie end to end, with 0 for every character that is no letter."""
+    inside = letters != 0
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
-    text_starts = bounds[bounds < len(units)]
+    text_starts = bounds[bounds < len(letters)]
     starts[text_starts] = inside[text_starts]
-    kept = units[inside]
+    kept = letters[inside]
     encoded = cut_bytes(kept, np.append(np.flatnonzero(starts[inside]), len(kept))).dictionary_encode()
     places = np.flatnonzero(starts)
     token_bounds = np.searchsorted(places, bounds)

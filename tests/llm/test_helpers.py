@@ -7,7 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import regex
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from patronage.llm import steps
 from patronage.llm.batches import slices
 from patronage.llm.blocks import pack, unpack
 from patronage.llm.components import components
-from patronage.llm.words import letter_words, spaced_words
+from patronage.llm.words import letter_words, word_hashes
 from tests.llm.corpus import smallest_reachable, split_words
 from tests.support import assert_same_rows, frame
 
@@ -23,16 +23,21 @@ TEXTS = st.lists(st.text("aZéЖ語 \t\n\x1c .1🦜", max_size=12), max_size=6)
 LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
-def spelled(words, encoding):
-    tokens = [word.decode(encoding) for word in words.distinct.take(words.tokens).to_pylist()]
-    return [tokens[start:end] for start, end in pairwise(words.bounds)]
+@given(TEXTS)
+def test_letter_words_match_a_regular_expression(texts):
+    words = letter_words(pa.array(["skipped", *texts]).slice(1))
+    tokens = [word.decode("utf-32-le") for word in words.distinct.take(words.tokens).to_pylist()]
+    found = [tokens[start:end] for start, end in pairwise(words.bounds)]
+    assert found == [regex.findall(r"\p{L}+", text.lower()) for text in texts]
 
 
 @given(TEXTS)
-def test_words_match_regular_expressions(texts):
-    column = pa.array(["skipped", *texts]).slice(1)
-    assert spelled(spaced_words(column), "utf-8") == [split_words(text) for text in texts]
-    assert spelled(letter_words(column), "utf-32-le") == [regex.findall(r"\p{L}+", text.lower()) for text in texts]
+@example([" ".join("a" * length + last for length in range(50) for last in ["", "b", "B", "\0"]), "a" * 8, "A" * 40])
+def test_words_have_the_same_hash_exactly_if_they_are_equal(texts):
+    hashes, bounds = word_hashes(pa.array(["skipped", *texts]).slice(1))
+    assert np.diff(bounds).tolist() == [len(split_words(text)) for text in texts]
+    words = split_words(" ".join(texts))
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
 def round_trip(records):
