@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patronage.llm.batches import slices, text_bytes
 from patronage.llm.columns import collapse_white_space, text_or_empty
 from patronage.llm.steps import store
+from patronage.operators.joins import salted_join
 
 # The two largest primes below 2**31. With these, the terms of a chunk of 16 MB add up within 64 bits.
 PRIMES = (2_147_483_647, 2_147_483_629)
@@ -42,7 +43,7 @@ def exact_duplicates(
     settled = []
     while True:
         groups = open_rows.groupBy("fingerprint").agg(F.min("id").alias("keep_id"), F.count("*").alias("size"))
-        proposed = store(open_rows.join(store(groups.where("size > 1")), "fingerprint", "left"))
+        proposed = store(salted_join(open_rows, store(groups.where("size > 1")), "fingerprint", "left"))
         different = store(_differing(proposed.where("id != keep_id"), texts, chunk_bytes))
         confirmed = proposed.join(different, "id", "left_anti")
         settled.append(confirmed.select("id", F.coalesce("keep_id", "id").alias("keep_id")))
@@ -50,9 +51,9 @@ def exact_duplicates(
             break
         open_rows = store(open_rows.join(different, "id", "left_semi"))
 
-    members = reduce(DataFrame.union, settled)
-    copies = store(members.where("id != keep_id").groupBy("keep_id").count())
-    return members.join(copies, "keep_id", "left").select(
+    members = store(reduce(DataFrame.union, settled))
+    copies = members.where("id != keep_id").groupBy("keep_id").count()
+    return salted_join(members, store(copies), "keep_id", "left").select(
         F.col("id").alias(id_col),
         "keep_id",
         (F.coalesce("count", F.lit(0)) + 1).alias("group_size"),
