@@ -4,6 +4,9 @@ Random hyperplanes give every vector a first list of neighbours. Each descent st
 neighbours: all vectors around one hub are compared with each other, and each keeps the best it has met. A list that
 is saturated with links is enlarged to hold them all. When a step finds no new link, recall is audited against brute
 force, and the search starts again from new hyperplanes until it is high enough.
+
+Exact copies and crowds of near copies take part as one ball each, so that no list grows with such a group. The search
+measures the ``gap`` between balls, which for two single vectors is their angle.
 """
 
 from collections.abc import Iterator
@@ -16,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.balls import cover, settle
 from patronage.llm.batches import as_lists, bounds_of, compute_columns, slices
 from patronage.llm.components import components
+from patronage.llm.directions import VALUES_AT_ONCE, gaps_between, hyperplane_codes, matrices, unit_rows
 from patronage.llm.steps import hashed_sample, store, store_and_measure
+from patronage.operators.joins import salted_join
 from patronage.sources.scratch import discard
 
 _TABLES_PER_START = 8
 _CODE_BITS = 40
-_VALUES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,8 @@ class Search:
 
     ``neighbours`` is the length of a list until it is saturated. About ``tile_rows`` vectors are compared at once.
     The audit takes ``audit_rows`` vectors by hash, against all rows, and averages the share of its links found over
-    those that have any. The search fails if ``max_starts`` starts do not bring that to ``min_recall``.
+    those that have any. The search fails if ``max_starts`` starts do not bring that to ``min_recall``. Near copies
+    form a ball if they are at least ``crowd``.
     """
 
     threshold: float = 0.93
@@ -41,13 +47,20 @@ class Search:
     audit_rows: int = 2000
     min_recall: float = 0.99
     max_starts: int = 32
+    crowd: int = 16
+
+    @property
+    def max_angle(self) -> float:
+        """The widest angle at which two vectors link."""
+        return float(np.arccos(self.threshold))
 
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """Each ``id`` with the ``representative`` of its exact copies, the links between those, and the audited recall.
+    """Each ``id`` with its ``n_links`` and ``representative``, the links between those, and the audited recall.
 
-    A link has an ``id``, a larger ``neighbour`` and their ``cosine``. An unusable vector has no representative.
+    The vectors of one representative all link with each other; an unusable vector has none. Two representatives, an
+    ``id`` and a larger ``neighbour``, link if any of their vectors do. The ``cosine`` is that of their centres.
     """
 
     members: DataFrame
@@ -70,28 +83,24 @@ def link_graph(
     Repeated rows count once, rows without an id are left out, and neighbours that tie are ranked by id.
     """
     label, vector = F.col(label_col) if label_col else F.lit(0), F.col(vector_col)
+    if dict(rows.dtypes)[vector_col] != "array<float>":
+        vector = vector.cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     is_usable = label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     space = F.when(is_usable, F.xxhash64(label, F.size(vector)))
     given = rows.select(F.col(id_col).alias("id"), space.alias("space"), vector.alias("vector")).where("id IS NOT NULL")
-    vectors = store(given.where("space IS NOT NULL").groupBy("space", "vector").agg(F.min("id").alias("id")))
-    matched = given.join(vectors.withColumnRenamed("id", "representative"), ["space", "vector"], "left")
-    members = store(matched.groupBy("id").agg(F.min("representative").alias("representative")))
+    alike = given.where("space IS NOT NULL").groupBy("space", "vector")
+    points = store(alike.agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")))
+    matched = given.join(points.selectExpr("space", "vector", "id AS point"), ["space", "vector"], "left")
+    copies = store(matched.groupBy("id").agg(F.min("point").alias("point")))
 
-    true_links, graph = _audited_links(vectors, search), None
-    for start in range(search.max_starts):
-        graph, _ = _update(graph, _hyperplane_cells(vectors, search, start), vectors, search, across_parts=False)
-        found_links = True
-        while found_links:
-            graph, found_links = _update(graph, _neighbourhoods(graph), vectors, search, across_parts=True)
-        links = graph.where(F.col("cosine") >= search.threshold)
-        recall = _recall(links, true_links)
-        if recall >= search.min_recall:
-            ends = links.groupBy(F.least("id", "neighbour"), F.greatest("id", "neighbour"))
-            links = store(ends.agg(F.max("cosine")).toDF("id", "neighbour", "cosine"))
-            discard(vectors, graph, true_links)
-            return LinkGraph(members, links, recall)
-    raise RuntimeError(f"Recall stayed below {search.min_recall}. Allow more starts, neighbours or rows in a tile.")
+    covered = cover(points, search.max_angle, search.crowd)
+    close, recall = _descend(covered.balls, search)
+    links, counts = settle(covered, close, search.max_angle, search.tile_rows)
+    of_point = counts.selectExpr("id AS point", "n_links", "ball AS representative")
+    members = store(salted_join(copies, of_point, "point", "left").drop("point").fillna({"n_links": 0}))
+    discard(points, copies, close)
+    return LinkGraph(members, links, recall)
 
 
 def near_duplicates(graph: LinkGraph, *, id_col: str = "vec_id") -> DataFrame:
@@ -99,47 +108,39 @@ def near_duplicates(graph: LinkGraph, *, id_col: str = "vec_id") -> DataFrame:
 
     Exact copies link with each other and with all copies of their neighbours. No rows give an empty result.
     """
-    copies = store(graph.members.dropna().groupBy("representative").agg(F.count("*").alias("copies")))
-    pairs = graph.links.select("id", "neighbour")
-    both_ways = pairs.union(pairs.select("neighbour", "id")).join(copies.toDF("neighbour", "copies"), "neighbour")
-    reached = both_ways.select("id", "copies").union(copies.withColumn("copies", F.col("copies") - 1))
-    counted = reached.groupBy("id").agg(F.sum("copies").alias("n_links")).join(components(pairs), "id", "left")
-    rows = graph.members.join(store(counted.withColumnRenamed("id", "representative")), "representative", "left")
-    component = F.coalesce("component_id", "id")
-    return rows.select(
-        F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+    found = components(graph.links.select("id", "neighbour")).withColumnRenamed("id", "representative")
+    component = F.coalesce("component_id", "representative", "id")
+    return salted_join(graph.members, found, "representative", "left").select(
+        F.col("id").alias(id_col), "n_links", component.alias("component_id"), (F.col("id") == component).alias("kept")
     )
 
 
-def _unit_rows(values: np.ndarray, count: int) -> np.ndarray:
-    """Vectors of one length, laid end to end, as unit rows. Scaling comes first, so that squares cannot overflow."""
-    matrix = values.reshape(count, -1).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-
-
-def _matrices(vectors: pa.ListArray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each distinct key with the numbers of its rows and their unit vectors."""
-    for key in np.unique(keys):
-        rows = np.flatnonzero(keys == key)
-        yield int(key), rows, _unit_rows(vectors.take(rows).flatten().to_numpy(), len(rows))
+def _descend(vectors: DataFrame, search: Search) -> tuple[DataFrame, float]:
+    """Each pair found within the linking angle, with its ``gap``, and the audited recall."""
+    true_links, graph = _audited_links(vectors, search), None
+    for start in range(search.max_starts):
+        graph, _ = _update(graph, _hyperplane_cells(vectors, search, start), vectors, search, across_parts=False)
+        found_links = True
+        while found_links:
+            graph, found_links = _update(graph, _neighbourhoods(graph), vectors, search, across_parts=True)
+        recall = _recall(graph.where("is_link"), true_links)
+        if recall >= search.min_recall:
+            ends = graph.where("is_link").groupBy(F.least("id", "neighbour"), F.greatest("id", "neighbour"))
+            close = store(ends.agg(F.min("gap")).toDF("id", "neighbour", "gap"))
+            discard(graph, true_links)
+            return close, recall
+    raise RuntimeError(f"Recall stayed below {search.min_recall}. Allow more starts, neighbours or rows in a tile.")
 
 
 def _hyperplane_cells(vectors: DataFrame, search: Search, start: int) -> DataFrame:
     """Each vector in one ``hub`` per table: a cell between as many hyperplanes as leave about a tile of vectors."""
 
     def sides(lists: pa.ListArray) -> list[pa.Array]:
-        codes = np.zeros((len(lists), _TABLES_PER_START), np.int64)
-        for length, rows, matrix in _matrices(lists, lists.value_lengths().to_numpy()):
-            planes = np.random.default_rng(start).standard_normal((length, _TABLES_PER_START * _CODE_BITS))
-            codes[rows] = (matrix @ planes > 0).reshape(len(rows), -1, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
+        codes = hyperplane_codes(lists, _TABLES_PER_START, _CODE_BITS, seed=start)
         return [as_lists(codes.ravel(), np.arange(len(lists) + 1) * _TABLES_PER_START)]
 
     cells = F.pow(2, F.greatest(F.ceil(F.log2(F.count("*") / search.tile_rows)), F.lit(0))).cast("long")
-    coded = compute_columns(vectors, F.col("vector"), ["id", "space"], "codes array<long>", sides, _VALUES_AT_ONCE)
+    coded = compute_columns(vectors, F.col("vector"), ["id", "space"], "codes array<long>", sides, VALUES_AT_ONCE)
     sized = coded.join(store(vectors.groupBy("space").agg(cells.alias("cells"))), "space")
     placed = sized.select("*", F.posexplode("codes").alias("table", "code")).where("cells > 1 OR `table` = 0")
     hub = F.xxhash64("space", F.lit(start), "table", F.col("code") % F.col("cells"))
@@ -174,11 +175,11 @@ def _update(
         known = vectors.withColumn("worst", F.lit(None))
     else:
         last_entries = graph.where(F.col("rank") == search.neighbours)
-        known = vectors.join(last_entries.selectExpr("id", "cosine AS worst"), "id", "left")
-    member = F.struct("id", "part", F.coalesce("worst", F.lit(-2.0)).alias("worst"), "vector")
+        known = vectors.join(last_entries.selectExpr("id", "gap AS worst"), "id", "left")
+    member = F.struct("id", "part", F.coalesce("worst", F.pi()).alias("worst"), "radius", "vector")
     placed = parted.join(known, "id").withColumn("other", other)
     tiles = placed.groupBy("space", "hub", F.least("part", "other"), F.greatest("part", "other"))
-    schema = vectors.select("id", F.col("id").alias("neighbour"), F.lit(0.0).alias("cosine")).schema.toNullable()
+    schema = vectors.select("id", F.col("id").alias("neighbour"), F.lit(0.0).alias("gap")).schema.toNullable()
     listed = tiles.agg(F.collect_list(member).alias("members")).select("members")
     met = listed.mapInArrow(partial(_compare, search), schema).withColumn("is_new", F.lit(True))
 
@@ -191,34 +192,34 @@ def _update(
 
 def _compare(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each member of each tile, all its links there and the nearest others that would enter its list."""
-    for batch in slices(batches, "members", _VALUES_AT_ONCE):
-        ids, parts, worst, vectors = batch.column("members").flatten().flatten()
-        parts, worst, values = parts.to_numpy(), worst.to_numpy(), vectors.flatten().to_numpy()
+    for batch in slices(batches, "members", VALUES_AT_ONCE):
+        ids, *numbers, vectors = batch["members"].flatten().flatten()
+        parts, worst, radii, values = (column.to_numpy() for column in (*numbers, vectors.flatten()))
         value_bounds, found, held = bounds_of(vectors.value_lengths().to_numpy()), [], 0
-        for start, end in pairwise(bounds_of(batch.column("members").value_lengths().to_numpy())):
-            unit, own = _unit_rows(values[value_bounds[start] : value_bounds[end]], end - start), parts[start:end]
-            cosines = unit @ unit.T
-            np.fill_diagonal(cosines, -np.inf)
+        for start, end in pairwise(bounds_of(batch["members"].value_lengths().to_numpy())):
+            unit, own = unit_rows(values[value_bounds[start] : value_bounds[end]], end - start), parts[start:end]
+            gaps = gaps_between(unit, radii[start:end], unit, radii[start:end])
+            np.fill_diagonal(gaps, np.inf)
             if own.min() != own.max():
-                cosines[own[:, None] == own] = -np.inf
-            place = max(0, end - start - search.neighbours)
-            least = np.maximum(np.partition(cosines, place, axis=1)[:, place], worst[start:end])
-            rows, columns = np.nonzero(cosines >= least.clip(max=search.threshold)[:, None])
-            found.append((rows + start, columns + start, cosines[rows, columns]))
+                gaps[own[:, None] == own] = np.inf
+            place = min(search.neighbours, end - start) - 1
+            widest = np.minimum(np.partition(gaps, place, axis=1)[:, place], worst[start:end])
+            rows, columns = np.nonzero(gaps <= widest.clip(min=search.max_angle)[:, None])
+            found.append((rows + start, columns + start, gaps[rows, columns]))
             held += len(rows)
-            if held >= _VALUES_AT_ONCE or end == len(ids):
-                rows, columns, cosines = map(np.concatenate, zip(*found))
-                yield pa.record_batch({"id": ids.take(rows), "neighbour": ids.take(columns), "cosine": cosines})
+            if held >= VALUES_AT_ONCE or end == len(ids):
+                rows, columns, gaps = map(np.concatenate, zip(*found))
+                yield pa.record_batch({"id": ids.take(rows), "neighbour": ids.take(columns), "gap": gaps})
                 found, held = [], 0
 
 
 def _best(met: DataFrame, search: Search) -> DataFrame:
     """Each vector's list: its nearest neighbours, or all its links if they are more."""
     pairs = met.repartition("id").groupBy("id", "neighbour")
-    once = pairs.agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
-    nearest_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
+    once = pairs.agg(F.min("gap").alias("gap"), F.min("is_new").alias("is_new"))
+    nearest_first = Window.partitionBy("id").orderBy("gap", "neighbour")
     whole_list = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_link = F.col("cosine") >= search.threshold
+    is_link = F.col("gap") <= search.max_angle
     leader = F.least("id", F.min(F.when(is_link, F.col("neighbour"))).over(whole_list))
     ranked = once.withColumns({"rank": F.row_number().over(nearest_first), "is_link": is_link, "leader": leader})
     return ranked.where(F.col("is_link") | (F.col("rank") <= search.neighbours))
@@ -227,16 +228,19 @@ def _best(met: DataFrame, search: Search) -> DataFrame:
 def _audited_links(vectors: DataFrame, search: Search) -> DataFrame:
     """The audited vectors that have links, with their true number by brute force."""
     sample = hashed_sample(vectors, vectors.count(), search.audit_rows).toArrow()
-    ids, lists = sample["id"].combine_chunks(), sample["vector"].combine_chunks()
-    queries = {space: (ids.take(rows), unit) for space, rows, unit in _matrices(lists, sample["space"].to_numpy())}
+    ids, lists, radii = sample["id"].combine_chunks(), sample["vector"].combine_chunks(), sample["radius"].to_numpy()
+    queries = {space: (rows, unit) for space, rows, unit in matrices(lists, sample["space"].to_numpy())}
+    # The margin keeps a pair that rounding puts on either side of the threshold out of the audit.
+    within = search.max_angle - 1e-12
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices(batches, "vector", _VALUES_AT_ONCE):
-            for space, _, unit in _matrices(block.column("vector"), block.column("space").to_numpy()):
+        for block in slices(batches, "vector", VALUES_AT_ONCE):
+            for space, rows, unit in matrices(block["vector"], block["space"].to_numpy()):
                 if space in queries:
-                    # The margin keeps a pair that rounding puts on either side of the threshold out of the audit.
-                    hits = (queries[space][1] @ unit.T >= search.threshold + 1e-12).sum(axis=1)
-                    yield pa.record_batch({"id": queries[space][0], "hits": hits}).filter(hits > 0)
+                    audited, audited_unit = queries[space]
+                    gaps = gaps_between(audited_unit, radii[audited], unit, block["radius"].to_numpy()[rows])
+                    hits = (gaps <= within).sum(axis=1)
+                    yield pa.record_batch({"id": ids.take(audited), "hits": hits}).filter(hits > 0)
 
     hits = vectors.mapInArrow(count, vectors.select("id", F.col("space").alias("hits")).schema)
     return store(hits.groupBy("id").agg((F.sum("hits") - 1).alias("true_links")).where("true_links > 0"))

@@ -14,6 +14,13 @@ def embeddings(spark, rows):
     return with_clashing_columns(frame(spark, "vec_id long, embedding array<double>, label int", rows).coalesce(2))
 
 
+def brute_force(matrix, labels):
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
+    smallest = smallest_reachable(range(len(unit)), np.argwhere(np.triu(linked)).tolist())
+    return [(number, int(linked[number].sum()), first, number == first) for number, first in smallest.items()]
+
+
 def test_matches_brute_force_on_pairs_chains_and_groups_larger_than_a_list_or_tile(spark):
     rng = np.random.default_rng(0)
     scattered = rng.normal(size=(300, 24))
@@ -21,24 +28,34 @@ def test_matches_brute_force_on_pairs_chains_and_groups_larger_than_a_list_or_ti
     chain = [np.cos(angle) * scattered[61] + np.sin(angle) * scattered[62] for angle in np.arange(20) * 0.13]
     matrix = np.vstack([scattered, pairs, group, chain, np.repeat(group[:1], 30, axis=0)])
     labels = np.arange(len(matrix)) % 2
-    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
-    smallest = smallest_reachable(range(len(unit)), np.argwhere(linked).tolist())
 
     rows = list(zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
     graph = link_graph(embeddings(spark, rows + rows[:9]), Search(neighbours=4, tile_rows=16, min_recall=1.0))
-    expected = [(number, int(linked[number].sum()), first, number == first) for number, first in smallest.items()]
     assert graph.recall == 1.0
+    assert_same_rows(near_duplicates(graph), brute_force(matrix, labels))
+
+
+def test_crowds_that_link_in_part_are_counted_exactly_without_listing_their_pairs(spark):
+    rng = np.random.default_rng(2)
+    first, second = np.eye(24)[0], 0.935 * np.eye(24)[0] + 0.355 * np.eye(24)[1]
+    crowds = [(first, 0.012, 900), (second, 0.012, 300), (first, 0.08, 30), (0, 1, 100)]
+    matrix = np.vstack([centre + spread * rng.normal(size=(size, 24)) for centre, spread, size in crowds])
+    matrix = rng.permutation(np.vstack([matrix, matrix[::7]]))
+
+    graph = link_graph(embeddings(spark, enumerate(matrix.tolist())), Search(tile_rows=200), label_col=None)
+    expected = brute_force(matrix, np.zeros(len(matrix)))
     assert_same_rows(near_duplicates(graph), expected)
+    assert graph.links.count() < sum(n_links for _, n_links, *_ in expected) / 100
 
 
-def test_odd_vectors_link_with_nothing(spark):
+def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
     alone = [(number, 0, number, True) for number, *_ in rows]
     rows += [(30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
-    together = [(30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)]
+    rows += [(40, [1.0, -1.0], 1), (41, [1.0, -1.0], 1)]
+    together = [(30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False), (40, 1, 40, True), (41, 1, 40, False)]
     assert_same_rows(near_duplicates(link_graph(embeddings(spark, rows))), alone + together)
 
 
