@@ -34,6 +34,7 @@ from patronage.llm.shards import Lookups, join_shards
 from patronage.llm.steps import store, with_parts
 from patronage.llm.words import extend_hash, word_hashes
 from patronage.operators.groups import shuffle_partitions
+from patronage.operators.joins import salted_join
 from patronage.sources.scratch import discard
 
 # Shingles are counted in finer fragments than sets are compared in: one for at most this much text.
@@ -72,7 +73,7 @@ def jaccard_components(
     hopeful = documents.where("digest IS NOT NULL")
     firsts = hopeful.groupBy("digest").agg(F.min("id").alias("id"))
     sets = store(profiles.join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]))
-    copies = hopeful.join(sets.select("digest", F.col("id").alias("first")), "digest")
+    copies = salted_join(hopeful, sets.select("digest", F.col("id").alias("first")), "digest")
     members = _compare_with_anchors(sets, bar, block_rows)
     links = copies.select("id", "first").union(members.where("linked").select("id", "anchor"))
     found = components(links.union(_compare_blocks(sets, members, bar, block_rows)).where("id != first"))
