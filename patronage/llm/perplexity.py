@@ -5,7 +5,7 @@ the sum of those discounts, the model reads
 
     P(w | u v) = gamma(u v) * (ratio(u v w) + gamma(v) * (ratio(v w) + P(w)))
 
-The terms of single words are bounded by the vocabulary and travel with the tasks. All other counts are sharded by a
+The terms of single words are bounded by the vocabulary and are broadcast once. All other counts are sharded by a
 word pair, which spreads even the most frequent word, and no pair has more entries than there are words. A token asks
 only the shard of its last two words: that shard also adds the ``gamma`` of those two, which the next token needs.
 """
@@ -19,6 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,14 +56,14 @@ _BINS_PER_NAT = 1000
 class _Coding:
     """How words become ids, and word pairs become shards. The vocabulary lists word hashes in the order of ids."""
 
-    vocabulary: pd.Index
+    vocabulary: Broadcast[pd.Index]
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The key of the trigram that ends at each word and at each text's end, and the text that it is in."""
         hashes, bounds = word_hashes(texts)
         # A word that is not listed has the place -1, and so the id of the unknown word.
-        ids = self.vocabulary.get_indexer(hashes.view(np.int64)) + _FIRST_WORD
+        ids = self.vocabulary.value.get_indexer(hashes.view(np.int64)) + _FIRST_WORD
         last, bounds = np.insert(ids, bounds[1:], _END), bounds + np.arange(len(bounds))
         middle = np.roll(last, 1)
         middle[bounds[:-1]] = _BEGIN
@@ -76,11 +77,9 @@ class _Coding:
 
 @dataclass(frozen=True)
 class _WordTerms:
-    """The part of the model that has one value for each word."""
+    """The lower orders. ``by_word`` has three rows: each word's probability, its gamma, and the mass that it frees."""
 
-    unigram: np.ndarray
-    gamma: np.ndarray
-    freed: np.ndarray
+    by_word: Broadcast[np.ndarray]
     bigram_discounts: np.ndarray
     unknown_words: int
 
@@ -118,7 +117,7 @@ def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500
     counts = store(by_context.applyInArrow(add_up, _TABLE))
     totals, trigrams = (counts.where(F.col("part") == part) for part in (_TOTALS, _TRIGRAMS))
     _, shards, tokens, *seen = unpack(totals.toArrow()["block"].combine_chunks(), values=5)
-    word_terms = _word_terms(trigrams, _FIRST_WORD + len(coding.vocabulary), unknown_words)
+    word_terms = _word_terms(trigrams, _FIRST_WORD + len(coding.vocabulary.value), unknown_words)
     discounts = _discounts([times.sum() for times in seen])
     return KneserNeyModel(coding, word_terms, discounts, np.bincount(shards, tokens, coding.shards), counts)
 
@@ -197,7 +196,8 @@ def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
     listed = counts.where(F.col("n") >= cut_off).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     discard(counts)
     shards = max(_MIN_SHARDS, math.ceil((seen["tokens"] or 0) / _TOKENS_PER_SHARD))
-    return _Coding(pd.Index(listed["word"].to_numpy()), shards), seen["words"] - len(listed) + 1
+    vocabulary = texts.sparkSession.sparkContext.broadcast(pd.Index(listed["word"].to_numpy()))
+    return _Coding(vocabulary, shards), seen["words"] - len(listed) + 1
 
 
 def _table_rows(part: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
@@ -284,7 +284,8 @@ def _word_terms(trigrams: DataFrame, size: int, unknown_words: int) -> _WordTerm
     taken = _discounts([np.count_nonzero(leaders == times) for times in (1, 2, 3, 4)])[leaders.clip(max=3)]
     unigram = (leaders - taken) / max(leaders.sum(), 1)
     unigram += (1 - unigram.sum()) / (size - 1)
-    return _WordTerms(*np.array([unigram, freed / total, freed], np.float32), discounts, unknown_words)
+    by_word = np.array([unigram, freed / total, freed], np.float32)
+    return _WordTerms(trigrams.sparkSession.sparkContext.broadcast(by_word), discounts, unknown_words)
 
 
 @dataclass(frozen=True)
@@ -314,14 +315,14 @@ class _Scoring:
         trigrams, counts, freed = _entries(table[_TRIGRAMS], self.discounts)
         ratios = (counts - self.discounts[counts.clip(max=3)]) / freed
         contexts, counts, freed = _entries(table[_CONTEXTS], self.discounts)
-        gammas, terms, (pairs, continuations) = freed / counts, self.terms, _bigrams(trigrams)
+        gammas, (pairs, continuations) = freed / counts, _bigrams(trigrams)
+        unigram, word_gamma, word_freed = self.terms.by_word.value
         for asked in requests:
             pair = asked.keys >> _ID_BITS
             middle, last, count = pair >> _ID_BITS, pair & _ID_MASK, look_up(pairs, continuations, pair)
-            bigram_ratio = (count - terms.bigram_discounts[count.clip(max=3)]) / terms.freed[middle]
-            lower_order = terms.gamma[middle] * (bigram_ratio + terms.unigram[last])
-            probability = look_up(trigrams, ratios, asked.keys) + lower_order
-            probability[last == _UNKNOWN] /= terms.unknown_words
+            bigram_ratio = (count - self.terms.bigram_discounts[count.clip(max=3)]) / word_freed[middle]
+            probability = look_up(trigrams, ratios, asked.keys) + word_gamma[middle] * (bigram_ratio + unigram[last])
+            probability[last == _UNKNOWN] /= self.terms.unknown_words
             probability[last == _BEGIN] = 1
             surprisal = -np.log(probability * look_up(contexts, gammas, pair, 1))
             yield asked._replace(values=np.rint(surprisal * _UNITS_PER_NAT).astype(np.int64)).summed()

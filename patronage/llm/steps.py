@@ -13,6 +13,7 @@ from patronage.sources.scratch import materialize, materialize_and_measure
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 # The words of 64 bits in a filter of ids, and so the most rows that are broadcast for it.
 _FILTER_WORDS = 2**19
