@@ -8,7 +8,7 @@ from patronage.changes.feeds import Feeds, read_line_changes, read_order_changes
 from patronage.changes.merge import MergedTable, apply_changes, compare_loads
 from patronage.changes.segments import SegmentStore
 from patronage.shop import Shop
-from patronage.sources.parquet import output_folder, read_feed
+from patronage.sources.parquet import output_folder, read_feed, replace_table
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -41,9 +41,11 @@ def orders_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store every version of each account's owner and address, with the time span in which it held."""
-    store = accounts.AccountStore(spark, f"{output_folder(spark, output_dir)}/account_store")
+    folder = output_folder(spark, output_dir)
+    store = accounts.AccountStore(spark, f"{folder}/account_store")
     store.load(Shop.from_raw(spark, data_dir).customers)
     store.merge(read_feed(spark, data_dir, "account_changes"))
+    replace_table(store.customers.read(), f"{folder}/customers")
     return store.history.read()
 
 

@@ -38,6 +38,8 @@ def local_session() -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Each of the many tiny state stores would otherwise reserve tens of megabytes of disk.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
