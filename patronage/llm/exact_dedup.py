@@ -96,7 +96,7 @@ def _fingerprints(texts: DataFrame, chunk_bytes: int, primes: Sequence[int]) ->
             hashes = np.array([powers[:, : len(chunk)] @ chunk for chunk in np.split(data, bounds[1:-1])]) % primes
             indexes, of_chunk = np.unique(part.column("index"), return_inverse=True)
             shifts = np.array([[pow(_BASE, int(index) * chunk_bytes, prime) for prime in primes] for index in indexes])
-            columns = [part.column("id"), part.column("index"), np.diff(bounds), *(hashes * shifts[of_chunk] % primes).T]
+            columns = [part["id"], part["index"], np.diff(bounds), *(hashes * shifts[of_chunk] % primes).T]
             yield pa.record_batch(columns, names=["id", "index", "length", *terms])
 
     # A text of one chunk is hashed where it is read. The chunks of longer ones are dealt out over the cluster.

@@ -211,8 +211,8 @@ def _compare_with_anchors(sets: DataFrame, bar: _Threshold, block_rows: int) ->
     pairs = with_parts(anchored.where("id != anchor").where(may_link), ["anchor"], _share_of_block(block_rows))
     own = _segments(pairs.select("id", "anchor", "part"), sets, "id", "own")
     anchors = _segments(pairs.select("anchor", "part").distinct(), sets, "anchor", "anchors")
-    partial_overlap = F.size(F.array_intersect("own", "anchors"))
-    overlaps = own.join(anchors, ["anchor", "part", "fragment"]).groupBy("id").agg(F.sum(partial_overlap).alias("overlap"))
+    overlap = F.sum(F.size(F.array_intersect("own", "anchors"))).alias("overlap")
+    overlaps = own.join(anchors, ["anchor", "part", "fragment"]).groupBy("id").agg(overlap)
 
     is_similar = bar.is_met(F.coalesce("overlap", F.lit(0)), F.col("size"), F.col("anchor_size"))
     linked = (F.col("id") == F.col("anchor")) | is_similar

@@ -108,8 +108,8 @@ def _schedule(quotas: DataFrame, block_words: int, stretch_bits: int) -> DataFra
 
 def _block_spans(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: int, stretch_bits: int) -> DataFrame:
     """The part of each document that falls in each ``block`` of its source."""
-    epochs = F.sequence(F.lit(0), F.expr("(quota - 1) div source_size").cast("int"))
-    copies = join_nulls_equal(sizes.where("size > 0"), quotas, ["source"], "inner").withColumn("epoch", F.explode(epochs))
+    epoch = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div source_size").cast("int")))
+    copies = join_nulls_equal(sizes.where("size > 0"), quotas, ["source"], "inner").withColumn("epoch", epoch)
     shuffled = copies.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "id"), 1))
     stretch = F.shiftleft(F.col("epoch").cast("long"), stretch_bits) + F.shiftright("draw", 63 - stretch_bits)
     laid_out = with_total_before(shuffled, "begin", F.col("size"), "source", stretch, ["draw", "id"])

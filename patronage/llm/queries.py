@@ -51,7 +51,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside the size and target of its source."""
     sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     targets = mix_targets(sizes)
-    taken = mixing.mix(sizes, targets).groupBy("id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    spans = mixing.mix(sizes, targets)
+    taken = spans.groupBy("id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     rows = join_nulls_equal(sizes, targets, ["source"], "inner").join(taken, "id", "left").fillna({"taken": 0})
     return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "first_slot")
 

@@ -34,7 +34,8 @@ def edited_texts():
             versions.append(words)
         texts += map(" ".join, versions[1:])
     long = prose(99, 40_000)
-    texts += [None, None, "", " \n", "One", "one ", "one two", "ONE\ttwo", "É", "é", "a " * 9, "a " * 30, long, long + " x"]
+    texts += [None, None, "", " \n", "One", "one ", "one two", "ONE\ttwo", "É", "é", "a " * 9, "a " * 30]
+    texts += [long, long + " x"]
     rng.shuffle(texts)
     return list(enumerate(texts))
 

@@ -55,7 +55,8 @@ def test_bitmaps_skip_the_words_in_which_all_lines_stay(spark):
 
 def test_a_row_without_an_id_keeps_its_lines_and_counts_for_nothing(spark):
     docs = documents(spark, [(None, "menu"), (1, "menu")])
-    assert_same_rows(apply_bitmaps(docs, keep_bitmaps(docs, keep_first=False)), [(None, "menu", 1, 0), (1, "menu", 1, 0)])
+    kept = apply_bitmaps(docs, keep_bitmaps(docs, keep_first=False))
+    assert_same_rows(kept, [(None, "menu", 1, 0), (1, "menu", 1, 0)])
 
 
 def test_an_empty_table_is_range_partitioned_without_python(spark, stored_plans):

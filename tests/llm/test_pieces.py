@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, frame
 
 RNG = random.Random(0)
-SHORT = [None, "", " ", "a", "  two  spaces  ", " " * 45 + "x", "tab\tand\nline", "<s> <0x41>", "日本語 🦜𐍈 ﬁ \0", "a" * 70]
+SHORT = [None, "", " ", "a", "  two  spaces  ", " " * 45 + "x", "tab\tand\nline", "<s> <0x41>"]
+SHORT += ["日本語 🦜𐍈 ﬁ \0", "a" * 70]
 SHORT += ["inter internal international internationally", prose(1, 50, "bb")]
 SHORT += ["".join(RNG.choices("aeinst  .é\n-", k=RNG.randint(1, 30))) for _ in range(300)]
 TEXTS = [*SHORT, prose(2, 100_000, "cc"), "thereinto" * 5000]
@@ -41,7 +42,8 @@ def test_unigram_model_finds_paths_as_good_as_the_library(spark, model_path, tmp
         piece.score = -rng.randint(256, 4096) / 256
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     library = SentencePieceProcessor(model_proto=proto.SerializeToString())
-    for row in pieces.encode(documents(spark, enumerate(SHORT)), pieces.load_model(tmp_path / "unigram.model")).collect():
+    model = pieces.load_model(tmp_path / "unigram.model")
+    for row in pieces.encode(documents(spark, enumerate(SHORT)), model).collect():
         text = SHORT[row.doc_id] or ""
         assert library.decode(row.token_ids) == text
         assert sum(map(library.get_score, row.token_ids)) == sum(map(library.get_score, library.encode(text)))
