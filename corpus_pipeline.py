@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns that they were given, whatever their names, and an empty table passes through as an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from patronage.llm import exact_dedup, jaccard, language_id, mixing
 from patronage.llm.columns import is_held_out
 from patronage.llm.queries import encode_and_verify, mix_targets, read_table
 from patronage.llm.steps import one_row_each, store
+from patronage.sources.files import exists
 from patronage.sources.scratch import discard
 
 MIN_LANGUAGE_SHARE = 0.4
@@ -76,3 +80,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*written)
         written = [docs]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a mixed and tokenised training corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    if exists(spark, options.output_dir):
+        parser.error(f"{options.output_dir} exists already")
+    run(spark, options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -94,6 +94,12 @@ def test_a_small_vocabulary_and_an_empty_trusted_table(spark, trusted, vocabular
     assert_matches(found, Textbook(trusted, vocabulary), texts)
 
 
+def test_equal_texts_tie_exactly_however_they_are_sliced(spark, model):
+    rows = [(0, SCORED[0]), *((number, SCORED[number % 5]) for number in range(1, 60))]
+    found = perplexity.perplexities(documents(spark, rows).repartition(7, "doc_id"), model, passes=1)
+    assert found.select("perplexity").distinct().count() == len(set(SCORED[:5]))
+
+
 def test_each_language_loses_its_own_worst_share_and_ties_stay(spark, model):
     rows = [(number, "w1 w1 " * 10 + "odd " * number, "aa") for number in range(10)]
     rows += [(number, "w1 " + "odd " * number, None) for number in range(10, 15)]

@@ -38,9 +38,13 @@ def test_every_stage_takes_null_empty_and_repeated_rows(spark, stage, kept):
     assert stage(spark, documents(spark, [(1, None), (1, None), (2, ""), (None, None)]), "").count() == kept
 
 
-def test_an_empty_table_passes_through(spark, tmp_path):
+def test_an_empty_table_passes_through_and_an_earlier_result_is_not_overwritten(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    folders = [str(tmp_path), str(tmp_path / "tokens")]
+    corpus_pipeline.main(folders)
+    assert spark.read.parquet(folders[1]).count() == 0
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(folders)
 
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.common_lines_removed])
