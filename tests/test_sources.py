@@ -27,7 +27,8 @@ from tests.support import assert_same_rows, failing, frame
 # These credentials are made up for the test, and nothing connects with them.
 ENVIRONMENT = {"DB_USER": "ann", "DB_PASSWORD": "made-up", "DB_HOST": "db.invalid", "DB_PORT": "5432", "DB_NAME": "s"}
 
-ODD_TEXTS = [None, "", " ", " padded ", "NA", '"', 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "são 😀"]
+ODD_TEXTS = [None, "", " ", " padded ", "NA", '"', 'a,"b"', "back\\slash\\"]
+ODD_TEXTS += ["two\nlines", "cr\r\nlf", "#1", "são 😀"]
 PAIRS = "key string, value bigint"
 
 
