@@ -12,6 +12,7 @@ from patronage.plans import analyst_sql, load, report
 from patronage.plans.assumptions import Assumptions, SettingsError
 from patronage.plans.refresh import PHASES, FullRefresh, store_analyses
 from patronage.quality.validation import tables_to_validate, validation_report
+from patronage.settings import SESSION_SETTINGS
 from patronage.shop import Shop
 from patronage.sources.csv_files import read_export, write_csv
 from patronage.sources.database import DatabaseSettingsError, database_from_environment
@@ -21,9 +22,6 @@ from patronage.streaming.catalog import STREAMS, watch
 
 SHOWN_ROWS = 50
 
-# Unattended jobs open no web page, and skip the call-site tracking that slows down building large plans.
-SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("patronage").config(map=SESSION_SETTINGS).getOrCreate()

@@ -1,10 +1,19 @@
-"""Changing a session's settings for a moment."""
+"""The settings that sessions start with, and changing settings for a moment."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The analyses share much of their generated code. These two let it be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from patronage.definitions import sql_definitions
 from patronage.schemas import FEEDS, RAW
+from patronage.settings import SESSION_SETTINGS
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -28,16 +29,13 @@ DUCKDB_TYPES = {
 
 def local_session() -> SparkSession:
     """A small session in a zone with daylight saving, so that any dependence on the zone shows."""
-    settings = {
+    settings = SESSION_SETTINGS | {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny jobs, so start-up counts for more than peak speed.
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # Each of the many tiny state stores would otherwise reserve tens of megabytes of disk.
         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
