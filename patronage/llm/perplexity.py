@@ -4,10 +4,14 @@ With ``gamma`` for the mass that a context's discounts free, and ``ratio`` for a
 the sum of those discounts, the model reads
 
     P(w | u v) = gamma(u v) * (ratio(u v w) + gamma(v) * (ratio(v w) + P(w)))
+               = gamma(u v) * gamma(v) * P(w) * (1 + ratio(v w) / P(w)) * (1 + ratio(u v w) / P(w | v))
 
-The terms of single words are bounded by the vocabulary and are broadcast once. All other counts are sharded by a
-word pair, which spreads even the most frequent word, and no pair has more entries than there are words. A token asks
-only the shard of its last two words: that shard also adds the ``gamma`` of those two, which the next token needs.
+A text's surprisal is thus a sum with one term for each of its words, pairs and trigrams. Counts are sharded by a word
+pair, which spreads even the most frequent word, and no pair has more entries than there are words.
+
+Every word of the trusted text is in the model under a code of its own, which is its hash. Only to save space, the most
+frequent words have short codes instead, and their terms are broadcast because nearly every shard needs them. The terms
+of all other words are in the sharded table.
 """
 
 import math
@@ -20,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,10 +38,11 @@ from patronage.operators.groups import shuffle_partitions
 from patronage.operators.joins import join_nulls_equal
 from patronage.sources.scratch import discard
 
-_BEGIN, _END, _UNKNOWN, _FIRST_WORD = range(4)
-# Three word ids make one 64-bit key.
-_ID_BITS = 21
-_ID_MASK, _PAIR_MASK = 2**_ID_BITS - 1, 2 ** (2 * _ID_BITS) - 1
+_NO_WORD, _BEGIN, _END, _FIRST_WORD = range(4)
+# Three short codes fit into one key. How many words get one changes no result.
+_SHORT_BITS = 18
+_SHORT_MASK = 2**_SHORT_BITS - 1
+_FREQUENT_WORDS = 2**_SHORT_BITS - _FIRST_WORD
 _TOKENS_PER_SHARD = 1_000_000
 _MIN_SHARDS = 64
 # The discounts for counts of 1, 2 and more where a text is too small to estimate them.
@@ -46,7 +51,9 @@ _TIMES = ("once", "twice", "thrice", "four_times")
 _TABLE = "shard long, part long, block binary"
 # The parts of the table. Trigrams and contexts have a count, and the numbers of words that follow the context once,
 # twice and more often. A shard's totals are its tokens, and the numbers of its trigrams seen one to four times.
-_TRIGRAMS, _CONTEXTS, _TOTALS = range(3)
+# Its words are those without a short code that are in its pairs or that it answers for, each with the counts below.
+_TRIGRAMS, _CONTEXTS, _TOTALS, _WORDS = range(4)
+_WORD_COUNTS = ("leaders", "total", "followers", "once", "twice")
 # Log probabilities are added up as integers, so that equal texts tie exactly however the work is divided.
 _UNITS_PER_NAT = 2**20
 _BINS_PER_NAT = 1000
@@ -54,34 +61,58 @@ _BINS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class _Coding:
-    """How words become ids, and word pairs become shards. The vocabulary lists word hashes in the order of ids."""
+    """How words become codes, n-grams keys, and word pairs shards. ``frequent`` lists the hashes with short codes."""
 
-    vocabulary: Broadcast[pd.Index]
+    frequent: Broadcast[pd.Index]
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the trigram that ends at each word and at each text's end, and the text that it is in."""
+        """Three rows with the codes of the trigram that ends at each word and at each text's end, and its text."""
         hashes, bounds = word_hashes(texts)
-        # A word that is not listed has the place -1, and so the id of the unknown word.
-        ids = self.vocabulary.value.get_indexer(hashes.view(np.int64)) + _FIRST_WORD
-        last, bounds = np.insert(ids, bounds[1:], _END), bounds + np.arange(len(bounds))
-        middle = np.roll(last, 1)
-        middle[bounds[:-1]] = _BEGIN
-        first = np.roll(middle, 1)
-        first[bounds[:-1]] = _BEGIN
-        return (first << _ID_BITS | middle) << _ID_BITS | last, owners(bounds)
-
-    def shard_of(self, pairs: np.ndarray) -> np.ndarray:
-        return (extend_hash(np.uint64(0), pairs.view(np.uint64)) >> np.uint64(32)).astype(np.int64) % self.shards
+        places = self.frequent.value.get_indexer(hashes.view(np.int64))
+        codes = np.where(places < 0, hashes.view(np.int64), places + _FIRST_WORD)
+        grams = np.empty((3, len(codes) + len(texts)), np.int64)
+        grams[2], bounds = np.insert(codes, bounds[1:], _END), bounds + np.arange(len(bounds))
+        for row in (1, 0):
+            grams[row, 1:] = grams[row + 1, :-1]
+            grams[row, bounds[:-1]] = _BEGIN
+        return grams, owners(bounds)
+
+    def shard_of(self, grams: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram, which depends on its last two words."""
+        return (_hash(grams[-2:]) >> np.uint64(32)).view(np.int64) % self.shards
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        """Each n-gram's short codes side by side or, if a word has none, a negative hash in the range of its shard."""
+        first, middle, last = [*[_NO_WORD] * (3 - len(grams)), *grams]
+        keys = (middle << _SHORT_BITS | last) << _SHORT_BITS | first
+        hashed, width = np.flatnonzero(_has_rare_word(grams)), 2**63 // self.shards
+        keys[hashed] = ~(self.shard_of(grams[:, hashed]) * width + _hash(grams[:, hashed]).view(np.int64) % width)
+        return keys
+
+    def shard_of_key(self, keys: np.ndarray) -> np.ndarray:
+        pairs = np.array([keys >> 2 * _SHORT_BITS, keys >> _SHORT_BITS & _SHORT_MASK])
+        return np.where(keys < 0, ~keys // (2**63 // self.shards), self.shard_of(pairs))
 
 
 @dataclass(frozen=True)
 class _WordTerms:
-    """The lower orders. ``by_word`` has three rows: each word's probability, its gamma, and the mass that it frees."""
+    """The lower orders: the counts of the ``frequent`` words by code, and the probability of an ``unseen`` word."""
 
-    by_word: Broadcast[np.ndarray]
+    frequent: Broadcast[np.ndarray]
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
-    unknown_words: int
+    pairs: int
+    unseen: float
+
+    def in_shard(self, blocks: Sequence[pa.Array]) -> tuple[np.ndarray, ...]:
+        """The sorted codes of a shard's words and the frequent ones, with their probability, gamma and freed mass."""
+        rare, frequent = _records(blocks, 1 + len(_WORD_COUNTS)), self.frequent.value
+        words, places = np.unique(np.append(np.arange(frequent.shape[1]), rare[0]), return_index=True)
+        leaders, total, followers, once, twice = np.hstack([frequent, rare[1:]])[:, places]
+        unigram = (leaders - self.unigram_discounts[leaders.clip(max=3)]) / max(self.pairs, 1) + self.unseen
+        freed = np.where(total > 0, self.bigram_discounts[1:] @ [once, twice, followers - once - twice], 1)
+        return words, unigram, freed / total.clip(min=1), freed
 
 
 @dataclass(frozen=True)
@@ -95,31 +126,29 @@ class KneserNeyModel:
     counts: DataFrame
 
 
-def fit(trusted: DataFrame, *, text_col: str = "text", max_vocabulary: int = 500_000) -> KneserNeyModel:
-    """Train on all rows of a table of trusted text, with no pruning. An empty table gives a uniform model.
+def fit(trusted: DataFrame, *, text_col: str = "text") -> KneserNeyModel:
+    """Train on all rows and all words of a table of trusted text. An empty table gives a uniform model.
 
     Words are runs of characters other than ASCII white space, with A to Z in lower case; a null text has none.
-    The vocabulary has the lowest count cut-off that leaves at most ``max_vocabulary`` words. Rarer ones count as one
-    unknown word and share its probability.
+    They are compared by a 64-bit hash, and n-grams with a rare word by a 63-bit hash.
     """
-    if not 0 <= max_vocabulary <= _ID_MASK - _FIRST_WORD:
-        raise ValueError(f"The vocabulary can hold {_ID_MASK - _FIRST_WORD} words at most.")
     texts = trusted.select(text_or_empty(text_col).alias("text"))
-    coding, unknown_words = _vocabulary(texts, max_vocabulary)
+    coding = _coding(texts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((2, 0), np.int64)
+        held = np.empty((4, 0), np.int64)
         for part in slices(batches, "block", 4 * BLOCK_BYTES_AT_ONCE):
-            held = summed([held, unpack(part["block"], values=1)[1:]])
-        return _count_followers(coding, *held)
+            held = _added_up(np.hstack([held, _records([part["block"]], 4)]))
+        return _count_followers(coding, held[:3], held[3])
 
     by_context = texts.mapInArrow(partial(_count_trigrams, coding), _TABLE).groupBy("shard")
     counts = store(by_context.applyInArrow(add_up, _TABLE))
     totals, trigrams = (counts.where(F.col("part") == part) for part in (_TOTALS, _TRIGRAMS))
     _, shards, tokens, *seen = unpack(totals.toArrow()["block"].combine_chunks(), values=5)
-    word_terms = _word_terms(trigrams, _FIRST_WORD + len(coding.vocabulary.value), unknown_words)
+    word_terms, rare_words = _word_terms(trigrams, coding)
     discounts = _discounts([times.sum() for times in seen])
-    return KneserNeyModel(coding, word_terms, discounts, np.bincount(shards, tokens, coding.shards), counts)
+    shard_tokens = np.bincount(shards, tokens, coding.shards)
+    return KneserNeyModel(coding, word_terms, discounts, shard_tokens, counts.union(rare_words))
 
 
 def perplexities(
@@ -147,7 +176,7 @@ def perplexities(
         sums = store(join_shards(texts, scoring, min(tasks, width), schema, table))
         parts.append(sums.withColumn("turn", F.lit(first)))
     once = reduce(DataFrame.union, parts).repartition("id").dropDuplicates(["id", "turn"])
-    perplexity = F.exp(F.sum("surprisal") / _UNITS_PER_NAT / (F.max("n_words") + 1))
+    perplexity = F.exp(F.sum("surprisal") / _UNITS_PER_NAT / (F.max("n_words") + 1)) / model.word_terms.unseen
     totals = once.groupBy("id").agg(F.max("n_words").alias("n_words"), perplexity.alias("perplexity"))
     return totals.withColumnRenamed("id", id_col)
 
@@ -180,8 +209,8 @@ def quality_verdicts(
     return judged.withColumn("kept", F.col("perplexity") <= F.col("threshold"))
 
 
-def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
-    """Ids by falling frequency, which makes keys compress well, and how many words the unknown one stands for."""
+def _coding(texts: DataFrame) -> _Coding:
+    """Short codes by falling frequency, which makes keys compress well, and enough shards for the texts."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -189,15 +218,23 @@ def _vocabulary(texts: DataFrame, max_vocabulary: int) -> tuple[_Coding, int]:
             yield pa.record_batch({"word": words, "n": times})
 
     totals = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts, seen = store_and_measure(totals, words=F.count("*"), tokens=F.sum("n"))
+    counts, seen = store_and_measure(totals, tokens=F.sum("n"))
     # The window sees one row for each distinct count.
     as_frequent = counts.groupBy("n").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("n"))))
-    cut_off = as_frequent.where(F.col("words") <= max_vocabulary).agg(F.min("n")).scalar()
+    cut_off = as_frequent.where(F.col("words") <= _FREQUENT_WORDS).agg(F.min("n")).scalar()
     listed = counts.where(F.col("n") >= cut_off).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     discard(counts)
     shards = max(_MIN_SHARDS, math.ceil((seen["tokens"] or 0) / _TOKENS_PER_SHARD))
-    vocabulary = texts.sparkSession.sparkContext.broadcast(pd.Index(listed["word"].to_numpy()))
-    return _Coding(vocabulary, shards), seen["words"] - len(listed) + 1
+    return _Coding(texts.sparkSession.sparkContext.broadcast(pd.Index(listed["word"].to_numpy())), shards)
+
+
+def _hash(grams: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram, which ``_NO_WORD`` before its first word does not change."""
+    return reduce(extend_hash, grams.view(np.uint64), np.uint64(0))
+
+
+def _has_rare_word(grams: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce(grams) >> _SHORT_BITS != 0
 
 
 def _table_rows(part: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
@@ -205,25 +242,38 @@ def _table_rows(part: int, shards: np.ndarray, keys: np.ndarray, *values: np.nda
     return pa.record_batch({"shard": shards, "part": np.full(len(shards), part), "block": blocks})
 
 
+def _records(blocks: Sequence[pa.Array], width: int) -> np.ndarray:
+    """A row for each of the so many numbers that the records of some blocks have."""
+    return np.hstack([np.empty((width, 0), np.int64), *(unpack(some, values=width - 1)[1:] for some in blocks)])
+
+
+def _added_up(counted: np.ndarray) -> np.ndarray:
+    """Three rows of codes and one of counts, sorted and with each trigram once."""
+    counted = counted.take(np.lexsort(counted[2::-1]), axis=1)
+    starts = run_bounds(*counted[:3])[:-1]
+    return np.vstack([counted[:3].take(starts, axis=1), np.add.reduceat(counted[3], starts)])
+
+
 def _count_trigrams(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice's trigram counts, sent to the shard of their first two words."""
     for part in slices(batches, "text"):
-        keys, counts = np.unique(coding.trigrams(part["text"])[0], return_counts=True)
-        yield _table_rows(_TRIGRAMS, coding.shard_of(keys >> _ID_BITS), keys, counts)
+        grams, rows = coding.trigrams(part["text"])
+        counted = _added_up(np.vstack([grams, np.ones_like(rows)]))
+        yield _table_rows(_TRIGRAMS, coding.shard_of(counted[:2]), *counted)
 
 
-def _count_followers(coding: _Coding, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count_followers(coding: _Coding, grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One shard's contexts and totals, which stay there, and its trigrams, which go to the shard of their last pair."""
-    bounds = run_bounds(keys >> _ID_BITS)
-    contexts, starts = keys[bounds[:-1]] >> _ID_BITS, bounds[:-1]
+    bounds = run_bounds(*grams[:2])
+    contexts, starts = grams[:2, bounds[:-1]], bounds[:-1]
     followers = [np.add.reduceat(counts.clip(max=3) == times, starts, dtype=np.int32) for times in (1, 2, 3)]
-    yield _table_rows(_CONTEXTS, coding.shard_of(contexts), contexts, np.add.reduceat(counts, starts), *followers)
+    yield _table_rows(_CONTEXTS, coding.shard_of(contexts), *contexts, np.add.reduceat(counts, starts), *followers)
 
-    shard, seen = coding.shard_of(contexts[:1]), np.bincount(counts.clip(max=5), minlength=5)[1:5]
+    shard, seen = coding.shard_of(contexts[:, :1]), np.bincount(counts.clip(max=5), minlength=5)[1:5]
     yield _table_rows(_TOTALS, shard, shard, counts.sum(keepdims=True), *seen[:, None])
 
-    moved = merged([[_last_pair_first(keys), counts, *(np.repeat(words, np.diff(bounds)) for words in followers)]])
-    yield _table_rows(_TRIGRAMS, coding.shard_of(moved[0] >> _ID_BITS), *moved)
+    of_context = (np.repeat(words, np.diff(bounds)) for words in followers)
+    yield _table_rows(_TRIGRAMS, coding.shard_of(grams), *grams, counts, *of_context)
 
 
 def _discounts(seen: Sequence[int]) -> np.ndarray:
@@ -236,61 +286,71 @@ def _discounts(seen: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *_FALLBACK_DISCOUNTS])
 
 
-def _last_pair_first(keys: np.ndarray) -> np.ndarray:
-    return (keys & _PAIR_MASK) << _ID_BITS | keys >> 2 * _ID_BITS
-
-
-def _entries(blocks: Sequence[pa.Array], discounts: np.ndarray) -> list[np.ndarray]:
-    """A shard's sorted trigrams or contexts, their counts, and the sums of the discounts in their contexts."""
-    parts = [np.empty((3, 0), np.int64)]
-    for some in blocks:
-        _, keys, counts, *followers = unpack(some, values=4)
-        parts.append([keys, counts.copy(), discounts[1:] @ followers])
-    return merged(parts)
-
+def _bigrams(coding: _Coding, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's word pairs, the pair that ends each trigram, and the number of distinct words seen before each pair."""
+    keys = coding.keys(grams[1:])
+    _, firsts, places, continuations = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    return grams[1:].take(firsts, axis=1), places, continuations
 
-def _bigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's word pairs with their continuation counts: the number of distinct words seen before them."""
-    bounds = run_bounds(trigrams >> _ID_BITS)
-    return trigrams[bounds[:-1]] >> _ID_BITS, np.diff(bounds)
 
-
-def _count_continuations(shard: pa.Table) -> pa.Table:
-    keys = [unpack(part["block"], values=4)[1] for part in slices(shard.to_batches(), "block", BLOCK_BYTES_AT_ONCE)]
-    pairs, counts = _bigrams(np.sort(np.concatenate(keys)))
-    words, places = np.unique(np.concatenate([pairs >> _ID_BITS, pairs & _ID_MASK]), return_inverse=True)
+def _count_continuations(coding: _Coding, shard: pa.Table) -> pa.Table:
+    blocks = [part["block"] for part in slices(shard.to_batches(), "block", BLOCK_BYTES_AT_ONCE)]
+    pairs, _, counts = _bigrams(coding, _records(blocks, 7)[:3])
+    words, places = np.unique(pairs.ravel(), return_inverse=True)
     first, second = places.reshape(2, -1)
     tally = partial(np.bincount, minlength=len(words))
     seen = {name: tally(first[counts == times]) for times, name in enumerate(_TIMES, 1)}
     totals = {"followers": tally(first), "total": tally(first, counts).astype(np.int64), "leaders": tally(second)}
-    return pa.table({"word": words, **seen, **totals})
-
-
-def _word_terms(trigrams: DataFrame, size: int, unknown_words: int) -> _WordTerms:
-    names = [*_TIMES, "followers", "total", "leaders"]
-    schema = ", ".join(f"{name} long" for name in ["word", *names])
-    per_shard = trigrams.groupBy("shard").applyInArrow(_count_continuations, schema)
-    stored = store(per_shard.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)))
-    found, columns = stored.toArrow(), np.zeros((len(names), size), np.int64)
-    columns[:, found["word"].to_numpy()] = [found[name].to_numpy() for name in names]
-    discard(stored)
-
-    *seen, followers, total, leaders = columns
-    discounts = _discounts([times.sum() for times in seen])
-    freed = discounts[1] * seen[0] + discounts[2] * seen[1] + discounts[3] * (followers - seen[0] - seen[1])
-    freed, total = np.where(total > 0, freed, 1), total.clip(min=1)
-
-    # The lowest order gives what its discounts free to all words alike. The start mark is never predicted.
-    taken = _discounts([np.count_nonzero(leaders == times) for times in (1, 2, 3, 4)])[leaders.clip(max=3)]
-    unigram = (leaders - taken) / max(leaders.sum(), 1)
-    unigram += (1 - unigram.sum()) / (size - 1)
-    by_word = np.array([unigram, freed / total, freed], np.float32)
-    return _WordTerms(trigrams.sparkSession.sparkContext.broadcast(by_word), discounts, unknown_words)
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(words)), "word": words, **seen, **totals})
+
+
+def _word_terms(trigrams: DataFrame, coding: _Coding) -> tuple[_WordTerms, DataFrame]:
+    """What all shards know of single words, and the part of the table that holds the rare ones."""
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    names, is_rare = [*_TIMES, "followers", "total", "leaders"], ~F.col("word").between(0, _SHORT_MASK)
+    schema = ", ".join(f"{name} long" for name in ["shard", "word", *names])
+    per_shard = trigrams.groupBy("shard").applyInArrow(lambda shard: _count_continuations(coding, shard), schema)
+    shards = F.collect_list(F.when(is_rare, F.col("shard"))).alias("shards")
+    words, sums = store_and_measure(
+        per_shard.groupBy("word").agg(shards, *(F.sum(name).alias(name) for name in names)),
+        vocabulary=F.count_if(~F.col("word").isin(_BEGIN, _END)),
+        pairs=total(F.col("leaders")),
+        words_more=F.count_if(F.col("leaders") > 2),
+        **{f"words_{name}": F.count_if(F.col("leaders") == times) for times, name in enumerate(_TIMES, 1)},
+        **{f"pairs_{name}": total(F.col(name)) for name in _TIMES},
+    )
+    rare = store(words.where(is_rare).mapInArrow(partial(_deal_words, coding), _TABLE))
+    found = words.where(~is_rare).select("word", *_WORD_COUNTS).toArrow()
+    discard(words)
+    by_code = np.zeros((len(_WORD_COUNTS), _FIRST_WORD + len(coding.frequent.value)), np.int64)
+    by_code[:, found["word"].to_numpy()] = [found[name].to_numpy() for name in _WORD_COUNTS]
+
+    of_words, of_pairs = (_discounts([sums[f"{kind}_{name}"] for name in _TIMES]) for kind in ("words", "pairs"))
+    # The lowest order gives what its discounts free to all words, the end mark and the unseen word alike.
+    freed = of_words[1:] @ [sums["words_once"], sums["words_twice"], sums["words_more"]]
+    unseen = float(freed / sums["pairs"] if sums["pairs"] else 1) / (sums["vocabulary"] + 2)
+    frequent = trigrams.sparkSession.sparkContext.broadcast(by_code)
+    return _WordTerms(frequent, of_words, of_pairs, sums["pairs"], unseen), rare
+
+
+def _deal_words(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each word, sent to its own shard and to those that have it in a pair."""
+    for part in slices(batches, "shards", BLOCK_BYTES_AT_ONCE):
+        records = np.array([part[name].to_numpy() for name in ("word", *_WORD_COUNTS)])
+        shards = np.append(coding.shard_of(records[:1]), part["shards"].flatten().to_numpy())
+        copies = np.repeat(records, part["shards"].value_lengths().to_numpy(), axis=1)
+        yield _table_rows(_WORDS, shards, *np.hstack([records, copies]))
 
 
 @dataclass(frozen=True)
 class _Scoring:
-    """The join of the texts to the shards that are ``due`` in one pass. It gives each text's surprisal from those."""
+    """The join of the texts to the shards that are ``due`` in one pass. It gives each text's surprisal from those.
+
+    Surprisal is counted from that of a text of unseen words, so an n-gram that is not in the model adds nothing.
+    """
 
     coding: _Coding
     terms: _WordTerms
@@ -299,35 +359,58 @@ class _Scoring:
     copy_bounds: np.ndarray
 
     def cut(self, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        keys, rows = self.coding.trigrams(docs["text"])
+        grams, rows = self.coding.trigrams(docs["text"])
         header = pa.record_batch({"id": docs["id"], "n_words": np.bincount(rows) - 1})
-        # Each text also asks for three start marks, which only fetches the gamma of its first context.
-        keys, rows = np.append(keys, np.full(len(docs), _BEGIN)), np.append(rows, np.arange(len(docs), dtype=np.int32))
-        shards = self.coding.shard_of(keys & _PAIR_MASK)
-        asked = np.flatnonzero((self.due.start <= shards) & (shards < self.due.stop))
-        return header, *merged([[_last_pair_first(keys[asked]), rows[asked]]])
+        # Each text also asks for two start marks, which only fetches the gammas of its first contexts.
+        asked = [self._due_keys(np.full((2, len(docs)), _BEGIN), np.arange(len(docs), dtype=np.int32))]
+        while len(grams):
+            asked.append(self._due_keys(grams, rows))
+            # A shard reads the shorter n-grams off a key of short codes. Those of a hash are asked for on their own.
+            hashed = np.flatnonzero(_has_rare_word(grams))
+            grams, rows = grams[1:].take(hashed, axis=1), rows[hashed]
+        return header, *merged(asked)
 
     def route(self, keys: np.ndarray, salt: int) -> np.ndarray:
         copy_of_shard = self.copy_bounds[:-1] + salt % np.diff(self.copy_bounds)
-        return copy_of_shard[self.coding.shard_of(keys >> _ID_BITS)]
+        return copy_of_shard[self.coding.shard_of_key(keys)]
 
     def answer(self, table: Mapping[int, list[pa.Array]], requests: Iterator[Lookups]) -> Iterator[Lookups]:
-        trigrams, counts, freed = _entries(table[_TRIGRAMS], self.discounts)
-        ratios = (counts - self.discounts[counts.clip(max=3)]) / freed
-        contexts, counts, freed = _entries(table[_CONTEXTS], self.discounts)
-        gammas, (pairs, continuations) = freed / counts, _bigrams(trigrams)
-        unigram, word_gamma, word_freed = self.terms.by_word.value
+        keys, terms = summed(
+            (self.coding.keys(grams), np.rint(-np.log(factors) * _UNITS_PER_NAT).astype(np.int64))
+            for grams, factors in self._factors(table)
+        )
         for asked in requests:
-            pair = asked.keys >> _ID_BITS
-            middle, last, count = pair >> _ID_BITS, pair & _ID_MASK, look_up(pairs, continuations, pair)
-            bigram_ratio = (count - self.terms.bigram_discounts[count.clip(max=3)]) / word_freed[middle]
-            probability = look_up(trigrams, ratios, asked.keys) + word_gamma[middle] * (bigram_ratio + unigram[last])
-            probability[last == _UNKNOWN] /= self.terms.unknown_words
-            probability[last == _BEGIN] = 1
-            surprisal = -np.log(probability * look_up(contexts, gammas, pair, 1))
-            yield asked._replace(values=np.rint(surprisal * _UNITS_PER_NAT).astype(np.int64)).summed()
+            endings = asked.keys, asked.keys & ~_SHORT_MASK, asked.keys & _SHORT_MASK << _SHORT_BITS
+            surprisal = look_up(keys, terms, asked.keys)
+            for longer, shorter in pairwise(endings):
+                is_implied = (asked.keys >= 0) & (shorter != longer)
+                surprisal[is_implied] += look_up(keys, terms, shorter[is_implied])
+            yield asked._replace(values=surprisal).summed()
 
     def gather(self, header: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         totals = np.zeros(len(header), np.int64)
         np.add.at(totals, rows, values)
         return header.append_column("surprisal", pa.array(totals))
+
+    def _due_keys(self, grams: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shards = self.coding.shard_of(grams)
+        due = np.flatnonzero((self.due.start <= shards) & (shards < self.due.stop))
+        return self.coding.keys(grams.take(due, axis=1)), rows[due]
+
+    def _factors(self, table: Mapping[int, list[pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A shard's words, contexts, pairs and trigrams, with the factor that each brings to a text's probability."""
+        words, unigram, gamma, freed = self.terms.in_shard(table[_WORDS])
+        yield words[None], unigram / self.terms.unseen * gamma
+
+        grams, (counts,), followers = np.split(_records(table[_CONTEXTS], 6), [2, 3])
+        yield grams, self.discounts[1:] @ followers / counts
+
+        grams, (counts,), followers = np.split(_records(table[_TRIGRAMS], 7), [3, 4])
+        pairs, pair_of, continuations = _bigrams(self.coding, grams)
+        middle, last = np.searchsorted(words, pairs)
+        ratios = (continuations - self.terms.bigram_discounts[continuations.clip(max=3)]) / freed[middle]
+        yield pairs, 1 + ratios / unigram[last]
+
+        bigram = gamma[middle] * (ratios + unigram[last])
+        ratios = (counts - self.discounts[counts.clip(max=3)]) / (self.discounts[1:] @ followers)
+        yield grams, 1 + ratios / bigram[pair_of]

@@ -87,13 +87,29 @@ def test_perplexities_match_the_textbook(spark, model, textbook, passes, partiti
         assert_matches(perplexity.perplexities(docs, model, passes=passes), textbook, SCORED)
 
 
-@pytest.mark.parametrize(("trusted", "vocabulary"), [(["a b a c a b d", "b a e"], {"a", "b"}), ([], set())])
+@pytest.mark.parametrize(("trusted", "vocabulary"), [(["a b a c a b d", "b a e"], set("abcde")), ([], set())])
 def test_a_small_vocabulary_and_an_empty_trusted_table(spark, trusted, vocabulary):
-    small, texts = perplexity.fit(documents(spark, enumerate(trusted)), max_vocabulary=2), ["a b c z", ""]
+    small, texts = perplexity.fit(documents(spark, enumerate(trusted))), ["a b c z", ""]
     found = perplexity.perplexities(documents(spark, enumerate(texts)), small, passes=1)
     assert_matches(found, Textbook(trusted, vocabulary), texts)
 
 
+def test_a_word_seen_once_among_half_a_million_is_still_known(spark):
+    trusted = [*TRUSTED, *(" ".join(f"r{row}x{place}" for place in range(1000)) for row in range(501))]
+    texts = ["r7x1 r7x2 r7x3", "never seen before", "w1 r7x1 w1 w2"]
+    large = perplexity.fit(documents(spark, enumerate(trusted)))
+    found = perplexity.perplexities(documents(spark, enumerate(texts)), large, passes=1)
+    assert_matches(found, Textbook(trusted, {word for text in trusted for word in split_words(text)}), texts)
+
+
+@pytest.mark.parametrize("frequent_words", [0, 5])
+def test_the_number_of_short_codes_changes_no_result(spark, monkeypatch, textbook, frequent_words):
+    monkeypatch.setattr(perplexity, "_FREQUENT_WORDS", frequent_words)
+    hashed = perplexity.fit(documents(spark, enumerate(TRUSTED)))
+    assert len(hashed.coding.frequent.value) == frequent_words
+    assert_matches(perplexity.perplexities(documents(spark, enumerate(SCORED)), hashed, passes=2), textbook, SCORED)
+
+
 def test_equal_texts_tie_exactly_however_they_are_sliced(spark, model):
     rows = [(0, SCORED[0]), *((number, SCORED[number % 5]) for number in range(1, 60))]
     found = perplexity.perplexities(documents(spark, rows).repartition(7, "doc_id"), model, passes=1)
