@@ -2,7 +2,7 @@
 
 Random hyperplanes give every vector a first list of neighbours. Each descent step then joins neighbours of
 neighbours: all vectors around one hub are compared with each other, and each keeps the best it has met. A list that
-is saturated with links is enlarged to hold them all. When a step finds no new link, recall is audited against brute
+is saturated with links is enlarged to hold them all. When a step changes no list, recall is audited against brute
 force, and the search starts again from new hyperplanes until it is high enough.
 
 Exact copies and crowds of near copies take part as one ball each, so that no list grows with such a group. The search
@@ -16,19 +16,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.balls import cover, settle
 from patronage.llm.batches import as_lists, bounds_of, compute_columns, slices
 from patronage.llm.components import components
-from patronage.llm.directions import VALUES_AT_ONCE, gaps_between, hyperplane_codes, matrices, unit_rows
-from patronage.llm.steps import hashed_sample, store, store_and_measure
+from patronage.llm.directions import VALUES_AT_ONCE, gaps_between, hyperplane_codes, unit_rows
+from patronage.llm.steps import store, store_and_measure
+from patronage.operators.groups import union_all
 from patronage.operators.joins import salted_join
 from patronage.sources.scratch import discard
 
 _TABLES_PER_START = 8
 _CODE_BITS = 40
+_AUDIT_BLOCK_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,11 @@ class Search:
     """The settings of a search.
 
     ``neighbours`` is the length of a list until it is saturated. About ``tile_rows`` vectors are compared at once.
-    The audit takes ``audit_rows`` vectors by hash, against all rows, and averages the share of its links found over
-    those that have any. The search fails if ``max_starts`` starts do not bring that to ``min_recall``. Near copies
-    form a ball if they are at least ``crowd``.
+    Near copies form a ball if they are at least ``crowd``.
+
+    The audit compares ``audit_share`` of the vectors, by hash and about ``audit_rows`` at least, with all rows. It is
+    widened until it holds ``audit_linked`` vectors with links, or all vectors. Recall is the share of its links found,
+    averaged over those that have any. The search fails if ``max_starts`` starts do not bring that to ``min_recall``.
     """
 
     threshold: float = 0.93
@@ -48,6 +52,8 @@ class Search:
     min_recall: float = 0.99
     max_starts: int = 32
     crowd: int = 16
+    audit_share: float = 0.05
+    audit_linked: int = 300
 
     @property
     def max_angle(self) -> float:
@@ -61,11 +67,12 @@ class LinkGraph:
 
     The vectors of one representative all link with each other; an unusable vector has none. Two representatives, an
     ``id`` and a larger ``neighbour``, link if any of their vectors do. The ``cosine`` is that of their centres.
+    There is no ``recall`` if an audit of all vectors shows that no two representatives are within reach.
     """
 
     members: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def link_graph(
@@ -115,19 +122,18 @@ def near_duplicates(graph: LinkGraph, *, id_col: str = "vec_id") -> DataFrame:
     )
 
 
-def _descend(vectors: DataFrame, search: Search) -> tuple[DataFrame, float]:
+def _descend(vectors: DataFrame, search: Search) -> tuple[DataFrame, float | None]:
     """Each pair found within the linking angle, with its ``gap``, and the audited recall."""
     true_links, graph = _audited_links(vectors, search), None
     for start in range(search.max_starts):
-        graph, _ = _update(graph, _hyperplane_cells(vectors, search, start), vectors, search, across_parts=False)
-        found_links = True
-        while found_links:
-            graph, found_links = _update(graph, _neighbourhoods(graph), vectors, search, across_parts=True)
-        recall = _recall(graph.where("is_link"), true_links)
-        if recall >= search.min_recall:
+        graph, changed = _update(graph, _hyperplane_cells(vectors, search, start), vectors, search, across_parts=False)
+        while changed:
+            graph, changed = _update(graph, _neighbourhoods(graph), vectors, search, across_parts=True)
+        recall = _recall(graph.where("is_link"), union_all(true_links))
+        if recall is None or recall >= search.min_recall:
             ends = graph.where("is_link").groupBy(F.least("id", "neighbour"), F.greatest("id", "neighbour"))
             close = store(ends.agg(F.min("gap")).toDF("id", "neighbour", "gap"))
-            discard(graph, true_links)
+            discard(graph, *true_links)
             return close, recall
     raise RuntimeError(f"Recall stayed below {search.min_recall}. Allow more starts, neighbours or rows in a tile.")
 
@@ -161,7 +167,7 @@ def _neighbourhoods(graph: DataFrame) -> DataFrame:
 def _update(
     graph: DataFrame | None, groups: DataFrame, vectors: DataFrame, search: Search, *, across_parts: bool
 ) -> tuple[DataFrame, bool]:
-    """The graph after comparing the members of every hub that has a new one, and whether that found a link.
+    """The graph after comparing the members of every hub that has a new one, and whether that changed a list.
 
     A large hub is cut into parts. Either each part is compared within itself, or every two of them are as well.
     """
@@ -185,9 +191,9 @@ def _update(
 
     if graph is not None:
         met = met.union(graph.select(*schema.names, F.lit(False)))
-    updated, found = store_and_measure(_best(met, search), links=F.count_if(F.col("is_link") & F.col("is_new")))
+    updated, found = store_and_measure(_best(met, search), entries=F.count_if("is_new"))
     discard(groups, changed, *([] if graph is None else [graph]))
-    return updated, found["links"] > 0
+    return updated, found["entries"] > 0
 
 
 def _compare(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,28 +231,44 @@ def _best(met: DataFrame, search: Search) -> DataFrame:
     return ranked.where(F.col("is_link") | (F.col("rank") <= search.neighbours))
 
 
-def _audited_links(vectors: DataFrame, search: Search) -> DataFrame:
-    """The audited vectors that have links, with their true number by brute force."""
-    sample = hashed_sample(vectors, vectors.count(), search.audit_rows).toArrow()
-    ids, lists, radii = sample["id"].combine_chunks(), sample["vector"].combine_chunks(), sample["radius"].to_numpy()
-    queries = {space: (rows, unit) for space, rows, unit in matrices(lists, sample["space"].to_numpy())}
-    # The margin keeps a pair that rounding puts on either side of the threshold out of the audit.
-    within = search.max_angle - 1e-12
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices(batches, "vector", VALUES_AT_ONCE):
-            for space, rows, unit in matrices(block["vector"], block["space"].to_numpy()):
-                if space in queries:
-                    audited, audited_unit = queries[space]
-                    gaps = gaps_between(audited_unit, radii[audited], unit, block["radius"].to_numpy()[rows])
-                    hits = (gaps <= within).sum(axis=1)
-                    yield pa.record_batch({"id": ids.take(audited), "hits": hits}).filter(hits > 0)
+def _audited_links(vectors: DataFrame, search: Search) -> list[DataFrame]:
+    """Stored parts of the audited vectors that have links. All are empty only if no vector of the table has a link."""
+    if not (search.audit_share > 0 and search.audit_linked > 0):
+        raise ValueError("The audit needs a share of the vectors, and at least one with links.")
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
+    parts, linked, low, high = [], 0, 0.0, max(search.audit_share, search.audit_rows / max(vectors.count(), 1))
+    while low < 1 and linked < search.audit_linked:
+        part, seen = store_and_measure(_true_links(vectors, (draw >= low) & (draw < high), search), ids=F.count("*"))
+        parts.append(part)
+        linked, low, high = linked + seen["ids"], high, 4 * high
+    return parts
 
-    hits = vectors.mapInArrow(count, vectors.select("id", F.col("space").alias("hits")).schema)
-    return store(hits.groupBy("id").agg((F.sum("hits") - 1).alias("true_links")).where("true_links > 0"))
 
+def _true_links(vectors: DataFrame, is_audited: Column, search: Search) -> DataFrame:
+    """The number of links of each audited vector that has any. Each block of them meets each block of all rows."""
+    # The margin keeps a pair that rounding puts on either side of the threshold out of the audit.
+    within = search.max_angle - 1e-12
 
-def _recall(links: DataFrame, true_links: DataFrame) -> float:
-    found = links.join(F.broadcast(true_links), "id").groupBy("id", "true_links").count().collect()
-    audited = true_links.count()
-    return sum(min(1.0, row["count"] / row.true_links) for row in found) / audited if audited else 1.0
+    def count(tile: pa.Table) -> pa.Table:
+        unit = unit_rows(tile["vector"].combine_chunks().flatten().to_numpy(), len(tile))
+        is_query, radii, hits = tile["is_query"].to_numpy(), tile["radius"].to_numpy(), np.zeros(len(tile), np.int64)
+        queries, others = np.flatnonzero(is_query), (unit[~is_query], radii[~is_query])
+        for some in np.array_split(queries, len(queries) * len(tile) // VALUES_AT_ONCE + 1):
+            hits[some] = (gaps_between(unit[some], radii[some], *others) <= within).sum(axis=1)
+        return pa.table({"id": tile["id"], "hits": hits}).filter(hits > 0)
+
+    audited = vectors.where(is_audited).withColumn("is_query", F.lit(True))
+    rows = audited.union(vectors.withColumn("is_query", F.lit(False)))
+    sides = {"query_block": F.col("is_query"), "row_block": ~F.col("is_query")}
+    blocks = (F.ceil(F.count_if(side) / _AUDIT_BLOCK_ROWS).alias(name) for name, side in sides.items())
+    tiled = rows.join(store(rows.groupBy("space").agg(*blocks).where("query_block > 0")), "space")
+    for name, side in sides.items():
+        own, every = F.array(F.pmod(F.xxhash64("id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
+        tiled = tiled.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
+    hits = tiled.groupBy("space", *sides).applyInArrow(count, vectors.selectExpr("id", "space AS hits").schema)
+    return hits.groupBy("id").agg((F.sum("hits") - 1).alias("true_links")).where("true_links > 0")
+
+
+def _recall(links: DataFrame, true_links: DataFrame) -> float | None:
+    found = true_links.join(links.groupBy("id").count(), "id", "left").fillna({"count": 0})
+    return found.agg(F.avg(F.least("count", "true_links") / F.col("true_links"))).first()[0]

@@ -101,9 +101,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's links and group at cosine 0.93 or more within its label, with the audited recall."""
+    """Every vector's links and group at cosine 0.93 or more within its label, with the audited recall.
+
+    The recall is null if brute force over all vectors leaves the search no link to find.
+    """
     graph = embedding_dedup.link_graph(read_table(spark, data_dir, "embeddings"), embedding_dedup.Search(0.93))
-    return embedding_dedup.near_duplicates(graph).withColumn("audited_recall", F.lit(graph.recall))
+    return embedding_dedup.near_duplicates(graph).withColumn("audited_recall", F.lit(graph.recall).cast("double"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

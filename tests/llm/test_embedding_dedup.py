@@ -4,8 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from patronage.llm import embedding_dedup
 from patronage.llm.embedding_dedup import Search, link_graph, near_duplicates
+from patronage.operators.groups import union_all
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -68,5 +71,30 @@ def test_the_audit_stops_a_search_that_misses_links(spark):
         link_graph(embeddings(spark, enumerate(matrix.tolist())), weak, label_col=None)
 
 
+def test_the_audit_is_widened_until_it_holds_the_only_linked_pair(spark):
+    matrix = np.random.default_rng(4).normal(size=(9000, 64))
+    last_drawn = [row.id for row in spark.range(9000).orderBy(F.shiftrightunsigned(F.xxhash64("id"), 11)).tail(2)]
+    matrix[last_drawn[0]] = matrix[last_drawn[1]] + 0.1
+    rows = [(number, 0, vector, 0.0) for number, vector in enumerate(matrix.tolist())]
+    vectors = frame(spark, "id long, space long, vector array<double>, radius double", rows)
+    audited = union_all(embedding_dedup._audited_links(vectors, Search()))
+    assert_same_rows(audited, [(number, 1) for number in last_drawn])
+
+
+def test_without_links_the_lists_still_settle_and_no_recall_is_claimed(spark, monkeypatch):
+    new_entries, update = [], embedding_dedup._update
+
+    def record(*args, **options):
+        graph, changed = update(*args, **options)
+        new_entries.append(graph.where("is_new").count())
+        return graph, changed
+
+    monkeypatch.setattr(embedding_dedup, "_update", record)
+    rows = enumerate(np.random.default_rng(3).normal(size=(40, 24)).tolist())
+    graph = link_graph(embeddings(spark, rows), Search(tile_rows=8), label_col=None)
+    assert new_entries[1] > 0 and new_entries[-1] == 0
+    assert graph.recall is None
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(link_graph(embeddings(spark, []))).count() == 0
