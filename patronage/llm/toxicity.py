@@ -60,6 +60,8 @@ def fit(
     The sample is bounded: at most ``max_rows`` documents, half of them toxic if there are enough. The threshold and
     the score are calibrated on a third of it with dictionaries from the rest, weighted back to the true class sizes.
     The final dictionaries see all of it. Without examples of both classes no window is ever suspect.
+
+    A dictionary has 64 KiB. The two are trained on the 16,384 most telling codes, which is as many as they can hold.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -156,7 +158,7 @@ def _train_dictionaries(examples: DataFrame) -> tuple[bytes, bytes]:
 
 
 def _reduced_examples(examples: DataFrame) -> DataFrame:
-    """The examples with only those of their codes that set their class apart, in their order."""
+    """The examples with only those of their codes that set their class apart, in order and split into samples."""
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
     if not all(sizes.values()):
         return examples.limit(0)
@@ -178,7 +180,9 @@ def _reduced_examples(examples: DataFrame) -> DataFrame:
     best = telling.orderBy(g.desc(), "code").limit(2 * _DICTIONARY_BYTES // 8)
     kept = held.join(F.broadcast(best.select("code", (toxic > ordinary).cast("int").alias("label"))), ["code", "label"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "code"))).code
-    return kept.groupBy("id", "label").agg(F.slice(in_order, 1, _CODES_PER_SAMPLE).alias("codes"))
+    whole = kept.groupBy("id", "label").agg(in_order.alias("codes"))
+    parted = whole.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("codes"), F.lit(_CODES_PER_SAMPLE))))
+    return parted.select("id", "label", "start", F.slice("codes", "start", _CODES_PER_SAMPLE).alias("codes"))
 
 
 def _features(saved: np.ndarray, words: np.ndarray) -> np.ndarray:

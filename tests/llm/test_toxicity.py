@@ -40,6 +40,14 @@ def test_windows_reach_the_end_of_a_very_long_text(spark, model):
     assert row.n_windows == 2001 and row.suspect_windows[-1] == 2000
 
 
+def test_training_keeps_the_telling_codes_at_the_end_of_a_long_example(spark):
+    codes = {0: [-1], 1: list(range(1300))}
+    rows = [(number, number % 2, codes[number % 2]) for number in range(20)]
+    samples = sorted(toxicity._reduced_examples(frame(spark, "id long, label int, codes array<long>", rows)).collect())
+    assert [code for row in samples if row.id == 1 for code in row.codes] == codes[1]
+    assert max(len(row.codes) for row in samples) == 512
+
+
 def test_texts_without_letters_get_the_score_of_a_clean_text(spark, model):
     rows = [(1, None), (2, ""), (3, "123"), (3, "123"), (None, "ka lo")]
     scores = [row.score for row in toxicity.score(documents(spark, rows), model, keep=["doc_id", "score"]).collect()]
