@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +43,16 @@ def fit_and_store(
     training, sizes = materialize_and_measure(union_all([weighted, prior]).fillna(0), examples=F.count("*"))
 
     hashing = [FeatureHasher(inputCols=list(texts), outputCol="hashed", numFeatures=_TEXT_SLOTS)] if texts else []
-    assembly = VectorAssembler(inputCols=[*numbers, *(["hashed"] if texts else [])], outputCol="features")
+    assembly = VectorAssembler(inputCols=[*numbers, *(["hashed"] if texts else [])], outputCol="assembled")
+    # Spark does not penalize a constant feature, such as an empty slot, so one makes the matrix singular. Each pass
+    # is then solved only roughly, and with many examples the weights of rare values never come to rest.
+    varying = VarianceThresholdSelector(featuresCol="assembled", outputCol="features")
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_PENALTY / sizes["examples"], tol=1e-3, maxIter=max_passes
     )
     if offset:
         regression.setOffsetCol(offset)
-    model = Pipeline(stages=[*hashing, assembly, regression]).fit(training)
+    model = Pipeline(stages=[*hashing, assembly, varying, regression]).fit(training)
     if model.stages[-1].summary.numIterations >= max_passes:
         raise RuntimeError(f"The model of {label} has not converged in {max_passes} passes")
     model.write().overwrite().save(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage import Shop
 from patronage.cohorts.retention import CELL, cohort_retention
-from patronage.models import behavior, categories, propensity, queries, recommendations, retention, uplift
+from patronage.models import behavior, categories, linear, propensity, queries, recommendations, retention, uplift
 from patronage.sales import dated_sales
 from patronage.sources.scratch import materialize
 from tests.support import assert_same_rows, defined_rows, frame, sample_dir, to_pandas
@@ -272,3 +272,22 @@ def test_uplift_covers_everyone_in_the_odd_audience_who_has_one_group(spark, awk
     effects = to_pandas(queries.winback_uplift(spark, awkward_dir))
     assert sorted(effects[PERSON]) == sorted(set(audience[PERSON]) & set(groups[groups == 1].index))
     assert len(effects) and effects.uplift.between(-1, 1).all()
+
+
+def test_rare_values_among_many_examples_let_the_fit_come_to_rest(spark, tmp_path, monkeypatch):
+    # Faint rare rows and a faint penalty give the equations of two million examples, with each rare value in one.
+    times, union_all = 1000, linear.union_all
+    weight = F.expr(f"if(category LIKE 'rare%', weight / {times}, weight)")
+    monkeypatch.setattr(linear, "union_all", lambda parts: union_all(parts).withColumn("weight", weight))
+    monkeypatch.setattr(linear, "_PENALTY", linear._PENALTY / times)
+    examples = spark.range(2000, numPartitions=1).selectExpr(
+        "pmod(hash(id), 4) = 0 AS returned",
+        "8 + id % 11 / 10 AS price",
+        "if(id < 60, concat('rare', id), string(id % 23)) AS category",
+        "string(id % 7) AS state",
+    )
+    model = linear.fit_and_store(
+        examples, f"{tmp_path}/model", label="returned", numbers=["price"], texts=["category", "state"], max_passes=12
+    )
+    features = np.array([row.toArray() for (row,) in model.transform(examples).select("features").collect()])
+    assert features.std(axis=0).min() > 0
