@@ -150,3 +150,8 @@ def test_each_table_is_scanned_once(spark, name, tables):
 def test_the_cube_multiplies_its_rows_once_for_orders_and_once_for_buyers(spark):
     plan = executed_plan(all_queries()["revenue_cube"](spark, sample_dir("sf0.001")))
     assert [branch.count("Expand") for branch in plan.split("FileScan")] == [1, 1, 0]
+
+
+def test_the_cube_multiplies_cells_and_never_orders_or_people(spark):
+    plan = executed_plan(all_queries()["revenue_cube"](spark, sample_dir("sf0.001")))
+    assert "Expand" in plan and not re.search("Expand .*(order_id|customer_unique_id)", plan)
