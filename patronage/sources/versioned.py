@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.operators.groups import union_all
 from patronage.operators.joins import matching, not_matching
 from patronage.sources import files
+from patronage.sources.parquet import COMPRESSION
 from patronage.sources.scratch import discard, materialize_and_measure
 
 ROWS_PER_BUCKET = 250_000
@@ -57,16 +59,11 @@ class VersionedTable:
 
     def lookup(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
         """The rows whose key, null included, occurs in another table. Only those keys' buckets are read."""
-        folders = list(self._live_folders(before))
-        # Every number of buckets is a power of two, so the finest division tells the bucket in all others.
-        finest = max((folder.buckets for folder in folders), default=1)
-        wanted = [number for (number,) in keys.select(self._bucket(finest)).distinct().collect()] if folders else []
-        paths = [
-            f"{folder.path}/{name}"
-            for folder in folders
-            for name in sorted(folder.entries & {f"bucket={number % folder.buckets}" for number in wanted})
-        ]
-        return self._current(matching(self._scan(paths), keys, *self.key)).drop(_VERSION)
+        return self._current(matching(self._scan_buckets(keys, before), keys, *self.key)).drop(_VERSION)
+
+    def buckets_of(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
+        """All rows in the buckets of some keys. Ahead of a join on the key, this spares :meth:`lookup`'s shuffles."""
+        return self._current(self._scan_buckets(keys, before)).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table."""
@@ -117,11 +114,11 @@ class VersionedTable:
             staged, counted = materialize_and_measure(rows, size=F.count("*"))
             buckets = 2 ** (counted["size"] // ROWS_PER_BUCKET).bit_length()
             divided = staged.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-            divided.write.parquet(path, mode="overwrite", partitionBy="bucket")
+            divided.write.parquet(path, mode="overwrite", partitionBy="bucket", compression=COMPRESSION)
             discard(staged)
         else:
             buckets = 1
-            rows.write.parquet(path, mode="overwrite")
+            rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
         files.touch(self.spark, f"{path}/{_MARKER}{buckets}")
         self._written.add(path)
 
@@ -143,6 +140,18 @@ class VersionedTable:
                     return
                 before = first
 
+    def _scan_buckets(self, keys: DataFrame, before: int | None) -> DataFrame:
+        folders = list(self._live_folders(before))
+        # Every number of buckets is a power of two, so the finest division tells the bucket in all others.
+        finest = max((folder.buckets for folder in folders), default=1)
+        wanted = [number for (number,) in keys.select(self._bucket(finest)).distinct().collect()] if folders else []
+        paths = [
+            f"{folder.path}/{name}"
+            for folder in folders
+            for name in sorted(folder.entries & {f"bucket={number % folder.buckets}" for number in wanted})
+        ]
+        return self._scan(paths)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema]).add(_VERSION, "integer")
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
@@ -160,6 +169,13 @@ class KeyedTable(VersionedTable):
         untouched = not_matching(self._scan(paths[-1:]), changed, *self.key, salted=True)
         return untouched.unionByName(self._current(changed)).drop(_VERSION)
 
+    def together_with(self, rows: DataFrame, *, before: int | None = None) -> DataFrame:
+        """Some stored rows, a few per key, and this table's rows of their keys. Grouping them by key is free."""
+        both = union_all([self._scan_buckets(rows, before), rows])
+        by_key, is_given = Window.partitionBy(*self.key), F.isnull(_VERSION)
+        is_wanted = F.bool_or(is_given).over(by_key) & (F.col(_VERSION) == F.max(_VERSION).over(by_key))
+        return both.withColumn("_counts", is_given | is_wanted).where("_counts").drop("_counts", _VERSION)
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows of every key among the given rows."""
         self.append(rows, version)

@@ -38,17 +38,18 @@ class CustomerTotals(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # An order counts towards frequency in the batch that brings its first line.
-        seen = self.seen_orders.lookup(rows, before=batch).withColumn("is_seen", F.lit(True))
-        orders = self._stage(line_totals(Shop.of(order_items=rows)).join(seen, "order_id", "left"), "orders")
+        seen = self.seen_orders.buckets_of(rows, before=batch).distinct().withColumn("is_seen", F.lit(True))
+        orders = line_totals(Shop.of(order_items=rows)).join(seen, "order_id", "left")
+        orders = self._stage(orders.join(self.buyers.buckets_of(rows), "order_id", "left"), "orders")
         self.seen_orders.append(orders.where(F.isnull("is_seen")), batch)
 
-        sold = self.buyers.lookup(orders).join(orders, "order_id").groupBy(PERSON).agg(
+        sold = orders.dropna(subset="copies").groupBy(PERSON).agg(
             F.max("last_purchase").alias("last_purchase"),
             F.count_if(F.isnull("is_seen")).alias("frequency"),
             *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("line_rows", "cents")),
         )
         sold = self._stage(sold, "sales")
-        totals = union_all([self.totals.lookup(sold, before=batch), sold]).groupBy(PERSON).agg(
+        totals = self.totals.together_with(sold, before=batch).groupBy(PERSON).agg(
             F.max("last_purchase").alias("last_purchase"),
             *(F.sum(name).alias(name) for name in ("frequency", "line_rows", "cents")),
         )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronage.settings import session_settings
+from patronage.sources.parquet import COMPRESSION
 from patronage.sources.scratch import scratch_path
 from patronage.sources.versioned import KeyedTable, VersionedTable
 
@@ -86,7 +87,7 @@ class StreamJob(ABC):
     def _stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute rows once for use within this batch. The next batch reuses the space."""
         path = f"{self.output_dir}/current_batch/{name}"
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _indexed(self, rows: DataFrame, key: str) -> VersionedTable:

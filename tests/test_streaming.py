@@ -124,6 +124,19 @@ def test_an_order_whose_lines_come_apart_counts_once(landing):
     assert_same_rows(stream.deliver(lines[1:3]).result(), [("u1", datetime(2017, 12, 1, 0, 0, 1), 2, 3, 187.0)])
 
 
+def test_customer_totals_join_their_tables_without_a_membership_test_first(spark, tmp_path, monkeypatch):
+    tables = {
+        "customers": [("shared", "u1"), ("shared", None), ("own", "u2")],
+        "orders": [("a", "shared", "delivered"), ("b", "own", "delivered")],
+    }
+    stream = Landing(Shop.from_raw(spark, write_tables(tmp_path, tables)), tmp_path, "customer_totals")
+    monkeypatch.delattr(versioned, "matching")
+    stream.deliver([("a", 1), ("b", 1), ("unknown", 1)])
+    stream.deliver([("a", 2, "p", "s", None, 4.0, 1.0)])
+    totals = stream.deliver([("a", 3)]).result()
+    assert_same_rows(totals, [("u1", None, 1, 3, 5.0), (None, None, 1, 3, 5.0), ("u2", None, 1, 1, None)])
+
+
 def test_an_old_order_moves_its_buyer_to_an_earlier_cohort(landing):
     stream, orders = landing("cohort_retention"), tiny_shop.TABLES["orders"]
     assert_same_rows(stream.deliver(orders[1:2]).result(), [(date(2017, 12, 1), 1, 0, 1, 100.0)])
