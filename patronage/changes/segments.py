@@ -1,19 +1,17 @@
 """Stored customer segments that follow the order feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.changes.feeds import Feeds
-from patronage.changes.merge import apply_changes
+from patronage.changes.merge import apply_changes, winning_changes
 from patronage.functions.literals import constant
 from patronage.functions.money import CENTS
 from patronage.operators.groups import union_all
 from patronage.operators.joins import join_nulls_equal, matching, not_matching
-from patronage.sales import account_owners
-from patronage.schemas import ACCOUNT, PERSON, SEGMENT, TABLE_KEYS
+from patronage.schemas import ACCOUNT, DELIVERED, PERSON, SEGMENT, TABLE_KEYS
 from patronage.segments import rfm
 from patronage.shop import Shop
-from patronage.sources.parallel import for_each_at_once
 from patronage.sources.scratch import materialize
 from patronage.sources.versioned import VersionedTable
 
@@ -48,11 +46,11 @@ class SegmentStore:
         """
         touched = materialize(_touched_people(shop, feeds, received_since))
         recomputed = rfm.buyer_totals(_current_part(shop, feeds, touched))
-        untouched = not_matching(self.totals.read(), touched, PERSON)
+        untouched = not_matching(_with_person_hash(self.totals.read()), touched, "person_hash").drop("person_hash")
         self.totals.replace(untouched.unionByName(recomputed))
 
         before = self.segments.read().select(PERSON, F.col(SEGMENT).alias("previous_segment"))
-        self._rescore(apply_changes(shop.orders, feeds.orders, TABLE_KEYS["orders"]))
+        self._rescore(_latest_orders(shop, feeds))
         return rfm.with_monetary(join_nulls_equal(self.segments.read(), before, [PERSON], "full"))
 
     def _rescore(self, orders: DataFrame) -> None:
@@ -60,29 +58,49 @@ class SegmentStore:
         self.segments.replace(rfm.with_scores(measures).withColumn(SEGMENT, rfm.segment_name()))
 
 
+def _hash_of(name: str) -> Column:
+    return F.xxhash64(F.col(name).cast("string"))
+
+
+def _with_person_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("person_hash", _hash_of(PERSON))
+
+
 def _touched_people(shop: Shop, feeds: Feeds, received_since: str | None) -> DataFrame:
-    """Everyone who owns, or has ever owned, an order that a change names."""
+    """The ``person_hash`` of everyone who owns, or has ever owned, an order that a change names.
+
+    Hashes are far cheaper to shuffle than ids. A collision would only have one more person's totals recomputed.
+    """
     changes = union_all(feed.select("order_id", "received_at") for feed in feeds)
     if received_since:
         changes = changes.where(F.col("received_at") >= F.lit(received_since).cast("timestamp_ntz"))
-    accounts = matching(_placements(shop, feeds), changes, "order_id", salted=True)
-    return matching(account_owners(shop), accounts, ACCOUNT).select(PERSON).distinct()
-
-
-def _placements(shop: Shop, feeds: Feeds) -> DataFrame:
-    """Each order with every account that it has had, in the export or in the feed."""
-    return union_all(orders.select("order_id", ACCOUNT) for orders in (shop.orders, feeds.orders))
+    order, account = _hash_of("order_id").alias("order_hash"), _hash_of(ACCOUNT).alias("account_hash")
+    placements = union_all(orders.select(order, account) for orders in (shop.orders, feeds.orders))
+    accounts = matching(placements, changes.select(order), "order_hash", salted=True)
+    owners = _with_person_hash(shop.customers).select(account, "person_hash")
+    return matching(owners, accounts, "account_hash", salted=True).select("person_hash").distinct()
 
 
 def _current_part(shop: Shop, feeds: Feeds, people: DataFrame) -> Shop:
-    """The accounts of some people, with the orders and lines that belong to them once the changes are applied."""
-    customers = materialize(matching(shop.customers.select(ACCOUNT, PERSON), people, PERSON, salted=True))
-    placed = matching(_placements(shop, feeds), customers, ACCOUNT, salted=True)
-    order_ids = materialize(placed.select("order_id").distinct())
+    """The accounts of some people, with at least their delivered orders and lines once the changes are applied."""
+    owned = matching(_with_person_hash(shop.customers), people, "person_hash", salted=True)
+    customers = materialize(owned.select(ACCOUNT, PERSON))
 
-    def current(table: str) -> DataFrame:
+    def current(table: str, owners: DataFrame, key: str) -> DataFrame:
         exported = shop.table(table).select(*TABLE_KEYS[table], *_MEASURED_COLUMNS[table])
-        own = materialize(matching(exported, order_ids, "order_id", salted=True))
+        own = materialize(matching(exported, owners, key, salted=True))
         return apply_changes(own, getattr(feeds, table), TABLE_KEYS[table])
 
-    return Shop.of(customers=customers, **for_each_at_once(people.sparkSession, _MEASURED_COLUMNS, current))
+    orders = materialize(current("orders", customers, ACCOUNT).where(F.col("order_status") == DELIVERED))
+    return Shop.of(customers=customers, orders=orders, order_items=current("order_items", orders, "order_id"))
+
+
+def _latest_orders(shop: Shop, feeds: Feeds) -> DataFrame:
+    """The merged orders that may be the latest: those that the feed wrote, and exported ones after all of those."""
+    key, purchased_at = TABLE_KEYS["orders"], F.col("order_purchase_timestamp")
+    exported = shop.orders.select(*key, purchased_at)
+    changed = materialize(winning_changes(feeds.orders, key).select(*exported.columns, "is_deleted"))
+    written = changed.where(~F.col("is_deleted")).drop("is_deleted")
+    is_outdone = purchased_at <= written.agg(F.max(purchased_at)).scalar()
+    later = exported.where(purchased_at.isNotNull() & ~is_outdone.eqNullSafe(True))
+    return not_matching(later, changed, *key, salted=True).unionByName(written)

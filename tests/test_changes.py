@@ -6,6 +6,7 @@ import pytest
 
 from patronage import Shop
 from patronage.changes import queries, revenue
+from patronage.changes import segments as segment_store
 from patronage.changes.accounts import AccountStore
 from patronage.changes.feeds import Feeds, read_line_changes, read_order_changes
 from patronage.changes.merge import MergedTable
@@ -76,6 +77,22 @@ def test_a_refresh_recomputes_only_touched_people_and_can_be_repeated(spark, cha
     assert_same_rows(store.segments.read(), segments)
 
 
+def test_only_orders_later_than_the_feeds_are_merged_for_the_analysis_date(spark, tmp_path):
+    def change(number, kind, order_id, purchased_at):
+        return number, kind, order_id, "c01", "created", purchased_at, *[None] * 4, MONDAY, MONDAY
+
+    changes = [change(1, "delete", "o10", "2018-03-31 18:00:00"), change(2, "upsert", "o01", "2018-03-15 00:00:00")]
+    folder = write_tables(tmp_path, tiny_shop.TABLES | {"order_changes": changes})
+    shop = Shop.from_raw(spark, folder)
+    feeds = Feeds(read_order_changes(spark, folder), read_line_changes(spark, folder))
+    assert_same_rows(segment_store._latest_orders(shop, feeds).select("order_id"), [("o01",), ("o07",)])
+    only_deletes = feeds._replace(orders=feeds.orders.where("change_type = 'delete'"))
+    assert segment_store._latest_orders(shop, only_deletes).count() == shop.orders.count() - 1
+
+    touched = segment_store._touched_people(shop, feeds, None)
+    assert touched.dtypes == [("person_hash", "bigint")] and touched.count() == 2
+
+
 def test_the_updated_customers_are_the_current_versions(spark, awkward_dir, tmp_path):
     history = queries.account_history(spark, awkward_dir, output_dir=str(tmp_path))
     customers = spark.read.parquet(str(tmp_path / "customers"))
