@@ -1,12 +1,19 @@
 """Groups of products that are bought together, whatever the catalogue says about them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.communities import find_communities
+from patronage.operators.groups import union_all
+from patronage.operators.joins import matching, not_matching
 from patronage.operators.sequence import with_sequence
 from patronage.sources.scratch import materialize
 
+# The rings of a basket up to this size are laid within one row. A larger basket gets the same rings by a sort.
+LARGEST_LISTED_BASKET = 10_000
+# Up to this many products, every order gives the same ring.
+_ALWAYS_NEIGHBOURS = 3
+
 
 def product_communities(items: DataFrame, *, rings: int = 6, tolerance: float = 0.005) -> DataFrame:
     """Every product of some baskets with its community, named by its smallest product, and that community's size.
@@ -28,9 +35,39 @@ def product_communities(items: DataFrame, *, rings: int = 6, tolerance: float =
 
 
 def _ring_links(items: DataFrame, rings: int) -> DataFrame:
-    ring = F.explode(F.array(*(F.xxhash64(F.lit(number), "order_id") for number in range(rings))))
-    order = [F.xxhash64("ring", "node"), F.col("node")]
-    placed = with_sequence(items.select("node", ring.alias("ring")), order, within="ring", value=F.col("node"))
-    pairs = placed.withColumn("next", F.coalesce("sequence.following", "sequence.first")).where("node != next")
-    both_ways = pairs.select(F.stack(F.lit(2), "node", "next", "next", "node").alias("source", "target"))
-    return both_ways.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    sizes = items.groupBy("order_id").count()
+    large = materialize(sizes.where(F.col("count") > LARGEST_LISTED_BASKET).select("order_id"))
+    if large.isEmpty():
+        pairs = _listed_neighbours(items, rings)
+    else:
+        listed = _listed_neighbours(not_matching(items, large, "order_id"), rings)
+        pairs = union_all([listed, _sorted_neighbours(materialize(matching(items, large, "order_id")), rings)])
+    ends = F.least("node", "next").alias("low"), F.greatest("node", "next").alias("high")
+    links = pairs.where("node != next").groupBy(*ends).agg(F.sum("weight").alias("weight"))
+    return links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("source", "target"), "weight")
+
+
+def _ring_ids(rings: int) -> Column:
+    return F.array(*(F.xxhash64(F.lit(number), "order_id") for number in range(rings)))
+
+
+def _listed_neighbours(items: DataFrame, rings: int) -> DataFrame:
+    """Each ``node`` with the ``next`` in a ring, and as ``weight`` the number of rings that this one stands for."""
+    baskets = items.groupBy("order_id").agg(F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
+    is_tiny = F.size("nodes") <= _ALWAYS_NEIGHBOURS
+    drawn = baskets.select(
+        "nodes",
+        F.when(is_tiny, rings).otherwise(1).alias("weight"),
+        F.explode(F.when(is_tiny, _ring_ids(1)).otherwise(_ring_ids(rings))).alias("ring"),
+    )
+    shuffled = F.sort_array(F.transform("nodes", lambda node: F.struct(F.xxhash64("ring", node), node.alias("node"))))
+    laid = drawn.select("weight", F.when(is_tiny, F.col("nodes")).otherwise(shuffled["node"]).alias("node"))
+    following = F.concat(F.slice("node", 2, F.size("node")), F.slice("node", 1, 1))
+    return laid.withColumn("next", following).select(F.inline(F.arrays_zip("node", "next")), "weight")
+
+
+def _sorted_neighbours(items: DataFrame, rings: int) -> DataFrame:
+    """Like :func:`_listed_neighbours`, for stored baskets that may be too large for one task."""
+    members = items.select("node", F.explode(_ring_ids(rings)).alias("ring"))
+    placed = with_sequence(members, [F.xxhash64("ring", "node"), F.col("node")], within="ring", value=F.col("node"))
+    return placed.selectExpr("node", "coalesce(sequence.following, sequence.first) AS next", "1 AS weight")

@@ -6,20 +6,44 @@ large networks", 2008). Unlike label propagation, this does not let a hub pull e
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.groups import union_all
-from patronage.operators.joins import join_nulls_equal, repeated_join
+from patronage.operators.joins import hot_keys, join_nulls_equal, repeated_join
 from patronage.sources.scratch import discard, materialize, materialize_and_measure
 
 # Nodes that move at the same time can undo each other's gains. A level also ends after this many such sweeps.
 _FRUITLESS_SWEEPS = 3
 
-Join = Callable[[DataFrame], DataFrame]
+
+class _Graph(NamedTuple):
+    """A join to the edges on their target, and the hashes of the nodes with more edges than one task should get."""
+
+    join: Callable[[DataFrame], DataFrame]
+    hubs: list[int]
+
+    def summed(self, links: DataFrame, *details: str) -> DataFrame:
+        """The weight per source and detail, shuffled by source alone so that later steps on it need no shuffle."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("source", *details).agg(F.sum("weight").alias("weight"))
+
+        if self.hubs:
+            is_hub = F.xxhash64("source").isin(self.hubs)
+            links = union_all([links.where(~is_hub), add_up(links.where(is_hub))])
+        return add_up(links.repartition("source"))
+
+
+@contextmanager
+def _placed(edges: DataFrame) -> Iterator[_Graph]:
+    with repeated_join(edges, "target") as join:
+        yield _Graph(join, list(hot_keys(edges, "source")["source"]))
 
 
 def find_communities(edges: DataFrame, *, tolerance: float = 0.005) -> DataFrame:
@@ -34,8 +58,8 @@ def find_communities(edges: DataFrame, *, tolerance: float = 0.005) -> DataFrame
     edges, sums = materialize_and_measure(edges, total=F.sum("weight"))
     nodes = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
     search = _Search(sums["total"] or 1, tolerance)
-    with repeated_join(edges, "target") as join:
-        found, _ = search.settle(join, search.levels(join, nodes))
+    with _placed(edges) as graph:
+        found, _ = search.settle(graph, search.levels(graph, nodes))
     discard(edges, nodes)
     return found.select("node", "community")
 
@@ -44,24 +68,24 @@ class _Search:
     def __init__(self, total_weight: int, tolerance: float):
         self.total_weight, self.tolerance, self.draws = total_weight, tolerance, count()
 
-    def levels(self, join: Join, nodes: DataFrame) -> DataFrame:
+    def levels(self, graph: _Graph, nodes: DataFrame) -> DataFrame:
         """A stored table of the nodes with the community that this level and all coarser ones give them."""
-        state, gain = self.settle(join, materialize(nodes.withColumn("community", F.col("node"))))
+        state, gain = self.settle(graph, materialize(nodes.withColumn("community", F.col("node"))))
         if gain < self.tolerance:
             return state
         # Only the links between communities stay. Those inside one live on in its degree.
-        halfway = join(state.selectExpr("node AS target", "community")).groupBy("source", "community").sum("weight")
-        crossing = halfway.join(state.selectExpr("node AS source", "community AS home"), "source")
-        summed = crossing.where("home != community").groupBy("home", "community").sum("sum(weight)")
+        halfway = graph.summed(graph.join(state.selectExpr("node AS target", "community")), "community")
+        crossing = halfway.join(state.selectExpr("node AS source", "community AS home").hint("shuffle_hash"), "source")
+        summed = crossing.where("home != community").groupBy("home", "community").sum("weight")
         edges = materialize(summed.toDF("source", "target", "weight"))
-        with repeated_join(edges, "target") as coarse_join:
-            coarse = self.levels(coarse_join, state.groupBy("community").sum("degree").toDF("node", "degree"))
+        with _placed(edges) as coarse_graph:
+            coarse = self.levels(coarse_graph, state.groupBy("community").sum("degree").toDF("node", "degree"))
         onward = coarse.selectExpr("node AS community", "community AS final")
         found = materialize(state.join(onward, "community").selectExpr("node", "degree", "final AS community"))
         discard(state, edges, coarse)
         return found
 
-    def settle(self, join: Join, state: DataFrame) -> tuple[DataFrame, float]:
+    def settle(self, graph: _Graph, state: DataFrame) -> tuple[DataFrame, float]:
         """Let the nodes of a stored table move until it no longer pays. Return their new table and the gain."""
         gained, best, fruitless = 0.0, -math.inf, 0
         while fruitless < _FRUITLESS_SWEEPS:
@@ -69,7 +93,7 @@ class _Search:
             draw, gain, standing = next(self.draws), 0.0, 0.0
             for half in range(2):
                 moved, sums = materialize_and_measure(
-                    self._move(join, state, draw, half), gain=F.sum("gain"), standing=F.sum("standing")
+                    self._move(graph, state, draw, half), gain=F.sum("gain"), standing=F.sum("standing")
                 )
                 discard(state)
                 state, gain, standing = moved, gain + 2 * (sums["gain"] or 0), standing + (sums["standing"] or 0)
@@ -79,7 +103,7 @@ class _Search:
             fruitless, best = (0, standing) if standing > best + self.tolerance / 2 else (fruitless + 1, best)
         return state, gained
 
-    def _move(self, join: Join, state: DataFrame, draw: int, half: int) -> DataFrame:
+    def _move(self, graph: _Graph, state: DataFrame, draw: int, half: int) -> DataFrame:
         """Put each node of one half in the best of its own community and those of its neighbours.
 
         A node's score in a community is its links into it, less those that chance would give it to the other nodes
@@ -88,15 +112,16 @@ class _Search:
         has_turn = f"pmod(xxhash64('{draw}', source), 2) = {half}"
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = join_nulls_equal(state.select("node", "degree", "community"), volumes, ["community"], "inner")
-        offers = join(placed.selectExpr("node AS target", "community", "volume")).where(has_turn)
+        offers = graph.join(placed.selectExpr("node AS target", "community", "volume")).where(has_turn)
         staying = placed.selectExpr("node AS source", "community", "volume", "0 AS weight")
-        by_community = union_all([offers, staying]).groupBy("source", "community", "volume")
-        links = by_community.agg(F.sum("weight").alias("weight"))
-        options = links.join(state.selectExpr("node AS source", "degree", "community AS home"), "source")
+        links = graph.summed(union_all([offers, staying]), "community", "volume")
+        homes = state.selectExpr("node AS source", "degree", "community AS home")
+        options = links.join(homes.hint("shuffle_hash"), "source")
 
         by_chance = f"degree * ((volume - if(community = home, degree, 0)) / {self.total_weight})"
         score = f"(weight - {by_chance}) / {self.total_weight}"
-        choices = options.groupBy("source", "degree").agg(
+        choices = options.groupBy("source").agg(
+            F.max("degree").alias("degree"),
             F.expr(f"max(struct({score} AS score, community = home, xxhash64(source, community), community)) AS best"),
             F.expr(f"max(if(community = home, {score}, NULL)) AS own"),
         )

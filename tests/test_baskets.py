@@ -6,14 +6,16 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patronage import Shop
+from patronage.baskets import communities as communities_module
 from patronage.baskets import network as network_module
 from patronage.baskets.centrality import page_rank, product_centrality
 from patronage.baskets.communities import product_communities
 from patronage.baskets.network import CoPurchases, basket_items
 from patronage.definitions import sql_definitions
-from tests.support import assert_matches_sql, connect, in_order, sample_dir, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, connect, in_order, sample_dir, write_tables
 
 
 def delivered_baskets(data_dir) -> list[list[str]]:
@@ -105,6 +107,17 @@ def test_planted_communities_are_found_despite_a_best_seller(spark, tmp_path):
     assert {name: size for _, name, size in rows} == Counter(community.values())
 
 
+def test_ordinary_baskets_get_the_same_rings_without_a_sort(spark, tmp_path, monkeypatch, capsys):
+    baskets = [[f"p{number}" for number in range(size)] for size in (1, 2, 3, 4, 5, 9, 30)]
+    items = basket_items(shop_with(spark, tmp_path, baskets)).withColumn("node", F.xxhash64("product_id"))
+    listed = communities_module._ring_links(items, 6)
+    listed.explain()
+    assert "Window" not in capsys.readouterr().out
+    for largest in (0, 4):
+        monkeypatch.setattr(communities_module, "LARGEST_LISTED_BASKET", largest)
+        assert_same_rows(communities_module._ring_links(items, 6), listed)
+
+
 def test_the_sample_shop_reaches_the_modularity_of_a_sequential_search(spark):
     found = product_communities(basket_items(Shop.from_raw(spark, sample_dir("sf0.1"))))
     community = dict(in_order(found, "product_id", "community_id"))

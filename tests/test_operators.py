@@ -106,6 +106,14 @@ def test_a_hub_does_not_merge_the_communities_that_it_touches(spark):
     assert len({found[clique[0]] for clique in cliques}) == 4
 
 
+def test_adding_up_the_links_of_a_hub_early_changes_no_sum(spark):
+    links = spark.range(600).selectExpr("if(id < 300, 0, id % 7) AS source", "id % 5 AS community", "id AS weight")
+    hubs = [links.where("source = 0").select(F.xxhash64("source")).first()[0]]
+    expected = links.groupBy("source", "community").sum("weight")
+    for known in ([], hubs):
+        assert_same_rows(communities._Graph(None, known).summed(links, "community"), expected)
+
+
 def test_the_search_goes_on_for_as_many_levels_as_the_graph_has(spark, monkeypatch):
     levels, search = [], communities._Search.levels
     monkeypatch.setattr(communities._Search, "levels", lambda *arguments: levels.append(1) or search(*arguments))
