refresh_from_settings: redo only what the settings affect

Symptom: Applying a settings file right after a refresh repeated nearly the whole job on the same exports.
Evidence: At ten times sf0.1 the second pass read 8.4 million rows to validate, clean and fingerprint the tables and to rebuild buyer measures and cohorts, none of which depends on a setting.
Fix: FullRefresh.revise follows a finished run, keeps those results, rescores recency from the stored segments and replaces the six results that settings affect; a plain run still starts from the exports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1678 -> 1322 s, shuffle 5.41 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 4.48 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5341 -> 4373 s, shuffle 36.87 -> 31.25 GB, spill 0.00 -> 0.00 GB, read 47.27 -> 26.82 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 1362 -> 1229 s, shuffle 5.40 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 4.40 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -49,11 +49,11 @@ def refresh_from_settings(
     output_dir: str | None = None,
     settings_file: str | Path = EXAMPLES / "corrected.toml",
 ) -> DataFrame:
-    """Refresh everything with the defaults and again under a settings file; return the figures that then stand."""
-    folder = output_folder(spark, output_dir)
-    for assumptions in (Assumptions(), Assumptions.read(settings_file)):
-        job = FullRefresh(spark, partial(read_raw, spark, data_dir, as_stored=True), folder, assumptions)
-        job.run()
+    """Refresh everything with the defaults, then revise it under a settings file; return the figures that stand."""
+    folder, assumptions = output_folder(spark, output_dir), Assumptions.read(settings_file)
+    job = FullRefresh(spark, partial(read_raw, spark, data_dir, as_stored=True), folder)
+    job.run()
+    job.revise(assumptions)
     return overview.assumption_effects(job.stored)
 
 

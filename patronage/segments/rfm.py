@@ -150,6 +150,12 @@ def segment_listing(segments: DataFrame) -> DataFrame:
     return with_monetary(segments).orderBy(F.desc("r_score"), F.desc("f_score"), PERSON)
 
 
+def rescore_listing(listing: DataFrame, *, recent_is_high: bool) -> DataFrame:
+    """A stored :func:`segment_listing` with recency scored anew. The measures and the other scores hold either way."""
+    rescored = with_scores(listing, ["r_score"], recent_is_high=recent_is_high)
+    return rescored.withColumn(SEGMENT, segment_name()).orderBy(F.desc("r_score"), F.desc("f_score"), PERSON)
+
+
 def score_bands(segments: DataFrame) -> DataFrame:
     """The range of values behind each score of each measure.
 
