@@ -7,7 +7,7 @@ from collections.abc import Callable
 from hashlib import sha256
 from threading import Lock
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.digests import row_digest
@@ -19,6 +19,7 @@ from patronage.sales import account_owners, by_order, product_listings
 from patronage.schemas import ACCOUNT, ANALYZED_COLUMNS, CATEGORY, DELIVERED, PERSON
 from patronage.shop import Shop
 from patronage.sources import files
+from patronage.sources.parallel import for_each_at_once
 from patronage.sources.parquet import replace_table
 
 # Raise this whenever the ledger's rows change in layout or meaning, so that stored ones are made anew.
@@ -64,18 +65,21 @@ class Ledger:
 
 
 class ShopWithLedger(Shop):
-    """A shop that keeps its ledger at a path. One that is there already serves only if it is of the same rows."""
+    """A shop that keeps its ledger at a path. One that is there already serves only if it is of the same rows.
 
-    def __init__(self, open_table: Callable[[str], DataFrame], path: str):
+    Finding that out takes a pass over the tables, unless :func:`replace_clean_table` stored them in ``tables_dir``.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], path: str, *, tables_dir: str | None = None):
         super().__init__(open_table)
-        self._path, self._opening, self._ledger = path, Lock(), None
+        self._path, self._tables_dir, self._opening, self._ledger = path, tables_dir, Lock(), None
 
     @property
     def ledger(self) -> Ledger:
         """The ledger, brought up to date on first use."""
         with self._opening:
             if self._ledger is None:
-                spark, marker = self.orders.sparkSession, f"{self._path}/_of-{_fingerprint(self)}"
+                spark, marker = self.orders.sparkSession, f"{self._path}/_of-{_fingerprint(self, self._tables_dir)}"
                 if not files.exists(spark, marker):
                     replace_table(_ledger_rows(self), self._path)
                     files.touch(spark, marker)
@@ -83,15 +87,38 @@ class ShopWithLedger(Shop):
             return self._ledger
 
 
-def _fingerprint(shop: Shop) -> str:
+def replace_clean_table(rows: DataFrame, table: str, tables_dir: str) -> DataFrame:
+    """Replace one of a shop's tables, and keep with it a digest that is taken as its rows are written."""
+    observation = Observation()
+    stored = replace_table(rows.observe(observation, *_content_sums(rows, table)), f"{tables_dir}/{table}")
+    files.touch(rows.sparkSession, f"{_digest_folder(stored, table, tables_dir)}/{_digest(observation.get)}")
+    return stored
+
+
+def _fingerprint(shop: Shop, tables_dir: str | None) -> str:
     """A digest of every value that the analyses read, whatever the order of the rows."""
-    sums = union_all(
-        getattr(shop, table)
-        .agg(F.lit(table), F.count("*"), *(F.sum(wide(half)) for half in row_digest(names)))
-        .toDF("table", "rows", "low", "high")
-        for table, names in ANALYZED_COLUMNS.items()
-    )
-    return sha256(repr((_EDITION, sorted(map(tuple, sums.collect())))).encode()).hexdigest()
+    spark = shop.orders.sparkSession
+
+    def table_digest(table: str) -> str:
+        rows = getattr(shop, table)
+        kept = files.list_names(spark, _digest_folder(rows, table, tables_dir)) if tables_dir else []
+        return kept[0] if kept else _digest(rows.agg(*_content_sums(rows, table)).first().asDict())
+
+    return _digest((_EDITION, for_each_at_once(spark, ANALYZED_COLUMNS, table_digest)))
+
+
+def _content_sums(rows: DataFrame, table: str) -> list[Column]:
+    low, high = row_digest([name for name in ANALYZED_COLUMNS[table] if name in rows.columns])
+    return [F.count("*").alias("rows"), F.sum(wide(low)).alias("low"), F.sum(wide(high)).alias("high")]
+
+
+def _digest_folder(stored: DataFrame, table: str, tables_dir: str) -> str:
+    """Named after the table's files, so that its digest is no longer found once any is added, removed or replaced."""
+    return f"{tables_dir}/{table}/_digest-of-{_digest(sorted(stored.inputFiles()))}"
+
+
+def _digest(value: object) -> str:
+    return sha256(repr(value).encode()).hexdigest()
 
 
 def _ledger_rows(shop: Shop) -> DataFrame:

@@ -1,18 +1,22 @@
 """A refresh does each piece of work once, and ends as if it had done everything from the start."""
 
 import shutil
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from patronage import Shop
+from patronage.ledger import ShopWithLedger, replace_clean_table
 from patronage.plans import queries
 from patronage.plans.assumptions import Assumptions
 from patronage.plans.refresh import FullRefresh
+from patronage.schemas import SHOP_TABLES
 from patronage.segments import rfm, value
 from patronage.sources.parquet import read_raw
-from tests.support import assert_same_rows, failing, in_order
+from tests.support import assert_same_rows, data_files, failing, in_order
 
 CORRECTED = Assumptions.read(queries.EXAMPLES / "corrected.toml")
 
@@ -21,6 +25,17 @@ def refresh(spark, data_dir: str, folder: Path, assumptions: Assumptions = Assum
     return FullRefresh(spark, partial(read_raw, spark, data_dir), str(folder), assumptions)
 
 
+def jobs_run_by(spark, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @pytest.fixture(scope="module")
 def revised_dir(spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("revised")
@@ -70,3 +85,27 @@ def test_rescored_buyers_are_listed_like_newly_scored_ones(spark, request, data)
     shop = Shop.from_raw(spark, request.getfixturevalue(data))
     default, corrected = (rfm.segment_listing(given.segments(shop)) for given in (Assumptions(), CORRECTED))
     assert in_order(rfm.rescore_listing(default, recent_is_high=True)) == in_order(corrected)
+
+
+def test_a_refresh_does_not_read_its_tables_back_to_learn_what_it_wrote(spark, tiny_dir, tmp_path):
+    paused = refresh(spark, tiny_dir, tmp_path)
+    paused.run(stop_after="people")
+    resumed = refresh(spark, tiny_dir, tmp_path)
+    # Only the schemas of the clean tables and of the ledger are looked up.
+    assert 0 < jobs_run_by(spark, lambda: resumed.shop.ledger) <= len(SHOP_TABLES) + 1
+    assert jobs_run_by(spark, lambda: (paused.stored("rfm_segments"), resumed.stored("orders"))) == 0
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_a_kept_digest_equals_a_scanned_one_and_lapses_when_rows_are_added(spark, request, data, tiny_dir, tmp_path):
+    folder, shop = str(tmp_path), Shop.from_raw(spark, request.getfixturevalue(data))
+    for table in SHOP_TABLES:
+        replace_clean_table(shop.table(table), table, folder)
+    reopen = partial(ShopWithLedger, Shop.from_stored(spark, folder).table, f"{folder}/ledger")
+    assert_same_rows(rfm.buyer_totals(reopen(tables_dir=folder)), rfm.buyer_totals(shop))
+    stored = data_files(tmp_path)
+    assert reopen().ledger and data_files(tmp_path) == stored
+
+    for table in SHOP_TABLES:
+        Shop.from_raw(spark, tiny_dir).table(table).write.parquet(f"{folder}/{table}", mode="append")
+    assert_same_rows(rfm.buyer_totals(reopen(tables_dir=folder)), rfm.buyer_totals(Shop.from_stored(spark, folder)))
